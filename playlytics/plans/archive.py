@@ -11,7 +11,7 @@ from playlytics.operators.lines import fits_on_a_line
 from playlytics.operators.plays import PLAY_IDENTITY, first_copies
 from playlytics.operators.quality import column_profile, fingerprint
 from playlytics.plans.reports import reported
-from playlytics.schemas import KEYED_PLAY
+from playlytics.schemas import PLAY_COLUMNS
 from playlytics.sources.batched import AppendTable
 from playlytics.sources.play_files import read_lines, read_untyped, write_history
 
@@ -47,7 +47,7 @@ def inspect_archive(spark: SparkSession, path: str, preview_rows: int = 3) -> Da
 
 def open_merged_archive(spark: SparkSession, path: str) -> AppendTable:
     """The archive that holds each play once, with the ``source`` and ``source_no`` of the copy kept."""
-    return AppendTable(spark, path, f"source string, source_no bigint, {KEYED_PLAY.toDDL()}")
+    return AppendTable(spark, path, f"source string, source_no bigint, {PLAY_COLUMNS}")
 
 
 def merge_live_into_history(history: DataFrame, live: DataFrame, archive: AppendTable) -> None:

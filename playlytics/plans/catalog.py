@@ -80,7 +80,7 @@ def import_catalog(spark: SparkSession, export_path: str, table: Table, wire_nam
 
 def open_merged_catalog(spark: SparkSession, path: str) -> KeyedTable:
     """A catalogue whose ``status`` tells whether an entry was ``kept``, ``added`` or ``repaired``."""
-    return KeyedTable(spark, path, f"{CATALOG.toDDL()}, status string", ["track_key"])
+    return KeyedTable(spark, path, f"{CATALOG}, status string", ["track_key"])
 
 
 def merge_catalog_additions(entries: DataFrame, plays: DataFrame, table: KeyedTable) -> None:

@@ -11,12 +11,12 @@ from playlytics.operators.frames import stack
 from playlytics.operators.lines import parse_strict, split_lines
 from playlytics.operators.plays import chronological, side_of, split_at, with_track_key
 from playlytics.plans.reports import reported
-from playlytics.schemas import CUTOFF, KEYED_PLAY, RAW_PLAY
+from playlytics.schemas import CUTOFF, KEYED_PLAY, PLAY_COLUMNS, RAW_PLAY
 from playlytics.sources.play_files import read_lines, write_history
 from playlytics.sources.tables import ParquetTable
 from playlytics.workspace import materialize, materialize_with, observed
 
-_INGESTED = f"line_no bigint, field_count int, {KEYED_PLAY.toDDL()}, status string"
+_INGESTED = f"line_no bigint, field_count int, {PLAY_COLUMNS}, status string"
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,11 @@ def string_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def string_columns(*names: str) -> str:
+    """The same in DDL, for use in a longer declaration."""
+    return ", ".join(f"{name} string" for name in names)
+
+
 # Plays before this day are history; plays from this day on are the live slice.
 CUTOFF = "2009-05-01"
 
@@ -26,15 +31,16 @@ RAW_PLAY = string_schema("user_id", "played_at", "artist_id", "artist_name", "tr
 
 # One line of the archive or of the live slice.
 KEYED_PLAY = string_schema(*RAW_PLAY.names, "track_key")
+PLAY_COLUMNS = string_columns(*KEYED_PLAY.names)
 
 # The JSON object in a play message.
 PLAY_MESSAGE = string_schema("user_id", "played_at", "sent_at", "artist_name", "track_name", "track_key")
 
-CATALOG = string_schema("track_key", "artist_name", "track_name")
+CATALOG = string_columns("track_key", "artist_name", "track_name")
 
 # `line_no` and `seq` give the order of lines. They are unique and may have gaps.
 NUMBERED_LINE = "line_no bigint, line string"
-HISTORY = "seq bigint, " + KEYED_PLAY.toDDL()
+HISTORY = f"seq bigint, {PLAY_COLUMNS}"
 
 TOPIC_RECORD = "message_id bigint, arrived_at timestamp, msg_key binary, msg_value binary"
 

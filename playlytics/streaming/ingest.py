@@ -11,11 +11,11 @@ from playlytics.functions.text import is_filled
 from playlytics.functions.times import format_epoch_second, to_utc_date
 from playlytics.operators.catalog import first_spelling
 from playlytics.operators.plays import PLAY_IDENTITY, first_copies, named_plays
-from playlytics.schemas import CATALOG, PLAY_MESSAGE, TOPIC_RECORD, string_schema
+from playlytics.schemas import CATALOG, PLAY_MESSAGE, TOPIC_RECORD, string_columns
 from playlytics.sources.batched import AppendTable, KeyedTable
 from playlytics.streaming.runner import Schedule, start_batches
 
-_LANDED = f"{TOPIC_RECORD}, {PLAY_MESSAGE.toDDL()}, status string, shelf string, play_date date"
+_LANDED = f"{TOPIC_RECORD}, {string_columns(*PLAY_MESSAGE.names)}, status string, shelf string, play_date date"
 
 
 def open_feed_health(spark: SparkSession, path: str) -> KeyedTable:
@@ -76,7 +76,7 @@ def read_message_archive(spark: SparkSession, path: str) -> DataFrame:
 def open_distinct_plays(spark: SparkSession, path: str) -> AppendTable:
     """The table of ``start_distinct_plays``."""
     details = "message_id bigint, sent_at string, artist_name string, track_name string"
-    return AppendTable(spark, path, f"{string_schema(*PLAY_IDENTITY).toDDL()}, {details}")
+    return AppendTable(spark, path, f"{string_columns(*PLAY_IDENTITY)}, {details}")
 
 
 def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Schedule) -> StreamingQuery:
@@ -96,7 +96,7 @@ def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Sche
 
 def open_live_catalog(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_new_tracks``. An entry has a ``message_id`` if the stream added it."""
-    return KeyedTable(spark, path, f"{CATALOG.toDDL()}, message_id bigint, arrived_at timestamp", ["track_key"])
+    return KeyedTable(spark, path, f"{CATALOG}, message_id bigint, arrived_at timestamp", ["track_key"])
 
 
 def start_new_tracks(messages: DataFrame, table: KeyedTable, schedule: Schedule, catalog: DataFrame) -> StreamingQuery:

@@ -40,7 +40,7 @@ def log_leaders(leaders: DataFrame, batch_id: int) -> None:
 
 def open_live_counts(spark: SparkSession, address: str, wire_names: WireNames = None) -> KeyedTable | DocumentTable:
     """The table of ``start_live_counts``."""
-    schema = f"window_start string, window_end string, {CATALOG.toDDL()}, plays bigint"
+    schema = f"window_start string, window_end string, {CATALOG}, plays bigint"
     return open_keyed_table(spark, address, schema, ["window_start", "track_key"], wire_names)
 
 

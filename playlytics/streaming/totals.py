@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlytics.operators.charts import count_plays
 from playlytics.operators.frames import add_up
 from playlytics.operators.ratings import MIN_LISTENERS, PAIR, shared_counts, user_track_counts, with_rating
-from playlytics.schemas import string_schema
+from playlytics.schemas import string_columns
 from playlytics.sources.batched import KeyedTable
 from playlytics.streaming.runner import Schedule, start_batches
 
@@ -21,7 +21,7 @@ class PlayTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-        schema = f"{string_schema(*keys).toDDL()}, plays bigint"
+        schema = f"{string_columns(*keys)}, plays bigint"
         self.history = KeyedTable(spark, f"{path}/history", schema, keys)
         self.stream = KeyedTable(spark, f"{path}/stream", schema, keys)
 

@@ -61,13 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and compute whole-table aggregates in the same pass."""
     watched, observation = observed(rows, **aggregates)
     return materialize(watched), observation.get
 
 
-def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates to the next action on ``rows``.
 
     Make this the last step before the action. Spark counts each task of the final stage once,
