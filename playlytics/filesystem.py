@@ -11,10 +11,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob."""
-    system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    system, location = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators.frames import stack, total
 from playlytics.operators.graphs import both_directions, connected_components, relabel
-from playlytics.operators.skew import salted_join
+from playlytics.operators.skew import salted_join, salted_joins
 from playlytics.workspace import materialize, materialize_with
 
 # One node in this many sits out each pass. If all moved at once, neighbours would swap forever.
@@ -68,8 +68,9 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, volume: float, max_passes: i
 
 def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:
     labels = members.select("node", "community")
-    sides = links.where(F.col("source") < F.col("target")).withColumns({"near": F.col("source"), "far": F.col("target")})
-    inner = relabel(relabel(sides, "near", labels), "far", labels).where(F.col("near") == F.col("far"))
+    once = links.where(F.col("source") < F.col("target"))
+    sides = once.withColumns({"near": F.col("source"), "far": F.col("target")})
+    inner = relabel(sides, ["near", "far"], labels).where(F.col("near") == F.col("far"))
     parts = connected_components(materialize(inner.select("source", "target")))
     return materialize(relabel(members.withColumn("community", F.col("node")), "community", parts))
 
@@ -79,13 +80,15 @@ def _merge_communities(links: DataFrame, members: DataFrame, volume: float, min_
     labels = members.select("node", "community")
     while True:
         links = materialize(
-            relabel(relabel(links, "source", labels), "target", labels)
+            relabel(links, ["source", "target"], labels)
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg(F.sum("weight").alias("weight"))
         )
-        sized = salted_join(links, _volumes(members).toDF("source", "near"), "source")
-        sized = salted_join(sized, _volumes(members).toDF("target", "far"), "target")
+        volumes = _volumes(members)
+        sized = salted_joins(
+            links, (volumes.toDF("source", "near"), "source"), (volumes.toDF("target", "far"), "target")
+        )
         gain = 2 * (F.col("weight") / volume - (F.col("near") / volume) * (F.col("far") / volume))
         near, far = (
             F.struct(F.col(size).alias("volume"), F.col(end).alias("community"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playlytics.kernels.overlaps import HALF_BITS, TileCount
 from playlytics.operators.frames import total
 from playlytics.operators.ranking import number_rows, top_per_group
-from playlytics.operators.skew import salted_join
+from playlytics.operators.skew import salted_joins
 from playlytics.session import shuffle_partitions
 from playlytics.workspace import materialize, materialize_with
 
@@ -63,15 +63,14 @@ def _overlaps(members: DataFrame, kernel: TileCount) -> DataFrame:
 
     sized = members.groupBy("item").agg(F.count("*").alias("size"), _marks(names).alias("marks"))
     items = number_rows(sized.where(F.col("size") >= kernel.min_overlap), ["item"], "id", start=0)
-    entries = salted_join(members, items, "item").drop("item")
-    entries = salted_join(entries, groups.where(~F.col("group").isin(names)), "group")
+    entries = salted_joins(members, (items, "item"), (groups.where(~F.col("group").isin(names)), "group"))
 
     products = overall["products"] - sum(row.length**2 for row in held_out)
     tasks = shuffle_partitions(members.sparkSession)
     blocks = _blocks(entries, *_grid(products, overall["entries"], items.count(), tasks))
     cells = materialize(_count_tiles(blocks, kernel, tasks))
     named = items.select("id", "item", "size")
-    cells = salted_join(salted_join(cells, named, "id"), named.toDF("other_id", "other", "other_size"), "other_id")
+    cells = salted_joins(cells, (named, "id"), (named.toDF("other_id", "other", "other_size"), "other_id"))
     return cells.select("item", "other", "overlap", "size", "other_size")
 
 

@@ -14,7 +14,7 @@ from playlytics.operators.plays import with_clock
 from playlytics.operators.ranking import top_overall
 from playlytics.operators.ratings import PAIR, rating_matrix, user_track_counts
 from playlytics.operators.recommend import best_unheard, drop_heard, track_index
-from playlytics.operators.skew import salted_join
+from playlytics.operators.skew import salted_joins
 from playlytics.operators.taste import ModelSettings, fit_taste_model
 from playlytics.session import side_by_side
 from playlytics.workspace import materialize, materialize_with
@@ -98,6 +98,6 @@ def tune_recommender(
 
 def _with_known(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``known_user`` and ``known_track``: true if the ratings have them, else null."""
-    for key, flag in zip(PAIR, ("known_user", "known_track")):
-        pairs = salted_join(pairs, ratings.select(key).distinct().withColumn(flag, F.lit(True)), key, "left")
-    return pairs
+    flags = {"user_id": "known_user", "track_key": "known_track"}
+    known = [(ratings.select(key).distinct().withColumn(flag, F.lit(True)), key) for key, flag in flags.items()]
+    return salted_joins(pairs, *known, how="left")

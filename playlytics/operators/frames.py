@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # The most rows of a narrow table, such as a list of ids, that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# One column name or several.
+Keys = str | Sequence[str]
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
@@ -24,16 +27,14 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def add_up(key: str | Sequence[str], *tallies: DataFrame) -> DataFrame:
+def add_up(key: Keys, *tallies: DataFrame) -> DataFrame:
     """Line up tables of counts by key, with 0 where a table lacks the key.
 
     This is a full outer join done as one aggregation, so null is a key like any other.
     """
     keys = as_list(key)
     stacked = stack(*tallies)
-    return stacked.groupBy(*keys).agg(
-        *[total(name).alias(name) for name in stacked.columns if name not in keys]
-    )
+    return stacked.groupBy(*keys).agg(*[total(name).alias(name) for name in stacked.columns if name not in keys])
 
 
 def same_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -52,6 +53,12 @@ def broadcast_if_bounded(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
-def as_list(names: str | Sequence[str]) -> list[str]:
-    """One column name or several, as a list."""
+def list_in_order(value: Column | str, order: str) -> Column:
+    """An aggregate that lists a group's values by the ``order`` column, which must have no ties."""
+    named = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct(order, named.alias("value"))))["value"]
+
+
+def as_list(names: Keys) -> list[str]:
+    """The names as a list."""
     return [names] if isinstance(names, str) else list(names)

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.frames import add_up, stack
-from playlytics.operators.skew import find_hot_keys, salted_join
+from playlytics.operators.frames import Keys, add_up, as_list, stack
+from playlytics.operators.skew import find_hot_keys, salted_join, salted_joins
 from playlytics.workspace import materialize, materialize_with
 
 _HOPS_PER_PLAN = 10
@@ -22,14 +22,16 @@ _EVERYONE = -2
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
-    ends = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    return edges.select(F.inline(ends), *edges.drop("source", "target").columns)
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    ends = F.inline(F.array(F.struct("source", "target"), reverse))
+    return edges.select(ends, *edges.drop("source", "target").columns)
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the values of ``column`` by a two-column lookup table. Values that it lacks stay."""
-    joined = salted_join(rows, labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def relabel(rows: DataFrame, columns: Keys, labels: DataFrame) -> DataFrame:
+    """Replace the values in ``columns`` by a two-column lookup table. Values that it lacks stay."""
+    names = as_list(columns)
+    joined = salted_joins(rows, *[(labels.toDF(name, f"_new_{name}"), name) for name in names], how="left")
+    return joined.withColumns({name: F.coalesce(f"_new_{name}", name) for name in names}).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.min_by("near", F.struct(F.xxhash64("near", F.lit(seed)), "near"))
         parents = neighbourhoods.groupBy(F.col("source").alias("node")).agg(first.alias("component"))
         merges.append(materialize(relabel(parents, "component", parents)))
-        contracted = relabel(relabel(edges, "source", merges[-1]), "target", merges[-1])
+        contracted = relabel(edges, ["source", "target"], merges[-1])
         ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
         edges, left = materialize_with(
             contracted.where(F.col("source") != F.col("target")).select(*ends).distinct(), edges=F.count("*")
@@ -75,8 +77,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes, counts = materialize_with(_with_ids(weights), nodes=F.count("*"), sinks=F.count_if(is_sink))
     each = 1 / max(counts["nodes"], 1)
 
-    linked = salted_join(edges, nodes.select("node", "id", "weight_out").toDF("source", "from", "weight_out"), "source")
-    linked = salted_join(linked, nodes.select("node", "id").toDF("target", "to"), "target")
+    linked = salted_joins(
+        edges,
+        (nodes.select("node", "id", "weight_out").toDF("source", "from", "weight_out"), "source"),
+        (nodes.select("node", "id").toDF("target", "to"), "target"),
+    )
     links = _shares(linked, F.col("from"), F.col("to"), damping * F.col("weight") / F.col("weight_out"))
     one_row = edges.sparkSession.range(1, numPartitions=1)
     hop = stack(
@@ -103,7 +108,7 @@ def two_sided_walk(edges: DataFrame, is_start: Column, iterations: int = 10, dam
         _with_ids(edges.groupBy("source").agg(F.count("*").alias("degree"))), starts=F.count_if(is_start)
     )
     targets = materialize(_with_ids(edges.groupBy("target").count())).toDF("target", "far_degree", "far_id")
-    links = materialize(salted_join(salted_join(edges, sources, "source"), targets, "target").drop("source", "target"))
+    links = materialize(salted_joins(edges, (sources, "source"), (targets, "target")).drop("source", "target"))
 
     starts, each = sources.where(is_start), 1 / max(counts["starts"], 1)
     one_row = edges.sparkSession.range(1, numPartitions=1)

@@ -10,7 +10,7 @@ from playlytics.operators.charts import count_plays
 from playlytics.operators.frames import stack
 from playlytics.operators.graphs import connected_components, relabel
 from playlytics.operators.plays import named_plays
-from playlytics.operators.skew import salted_join
+from playlytics.operators.skew import salted_join, salted_joins
 from playlytics.workspace import materialize, materialize_with
 
 _MAX_EDITS = 2
@@ -57,7 +57,7 @@ def near_duplicate_tracks(plays: DataFrame, min_title_length: int = 8) -> DataFr
     def side(name: str) -> DataFrame:
         return titles.select(F.col("id").alias(f"{name}_id"), F.struct("track_key", "title", "plays").alias(name))
 
-    compared = salted_join(salted_join(_candidates(titles), side("one"), "one_id"), side("other"), "other_id")
+    compared = salted_joins(_candidates(titles), (side("one"), "one_id"), (side("other"), "other_id"))
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return compared.select(
         first["track_key"].alias("key_a"),

@@ -39,7 +39,11 @@ def split_plays(lines: DataFrame) -> DataFrame:
 
 def parse_plays(lines: DataFrame) -> DataFrame:
     """The well-formed lines of a keyed play file, shaped like the history: ``seq``, and null for empty."""
-    plays = parse_strict(lines, KEYED_PLAY).withColumnRenamed("line_no", "seq")
+    return with_empty_as_null(parse_strict(lines, KEYED_PLAY).withColumnRenamed("line_no", "seq"))
+
+
+def with_empty_as_null(plays: DataFrame) -> DataFrame:
+    """The plays with null in place of every empty field."""
     return plays.withColumns({name: empty_as_null(name) for name in KEYED_PLAY.names})
 
 

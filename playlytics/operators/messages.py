@@ -12,7 +12,8 @@ from playlytics.schemas import PLAY_MESSAGE, WireNames, on_the_wire, string_sche
 def encode_messages(plays: DataFrame, sent_at: Column | None = None, wire_names: WireNames = None) -> DataFrame:
     """Add each play's binary ``msg_key`` and ``msg_value``, stamped with ``sent_at`` or else the present."""
     stamped = plays.withColumn("sent_at", format_instant(F.current_timestamp() if sent_at is None else sent_at))
-    fields = [F.coalesce(name, F.lit("")).alias(wire) for name, wire in on_the_wire(PLAY_MESSAGE.names, wire_names).items()]
+    names = on_the_wire(PLAY_MESSAGE.names, wire_names)
+    fields = [F.coalesce(name, F.lit("")).alias(wire) for name, wire in names.items()]
     return stamped.select(
         *plays.columns,
         F.col("user_id").cast("binary").alias("msg_key"),

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.charts import count_plays
-from playlytics.operators.frames import stack
+from playlytics.operators.frames import list_in_order, stack
 from playlytics.operators.ordered import OrderedGroups
-from playlytics.operators.skew import grid_join, salted_join
+from playlytics.operators.skew import grid_join, salted_join, salted_joins
 
 _CONTENT = ("user_id", "playlist_name", "tracks", "created_at")
 PLAYLIST_COLUMNS = ("playlist_id", *_CONTENT)
@@ -54,8 +54,7 @@ def additions(commands: DataFrame) -> DataFrame:
 
 def append_tracks(playlists: DataFrame, appends: DataFrame) -> DataFrame:
     """Put the tracks of ``additions`` at the end of their playlists, in the order of ``command_id``."""
-    in_order = F.sort_array(F.collect_list(F.struct("command_id", "track_key")))
-    added = appends.groupBy("playlist_id").agg(in_order["track_key"].alias("added"))
+    added = appends.groupBy("playlist_id").agg(list_in_order("track_key", "command_id").alias("added"))
     extended = F.concat(list_or_empty("tracks"), list_or_empty("added"))
     return playlists.join(added, "playlist_id", "left").withColumn("tracks", extended).drop("added")
 
@@ -113,8 +112,9 @@ def find_playlists(playlists: DataFrame, commands: DataFrame) -> DataFrame:
 def resolve_tracks(playlists: DataFrame, catalog: DataFrame, plays: DataFrame) -> DataFrame:
     """One row per playlist entry, with its catalogue names and how often the owner played it."""
     entries = playlists.select("playlist_id", "user_id", F.posexplode("tracks").alias("index", "track_key"))
-    counted = salted_join(entries, count_plays(plays, "user_id", "track_key"), ["user_id", "track_key"], "left")
-    return salted_join(counted, catalog.withColumn("listed", F.lit(True)), "track_key", "left").select(
+    pair = ["user_id", "track_key"]
+    lookups = (count_plays(plays, *pair), pair), (catalog.withColumn("listed", F.lit(True)), "track_key")
+    return salted_joins(entries, *lookups, how="left").select(
         "playlist_id",
         (F.col("index") + 1).alias("ordinal"),
         "track_key",

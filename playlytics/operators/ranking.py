@@ -1,12 +1,13 @@
 """Ranks and top lists that never sort a whole table in one task."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlytics.operators.frames import as_list
-from playlytics.workspace import materialize
+from playlytics.operators.frames import Keys, as_list
+from playlytics.workspace import materialize_with
 
 Order = Sequence[Column | str]
 
@@ -25,7 +26,7 @@ def top_overall(rows: DataFrame, order: Order, n: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def top_per_group(rows: DataFrame, group: str | Sequence[str], order: Order, n: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Keys, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with a ``rank`` from 1 after the group's columns.
 
     Spark applies the limit in each task before the shuffle, so a hot group arrives already cut down.
@@ -40,13 +41,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """Number all rows consecutively in the given order, which must have no ties.
 
     The table is sorted across the cluster and stored, so that its partitions stay fixed. Each row
-    then adds the sizes of the partitions before its own: one small row per partition.
+    then adds the sizes of the partitions before its own. Only those sizes are collected.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: row_in_partition()})
-    )
-    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
-    offsets = placed.groupBy("_part").count().select("_part", before.alias("_before"))
-    return placed.join(F.broadcast(offsets), "_part").select(
-        *rows.columns, (F.col("_before") + F.col(name) + start).alias(name)
+    placed, found = materialize_with(
+        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: row_in_partition()}),
+        last_part=F.zeroifnull(F.max("_part")),
     )
+    earlier_parts = range(found["last_part"])
+    sizes = dict(placed.groupBy("_part").count().collect()) if earlier_parts else {}
+    firsts = itertools.accumulate((sizes.get(part, 0) for part in earlier_parts), initial=start)
+    first_of_part = F.expr(f"array({', '.join(map(str, firsts))})")[F.col("_part")]
+    return placed.select(*rows.columns, (first_of_part + F.col(name)).alias(name))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.cooccurrence import closest_items
-from playlytics.operators.frames import stack
+from playlytics.operators.frames import list_in_order, stack
 from playlytics.operators.ranking import number_rows, top_per_group
 from playlytics.operators.ratings import MIN_LISTENERS, PAIR, shared_tracks, user_favorites
 from playlytics.operators.search import VectorIndex
@@ -108,9 +108,8 @@ def label_candidates(ranked: DataFrame, labels: DataFrame) -> DataFrame:
 
 def nest_recommendations(labelled: DataFrame) -> DataFrame:
     """One document per listener, with the list of ``recommendations`` in rank order."""
-    entry = F.struct("track_key", "artist_name", "track_name", "score").alias("entry")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", entry)))
-    return labelled.groupBy("user_id").agg(in_order["entry"].alias("recommendations"))
+    entry = F.struct("track_key", "artist_name", "track_name", "score")
+    return labelled.groupBy("user_id").agg(list_in_order(entry, "rank").alias("recommendations"))
 
 
 def model_documents(ranked: DataFrame, labels: DataFrame, computed_at: str) -> DataFrame:

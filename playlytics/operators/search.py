@@ -74,7 +74,7 @@ class VectorIndex:
 
         ``excluded`` holds distinct pairs of ``query`` and ``item`` to leave out. A ``caution`` below 1
         also skips cells that could win only narrowly: every item that is then missed scores less
-        than the last match divided by ``caution``.
+        than the last match divided by ``caution``. The result is stored, so reading it again is cheap.
         """
         skips = None if excluded is None else self._skip_lists(excluded)
         first = self._search(self._first_probes(queries), skips, CellSearch(n, self._directory, caution))
@@ -85,7 +85,8 @@ class VectorIndex:
 
         probes = first.select("query", "vector", "floor", F.explode("further").alias("cell"))
         found = first.unionByName(self._search(probes, skips, CellSearch(n)))
-        return top_per_group(found.select("query", F.inline("matches")), "query", [F.desc("score"), "item"], n)
+        matches = found.select("query", F.inline("matches"))
+        return materialize(top_per_group(matches, "query", [F.desc("score"), "item"], n))
 
     def _first_probes(self, queries: DataFrame) -> DataFrame:
         probes = queries.select("query", "vector", F.lit(-math.inf).alias("floor"))

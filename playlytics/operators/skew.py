@@ -12,22 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.frames import as_list
-from playlytics.session import shuffle_partitions
-from playlytics.workspace import observed
+from playlytics.operators.frames import Keys, as_list
+from playlytics.session import is_small, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.playlytics.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
 
+# Key sizes are estimated from just enough rows to meet the smallest hot key this often.
+_SIGHTINGS_PER_HOT_KEY = 100
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's hot keys, and how many tasks the hottest of them needs."""
 
     columns: list[str]
-    hashes: list[int]
-    pieces: int
+    hashes: Sequence[int] = ()
+    pieces: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -35,49 +37,55 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """True for the rows that have a hot key."""
-        return F.xxhash64(*self.columns).isin(self.hashes)
+        return F.xxhash64(*self.columns).isin(list(self.hashes))
 
 
-def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> HotKeys:
-    """Find the keys that alone outweigh an average shuffle partition.
+def find_hot_keys(rows: DataFrame, key: Keys) -> HotKeys:
+    """Find the keys that alone fill more than half of an average shuffle partition.
 
-    By that definition there are fewer of them than partitions, whatever the size of the table.
+    There are at most two per partition, whatever the size of the table. The sizes are estimates,
+    which is enough: they decide which task a row goes to, never whether it counts.
     """
     spark, columns = rows.sparkSession, as_list(key)
-    if _is_small(rows):
-        return HotKeys(columns, [], 1)
-    partitions = shuffle_partitions(spark)
-    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    sizes, overall = observed(
-        rows.groupBy(F.xxhash64(*columns).alias("hash")).agg(F.count("*").alias("size")),
-        rows=F.sum("size"),
-    )
-    largest = sizes.where(F.col("size") >= floor).orderBy(F.desc("size")).limit(partitions).collect()
-    fair_share = (overall.get["rows"] or 0) / partitions
-    hot = [found for found in largest if found.size > fair_share]
-    pieces = math.ceil(2 * hot[0].size / fair_share) if hot else 1
-    return HotKeys(columns, [found.hash for found in hot], pieces)
+    if is_small(rows):
+        return HotKeys(columns)
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / min_rows)
+    sightings = rows.select(F.xxhash64(*columns).alias("hash")).sample(fraction, seed=0)
+    most = 2 * shuffle_partitions(spark)
+    # The rollup adds the total, which sorts first.
+    largest = sightings.rollup("hash").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "hash").take(most + 1)
+    piece_size = largest[0].size / most if largest else 0
+    hot = [found for found in largest[1:] if found.size > max(piece_size, min_rows * fraction)]
+    return HotKeys(columns, [found.hash for found in hot], math.ceil(hot[0].size / piece_size) if hot else 1)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner or left equi-join that spreads the hot keys of ``left`` over many tasks.
+    """An inner, left, semi or anti equi-join that spreads the hot keys of ``left`` over many tasks.
 
     The rows of a hot key are dealt to several salts by their content, so ``left`` should hold no
     large groups of identical rows; aggregate those first. Only the matching rows of ``right`` are
-    copied, once per salt. Pass ``hot`` to reuse what ``find_hot_keys`` found for ``left``.
+    copied, once per salt. Looking for hot keys reads ``left`` once more, unless ``hot`` is given.
     """
     keys = as_list(on)
-    if hot is None and not _is_small(right):
-        hot = find_hot_keys(left, keys)
+    hot = _hot_against(left, right, keys) if hot is None else hot
     if not hot:
         return left.join(right, keys, how)
     left, right = _deal(left, right, hot, "_salt")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def grid_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def salted_joins(rows: DataFrame, *lookups: tuple[DataFrame, Keys], how: str = "inner") -> DataFrame:
+    """Join several tables to ``rows``, each on its own key. Hot keys are looked for before any join."""
+    joined = rows
+    for table, on in lookups:
+        joined = salted_join(joined, table, on, how, _hot_against(rows, table, on))
+    return joined
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """A many-to-many inner join in which either side may have hot keys."""
     keys = as_list(on)
     hot_on_left, hot_on_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
@@ -87,15 +95,14 @@ def grid_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return salted_join(left, right, keys, hot=hot_on_left).drop("_column")
 
 
+def _hot_against(left: DataFrame, right: DataFrame, on: Keys) -> HotKeys:
+    """No key is hot in a join that Spark will do by broadcast."""
+    return HotKeys(as_list(on)) if is_small(right) else find_hot_keys(left, on)
+
+
 def _deal(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
     pieces = F.when(hot.matches, hot.pieces).otherwise(1)
     return (
         dealt.withColumn(salt, F.pmod(F.xxhash64(*dealt.columns), pieces).cast("int")),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates the table to be below its limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import vectors
 from playlytics.kernels.vectors import solve_systems
+from playlytics.operators.frames import list_in_order
 from playlytics.operators.ranking import top_overall, top_per_group
 from playlytics.operators.ratings import RatingMatrix
 from playlytics.operators.search import VectorIndex
@@ -98,7 +99,7 @@ def fold_in(ratings: DataFrame, model: TasteModel, gram: np.ndarray | None = Non
     known = salted_join(ratings.select("user_id", "track_key", "rating"), model.tracks.drop("pairs"), "track_key")
     extra_confidence = settings.alpha * F.col("rating")
     equation = F.array(*_row_sums(extra_confidence, settings.rank), F.sum((1 + extra_confidence) * F.col("factor")))
-    system = F.flatten(F.sort_array(F.collect_list(F.struct("row", "equation")))["equation"])
+    system = F.flatten(list_in_order("equation", "row"))
     solve = F.arrow_udf(lambda systems, ridges: solve_systems(systems, ridges, shared), "array<float>")
     return (
         _factor_rows(known)
@@ -121,7 +122,7 @@ def similar_tracks(model: TasteModel, n: int = 10, cell_size: int | None = None)
     leaders = materialize(top_per_group(tracks.toDF("item", "vector"), "vector", ["item"], n + 1))
     directions = leaders.where(F.col("rank") == 1).select(F.col("item").alias("query"), "vector")
     matches = VectorIndex.by_direction(leaders.drop("rank"), cell_size).best_matches(directions, n + 1)
-    lists = matches.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("rank", "item", "score"))).alias("near"))
+    lists = matches.groupBy("query").agg(list_in_order(F.struct("item", "score"), "rank").alias("near"))
 
     others = F.slice(F.filter("near", lambda match: match["item"] != F.col("track_key")), 1, n)
     return (

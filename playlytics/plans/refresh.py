@@ -11,7 +11,7 @@ from playlytics.plans.statistics import history_stats
 from playlytics.session import side_by_side
 from playlytics.sources.play_files import read_lines
 from playlytics.sources.snapshot import Snapshot
-from playlytics.sources.tables import open_table, table_address
+from playlytics.sources.tables import open_catalog, open_playlists, open_recommendations, open_table, table_address
 from playlytics.streaming.live_counts import open_live_counts, start_live_counts
 from playlytics.streaming.runner import Schedule
 
@@ -24,12 +24,12 @@ def refresh_serving_tables(snapshot: Snapshot, folder: str, store: str | None =
     resumes from its checkpoint, so the refresh can be run again after a stop at any point.
     """
     spark, archive, store = snapshot.spark, f"{folder}/archive", store or folder
-    catalog, playlists, stats, recommendations = (
-        open_table(spark, table_address(store, name))
-        for name in ("catalog", "playlists", "history_stats", "recommendations")
-    )
+    catalog = open_catalog(spark, table_address(store, "catalog"))
+    playlists = open_playlists(spark, table_address(store, "playlists"))
+    stats = open_table(spark, table_address(store, "history_stats"))
+    recommendations = open_recommendations(spark, table_address(store, "recommendations"))
     live_counts = open_live_counts(spark, table_address(store, "live_counts"))
-    stored_playlists = open_table(spark, snapshot.path("playlists"))
+    stored_playlists = open_playlists(spark, snapshot.path("playlists"))
     backlog = Schedule.once(f"{folder}/checkpoints/live_counts")
 
     archive_history(snapshot.history(), archive)

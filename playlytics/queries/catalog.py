@@ -28,7 +28,8 @@ QUALIFY row_number() OVER (PARTITION BY track_key ORDER BY source, seq) = 1
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines read and skipped per input of a catalogue build, and the catalogue's size after each."""
     snapshot = Snapshot(spark, data_dir)
-    return catalog.catalog_audit(catalog.source_spellings(snapshot.history(), split_plays(snapshot.table("live_lines"))))
+    live = split_plays(snapshot.table("live_lines"))
+    return catalog.catalog_audit(catalog.source_spellings(snapshot.history(), live))
 
 
 CATALOG_AUDIT_SQL = f"""

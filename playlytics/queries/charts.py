@@ -81,6 +81,7 @@ def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HISTORY_STATS_SQL = f"""
+WITH play_history AS (SELECT seq, nullif(COLUMNS(* EXCLUDE (seq)), '') FROM play_history)
 SELECT kind, rank, track_key, artist_name, track_name, hour, plays FROM (
     SELECT 'top_artists' AS kind, rank, artist AS artist_name, plays FROM ({TOP_ARTISTS_SQL})
     UNION ALL BY NAME SELECT 'top_tracks' AS kind, * FROM ({TOP_TRACKS_SQL})

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playlytics.operators import cohort, plays, quality
 from playlytics.operators.charts import plays_per_user
-from playlytics.operators.frames import stack
 from playlytics.operators.ranking import number_rows
 from playlytics.plans import archive, preparation, statistics
 from playlytics.queries import sql_terms as terms
@@ -14,32 +13,37 @@ from playlytics.session import side_by_side
 from playlytics.sources import play_files
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import scratch_table
-from playlytics.workspace import materialize, scratch_folder
+from playlytics.workspace import scratch_folder
 
 
 def prepare_cohort_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a cohort's history and live slice, and list every line written with its place in the log."""
     snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark)
-    preparation.prepare_cohort_archives(spark, snapshot.line_files("raw_log"), f"{folder}/history", f"{folder}/live")
 
-    # Text carries no line numbers, so each written line is traced to the log by its position.
-    log = snapshot.table("raw_log")
-    drawn = cohort.draw_cohort(plays_per_user(cohort.user_lines(log)), cohort.CohortRule())
-    history, live = plays.split_at(materialize(preparation.drawn_plays(log, drawn).select("line_no", "played_at")))
-
-    def traced(side: str, origins: DataFrame, order: list[str]) -> DataFrame:
-        written = number_rows(play_files.read_strict(spark, f"{folder}/{side}"), ["line_no"], "ordinal")
-        return number_rows(origins, order, "ordinal").drop("played_at").join(written.drop("line_no"), "ordinal").select(
-            "line_no", F.lit(side).alias("side"), "ordinal", *KEYED_PLAY.names
-        )
-
-    return stack(
-        *side_by_side(
-            lambda: traced("history", history, ["line_no"]), lambda: traced("live", live, ["played_at", "line_no"])
-        )
+    def write_and_read_back() -> tuple[preparation.CohortReport, DataFrame]:
+        outputs = f"{folder}/history", f"{folder}/live"
+        report = preparation.prepare_cohort_archives(spark, snapshot.line_files("raw_log"), *outputs)
+        return report, number_rows(play_files.read_strict(spark, f"{folder}/*"), ["line_no"], "place")
+
+    # Text carries no line numbers, so each written line is traced to the log by its place in the output.
+    (report, written), origins = side_by_side(write_and_read_back, lambda: _cohort_origins(snapshot.table("raw_log")))
+    is_live = F.col("place") > report.history_lines
+    return origins.join(written.drop("line_no"), "place").select(
+        "line_no",
+        F.when(is_live, "live").otherwise("history").alias("side"),
+        (F.col("place") - F.when(is_live, report.history_lines).otherwise(0)).alias("ordinal"),
+        *KEYED_PLAY.names,
     )
 
 
+def _cohort_origins(log: DataFrame) -> DataFrame:
+    """The ``line_no`` of each drawn play with its ``place``: first the history, then the live slice by time."""
+    drawn = cohort.draw_cohort(plays_per_user(cohort.user_lines(log)), cohort.CohortRule())
+    live_time = F.when(plays.side_of() == "live", F.col("played_at")).alias("live_time")
+    origins = preparation.drawn_plays(log, drawn).select("line_no", live_time)
+    return number_rows(origins, ["live_time", "line_no"], "place").drop("live_time")
+
+
 PREPARE_COHORT_ARCHIVES_SQL = f"""
 SELECT line_no, side,
        row_number() OVER (PARTITION BY side ORDER BY if(side = 'live', played_at, ''), line_no) AS ordinal,

@@ -186,7 +186,8 @@ QUALIFY row_number() OVER (PARTITION BY command_id ORDER BY send_time DESC, mess
 def stream_recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's recommendations, refreshed for those whose plays have streamed in since training."""
     snapshot = Snapshot(spark, data_dir)
-    _, model = train_in_scratch(snapshot.history())
+    history = snapshot.history()
+    _, model = train_in_scratch(history)
     table = recommendations.open_live_recommendations(spark, scratch_folder(spark))
-    run_backlog(recommendations.start_recommendation_refresh, snapshot.message_stream(), table, snapshot.history(), model)
+    run_backlog(recommendations.start_recommendation_refresh, snapshot.message_stream(), table, history, model)
     return unnest_recommendations(table.read().drop("factors"))

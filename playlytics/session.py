@@ -1,23 +1,33 @@
 """The Spark session. Library functions work with any session; the command line builds its own."""
 
+import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_CONCURRENT_JOBS = 4
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # All-time totals keep one row of stream state per key, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str) -> SparkSession:
-    """Start a session. Master, memory and partition counts are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    """Start a session. Master, memory and partition counts are left to ``spark-submit``, whose settings win."""
+    settings = SparkConf().setAppName(app_name)
+    for name, value in _DEFAULTS.items():
+        settings.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=settings).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,9 +35,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates the table to be below the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def side_by_side(*jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that one fills the cores that another leaves idle."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

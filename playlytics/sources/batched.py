@@ -3,10 +3,14 @@
 Each batch is one folder and counts only once Spark has marked it complete. A write that is stopped
 therefore leaves no trace, and one that is repeated is skipped. A table has one writer: the batch
 numbers of two streams, or of a stream and a batch job, would collide.
+
+Runs of batches are merged into one folder as they pile up. Readers ignore the folders that a
+merged one covers, so those can be expired at leisure; nothing here deletes them.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +18,20 @@ from pyspark.sql.types import StructType
 
 from playlytics import filesystem
 from playlytics.operators.frames import same_keys
+from playlytics.schemas import WireNames
 from playlytics.sources.tables import DocumentTable, is_document_store
 
+BATCHES_PER_MERGE = 60
+
 _SEED = -1
-_MARKER = "_SUCCESS"
-_COMPLETE_FOLDER = re.compile(rf"(?P<path>.*/(?P<kind>batch|through)_(?P<number>-?\d+))/{_MARKER}")
+_FOLDER_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)")
+
+
+class _Span(NamedTuple):
+    """The batches that one folder holds."""
+
+    first: int
+    last: int
 
 
 class AppendTable:
@@ -31,7 +44,11 @@ class AppendTable:
 
     def is_seeded(self) -> bool:
         """Whether anything has been written to the table."""
-        return bool(self._folders())
+        return bool(self._spans())
+
+    def has_batches(self) -> bool:
+        """Whether anything has been written after the seed."""
+        return any(span.last > _SEED for span in self._spans())
 
     def seed(self, rows: DataFrame) -> None:
         """Store the first content of the table, unless it already has some."""
@@ -42,53 +59,70 @@ class AppendTable:
         """Add rows as the given batch, or as the next one."""
         self._write_batch(rows, batch_id, F.lit(False))
 
-    def has_batches(self) -> bool:
-        """Whether anything has been written after the seed."""
-        return max(self._folders(), default=_SEED) > _SEED
-
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._folders())
+        spans = self._spans()
+        return self._current(self._stored(spans), spans)
+
+    def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
+        """The current rows that equal a row of ``wanted`` in its columns, null equal to null.
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in its columns, null equal to null."""
-        return self._current(self._folders(), wanted)
+        ``within`` is a range, usually of time, that lets the scan skip whole files. It is tested on
+        every stored version of a row, so once it holds for a key it must hold for its later versions.
+        """
+        spans = self._spans()
+        stored = self._stored(spans)
+        if within is not None:
+            stored = stored.where(within | F.col("_deleted"))
+        return self._current(same_keys(stored, wanted.distinct(), "left_semi"), spans)
 
     def compact(self) -> None:
-        """Rewrite the batches so far as one folder. Readers then ignore the older ones, which may be expired."""
-        folders = self._folders()
-        if len(folders) > 1:
-            self._write(self._current(folders), "through", max(folders), F.lit(False))
+        """Merge the whole table into one folder."""
+        self._merge(self._spans())
 
     def _write_batch(self, rows: DataFrame, batch_id: int | None, deleted: Column) -> None:
-        number = max(self._folders(), default=_SEED) + 1 if batch_id is None else batch_id
-        self._write(rows, "batch", number, deleted)
-
-    def _write(self, rows: DataFrame, kind: str, number: int, deleted: Column) -> None:
-        folder = f"{self.path}/{kind}_{number}"
-        if filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+        spans = self._spans()
+        number = max((span.last for span in spans), default=_SEED) + 1 if batch_id is None else batch_id
+        if any(span.first <= number <= span.last for span in spans):
             return
         declared = [F.col(column.name).cast(column.dataType) for column in self.schema]
-        stored = rows.select(*declared, deleted.alias("_deleted"), F.lit(number).cast("bigint").alias("_batch"))
-        stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-    def _folders(self) -> dict[int, str]:
-        """By batch number, the newest compacted folder and the complete batches after it."""
-        markers = filesystem.matching_paths(self.spark, f"{self.path}/*/{_MARKER}")
-        complete = [match for match in map(_COMPLETE_FOLDER.fullmatch, markers) if match]
-        compacted = {int(match["number"]): match["path"] for match in complete if match["kind"] == "through"}
-        folders = {int(match["number"]): match["path"] for match in complete} | compacted
-        return {number: path for number, path in folders.items() if number >= max(compacted, default=_SEED)}
-
-    def _current(self, folders: Mapping[int, str], wanted: DataFrame | None = None) -> DataFrame:
-        stored = self.spark.read.schema(self._stored_schema).parquet(*folders.values())
-        if wanted is not None:
-            stored = same_keys(stored, wanted.distinct(), "left_semi")
-        if len(folders) > 1:
-            stored = self._settle(stored)
-        return stored.where(~F.col("_deleted")).select(*self.schema.names)
+        stamps = deleted.alias("_deleted"), F.lit(number).cast("bigint").alias("_batch")
+        self._write(rows.select(*declared, *stamps), _Span(number, number))
+        unmerged = [span for span in [*spans, _Span(number, number)] if span.first == span.last != _SEED]
+        if len(unmerged) >= BATCHES_PER_MERGE:
+            self._merge(unmerged)
+
+    def _merge(self, spans: Sequence[_Span]) -> None:
+        if len(spans) > 1:
+            self._write(self._settle(self._stored(spans)), _Span(spans[0].first, spans[-1].last))
+
+    def _write(self, stored: DataFrame, span: _Span) -> None:
+        writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(span))
+
+    def _spans(self) -> list[_Span]:
+        """The complete folders in batch order, less those that a merged one covers."""
+        matches = map(_FOLDER_NAME.fullmatch, filesystem.names_in(self.spark, self.path))
+        found = [_Span(int(match[1]), int(match[2])) for match in matches if match]
+        spans: list[_Span] = []
+        for span in sorted(found, key=lambda span: (span.first, -span.last)):
+            covered = spans and span.last <= spans[-1].last
+            if not covered and filesystem.exists(self.spark, f"{self._folder(span)}/_SUCCESS"):
+                spans.append(span)
+        return spans
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self.path}/batches_{span.first}_to_{span.last}"
+
+    def _stored(self, spans: Sequence[_Span]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, spans))
+
+    def _current(self, stored: DataFrame, spans: Sequence[_Span]) -> DataFrame:
+        settled = self._settle(stored) if len(spans) > 1 else stored
+        return settled.where(~F.col("_deleted")).select(*self.schema.names)
 
     def _settle(self, stored: DataFrame) -> DataFrame:
+        """Drop the rows that later ones replace."""
         return stored
 
 
@@ -109,7 +143,7 @@ class KeyedTable(AppendTable):
 
 
 def open_keyed_table(
-    spark: SparkSession, address: str, schema: str, keys: Sequence[str], wire_names: Mapping[str, str] | None = None
+    spark: SparkSession, address: str, schema: str, keys: Sequence[str], wire_names: WireNames = None
 ) -> KeyedTable | DocumentTable:
     """The table to upsert into at a folder path or a MongoDB address."""
     if is_document_store(address):

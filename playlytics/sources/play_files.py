@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlytics.operators.frames import broadcast_if_bounded
-from playlytics.operators.lines import is_blank_line, parse_lenient, parse_strict, play_line, split_plays
+from playlytics.operators.lines import (
+    is_blank_line,
+    parse_lenient,
+    parse_plays,
+    parse_strict,
+    play_line,
+    split_plays,
+    with_empty_as_null,
+)
 from playlytics.operators.ranking import row_in_partition
 from playlytics.schemas import HISTORY, KEYED_PLAY, NUMBERED_LINE, string_schema
 from playlytics.workspace import observed
@@ -61,7 +69,7 @@ def read_lenient(
 def read_history(spark: SparkSession, path: str, *, ordered: bool = True) -> DataFrame:
     """Read the plays of an archive leniently. If ``ordered``, the column ``seq`` holds the line order."""
     if _is_table(path):
-        plays = spark.read.schema(HISTORY).parquet(path)
+        plays = with_empty_as_null(spark.read.schema(HISTORY).parquet(path))
         return plays if ordered else plays.drop("seq")
     return read_lenient(spark, path, ordered=ordered).withColumnRenamed("line_no", "seq")
 
@@ -73,6 +81,11 @@ def read_history_checked(spark: SparkSession, path: str) -> DataFrame:
     return split_plays(read_lines(spark, path))
 
 
+def read_live_plays(spark: SparkSession, path: str) -> DataFrame:
+    """Read the well-formed lines of a live slice, shaped like the history."""
+    return parse_plays(read_lines(spark, path))
+
+
 def read_untyped(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown layout as columns ``_c0``, ``_c1``..., as many as the first line has."""
     width = F.min_by(F.size(F.split("line", "\t")), "line_no")

@@ -5,8 +5,11 @@ from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from playlytics import filesystem
+from playlytics.schemas import WireNames
 from playlytics.workspace import scratch_folder
 
 _DOCUMENT_SCHEMES = ("mongodb", "mongodb+srv")
@@ -43,8 +46,8 @@ class ParquetTable:
 class DocumentTable:
     """A collection, addressed as ``mongodb://host/database.collection``.
 
-    It needs the MongoDB Spark connector on the class path. ``keys`` identify a document for upserts,
-    and ``wire_names`` maps a column to its name in the documents, for example a key to ``_id``.
+    It needs the MongoDB Spark connector on the class path. ``keys`` identify a document for upserts;
+    a single key is stored as its ``_id``. ``wire_names`` gives fields other names in the documents.
     """
 
     spark: SparkSession
@@ -62,7 +65,7 @@ class DocumentTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace or insert one document per row. Doing so again for the same ``batch_id`` is harmless."""
-        identity = ",".join(self.wire_names.get(key, key) for key in self.keys)
+        identity = ",".join(self._top_names.get(key, key) for key in self.keys)
         options = {"operationType": "replace", "upsertDocument": "true", "idFieldList": identity, "ordered": "false"}
         self._writer(rows).options(**options).mode("append").save()
 
@@ -73,10 +76,14 @@ class DocumentTable:
     def read(self) -> DataFrame:
         """All documents."""
         documents = self.spark.read.format("mongodb").option("connection.uri", self.address).load()
-        return documents.withColumnsRenamed({wire: name for name, wire in self.wire_names.items()})
+        return _renamed(documents, _inverse(self._top_names), _inverse(self.wire_names))
+
+    @property
+    def _top_names(self) -> Mapping[str, str]:
+        return {**self.wire_names, self.keys[0]: "_id"} if len(self.keys) == 1 else self.wire_names
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        renamed = rows.withColumnsRenamed(dict(self.wire_names))
+        renamed = _renamed(rows, self._top_names, self.wire_names)
         return renamed.write.format("mongodb").option("connection.uri", self.address)
 
 
@@ -88,13 +95,28 @@ def is_document_store(address: str) -> bool:
     return urlsplit(address).scheme in _DOCUMENT_SCHEMES
 
 
-def open_table(spark: SparkSession, address: str, wire_names: Mapping[str, str] | None = None) -> Table:
+def open_table(spark: SparkSession, address: str, wire_names: WireNames = None, keys: Sequence[str] = ()) -> Table:
     """The table at a folder path or a MongoDB address."""
     if is_document_store(address):
-        return DocumentTable(spark, address, wire_names=wire_names or {})
+        return DocumentTable(spark, address, keys, wire_names or {})
     return ParquetTable(spark, address)
 
 
+def open_catalog(spark: SparkSession, address: str, wire_names: WireNames = None) -> Table:
+    """A table with one document per track."""
+    return open_table(spark, address, wire_names, ["track_key"])
+
+
+def open_playlists(spark: SparkSession, address: str, wire_names: WireNames = None) -> Table:
+    """A table with one document per playlist."""
+    return open_table(spark, address, wire_names, ["playlist_id"])
+
+
+def open_recommendations(spark: SparkSession, address: str, wire_names: WireNames = None) -> Table:
+    """A table with one document per listener."""
+    return open_table(spark, address, wire_names, ["user_id"])
+
+
 def scratch_table(spark: SparkSession) -> ParquetTable:
     """A new table that lasts as long as a scratch folder."""
     return ParquetTable(spark, f"{scratch_folder(spark)}/table")
@@ -106,3 +128,19 @@ def table_address(store: str, name: str) -> str:
         parts = urlsplit(store)
         return parts._replace(path=f"{parts.path}.{name}").geturl()
     return f"{store.rstrip('/')}/{name}"
+
+
+def _renamed(rows: DataFrame, columns: Mapping[str, str], inner_fields: Mapping[str, str]) -> DataFrame:
+    def retyped(kind: DataType) -> DataType:
+        if isinstance(kind, ArrayType):
+            return ArrayType(retyped(kind.elementType))
+        if isinstance(kind, StructType):
+            return StructType([StructField(inner_fields.get(f.name, f.name), retyped(f.dataType)) for f in kind])
+        return kind
+
+    recast = [F.col(column.name).cast(retyped(column.dataType)).alias(column.name) for column in rows.schema]
+    return rows.select(recast).withColumnsRenamed(dict(columns))
+
+
+def _inverse(names: Mapping[str, str]) -> dict[str, str]:
+    return {wire: name for name, wire in names.items()}

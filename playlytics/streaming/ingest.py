@@ -20,11 +20,13 @@ _LANDED = f"{TOPIC_RECORD}, {string_columns(*PLAY_MESSAGE.names)}, status string
 
 def open_feed_health(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_feed_health``."""
-    schema = "minute_start string, messages bigint, unreadable bigint, bad_time bigint, late bigint, max_delay_ms bigint"
-    return KeyedTable(spark, path, schema, ["minute_start"])
+    counts = "messages bigint, unreadable bigint, bad_time bigint, late bigint, max_delay_ms bigint"
+    return KeyedTable(spark, path, f"minute_start string, {counts}", ["minute_start"])
 
 
-def start_feed_health(messages: DataFrame, table: KeyedTable, schedule: Schedule, late_ms: int = 60_000) -> StreamingQuery:
+def start_feed_health(
+    messages: DataFrame, table: KeyedTable, schedule: Schedule, late_ms: int = 60_000
+) -> StreamingQuery:
     """Keep volume, faults and delays current for each minute of arrival. The state is one row a minute."""
     minute = F.floor(F.unix_seconds("arrived_at") / 60) * 60
     delay = F.unix_millis("arrived_at") - F.unix_millis("send_time")
@@ -88,7 +90,7 @@ def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Sche
 
     def store(batch: DataFrame, batch_id: int) -> None:
         earliest, latest = batch.agg(F.min("played_at"), F.max("played_at")).first()
-        known = table.lookup(batch.select(*PLAY_IDENTITY)).where(F.col("played_at").between(earliest, latest))
+        known = table.lookup(batch.select(*PLAY_IDENTITY), within=F.col("played_at").between(earliest, latest))
         table.append(first_copies(batch, "message_id").join(known, list(PLAY_IDENTITY), "left_anti"), batch_id)
 
     return start_batches(messages.dropna(subset=PLAY_IDENTITY).select(*table.schema.names), store, table, schedule)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlytics.functions.times import format_epoch_second, to_epoch_second
-from playlytics.operators.frames import stack
+from playlytics.operators.frames import list_in_order, stack
 from playlytics.operators.plays import PLAY_IDENTITY, with_second
 from playlytics.operators.ranking import top_per_group
 from playlytics.operators.sessions import SESSION_GAP, listening_spans, merge_spans
@@ -23,11 +23,14 @@ def open_sessions(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["user_id", "started_at"])
 
 
-def start_sessions(messages: DataFrame, table: KeyedTable, schedule: Schedule, gap: int = SESSION_GAP) -> StreamingQuery:
+def start_sessions(
+    messages: DataFrame, table: KeyedTable, schedule: Schedule, gap: int = SESSION_GAP
+) -> StreamingQuery:
     """Keep every listener's sessions current. A late play can extend a session or bridge two."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = table.lookup(batch.select("user_id"))
+        reach = batch.agg(format_epoch_second(F.min(to_epoch_second("played_at")) - gap)).first()[0]
+        stored = table.lookup(batch.select("user_id"), within=F.col("ended_at") >= reach)
         old_spans = stored.withColumns({"started": to_epoch_second("started_at"), "ended": to_epoch_second("ended_at")})
         merged = merge_spans(stack(old_spans, listening_spans(batch, gap)), gap).withColumns(
             {"started_at": format_epoch_second(F.col("started")), "ended_at": format_epoch_second(F.col("ended"))}
@@ -53,11 +56,10 @@ def start_last_played(messages: DataFrame, table: KeyedTable, schedule: Schedule
         entries = F.inline(F.arrays_zip("recent_times", "recent_tracks"))
         stored = table.lookup(batch.select("user_id")).select("user_id", entries).toDF(*PLAY_IDENTITY)
         latest = top_per_group(stack(batch, stored).distinct(), "user_id", [F.desc("played_at"), "track_key"], n)
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "played_at", "track_key")))
         lists = latest.groupBy("user_id").agg(
             F.max("played_at").alias("last_played_at"),
-            in_order["track_key"].alias("recent_tracks"),
-            in_order["played_at"].alias("recent_times"),
+            list_in_order("track_key", "rank").alias("recent_tracks"),
+            list_in_order("played_at", "rank").alias("recent_times"),
         )
         table.upsert(lists, batch_id)
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,7 +78,8 @@ def start_leaderboard(
     """
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        contenders = stack(changed, table.lookup(changed.select("window_start")))
+        is_open = F.col("window_start") >= changed.agg(F.min("window_start")).first()[0]
+        contenders = stack(changed, table.lookup(changed.select("window_start"), within=is_open))
         latest = contenders.groupBy("window_start", "track_key").agg(F.max("plays").alias("plays"))
         table.upsert(top_per_group(latest, "window_start", [F.desc("plays"), "track_key"], n), batch_id)
 
@@ -88,7 +89,8 @@ def start_leaderboard(
 
 def open_live_audience(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_live_audience``."""
-    return KeyedTable(spark, path, "window_start string, plays bigint, listeners bigint, tracks bigint", ["window_start"])
+    schema = "window_start string, plays bigint, listeners bigint, tracks bigint"
+    return KeyedTable(spark, path, schema, ["window_start"])
 
 
 def start_live_audience(
@@ -127,7 +129,7 @@ def start_surge_alerts(
     """
     windows = SlidingWindows(f"{2 * period_seconds} seconds", f"{period_seconds} seconds", lateness)
 
-    def is_even(second):
+    def is_even(second: Column) -> Column:
         return F.pmod(second, 2 * period_seconds) < period_seconds
 
     counts = windows.aggregate(

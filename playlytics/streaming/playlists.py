@@ -26,7 +26,9 @@ def open_synced_playlists(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PLAYLIST, ["playlist_id"])
 
 
-def start_playlist_sync(commands: DataFrame, table: KeyedTable, schedule: Schedule, playlists: DataFrame) -> StreamingQuery:
+def start_playlist_sync(
+    commands: DataFrame, table: KeyedTable, schedule: Schedule, playlists: DataFrame
+) -> StreamingQuery:
     """Keep the playlists as if every command had been applied once, in the order of its id.
 
     The starting ``playlists`` and all commands are kept beside the table. A batch rebuilds the
@@ -71,7 +73,7 @@ def start_prompted_additions(
         events = batch.groupBy(*batch.drop("message_id").columns).agg(F.min("message_id").alias("message_id"))
         timeline.append(events, batch_id)
         earliest, latest = batch.agg(F.min("micros"), F.max("micros")).first()
-        nearby = timeline.lookup(batch.select(*PAIR)).where(F.col("micros").between(earliest - reach, latest + reach))
+        nearby = timeline.lookup(batch.select(*PAIR), within=F.col("micros").between(earliest - reach, latest + reach))
         table.upsert(_latest_play_before(nearby, reach).where(F.col("micros") >= earliest), batch_id)
 
     plays = messages.select(*PAIR, F.unix_micros("send_time").alias("micros"), "message_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlytics.operators.frames import list_in_order
 from playlytics.operators.ratings import user_track_counts, with_rating
 from playlytics.operators.recommend import best_unheard, track_index
 from playlytics.operators.taste import TasteModel, fold_in, gram_matrix
@@ -35,8 +36,8 @@ def start_recommendation_refresh(
     index, gram = track_index(model.tracks), gram_matrix(model)
 
     def documents(users: DataFrame, heard: DataFrame, refreshed: bool) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct("track_key", "score").alias("entry"))))
-        lists = best_unheard(users, index, heard, n).groupBy("user_id").agg(in_order["entry"].alias("recommendations"))
+        entries = list_in_order(F.struct("track_key", "score"), "rank")
+        lists = best_unheard(users, index, heard, n).groupBy("user_id").agg(entries.alias("recommendations"))
         return users.join(lists, "user_id", "left").withColumns(
             {"known_tracks": F.col("pairs"), "refreshed": F.lit(refreshed)}
         )

@@ -43,7 +43,9 @@ def open_track_totals(spark: SparkSession, path: str) -> PlayTotals:
     return PlayTotals(spark, path, ["track_key"])
 
 
-def start_track_totals(messages: DataFrame, totals: PlayTotals, schedule: Schedule, history: DataFrame) -> StreamingQuery:
+def start_track_totals(
+    messages: DataFrame, totals: PlayTotals, schedule: Schedule, history: DataFrame
+) -> StreamingQuery:
     """Keep all-time plays per track current. The history is read only on the first start."""
 
     def counted(plays: DataFrame) -> DataFrame:
@@ -58,7 +60,9 @@ def open_pair_totals(spark: SparkSession, path: str) -> PlayTotals:
     return PlayTotals(spark, path, PAIR)
 
 
-def start_pair_totals(messages: DataFrame, totals: PlayTotals, schedule: Schedule, history: DataFrame) -> StreamingQuery:
+def start_pair_totals(
+    messages: DataFrame, totals: PlayTotals, schedule: Schedule, history: DataFrame
+) -> StreamingQuery:
     """Keep all-time plays per listener and track current. The history is read only on the first start."""
     totals.history.seed(user_track_counts(history))
     return start_batches(user_track_counts(messages), totals.stream.upsert, totals.stream, schedule)

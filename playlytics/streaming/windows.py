@@ -22,11 +22,12 @@ class SlidingWindows:
 
     def aggregate(self, messages: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
         """Aggregate decoded messages, in batch or on a stream. The window's bounds come back as text."""
+        bounds = [format_instant(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
         return (
             messages.where(F.isnotnull("send_time"))
             .withWatermark("send_time", self.lateness)
             .groupBy(F.window("send_time", self.size, self.slide), *keys)
             .agg(*aggregates)
-            .select(format_instant("window.start").alias("window_start"), format_instant("window.end").alias("window_end"), "*")
+            .select(*bounds, "*")
             .drop("window")
         )
