@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import charts
 from playlytics.operators.cohort import CohortRule
+from playlytics.operators.messages import decode_messages
+from playlytics.operators.playlists import select_playlists
 from playlytics.operators.quality import quality_report
 from playlytics.operators.ratings import MIN_LISTENERS, implicit_ratings
 from playlytics.operators.recommend import preview
@@ -16,14 +18,17 @@ from playlytics.plans import archive as archive_jobs
 from playlytics.plans import catalog as catalog_jobs
 from playlytics.plans import playlists as playlist_jobs
 from playlytics.plans import preparation, publishing, recommendations, statistics
-from playlytics.plans.refresh import refresh_serving_tables
+from playlytics.plans.refresh import ServingStore, refresh_serving_tables
 from playlytics.queries.directory import all_queries
 from playlytics.schemas import CUTOFF, PLAYLIST_COMMAND, WireNames
 from playlytics.sources.models import load_model
 from playlytics.sources.play_files import read_history, read_live_plays
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import open_catalog, open_playlists, open_recommendations, open_table
-from playlytics.sources.topics import open_topic
+from playlytics.sources.topics import FolderTopic, open_topic
+from playlytics.streaming.lateness import live_count_drift
+from playlytics.streaming.live_counts import open_live_counts
+from playlytics.streaming.windows import SlidingWindows
 
 
 def prepare_cohort(
@@ -167,6 +172,13 @@ def apply_playlist_commands(
     playlist_jobs.apply_playlist_commands(source, spark.read.schema(PLAYLIST_COMMAND).parquet(commands), target)
 
 
+def find_playlists(
+    spark: SparkSession, table: str, user: str | None = None, playlist: str | None = None, wire_names: WireNames = None
+) -> DataFrame:
+    """Look playlists up by owner or by id."""
+    return select_playlists(open_playlists(spark, table, wire_names).read(), user, playlist)
+
+
 def extend_playlists(spark: SparkSession, playlists: str, recommended: str, table: str) -> None:
     """Write the playlists, each with one more track from its owner's stored recommendations."""
     source, target = (open_playlists(spark, address) for address in (playlists, table))
@@ -178,9 +190,22 @@ def publish(spark: SparkSession, live: str, topic: str, limit: int | None = None
     publishing.publish_live_plays(spark, live, open_topic(spark, topic), limit, wire_names)
 
 
+def check_live_counts(
+    spark: SparkSession, topic_folder: str, table: str, windows: SlidingWindows, wire_names: WireNames = None
+) -> DataFrame:
+    """Recount an archived topic in batch, and tell per window what the stored live counts lack."""
+    messages = decode_messages(FolderTopic(spark, topic_folder).read(), wire_names)
+    return live_count_drift(open_live_counts(spark, table, wire_names).read(), messages, windows)
+
+
 def refresh(spark: SparkSession, snapshot: str, folder: str, store: str | None = None) -> DataFrame:
     """Rebuild the archive and all five serving tables from a snapshot, and count each."""
-    return refresh_serving_tables(Snapshot(spark, snapshot), folder, store)
+    return refresh_serving_tables(Snapshot(spark, snapshot), ServingStore(spark, folder, store))
+
+
+def count_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Count the archive and the five serving tables that a refresh has stored."""
+    return ServingStore(spark, folder, store).counts()
 
 
 def query(spark: SparkSession, name: str, snapshot: str) -> DataFrame:
@@ -213,8 +238,11 @@ COMMANDS = (
     recommend_newcomers,
     evaluate,
     apply_playlist_commands,
+    find_playlists,
     extend_playlists,
     publish,
+    check_live_counts,
     refresh,
+    count_tables,
     query,
 )

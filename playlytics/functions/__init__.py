@@ -1 +1 @@
-"""Column expressions: the rules for names, keys, times and JSON that every job shares."""
+"""Column expressions: the rules for names, keys, times and vectors that every job shares."""

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = "||"
 
 # Unicode's White_Space characters and the separators U+001C to U+001F, as a regex class body.
-WHITE_SPACE = (
-    r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-)
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
 def has_text(text: Column | str) -> Column:
     """True if the value holds something besides white space; false for null."""
-    return F.isnotnull(text) & F.rlike(text, F.lit(f"[^{WHITE_SPACE}]"))
+    value = F.col(text) if isinstance(text, str) else text
+    # Most values start with a visible ASCII character, which spares them the regular expression.
+    return F.isnotnull(value) & (value.between("!", "~") | value.rlike(f"[^{_WHITE_SPACE}]"))
 
 
 def is_filled(text: Column | str) -> Column:
@@ -33,7 +33,7 @@ def empty_as_null(text: Column | str) -> Column:
 def fold_name(name: Column | str) -> Column:
     """Lower-case a name, make each run of white space one space and strip the ends. Null is empty."""
     lowered = F.lower(F.coalesce(name, F.lit("")))
-    return F.trim(F.regexp_replace(lowered, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(lowered, f"[{_WHITE_SPACE}]+", " "))
 
 
 def track_key(artist: Column | str = "artist_name", title: Column | str = "track_name") -> Column:

@@ -46,6 +46,32 @@ def listener_profiles(plays: DataFrame) -> DataFrame:
     return profiles.fillna(0, ["artists", "active_days", "longest_streak"])
 
 
+def account_sharing_signals(plays: DataFrame, max_per_minute: int = 2) -> DataFrame:
+    """Per account, the signs that more than one person, or a script, is playing on it.
+
+    ``crowded_minutes`` counts the minutes in which more than ``max_per_minute`` plays began, and
+    ``longest_day_hours`` is the most hours of one day that had a play. Copies of a play count once.
+    """
+    distinct_plays = with_clock(plays.where(F.isnotnull("user_id"))).select("user_id", "clock", "track_key").distinct()
+    minute = _day().alias("day"), F.hour("clock").alias("hour"), F.minute("clock")
+    return (
+        count_plays(distinct_plays, "user_id", *minute)
+        .groupBy("user_id", "day")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count_if(F.col("plays") > max_per_minute).alias("crowded_minutes"),
+            F.bit_count(F.bit_or(F.expr("1 << hour"))).alias("hours"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.max("plays").alias("busiest_day_plays"),
+            F.max("hours").alias("longest_day_hours"),
+            F.sum("crowded_minutes").alias("crowded_minutes"),
+        )
+    )
+
+
 def monthly_retention(plays: DataFrame) -> DataFrame:
     """For the listeners who started in each month, how many of them played in each month since."""
     months = with_clock(plays.where(F.isnotnull("user_id"))).select("user_id", _month()).distinct()

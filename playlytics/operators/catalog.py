@@ -81,6 +81,22 @@ def catalog_changes(catalog: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
+def catalog_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What replacing one catalogue by another would do: the entries ``added``, ``removed`` or ``respelled``."""
+
+    def names(catalog: DataFrame, version: str) -> DataFrame:
+        return catalog.select("track_key", F.struct("artist_name", "track_name").alias(version))
+
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("respelled")
+    versions = [F.col(f"{age}.{name}").alias(f"{age}_{name}") for age in ("old", "new") for name in SPELLING[1:]]
+    return (
+        names(old, "old")
+        .join(names(new, "new"), "track_key", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select("track_key", change.alias("change"), *versions)
+    )
+
+
 def spelling_variants(plays: DataFrame) -> DataFrame:
     """The tracks spelled in several ways, each with its most played spelling.
 

@@ -33,8 +33,9 @@ _MAX_HELD_OUT = 7
 def overlapping_pairs(members: DataFrame, min_overlap: int) -> DataFrame:
     """All pairs of items that share at least ``min_overlap`` groups, the smaller one as ``item``.
 
-    ``members`` has distinct, non-null rows of ``group`` and ``item``. The result has ``item``,
-    ``other``, their ``overlap``, and the number of groups of each as ``size`` and ``other_size``.
+    ``members`` has distinct, non-null rows of ``group`` and ``item``, and should be stored, as it is
+    read several times. The result has ``item``, ``other``, their ``overlap``, the number of groups of
+    each as ``size`` and ``other_size``, and integers that sort like them as ``id`` and ``other_id``.
     """
     return _overlaps(members, TileCount(min_overlap, None, by_cosine=False))
 
@@ -48,11 +49,10 @@ def closest_items(members: DataFrame, n: int, min_overlap: int, *, by_cosine: bo
     pairs = _overlaps(members, TileCount(min_overlap, n, by_cosine))
     pairs = pairs.withColumn("cosine", F.col("overlap") / F.sqrt(F.col("size") * F.col("other_size")))
     score = F.round("cosine", 9) if by_cosine else F.col("overlap")
-    return top_per_group(pairs, "item", [score.desc(), "other"], n)
+    return top_per_group(pairs, "id", [score.desc(), "other_id"], n)
 
 
 def _overlaps(members: DataFrame, kernel: TileCount) -> DataFrame:
-    members = materialize(members)
     groups, overall = materialize_with(
         members.groupBy("group").agg(F.count("*").alias("length")).where(F.col("length") > 1),
         entries=total("length"),
@@ -70,15 +70,15 @@ def _overlaps(members: DataFrame, kernel: TileCount) -> DataFrame:
     blocks = _blocks(entries, *_grid(products, overall["entries"], items.count(), tasks))
     cells = materialize(_count_tiles(blocks, kernel, tasks))
     named = items.select("id", "item", "size")
-    cells = salted_joins(cells, (named, "id"), (named.toDF("other_id", "other", "other_size"), "other_id"))
-    return cells.select("item", "other", "overlap", "size", "other_size")
+    return salted_joins(cells, (named, "id"), (named.toDF("other_id", "other", "other_size"), "other_id"))
 
 
 def _count_tiles(blocks: DataFrame, kernel: TileCount, tasks: int) -> DataFrame:
     def count(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return kernel.count(tile)
 
-    tiles = blocks.repartition(tasks, "stripe", "band").groupBy("stripe", "band")
+    # Tiles are few and costly, so they are dealt out in turn; hashing would give some tasks twice their share.
+    tiles = blocks.repartitionById(tasks, "tile").groupBy("tile")
     return tiles.applyInArrow(count, "id bigint, other_id bigint, overlap bigint")
 
 
@@ -124,4 +124,5 @@ def _blocks(entries: DataFrame, stripes: int, bands: int) -> DataFrame:
 
     meeting = ["group", "row_piece", "column_piece"]
     rows, columns = lists("row", "column", "stripe", stripes), lists("column", "row", "band", bands)
-    return rows.join(columns.hint("merge"), meeting).drop(*meeting)
+    tile = (F.col("stripe") * bands + F.col("band")).cast("int")
+    return rows.join(columns.hint("merge"), meeting).withColumn("tile", tile).drop(*meeting, "stripe", "band")

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlytics.operators.frames import stack, total
+from playlytics.operators.frames import add_up, stack, total
 from playlytics.operators.plays import with_clock
 from playlytics.operators.ranking import top_overall
-from playlytics.operators.ratings import PAIR, rating_matrix, user_track_counts
+from playlytics.operators.ratings import PAIR, listeners_per_track, rating_matrix, user_track_counts
 from playlytics.operators.recommend import best_unheard, drop_heard, track_index
 from playlytics.operators.skew import salted_joins
 from playlytics.operators.taste import ModelSettings, fit_taste_model
@@ -63,6 +63,31 @@ def cold_start_coverage(ratings: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
+def recommendation_exposure(lists: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How recommendations spread over rare and popular tracks, beside how the listening does.
+
+    One row per band of audience size, from ``min_listeners`` to just under twice that. A band whose
+    ``recommendation_share`` exceeds its ``listening_share`` is pushed by the recommender.
+    """
+    shown = lists.groupBy("track_key").agg(F.count("*").alias("recommendations"))
+    # The length of a number in binary gives its power of two without rounding.
+    band = F.pow(2, F.length(F.bin("listeners")) - 1).cast("bigint")
+    all_bands = Window.partitionBy()
+    return (
+        add_up("track_key", listeners_per_track(ratings), shown)
+        .groupBy(band.alias("min_listeners"))
+        .agg(
+            F.count("*").alias("tracks"),
+            F.count_if(F.col("recommendations") > 0).alias("tracks_recommended"),
+            F.sum("recommendations").alias("recommendations"),
+            *[
+                F.try_divide(F.sum(counted), F.sum(F.sum(counted)).over(all_bands)).alias(share)
+                for counted, share in (("listeners", "listening_share"), ("recommendations", "recommendation_share"))
+            ],
+        )
+    )
+
+
 def tune_recommender(
     plays: DataFrame,
     validate_from: datetime.date,

@@ -1,27 +1,25 @@
 """Strict parsing of one JSON object per value."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from playlytics.operators.frames import with_column_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """The declared fields of ``text`` as a struct, or null unless it is one whole JSON object.
+def with_parsed_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the declared fields of ``text`` as a struct, which is null unless it is one whole JSON object in UTF-8.
 
     ``from_json`` alone stops after the first value, and gives the same nulls for ``{}`` and for
     junk. So the text is parsed as the first element of an array whose second element carries the
     text's own hash. The parser reaches that seal only if the text ends where its object does.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     element = StructType([*schema.fields, StructField(_SEAL, StringType())])
-
-    def unseal(parsed: Column) -> Column:
-        whole = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == seal)
-        return F.when(whole, F.get(parsed, 0).dropFields(_SEAL))
-
-    # Passing the parse through a lambda evaluates it once, however often `unseal` uses it.
-    return F.transform(F.array(F.from_json(sealed, ArrayType(element), _STANDARD_JSON)), unseal)[0]
+    parsed = with_column_once(rows, name, F.from_json(sealed, ArrayType(element), _STANDARD_JSON))
+    is_whole = (F.size(name) == 2) & (F.get(name, 1)[_SEAL] == seal)
+    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0).dropFields(_SEAL)))

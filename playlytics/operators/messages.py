@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.functions.json_objects import parse_object
 from playlytics.functions.times import format_instant, to_instant
-from playlytics.operators.frames import with_column_once
+from playlytics.operators.json_objects import with_parsed_object
 from playlytics.schemas import PLAY_MESSAGE, WireNames, on_the_wire, string_schema
 
 
@@ -27,8 +26,7 @@ def decode_messages(records: DataFrame, wire_names: WireNames = None) -> DataFra
     A record that is not one whole JSON object in UTF-8 stays, with null in all fields.
     """
     fields = on_the_wire(PLAY_MESSAGE.names, wire_names)
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = with_column_once(records, "_object", parse_object(text, string_schema(*fields.values())))
+    parsed = with_parsed_object(records, "_object", F.col("msg_value").cast("string"), string_schema(*fields.values()))
     return parsed.select(
         *records.columns,
         F.isnotnull("_object").alias("readable"),

@@ -98,6 +98,14 @@ def command_outcomes(playlists: DataFrame, commands: DataFrame) -> DataFrame:
     return stack(judged, invalid.withColumn("outcome", F.lit("invalid")))
 
 
+def select_playlists(playlists: DataFrame, user_id: str | None = None, playlist_id: str | None = None) -> DataFrame:
+    """The playlists that have the given owner and id. The filter reaches the store, so this suits a single lookup."""
+    for name, wanted in (("user_id", user_id), ("playlist_id", playlist_id)):
+        if wanted is not None:
+            playlists = playlists.where(F.col(name) == wanted)
+    return playlists
+
+
 def find_playlists(playlists: DataFrame, commands: DataFrame) -> DataFrame:
     """Answer the find commands: by ``playlist_id`` if a command gives one, else by owner."""
     finds = commands.where(_is("find"))

@@ -6,7 +6,7 @@ Each recommender returns one row per recommendation, with ``user_id``, ``rank``,
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.operators.cooccurrence import closest_items
@@ -14,12 +14,14 @@ from playlytics.operators.frames import list_in_order, stack
 from playlytics.operators.ranking import number_rows, top_per_group
 from playlytics.operators.ratings import MIN_LISTENERS, PAIR, shared_tracks, user_favorites
 from playlytics.operators.search import VectorIndex
-from playlytics.operators.skew import salted_join
+from playlytics.operators.skew import salted_join, salted_joins
 from playlytics.operators.taste import TasteModel
 from playlytics.workspace import materialize
 
 PLACES_PER_PAGE = 1024
 
+_ID_LIMIT = 1 << 32
+
 
 def track_index(tracks: DataFrame, cell_size: int | None = None) -> VectorIndex:
     """Prepare a model's track factors for ``best_unheard``."""
@@ -78,17 +80,33 @@ def colistening_recommendations(
     """Unheard tracks that share audiences with the listener's own, each with its ``because_key``.
 
     Every track a listener plays votes for its ``neighbours`` with the number of listeners they share.
+    Votes far outnumber the plays, so they are counted on integer ids and only the winners are named.
     """
-    heard = materialize(counts.select(*PAIR))
-    closest = closest_items(heard.toDF("group", "item"), neighbours, min_overlap)
-    closest = materialize(closest.select("item", "other", "overlap")).toDF("because_key", "track_key", "overlap")
-    strongest = F.min_by("because_key", F.struct(-F.col("overlap"), "because_key"))
+    heard = materialize(counts.select(*PAIR).toDF("group", "item"))
+    # A track also puts itself on its ballot, without a weight, which marks it as heard.
+    itself = F.struct(F.col("id").alias("other_id"), F.lit(None).cast("bigint").alias("overlap"))
+    ballots = materialize(
+        closest_items(heard, neighbours, min_overlap)
+        .groupBy("id", "item")
+        .agg(F.array_append(F.collect_list(F.struct("other_id", "overlap")), itself).alias("ballot"))
+    )
     candidates = (
-        salted_join(heard.toDF("user_id", "because_key"), closest, "because_key")
-        .groupBy(*PAIR)
-        .agg(F.sum("overlap").alias("score"), strongest.alias("because_key"))
+        salted_join(heard, ballots, "item")
+        .select(F.col("group").alias("user_id"), "id", F.inline("ballot"))
+        .groupBy("user_id", "other_id")
+        .agg(
+            F.sum("overlap").alias("score"),
+            _id_of_greatest("id", "overlap").alias("because_id"),
+            F.bool_or(F.isnull("overlap")).alias("is_heard"),
+        )
     )
-    return rank_candidates(drop_heard(candidates, heard), n)
+    best = rank_candidates(candidates.where(~F.col("is_heard")), n, key="other_id")
+    keys = ballots.select("id", "item")
+    return salted_joins(
+        materialize(best),
+        (keys.toDF("other_id", "track_key"), "other_id"),
+        (keys.toDF("because_id", "because_key"), "because_id"),
+    ).select("user_id", "rank", "track_key", "score", "because_key")
 
 
 def drop_heard(candidates: DataFrame, heard: DataFrame) -> DataFrame:
@@ -96,9 +114,9 @@ def drop_heard(candidates: DataFrame, heard: DataFrame) -> DataFrame:
     return candidates.join(heard, list(PAIR), "left_anti")
 
 
-def rank_candidates(candidates: DataFrame, n: int = 10) -> DataFrame:
-    """Each listener's ``n`` best candidates by ``score``. Ties go to the smaller key."""
-    return top_per_group(candidates, "user_id", [F.desc("score"), "track_key"], n)
+def rank_candidates(candidates: DataFrame, n: int = 10, key: str = "track_key") -> DataFrame:
+    """Each listener's ``n`` best candidates by ``score``. Ties go to the smaller ``key``."""
+    return top_per_group(candidates, "user_id", [F.desc("score"), key], n)
 
 
 def label_candidates(ranked: DataFrame, labels: DataFrame) -> DataFrame:
@@ -137,5 +155,10 @@ def preview(documents: DataFrame, ratings: DataFrame, user_id: str | None = None
     ).select("user_id", "kind", "rank", "track_key", "plays", "score")
 
 
+def _id_of_greatest(identifier: str, weight: str) -> Column:
+    """``max_by`` with ties going to the smaller id. Packed in one integer, it needs no sort to aggregate."""
+    return F.pmod(F.min(F.col(identifier) - F.col(weight) * _ID_LIMIT), _ID_LIMIT)
+
+
 def _as_vectors(factors: DataFrame, key: str, role: str) -> DataFrame:
     return factors.select(F.col(key).alias(role), F.col("factors").cast("array<double>").alias("vector"))

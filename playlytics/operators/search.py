@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import vectors
@@ -104,16 +104,19 @@ class VectorIndex:
     def _search(self, probes: DataFrame, skips: DataFrame | None, kernel: CellSearch) -> DataFrame:
         """Bring probes and cells together. A cell in demand is copied once per shard of its probes."""
         shards = F.ceil(F.count("*") / _QUERIES_PER_SHARD).alias("shards")
-        demand = F.broadcast(probes.groupBy("cell").agg(shards))
+        # There is one row per cell here, so at most a bounded directory goes through the window.
+        first_shard = F.sum("shards").over(Window.orderBy("cell")) - F.col("shards")
+        demand = F.broadcast(probes.groupBy("cell").agg(shards).withColumn("first_shard", first_shard))
         if skips is None:
             probes = probes.withColumn("skip", F.lit(None).cast("array<bigint>"))
         else:
             probes = probes.join(skips, ["query", "cell"], "left")
 
-        def sharded(rows: DataFrame, shard: Column):
-            spread = rows.join(demand, "cell").withColumn("shard", shard).drop("shards")
-            spread = spread.toDF(*spread.columns)
-            return spread.repartition(shuffle_partitions(rows.sparkSession), "cell", "shard").groupBy("cell", "shard")
+        def sharded(rows: DataFrame, offset: Column) -> GroupedData:
+            spread = rows.join(demand, "cell").withColumn("offset", offset)
+            spread = spread.select(*rows.columns, (F.col("first_shard") + F.col("offset")).cast("int"))
+            spread = spread.toDF(*rows.columns, "shard")
+            return spread.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
 
         own_shard = F.pmod(F.xxhash64("query"), F.col("shards"))
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions.times import format_epoch_second
+from playlytics.operators.frames import total
 from playlytics.operators.ordered import OrderedGroups
 from playlytics.operators.plays import with_artist, with_second
 from playlytics.operators.ranking import top_per_group
@@ -57,13 +58,8 @@ def count_moves(plays: DataFrame, item: str, gap: int = SESSION_GAP) -> DataFram
 
     The result is a weighted edge list: ``source``, ``target`` and ``weight``.
     """
-    steps = _timeline(plays.where(F.isnotnull(item)), item).with_previous("previous", F.struct("second", item))
-    source, target = F.col("previous")[item], F.col(item)
-    return (
-        steps.rows.where((F.col("second") - F.col("previous.second") <= gap) & (source != target))
-        .groupBy(source.alias("source"), target.alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
+    moves = _steps(plays, item, gap).where(F.col("source") != F.col("target"))
+    return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def artist_moves(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -83,6 +79,40 @@ def next_track_transitions(plays: DataFrame, n: int = 5, gap: int = SESSION_GAP)
     )
 
 
+def track_skip_rates(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each track's usual playing time, and how often listeners move on before half of it has passed.
+
+    The log has no durations, so a play is timed by the start of the next one in its session, and
+    ``usual_seconds`` is the lower median. A track has at most ``gap`` different times, which bounds
+    the windows however often it is played.
+    """
+    times = (
+        _steps(plays, "track_key", gap)
+        .where(F.col("seconds") > 0)
+        .groupBy(F.col("source").alias("track_key"), "seconds")
+        .agg(F.count("*").alias("plays"))
+    )
+    track = Window.partitionBy("track_key")
+    past_middle = 2 * F.sum("plays").over(track.orderBy("seconds")) >= F.sum("plays").over(track)
+    skips = total(F.when(2 * F.col("seconds") < F.col("usual_seconds"), F.col("plays")))
+    return (
+        times.withColumn("upper_half", F.when(past_middle, F.col("seconds")))
+        .withColumn("usual_seconds", F.min("upper_half").over(track))
+        .groupBy("track_key", "usual_seconds")
+        .agg(F.sum("plays").alias("timed_plays"), skips.alias("skips"), (skips / F.sum("plays")).alias("skip_rate"))
+    )
+
+
+def _steps(plays: DataFrame, item: str, gap: int) -> DataFrame:
+    """Every two consecutive plays of a session: their ``source`` and ``target`` items, and the ``seconds`` between."""
+    steps = _timeline(plays.where(F.isnotnull(item)), item).with_previous("previous", F.struct("second", item))
+    return steps.rows.select(
+        F.col("previous")[item].alias("source"),
+        F.col(item).alias("target"),
+        (F.col("second") - F.col("previous.second")).alias("seconds"),
+    ).where(F.col("seconds") <= gap)
+
+
 def _timeline(plays: DataFrame, item: str) -> OrderedGroups:
     timed = with_second(plays.where(F.isnotnull("user_id"))).select("user_id", "second", "seq", item)
     return OrderedGroups.of(timed, ["user_id"], ["second", "seq"])

@@ -10,13 +10,13 @@ from playlytics.operators.graphs import page_rank, two_sided_walk
 from playlytics.operators.plays import with_artist
 from playlytics.operators.ranking import top_overall
 from playlytics.operators.sessions import artist_moves
-from playlytics.workspace import materialize
+from playlytics.workspace import materialize, materialize_with
 
 
 def similar_artists(plays: DataFrame, n: int = 10, min_shared: int = 2) -> DataFrame:
     """Each artist's ``n`` nearest artists, by the cosine of their audiences."""
     audiences = with_artist(plays).select("user_id", "artist").distinct().toDF("group", "item")
-    nearest = closest_items(audiences, n, min_shared, by_cosine=True)
+    nearest = closest_items(materialize(audiences), n, min_shared, by_cosine=True)
     return nearest.select("item", "rank", "other", "overlap", "cosine").toDF(
         "artist", "rank", "other_artist", "shared_listeners", "cosine"
     )
@@ -24,10 +24,12 @@ def similar_artists(plays: DataFrame, n: int = 10, min_shared: int = 2) -> DataF
 
 def playlist_track_pairs(playlists: DataFrame, min_together: int = 3) -> DataFrame:
     """The pairs of tracks that share at least ``min_together`` playlists, with confidence and lift."""
-    sets = playlists.select("playlist_id", F.array_distinct(F.array_compact("tracks")).alias("tracks"))
-    filled = sets.agg(F.count_if(F.size("tracks") > 0)).scalar()
-    pairs = overlapping_pairs(sets.select("playlist_id", F.explode("tracks")).toDF("group", "item"), min_together)
-    together = F.col("overlap")
+    entries, counts = materialize_with(
+        playlists.select("playlist_id", F.posexplode(F.array_distinct(F.array_compact("tracks")))),
+        filled=F.count_if(F.col("pos") == 0),
+    )
+    pairs = overlapping_pairs(entries.drop("pos").toDF("group", "item"), min_together)
+    together, filled = F.col("overlap"), counts["filled"]
     return pairs.select(
         F.col("item").alias("key_a"),
         F.col("other").alias("key_b"),

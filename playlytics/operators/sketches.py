@@ -85,6 +85,8 @@ def heavy_tracks(plays: DataFrame, min_share: float = 0.001, max_error: float =
         plays.withColumn("bundle", bundle)
         .groupBy("bundle")
         .agg(sketch.alias("sketch"), F.count("*").alias("plays"))
+        # Spark cannot merge an empty set of sketches. With a constant key, no input means no group.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("plays").alias("total_plays"))
         .select("total_plays", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(counters))))
         .where(F.col("count") >= F.col("total_plays") * (min_share - max_error))

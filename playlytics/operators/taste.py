@@ -15,7 +15,7 @@ from playlytics.functions import vectors
 from playlytics.kernels.vectors import solve_systems
 from playlytics.operators.frames import list_in_order
 from playlytics.operators.ranking import top_overall, top_per_group
-from playlytics.operators.ratings import RatingMatrix
+from playlytics.operators.ratings import RatingMatrix, by_kind
 from playlytics.operators.search import VectorIndex
 from playlytics.operators.skew import salted_join
 from playlytics.workspace import materialize
@@ -37,12 +37,24 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class TasteModel:
-    """The ``factors`` and number of rated ``pairs`` of each ``user_id`` and of each ``track_key``."""
+    """One row of ``factors`` per listener and per track: ``kind``, ``entity``, rated ``pairs`` and ``factors``."""
 
-    users: DataFrame
-    tracks: DataFrame
+    factors: DataFrame
     settings: ModelSettings
 
+    @property
+    def users(self) -> DataFrame:
+        """The listeners' rows, by ``user_id``."""
+        return self._of_kind("user", "user_id")
+
+    @property
+    def tracks(self) -> DataFrame:
+        """The tracks' rows, by ``track_key``."""
+        return self._of_kind("track", "track_key")
+
+    def _of_kind(self, kind: str, key: str) -> DataFrame:
+        return self.factors.where(F.col("kind") == kind).select(F.col("entity").alias(key), "pairs", "factors")
+
 
 def fit_taste_model(matrix: RatingMatrix, settings: ModelSettings = ModelSettings()) -> TasteModel:
     """Factorise the ratings. No ratings give a model without rows.
@@ -51,9 +63,8 @@ def fit_taste_model(matrix: RatingMatrix, settings: ModelSettings = ModelSetting
     the same ratings give the same factors on any cluster.
     """
     if not matrix.pair_count:
-        none = F.lit(None).cast("array<float>")
-        users, tracks = (keys.drop("idx").withColumn("factors", none) for keys in (matrix.users, matrix.tracks))
-        return TasteModel(users, tracks, settings)
+        no_keys = by_kind(matrix.users, matrix.tracks).drop("idx")
+        return TasteModel(no_keys.withColumn("factors", F.lit(None).cast("array<float>")), settings)
 
     blocks = _block_count(matrix.pair_count)
     user_ids = matrix.users.select("user_id", F.col("idx").alias("user_idx"))
@@ -71,10 +82,9 @@ def fit_taste_model(matrix: RatingMatrix, settings: ModelSettings = ModelSetting
         checkpointInterval=5,
     ).fit(salted_join(matrix.ratings, user_ids, "user_id"))
 
-    def keyed(keys: DataFrame, factors: DataFrame) -> DataFrame:
-        return materialize(keys.join(factors.toDF("idx", "factors"), "idx").drop("idx"))
-
-    return TasteModel(keyed(matrix.users, fitted.userFactors), keyed(matrix.tracks, fitted.itemFactors), settings)
+    users = matrix.users.join(fitted.userFactors.toDF("idx", "factors"), "idx")
+    tracks = matrix.tracks.join(fitted.itemFactors.toDF("idx", "factors"), "idx")
+    return TasteModel(materialize(by_kind(users, tracks).drop("idx")), settings)
 
 
 def gram_matrix(model: TasteModel) -> np.ndarray:

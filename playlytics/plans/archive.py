@@ -14,6 +14,7 @@ from playlytics.plans.reports import reported
 from playlytics.schemas import PLAY_COLUMNS
 from playlytics.sources.batched import AppendTable
 from playlytics.sources.play_files import read_lines, read_untyped, write_history
+from playlytics.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -56,8 +57,9 @@ def merge_live_into_history(history: DataFrame, live: DataFrame, archive: Append
     The additions appear all at once or not at all, so the merge can be stopped or repeated freely.
     """
     archive.seed(_distinct_plays(history, "history"))
-    offered = _distinct_plays(live, "live")
-    known = archive.lookup(offered.select(*PLAY_IDENTITY)).select(*PLAY_IDENTITY)
+    offered = materialize(_distinct_plays(live, "live"))
+    # Asked this way round, the archive is only scanned, not shuffled, while the slice is small enough to broadcast.
+    known = same_keys(archive.read().select(*PLAY_IDENTITY), offered.select(*PLAY_IDENTITY), "left_semi")
     archive.append(same_keys(offered, known, "left_anti"))
 
 

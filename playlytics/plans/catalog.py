@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from playlytics.operators.frames import total
 from playlytics.operators.lines import split_plays
 from playlytics.plans.reports import reported
 from playlytics.schemas import CATALOG, WireNames
+from playlytics.session import side_by_side
 from playlytics.sources.batched import KeyedTable
 from playlytics.sources.catalog_files import accepted_entries, export_catalog, parse_documents
 from playlytics.sources.play_files import read_history_checked, read_lines
@@ -60,11 +62,12 @@ def build_catalog(
         _log.warning("No live slice at %s; building the catalogue from the history alone", live_path)
 
     spelled = materialize(catalog.source_spellings(read_history_checked(spark, history_path), live))
-    entries = catalog.build_catalog(spelled)
+    entries = materialize(catalog.build_catalog(spelled))
+    outputs = [partial(table.replace, entries)]
     if export_path:
-        export_catalog(entries, export_path, wire_names)
-    table.replace(entries)
-    return reported([SourceReport(*account) for account in catalog.catalog_audit(spelled).collect()])
+        outputs.append(partial(export_catalog, entries, export_path, wire_names))
+    accounts, *_ = side_by_side(catalog.catalog_audit(spelled).collect, *outputs)
+    return reported([SourceReport(*account) for account in accounts])
 
 
 def import_catalog(spark: SparkSession, export_path: str, table: Table, wire_names: WireNames = None) -> ImportReport:

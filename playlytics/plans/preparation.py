@@ -12,6 +12,7 @@ from playlytics.operators.lines import parse_strict, split_lines
 from playlytics.operators.plays import chronological, side_of, split_at, with_track_key
 from playlytics.plans.reports import reported
 from playlytics.schemas import CUTOFF, KEYED_PLAY, PLAY_COLUMNS, RAW_PLAY
+from playlytics.session import side_by_side
 from playlytics.sources.play_files import read_lines, write_history
 from playlytics.sources.tables import ParquetTable
 from playlytics.workspace import materialize, materialize_with, observed
@@ -55,15 +56,11 @@ def prepare_cohort_archives(
     )
     plays = drawn_plays(read_lines(spark, log_path), draw_cohort(activity, rule))
     history, live = split_at(materialize(with_track_key(plays)), cutoff)
-    return reported(
-        CohortReport(
-            users_seen=users["seen"],
-            users_eligible=users["eligible"],
-            users_drawn=min(users["eligible"], rule.size),
-            history_lines=write_history(history.orderBy("line_no"), history_path),
-            live_lines=write_history(chronological(live, "line_no"), live_path),
-        )
+    written = side_by_side(
+        lambda: write_history(history.orderBy("line_no"), history_path),
+        lambda: write_history(chronological(live, "line_no"), live_path),
     )
+    return reported(CohortReport(users["seen"], users["eligible"], min(users["eligible"], rule.size), *written))
 
 
 def drawn_plays(lines: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -82,8 +79,10 @@ def ingest_raw_log(
         **{side: F.count_if(F.col("status") == side) for side in ("history", "live")},
     )
     rejects, rejected = observed(lines.where(~well_formed).select("line_no", "field_count", "line"), lines=F.count("*"))
-    ParquetTable(spark, plays_path).replace(plays, partition_by=["status"])
-    ParquetTable(spark, quarantine_path).replace(rejects)
+    side_by_side(
+        lambda: ParquetTable(spark, plays_path).replace(plays, partition_by=["status"]),
+        lambda: ParquetTable(spark, quarantine_path).replace(rejects),
+    )
     return reported(IngestReport(kept.get["history"], kept.get["live"], rejected.get["lines"]))
 
 

@@ -1,6 +1,6 @@
 """One run of all batch and live jobs into one serving store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators.quality import table_counts
 from playlytics.plans.archive import archive_history
@@ -16,37 +16,52 @@ from playlytics.streaming.live_counts import open_live_counts, start_live_counts
 from playlytics.streaming.runner import Schedule
 
 
-def refresh_serving_tables(snapshot: Snapshot, folder: str, store: str | None = None) -> DataFrame:
+class ServingStore:
+    """The archive and the five tables that the service reads.
+
+    The archive, the catalogue export and the stream's checkpoint lie in ``folder``; the tables lie
+    there too unless ``tables`` names another folder or a MongoDB database.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tables: str | None = None) -> None:
+        self.spark, self.folder, self.archive = spark, folder, f"{folder}/archive"
+        tables = tables or folder
+        self.catalog = open_catalog(spark, table_address(tables, "catalog"))
+        self.playlists = open_playlists(spark, table_address(tables, "playlists"))
+        self.history_stats = open_table(spark, table_address(tables, "history_stats"))
+        self.recommendations = open_recommendations(spark, table_address(tables, "recommendations"))
+        self.live_counts = open_live_counts(spark, table_address(tables, "live_counts"))
+
+    def counts(self) -> DataFrame:
+        """The row count of the archive and of each table, as stored."""
+        return table_counts(
+            {
+                "archive": read_lines(self.spark, self.archive, ordered=False),
+                "catalog": self.catalog.read(),
+                "playlists": self.playlists.read(),
+                "history_stats": self.history_stats.read(),
+                "recommendations": self.recommendations.read(),
+                "live_counts": self.live_counts.read(),
+            }
+        )
+
+
+def refresh_serving_tables(snapshot: Snapshot, store: ServingStore) -> DataFrame:
     """Rebuild the archive and the five serving tables, and return the row count of each as stored.
 
-    The archive, the catalogue export and the stream's checkpoint go to ``folder``; the tables go
-    there too unless ``store`` names another place. Batch jobs replace their tables and the stream
-    resumes from its checkpoint, so the refresh can be run again after a stop at any point.
+    Batch jobs replace their tables and the stream resumes from its checkpoint, so the refresh can
+    be run again after a stop at any point.
     """
-    spark, archive, store = snapshot.spark, f"{folder}/archive", store or folder
-    catalog = open_catalog(spark, table_address(store, "catalog"))
-    playlists = open_playlists(spark, table_address(store, "playlists"))
-    stats = open_table(spark, table_address(store, "history_stats"))
-    recommendations = open_recommendations(spark, table_address(store, "recommendations"))
-    live_counts = open_live_counts(spark, table_address(store, "live_counts"))
+    spark, live = snapshot.spark, snapshot.path("live_lines")
     stored_playlists = open_playlists(spark, snapshot.path("playlists"))
-    backlog = Schedule.once(f"{folder}/checkpoints/live_counts")
+    backlog = Schedule.once(f"{store.folder}/checkpoints/live_counts")
 
-    archive_history(snapshot.history(), archive)
+    archive_history(snapshot.history(), store.archive)
     side_by_side(
-        lambda: recommend_tracks(spark, archive, recommendations),
-        lambda: start_live_counts(snapshot.message_stream(), live_counts, backlog).awaitTermination(),
-        lambda: build_catalog(spark, archive, snapshot.path("live_lines"), catalog, f"{folder}/catalog_export"),
-        lambda: history_stats(spark, archive, stats),
-        lambda: apply_playlist_commands(stored_playlists, snapshot.table("playlist_commands"), playlists),
-    )
-    return table_counts(
-        {
-            "archive": read_lines(spark, archive, ordered=False),
-            "catalog": catalog.read(),
-            "playlists": playlists.read(),
-            "history_stats": stats.read(),
-            "recommendations": recommendations.read(),
-            "live_counts": live_counts.read(),
-        }
+        lambda: recommend_tracks(spark, store.archive, store.recommendations),
+        lambda: start_live_counts(snapshot.message_stream(), store.live_counts, backlog).awaitTermination(),
+        lambda: build_catalog(spark, store.archive, live, store.catalog, f"{store.folder}/catalog_export"),
+        lambda: history_stats(spark, store.archive, store.history_stats),
+        lambda: apply_playlist_commands(stored_playlists, snapshot.table("playlist_commands"), store.playlists),
     )
+    return store.counts()

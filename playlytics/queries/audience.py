@@ -55,6 +55,38 @@ FROM {terms.numbered_sessions(terms.TIMED_PLAYS)} GROUP BY 1, 2
 """
 
 
+def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track's usual playing time, taken from the start of the next play, and how often it is skipped."""
+    return sessions.track_skip_rates(Snapshot(spark, data_dir).history())
+
+
+TRACK_SKIP_RATES_SQL = f"""
+WITH timed AS (
+    SELECT track_key, (epoch(lead(t) OVER (PARTITION BY user_id ORDER BY t, seq)) - epoch(t))::BIGINT AS seconds
+    FROM {terms.TIMED_PLAYS} WHERE user_id IS NOT NULL AND track_key IS NOT NULL QUALIFY seconds BETWEEN 1 AND 1800)
+SELECT track_key, usual_seconds, count(*) AS timed_plays, count(*) FILTER (seconds < usual_seconds / 2) AS skips,
+       skips / timed_plays AS skip_rate
+FROM timed JOIN (SELECT track_key, quantile_disc(seconds, 0.5) AS usual_seconds FROM timed GROUP BY 1) USING (track_key)
+GROUP BY 1, 2
+"""
+
+
+def account_sharing_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every account, the signs of listening that one person could not do, which distorts the charts."""
+    return audience.account_sharing_signals(Snapshot(spark, data_dir).history())
+
+
+ACCOUNT_SHARING_SIGNALS_SQL = f"""
+SELECT user_id, count(*) AS plays, max(in_day) AS busiest_day_plays, max(hours)::INT AS longest_day_hours,
+       count(DISTINCT date_trunc('minute', t)) FILTER (in_minute > 2) AS crowded_minutes
+FROM (SELECT *, count(*) OVER (PARTITION BY user_id, date_trunc('minute', t)) AS in_minute,
+             count(*) OVER same_day AS in_day, count(DISTINCT hour(t)) OVER same_day AS hours
+      FROM (SELECT DISTINCT user_id, t, track_key FROM {terms.TIMED_PLAYS} WHERE user_id IS NOT NULL)
+      WINDOW same_day AS (PARTITION BY user_id, t::DATE))
+GROUP BY 1
+"""
+
+
 def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the listeners who started in each month, how many return in each later month."""
     return audience.monthly_retention(Snapshot(spark, data_dir).history())

@@ -6,6 +6,7 @@ from playlytics.operators import catalog, identity
 from playlytics.operators.lines import split_plays
 from playlytics.plans import catalog as jobs
 from playlytics.queries import sql_terms as terms
+from playlytics.session import side_by_side
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import scratch_table
 from playlytics.workspace import scratch_folder
@@ -14,8 +15,8 @@ from playlytics.workspace import scratch_folder
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, export and store the catalogue from both play files. The first spelling of a track wins."""
     snapshot, table = Snapshot(spark, data_dir), scratch_table(spark)
-    export = f"{scratch_folder(spark)}/export"
-    jobs.build_catalog(spark, snapshot.history_files(), snapshot.line_files("live_lines"), table, export)
+    history, live = side_by_side(snapshot.history_files, lambda: snapshot.line_files("live_lines"))
+    jobs.build_catalog(spark, history, live, table, f"{scratch_folder(spark)}/export")
     return table.read()
 
 
@@ -75,6 +76,25 @@ FROM decided
 """
 
 
+def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rebuilding the catalogue from the plays would add to, remove from or respell in the exported one."""
+    snapshot = Snapshot(spark, data_dir)
+    rebuilt = catalog.build_catalog(catalog.source_spellings(snapshot.history(), snapshot.live_plays()))
+    return catalog.catalog_diff(snapshot.catalog(), rebuilt)
+
+
+CATALOG_DIFF_SQL = f"""
+SELECT track_key,
+       CASE WHEN old.track_key IS NULL THEN 'added' WHEN new.track_key IS NULL THEN 'removed' ELSE 'respelled' END
+           AS change,
+       old.artist_name AS old_artist_name, old.track_name AS old_track_name,
+       new.artist_name AS new_artist_name, new.track_name AS new_track_name
+FROM {terms.STORED_CATALOG} AS old FULL JOIN ({BUILD_CATALOG_SQL}) AS new USING (track_key)
+WHERE change <> 'respelled' OR old.artist_name IS DISTINCT FROM new.artist_name
+   OR old.track_name IS DISTINCT FROM new.track_name
+"""
+
+
 def track_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display names that charts and recommendations give to each track."""
     return catalog.track_labels(Snapshot(spark, data_dir).history())

@@ -13,7 +13,7 @@ from playlytics.schemas import PLAY_MESSAGE
 from playlytics.sources.batched import AppendTable
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.topics import FolderTopic
-from playlytics.streaming import live_counts
+from playlytics.streaming import lateness, live_counts
 from playlytics.streaming.replay import deliveries
 from playlytics.streaming.runner import Schedule, run_backlog, stop_after_first_records
 from playlytics.workspace import scratch_folder
@@ -99,6 +99,41 @@ FROM {_ADDED_BY_DELIVERY} GROUP BY opens, track_key
 """
 
 
+def live_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, how far the live counts of the half-hourly deliveries fall short of a batch recount."""
+    return lateness.live_count_drift(live_counts_late_restart(spark, data_dir), decode_messages(spark, data_dir))
+
+
+LIVE_COUNT_DRIFT_SQL = f"""
+SELECT window_start, sum(recount.plays)::BIGINT AS plays, coalesce(sum(served.plays), 0)::BIGINT AS stored_plays,
+       sum(recount.plays - coalesce(served.plays, 0))::BIGINT AS missing_plays,
+       count(*) FILTER (recount.plays IS DISTINCT FROM served.plays) AS tracks_affected
+FROM ({SLIDING_COUNTS_SQL}) AS recount
+LEFT JOIN (SELECT window_start AS served_start, track_key, plays FROM ({LIVE_COUNTS_LATE_RESTART_SQL})) AS served
+       ON served_start = window_start AND served.track_key IS NOT DISTINCT FROM recount.track_key
+GROUP BY 1
+"""
+
+
+def lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages the live counts would miss under each of several choices of allowed lateness."""
+    return lateness.lateness_losses(messages.decode_messages(Snapshot(spark, data_dir).table("play_messages")))
+
+
+LATENESS_LOSSES_SQL = f"""
+WITH batched AS (SELECT *, epoch_us(arrived) // 10000000 AS batch FROM {terms.WINDOWED_MESSAGES}),
+     clocked AS (SELECT *, max(send_time) OVER (ORDER BY batch RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS clock
+                 FROM batched)
+SELECT lateness_minutes, count(*) AS messages, count(*) FILTER (missed > 0) AS late,
+       count(*) FILTER (missed = 5) AS lost
+FROM (SELECT lateness_minutes,
+             count(*) FILTER (opens + INTERVAL 5 MINUTE <= clock - to_minutes(lateness_minutes)) AS missed
+      FROM (SELECT *, unnest([0, 1, 2, 5, 15, 30, 60]) AS lateness_minutes FROM clocked)
+      GROUP BY lateness_minutes, message_id)
+GROUP BY 1
+"""
+
+
 def live_batch_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live count stream reports after each half-hourly delivery: rows changed, and the top three."""
     topic, schedule = FolderTopic(spark, scratch_folder(spark)), Schedule.once(scratch_folder(spark))

@@ -13,7 +13,7 @@ from playlytics.session import side_by_side
 from playlytics.sources import play_files
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import scratch_table
-from playlytics.workspace import scratch_folder
+from playlytics.workspace import materialize, scratch_folder
 
 
 def prepare_cohort_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _cohort_origins(log: DataFrame) -> DataFrame:
     """The ``line_no`` of each drawn play with its ``place``: first the history, then the live slice by time."""
     drawn = cohort.draw_cohort(plays_per_user(cohort.user_lines(log)), cohort.CohortRule())
     live_time = F.when(plays.side_of() == "live", F.col("played_at")).alias("live_time")
-    origins = preparation.drawn_plays(log, drawn).select("line_no", live_time)
+    origins = materialize(preparation.drawn_plays(log, drawn).select("line_no", live_time))
     return number_rows(origins, ["live_time", "line_no"], "place").drop("live_time")
 
 

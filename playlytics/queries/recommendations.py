@@ -5,11 +5,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playlytics.operators import evaluation, recommend, taste
-from playlytics.operators.ratings import RatingMatrix, implicit_ratings, user_track_counts
+from playlytics.operators.ratings import implicit_ratings, user_track_counts
 from playlytics.plans import recommendations as jobs
 from playlytics.queries import sql_terms as terms
 from playlytics.schemas import CUTOFF
-from playlytics.sources.models import load_model, read_factors
+from playlytics.sources.models import load_model
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import scratch_table
 from playlytics.workspace import scratch_folder
@@ -19,7 +19,7 @@ def train_taste_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the taste model, and read its listener and track factors back."""
     path = f"{scratch_folder(spark)}/model"
     jobs.train_taste_model(Snapshot(spark, data_dir).history(), path)
-    return read_factors(spark, path)
+    return load_model(spark, path).factors
 
 
 def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,13 @@ def evaluate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate_recommender(snapshot.history(), snapshot.live_plays(), scratch_table(spark))
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's recommendations favour hits, and how much of the long tail they reach."""
+    matrix, model = jobs.train_in_scratch(Snapshot(spark, data_dir).history())
+    lists = recommend.best_unheard(model.users, recommend.track_index(model.tracks), matrix.ratings)
+    return evaluation.recommendation_exposure(lists, matrix.ratings)
+
+
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's rank and regularisation, chosen on the last month before the cut-off."""
     cutoff = datetime.date.fromisoformat(CUTOFF)

@@ -20,7 +20,7 @@ from playlytics.workspace import scratch_folder
 
 def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch and live jobs into one store, and count every table."""
-    return refresh.refresh_serving_tables(Snapshot(spark, data_dir), scratch_folder(spark))
+    return refresh.refresh_serving_tables(Snapshot(spark, data_dir), refresh.ServingStore(spark, scratch_folder(spark)))
 
 
 REFRESH_SERVING_TABLES_SQL = f"""

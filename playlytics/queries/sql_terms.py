@@ -1,6 +1,7 @@
 """The terms that the queries' SQL statements share, in DuckDB's dialect."""
 
-from playlytics.functions.text import WHITE_SPACE
+# Unicode's White_Space characters and the separators U+001C to U+001F, as a regex class body.
+WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
 TIME_FORMAT = "'%Y-%m-%dT%H:%M:%SZ'"
 ARTIST = "lower(trim(artist_name, ' '))"

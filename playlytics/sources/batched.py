@@ -4,8 +4,9 @@ Each batch is one folder and counts only once Spark has marked it complete. A wr
 therefore leaves no trace, and one that is repeated is skipped. A table has one writer: the batch
 numbers of two streams, or of a stream and a batch job, would collide.
 
-Runs of batches are merged into one folder as they pile up. Readers ignore the folders that a
-merged one covers, so those can be expired at leisure; nothing here deletes them.
+Runs of batches are merged into one folder as they pile up, and so are runs of merged folders.
+Readers ignore the folders that a merged one covers, so those can be expired at leisure; nothing
+here deletes them.
 """
 
 import re
@@ -19,11 +20,14 @@ from pyspark.sql.types import StructType
 from playlytics import filesystem
 from playlytics.operators.frames import same_keys
 from playlytics.schemas import WireNames
+from playlytics.session import is_small
 from playlytics.sources.tables import DocumentTable, is_document_store
 
 BATCHES_PER_MERGE = 60
 
 _SEED = -1
+_BUCKETS = 1 << 16
+_ROW_GROUP_BYTES = 16 << 20
 _FOLDER_NAME = re.compile(r"batches_(-?\d+)_to_(-?\d+)")
 
 
@@ -33,14 +37,23 @@ class _Span(NamedTuple):
     first: int
     last: int
 
+    @property
+    def batches(self) -> int:
+        return self.last - self.first + 1
+
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows.
+
+    ``lookup_by`` names the columns that lookups use. The seed and the merged folders are clustered
+    by a hash bucket of them, so that a lookup reads only the row groups that hold its buckets.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, *, lookup_by: Sequence[str] = ()) -> None:
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
-        self._stored_schema = f"{schema}, _deleted boolean, _batch bigint"
+        self._lookup_by = list(lookup_by)
+        self._stored_schema = f"{schema}, _deleted boolean, _batch bigint, _bucket int"
 
     def is_seeded(self) -> bool:
         """Whether anything has been written to the table."""
@@ -65,16 +78,20 @@ class AppendTable:
         return self._current(self._stored(spans), spans)
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in its columns, null equal to null.
+        """The current rows that equal a row of ``wanted`` in the ``lookup_by`` columns, null equal to null.
 
         ``within`` is a range, usually of time, that lets the scan skip whole files. It is tested on
         every stored version of a row, so once it holds for a key it must hold for its later versions.
         """
+        if not self._lookup_by:
+            raise ValueError(f"The table at {self.path} was opened without lookup columns")
         spans = self._spans()
         stored = self._stored(spans)
+        if spans and not is_small(stored):
+            stored = stored.where(self._shares_bucket_with(wanted))
         if within is not None:
             stored = stored.where(within | F.col("_deleted"))
-        return self._current(same_keys(stored, wanted.distinct(), "left_semi"), spans)
+        return self._current(same_keys(stored, wanted.select(self._lookup_by).distinct(), "left_semi"), spans)
 
     def compact(self) -> None:
         """Merge the whole table into one folder."""
@@ -87,18 +104,30 @@ class AppendTable:
             return
         declared = [F.col(column.name).cast(column.dataType) for column in self.schema]
         stamps = deleted.alias("_deleted"), F.lit(number).cast("bigint").alias("_batch")
-        self._write(rows.select(*declared, *stamps), _Span(number, number))
-        unmerged = [span for span in [*spans, _Span(number, number)] if span.first == span.last != _SEED]
-        if len(unmerged) >= BATCHES_PER_MERGE:
-            self._merge(unmerged)
+        self._write(rows.select(*declared, *stamps).withColumn("_bucket", self._bucket()), _Span(number, number))
+
+        # A folder is rewritten only along with as many newer batches as it holds, so each row is copied rarely.
+        newest = [span for span in [*spans, _Span(number, number)] if span.first != _SEED][-BATCHES_PER_MERGE:]
+        if len(newest) == BATCHES_PER_MERGE and newest[0].batches <= sum(span.batches for span in newest[1:]):
+            self._merge(newest)
 
     def _merge(self, spans: Sequence[_Span]) -> None:
         if len(spans) > 1:
             self._write(self._settle(self._stored(spans)), _Span(spans[0].first, spans[-1].last))
 
     def _write(self, stored: DataFrame, span: _Span) -> None:
-        writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(span))
+        if self._lookup_by and (span.first == _SEED or span.batches > 1):
+            stored = stored.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "parquet.block.size": _ROW_GROUP_BYTES}
+        stored.write.mode("overwrite").options(**options).parquet(self._folder(span))
+
+    def _bucket(self) -> Column:
+        return (F.pmod(F.xxhash64(*self._lookup_by), _BUCKETS) if self._lookup_by else F.lit(None)).cast("int")
+
+    def _shares_bucket_with(self, wanted: DataFrame) -> Column:
+        """A filter that Parquet can apply. It is left open if so many buckets are wanted that it would skip little."""
+        buckets = [str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        return F.expr(f"_bucket IN ({', '.join(buckets)})") if 0 < len(buckets) <= _BUCKETS // 8 else F.lit(True)
 
     def _spans(self) -> list[_Span]:
         """The complete folders in batch order, less those that a merged one covers."""
@@ -129,8 +158,10 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key. A batch holds only what changed, and the latest row of a key wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], *, lookup_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, schema, lookup_by=lookup_by)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, *, delete_if: Column | None = None) -> None:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from playlytics.functions.json_objects import parse_object
 from playlytics.functions.text import has_text
 from playlytics.operators.catalog import first_spelling
-from playlytics.operators.frames import with_column_once
+from playlytics.operators.json_objects import with_parsed_object
 from playlytics.schemas import WireNames, on_the_wire, string_schema
 
 _NAMES = ("artist_name", "track_name")
@@ -29,12 +28,13 @@ def parse_documents(lines: DataFrame, wire_names: WireNames = None) -> DataFrame
     line = F.col("line")
     text = F.when(line.startswith(","), F.substr(line, F.lit(2))).otherwise(line)
     # Read as a variant, an id keeps its JSON type, so that the number 7 is not taken for the text "7".
-    document = parse_object(text, string_schema(*names.values()).add("_id", VariantType()))
+    schema = string_schema(*names.values()).add("_id", VariantType())
+    parsed = with_parsed_object(lines.where(~line.isin("", "[", "]")), "document", text, schema)
     identifier = F.col("document._id")
-    key = F.when(F.schema_of_variant(identifier) == "STRING", identifier.cast("string"))
-    documents = with_column_once(lines.where(~line.isin("", "[", "]")), "document", document).select(
+    keyed = parsed.withColumn("key", F.when(F.schema_of_variant(identifier) == "STRING", identifier.cast("string")))
+    documents = keyed.select(
         "line_no",
-        F.when(has_text(key), key).alias("track_key"),
+        F.when(has_text("key"), F.col("key")).alias("track_key"),
         *[F.col("document")[wire].alias(name) for name, wire in names.items()],
     )
     return first_spelling(documents, "line_no", documents=F.count("*"))

@@ -3,32 +3,19 @@
 import json
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from playlytics.operators.ratings import by_kind
 from playlytics.operators.taste import ModelSettings, TasteModel
 from playlytics.sources.tables import ParquetTable
 
 
 def save_model(model: TasteModel, path: str) -> None:
     """Replace the model at ``path``. The settings travel in the schema, so they cannot part from the factors."""
-    factors = by_kind(model.users, model.tracks)
-    described = factors.withMetadata("factors", {"settings": json.dumps(asdict(model.settings))})
-    ParquetTable(factors.sparkSession, path).replace(described)
-
-
-def read_factors(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows: ``kind`` (``'user'`` or ``'track'``), ``entity``, ``pairs`` and ``factors``."""
-    return spark.read.parquet(path)
+    described = model.factors.withMetadata("factors", {"settings": json.dumps(asdict(model.settings))})
+    ParquetTable(described.sparkSession, path).replace(described)
 
 
 def load_model(spark: SparkSession, path: str) -> TasteModel:
     """The model stored at ``path``."""
-    factors = read_factors(spark, path)
-
-    def of_kind(kind: str, key: str) -> DataFrame:
-        return factors.where(F.col("kind") == kind).select(F.col("entity").alias(key), "pairs", "factors")
-
-    settings = ModelSettings(**json.loads(factors.schema["factors"].metadata["settings"]))
-    return TasteModel(of_kind("user", "user_id"), of_kind("track", "track_key"), settings)
+    factors = spark.read.parquet(path)
+    return TasteModel(factors, ModelSettings(**json.loads(factors.schema["factors"].metadata["settings"])))

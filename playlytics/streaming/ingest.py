@@ -78,7 +78,7 @@ def read_message_archive(spark: SparkSession, path: str) -> DataFrame:
 def open_distinct_plays(spark: SparkSession, path: str) -> AppendTable:
     """The table of ``start_distinct_plays``."""
     details = "message_id bigint, sent_at string, artist_name string, track_name string"
-    return AppendTable(spark, path, f"{string_columns(*PLAY_IDENTITY)}, {details}")
+    return AppendTable(spark, path, f"{string_columns(*PLAY_IDENTITY)}, {details}", lookup_by=PLAY_IDENTITY)
 
 
 def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Schedule) -> StreamingQuery:
@@ -90,7 +90,7 @@ def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Sche
 
     def store(batch: DataFrame, batch_id: int) -> None:
         earliest, latest = batch.agg(F.min("played_at"), F.max("played_at")).first()
-        known = table.lookup(batch.select(*PLAY_IDENTITY), within=F.col("played_at").between(earliest, latest))
+        known = table.lookup(batch, within=F.col("played_at").between(earliest, latest))
         table.append(first_copies(batch, "message_id").join(known, list(PLAY_IDENTITY), "left_anti"), batch_id)
 
     return start_batches(messages.dropna(subset=PLAY_IDENTITY).select(*table.schema.names), store, table, schedule)
@@ -98,7 +98,8 @@ def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Sche
 
 def open_live_catalog(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_new_tracks``. An entry has a ``message_id`` if the stream added it."""
-    return KeyedTable(spark, path, f"{CATALOG}, message_id bigint, arrived_at timestamp", ["track_key"])
+    schema = f"{CATALOG}, message_id bigint, arrived_at timestamp"
+    return KeyedTable(spark, path, schema, ["track_key"], lookup_by=["track_key"])
 
 
 def start_new_tracks(messages: DataFrame, table: KeyedTable, schedule: Schedule, catalog: DataFrame) -> StreamingQuery:
@@ -110,7 +111,7 @@ def start_new_tracks(messages: DataFrame, table: KeyedTable, schedule: Schedule,
 
     def store(batch: DataFrame, batch_id: int) -> None:
         offers = first_spelling(batch, arrival, first=F.min(arrival))
-        stored = table.lookup(batch.select("track_key")).select("track_key", arrival.alias("stored"))
+        stored = table.lookup(batch).select("track_key", arrival.alias("stored"))
         is_earlier = F.isnotnull("stored.message_id") & (F.col("first") < F.col("stored"))
         changes = offers.join(stored, "track_key", "left").where(F.isnull("stored") | is_earlier)
         table.upsert(changes.select("*", "first.*"), batch_id)

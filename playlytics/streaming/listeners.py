@@ -20,7 +20,7 @@ from playlytics.streaming.runner import Schedule, start_batches
 def open_sessions(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_sessions``."""
     schema = "user_id string, started_at string, ended_at string, plays bigint"
-    return KeyedTable(spark, path, schema, ["user_id", "started_at"])
+    return KeyedTable(spark, path, schema, ["user_id", "started_at"], lookup_by=["user_id"])
 
 
 def start_sessions(
@@ -30,7 +30,7 @@ def start_sessions(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         reach = batch.agg(format_epoch_second(F.min(to_epoch_second("played_at")) - gap)).first()[0]
-        stored = table.lookup(batch.select("user_id"), within=F.col("ended_at") >= reach)
+        stored = table.lookup(batch, within=F.col("ended_at") >= reach)
         old_spans = stored.withColumns({"started": to_epoch_second("started_at"), "ended": to_epoch_second("ended_at")})
         merged = merge_spans(stack(old_spans, listening_spans(batch, gap)), gap).withColumns(
             {"started_at": format_epoch_second(F.col("started")), "ended_at": format_epoch_second(F.col("ended"))}
@@ -46,7 +46,7 @@ def start_sessions(
 def open_last_played(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_last_played``. ``recent_times`` runs parallel to ``recent_tracks``."""
     schema = "user_id string, last_played_at string, recent_tracks array<string>, recent_times array<string>"
-    return KeyedTable(spark, path, schema, ["user_id"])
+    return KeyedTable(spark, path, schema, ["user_id"], lookup_by=["user_id"])
 
 
 def start_last_played(messages: DataFrame, table: KeyedTable, schedule: Schedule, n: int = 5) -> StreamingQuery:
@@ -54,7 +54,7 @@ def start_last_played(messages: DataFrame, table: KeyedTable, schedule: Schedule
 
     def store(batch: DataFrame, batch_id: int) -> None:
         entries = F.inline(F.arrays_zip("recent_times", "recent_tracks"))
-        stored = table.lookup(batch.select("user_id")).select("user_id", entries).toDF(*PLAY_IDENTITY)
+        stored = table.lookup(batch).select("user_id", entries).toDF(*PLAY_IDENTITY)
         latest = top_per_group(stack(batch, stored).distinct(), "user_id", [F.desc("played_at"), "track_key"], n)
         lists = latest.groupBy("user_id").agg(
             F.max("played_at").alias("last_played_at"),

@@ -66,7 +66,7 @@ def start_live_counts(
 def open_leaderboard(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_leaderboard``."""
     schema = "window_start string, rank int, track_key string, plays bigint"
-    return KeyedTable(spark, path, schema, ["window_start", "rank"])
+    return KeyedTable(spark, path, schema, ["window_start", "rank"], lookup_by=["window_start"])
 
 
 def start_leaderboard(
@@ -79,7 +79,7 @@ def start_leaderboard(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         is_open = F.col("window_start") >= changed.agg(F.min("window_start")).first()[0]
-        contenders = stack(changed, table.lookup(changed.select("window_start"), within=is_open))
+        contenders = stack(changed, table.lookup(changed, within=is_open))
         latest = contenders.groupBy("window_start", "track_key").agg(F.max("plays").alias("plays"))
         table.upsert(top_per_group(latest, "window_start", [F.desc("plays"), "track_key"], n), batch_id)
 

@@ -34,8 +34,8 @@ def start_playlist_sync(
     The starting ``playlists`` and all commands are kept beside the table. A batch rebuilds the
     playlists it touches from them, so a command that arrives late still takes its proper place.
     """
-    origin = AppendTable(table.spark, f"{table.path}/origin", PLAYLIST)
-    journal = AppendTable(table.spark, f"{table.path}/journal", PLAYLIST_COMMAND)
+    origin = AppendTable(table.spark, f"{table.path}/origin", PLAYLIST, lookup_by=table.keys)
+    journal = AppendTable(table.spark, f"{table.path}/journal", PLAYLIST_COMMAND, lookup_by=table.keys)
     origin.seed(playlists.withColumn("tracks", list_or_empty("tracks")))
     table.seed(origin.read())
 
@@ -66,14 +66,14 @@ def start_prompted_additions(
     recent play of a track on repeat; here both go on one timeline, kept beside the table, and an
     addition looks back one step. A play that arrives after its addition corrects the match.
     """
-    timeline = AppendTable(table.spark, f"{table.path}/timeline", _PLAY_OR_ADDITION)
+    timeline = AppendTable(table.spark, f"{table.path}/timeline", _PLAY_OR_ADDITION, lookup_by=PAIR)
     reach = within_seconds * _MICROS_PER_SECOND
 
     def store(batch: DataFrame, batch_id: int) -> None:
         events = batch.groupBy(*batch.drop("message_id").columns).agg(F.min("message_id").alias("message_id"))
         timeline.append(events, batch_id)
         earliest, latest = batch.agg(F.min("micros"), F.max("micros")).first()
-        nearby = timeline.lookup(batch.select(*PAIR), within=F.col("micros").between(earliest - reach, latest + reach))
+        nearby = timeline.lookup(batch, within=F.col("micros").between(earliest - reach, latest + reach))
         table.upsert(_latest_play_before(nearby, reach).where(F.col("micros") >= earliest), batch_id)
 
     plays = messages.select(*PAIR, F.unix_micros("send_time").alias("micros"), "message_id")

@@ -44,7 +44,7 @@ def start_recommendation_refresh(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         totals.stream.upsert(changed, batch_id)
-        heard = materialize(totals.lookup(changed.select("user_id")))
+        heard = materialize(totals.lookup(changed))
         table.upsert(documents(materialize(fold_in(with_rating(heard), model, gram)), heard, True), batch_id)
 
     totals.history.seed(user_track_counts(history))

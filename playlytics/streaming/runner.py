@@ -63,9 +63,10 @@ def run_backlog(start: Callable[..., StreamingQuery], stream: DataFrame, target:
 
 
 def stop_after_first_records(query: StreamingQuery) -> None:
-    """Stop a running stream once it has dealt with what was waiting at its start."""
+    """Stop a running stream between two batches, once it has dealt with what was waiting at its start."""
     try:
-        while query.lastProgress is None and not query.awaitTermination(0.1):
-            pass
+        while not query.awaitTermination(0.1):
+            if query.lastProgress is not None and not query.status["isTriggerActive"]:
+                break
     finally:
         query.stop()

@@ -12,6 +12,13 @@ from tests.odd_snapshot import write_odd_snapshot, write_snapshot
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Makes small tables take the paths of large ones: nothing is broadcast or coalesced, and keys run hot.
+_AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    MIN_HOT_ROWS_SETTING: 3,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +30,9 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, on which the optimising compiler never pays back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,14 +62,17 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: nothing is broadcast or coalesced, and keys run hot."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            MIN_HOT_ROWS_SETTING: 3,
-        }
-    )
+    """Treat the tables of one test as large."""
+    configure(_AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A second session that treats all tables as large."""
+    session = spark.newSession()
+    for name, value in _AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")

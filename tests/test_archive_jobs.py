@@ -43,7 +43,10 @@ def test_a_cohort_is_keyed_split_and_replaced_on_a_rerun(spark, log, tmp_path):
 
 
 def test_the_seed_decides_who_is_drawn(spark, log, tmp_path):
-    seed = next(seed for seed in range(99) if min("123", key=lambda n: hashlib.md5(f"{seed}:u{n}".encode()).digest()) == "2")
+    def first_drawn(seed: int) -> str:
+        return min(("u1", "u2", "u3"), key=lambda user: hashlib.md5(f"{seed}:{user}".encode()).digest())
+
+    seed = next(seed for seed in range(99) if first_drawn(seed) == "u2")
     preparation.prepare_cohort_archives(spark, log, f"{tmp_path}/history", f"{tmp_path}/live", CohortRule(1, 1, seed))
     assert lines_in(tmp_path / "history") == [keyed(2, "glass harbor||low tide")]
 

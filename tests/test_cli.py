@@ -46,7 +46,8 @@ def test_a_raw_log_becomes_served_tables(spark, tmp_path, capsys):
 
     run("prepare-cohort ~/log ~/history ~/live --min-plays 1")
     run("load-archive ~/history ~/archive --output ~/receipt")
-    assert lines_in(tmp_path / "archive") == lines_in(tmp_path / "history") and stored("receipt").first().line_count == 7
+    assert lines_in(tmp_path / "archive") == lines_in(tmp_path / "history")
+    assert stored("receipt").first().line_count == 7
 
     run("top-listeners ~/archive MOTH --top 1")
     assert "|1   |u2     |3    |" in capsys.readouterr().out
@@ -61,10 +62,21 @@ def test_a_raw_log_becomes_served_tables(spark, tmp_path, capsys):
     run('publish ~/live ~/topic --wire-names {"track_key":"song"}')
     run('live-recommendations ~/topic ~/lists ~/progress ~/archive ~/model --once --wire-names {"track_key":"song"}')
     lists = open_live_recommendations(spark, str(tmp_path / "lists")).read()
-    assert {row.user_id: len(row.recommendations or []) for row in lists.collect()} == {"u1": 0, "u2": 0, "u3": 1, "new": 2}
+    lengths = {row.user_id: len(row.recommendations or []) for row in lists.collect()}
+    assert lengths == {"u1": 0, "u2": 0, "u3": 1, "new": 2}
 
 
 def test_a_second_refresh_gives_the_same_counts(spark, odd, tmp_path):
     for _ in range(2):
         command(spark, "refresh", odd, tmp_path / "store", "--output", tmp_path / "counts")
         assert_matches_sql(spark.read.parquet(str(tmp_path / "counts")), open_database(odd), REFRESH_SERVING_TABLES_SQL)
+
+    command(spark, "count-tables", tmp_path / "store", "--output", tmp_path / "recount")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "recount")), open_database(odd), REFRESH_SERVING_TABLES_SQL)
+
+
+def test_playlists_are_found_by_owner_or_id(spark, odd, tmp_path):
+    for option, column, wanted in (("--user", "user_id", "u0"), ("--playlist", "playlist_id", "p3")):
+        command(spark, "find-playlists", f"{odd}/playlists.parquet", option, wanted, "--output", tmp_path)
+        expected = f"SELECT playlist_id FROM playlists WHERE {column} = '{wanted}'"
+        assert_matches_sql(spark.read.parquet(str(tmp_path)).select("playlist_id"), open_database(odd), expected)

@@ -77,11 +77,11 @@ def assert_hits_are_within_bounds(rows, exact: dict[str, int]) -> None:
 
 
 def test_the_hits_of_the_log_are_found(spark, sample):
-    exact = open_database(sample).sql(f"SELECT {terms.TRACK_KEY}, count(*) FROM {terms.RAW_PLAYS} GROUP BY 1").fetchall()
-    assert_hits_are_within_bounds(estimates.approx_heavy_tracks(spark, sample).collect(), dict(exact))
+    exact = open_database(sample).sql(f"SELECT {terms.TRACK_KEY}, count(*) FROM {terms.RAW_PLAYS} GROUP BY 1")
+    assert_hits_are_within_bounds(estimates.approx_heavy_tracks(spark, sample).collect(), dict(exact.fetchall()))
 
 
-def test_hits_are_found_among_more_tracks_than_the_sketch_can_count(spark):
+def test_hits_are_found_among_more_tracks_than_the_sketch_can_count(spark, as_if_large):
     number = F.col("id")
     key = F.when(number % 5 == 0, -F.floor(F.sqrt(number % 50_000))).otherwise(number)
     plays = spark.range(300_000, numPartitions=4).select(key.cast("string").alias("track_key"))

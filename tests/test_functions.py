@@ -5,9 +5,9 @@ import sys
 
 from pyspark.sql import functions as F
 
-from playlytics.functions.json_objects import parse_object
 from playlytics.functions.text import chart_artist, has_text, track_key
 from playlytics.functions.times import format_epoch_second, hour_digits, to_epoch_second, to_utc_date
+from playlytics.operators.json_objects import with_parsed_object
 from playlytics.schemas import string_schema
 from tests.builders import frame
 
@@ -74,5 +74,6 @@ def test_only_one_whole_object_is_readable(spark):
         '{"a": "x", "_seal": "1"}': ("x",),
     }
     unreadable = [None, "", "null", "7", "[]", '[{"a": "x"}]', '{"a": "x"', "{} {}", "{},{}", "{}]", "{'a': 'x'}"]
-    parsed = evaluate(spark, parse_object(F.col("value"), string_schema("a")), [*readable, *unreadable])
+    texts = frame(spark, value=[*readable, *unreadable])
+    parsed = dict(with_parsed_object(texts, "parsed", F.col("value"), string_schema("a")).collect())
     assert parsed == readable | dict.fromkeys(unreadable)

@@ -3,7 +3,14 @@
 import gzip
 
 from playlytics.schemas import KEYED_PLAY, string_schema
-from playlytics.sources.play_files import read_history, read_lenient, read_lines, read_strict, read_untyped, write_history
+from playlytics.sources.play_files import (
+    read_history,
+    read_lenient,
+    read_lines,
+    read_strict,
+    read_untyped,
+    write_history,
+)
 from playlytics.sources.snapshot import Snapshot
 from tests.builders import history, lines_in, tuples, write_lines
 from tests.odd_snapshot import write_snapshot

@@ -1,4 +1,9 @@
-"""Every query against its SQL, on realistic, odd and empty data."""
+"""Every query against its SQL, on realistic, odd and empty data.
+
+Each check spends most of its time waiting for small Spark jobs, so several run at once.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,23 +15,27 @@ WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-def check(spark, name: str, folder: str) -> None:
+def check(spark, folder: str, name: str) -> None:
     assert_matches_sql(QUERIES[name](spark, folder), open_database(folder), sql_of(QUERIES[name]))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_realistic_data(spark, sample, name):
-    check(spark, name, sample)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_data_with_hot_keys(spark, odd, as_if_large, name):
-    check(spark, name, odd)
+@pytest.fixture(scope="module")
+def checks(request, spark, large_spark, sample, odd, empty):
+    """Start the comparisons that this test run has selected. The odd data takes the paths for hot keys."""
+    inputs = {"realistic": (spark, sample), "odd": (large_spark, odd), "empty": (spark, empty)}
+    selected = [item for item in request.session.items if item.originalname == test_matches_sql.__name__]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.name: pool.submit(check, *inputs[item.callspec.params["data"]], item.callspec.params["name"])
+        for item in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["realistic", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_without_data(spark, empty, name):
-    check(spark, name, empty)
+def test_matches_sql(request, checks, name, data):
+    checks[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

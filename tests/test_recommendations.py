@@ -1,7 +1,7 @@
 """The taste model and its uses, against dense arithmetic and against plays that training never saw."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +44,8 @@ class Dense:
 
 def plays_by_user(folder: str, source: str) -> dict[str, dict[str, int]]:
     plays = defaultdict(dict)
-    statement = f"SELECT user_id, track_key, count(*) FROM {source} WHERE user_id <> '' AND track_key <> '' GROUP BY ALL"
+    statement = f"""
+        SELECT user_id, track_key, count(*) FROM {source} WHERE user_id <> '' AND track_key <> '' GROUP BY ALL"""
     for user, key, count in open_database(folder).sql(statement).fetchall():
         plays[user][key] = count
     return dict(plays)
@@ -144,7 +145,8 @@ def test_the_cheaper_search_misses_little(spark, sample, dense):
 
 def test_newcomers_get_the_factors_that_minimise_the_loss(spark, sample, dense):
     rows = queries.recommend_for_new_users(spark, sample).collect()
-    newcomers = {user: plays for user, plays in plays_by_user(sample, terms.LIVE_PLAYS).items() if user not in dense.users}
+    live = plays_by_user(sample, terms.LIVE_PLAYS)
+    newcomers = {user: plays for user, plays in live.items() if user not in dense.users}
     known = {user: count for user, plays in newcomers.items() if (count := len(plays.keys() & set(dense.keys)))}
 
     assert known and {row.user_id: row.known_tracks for row in rows} == known
@@ -202,7 +204,7 @@ def test_the_model_foresees_more_live_plays_than_popularity(spark, sample, dense
         "model": lambda user: dict(dense.best(dense.users[user], dense.plays[user])),
         "popular": lambda user: [key for key in chart if key not in dense.plays[user]][:10],
     }
-    hits = {name: sum(len(targets[user].intersection(pick(user))) for user in targets) for name, pick in methods.items()}
+    hits = {name: sum(len(targets[user] & set(pick(user))) for user in targets) for name, pick in methods.items()}
     users, total = sum(map(bool, targets.values())), sum(map(len, targets.values()))
 
     assert hits["model"] > hits["popular"]
@@ -211,11 +213,26 @@ def test_the_model_foresees_more_live_plays_than_popularity(spark, sample, dense
     ]
 
 
+def test_exposure_counts_the_lists_by_the_audience_of_their_tracks(spark, sample, dense):
+    listeners = Counter(key for plays in dense.plays.values() for key in plays)
+    shown = Counter(key for user, factors in dense.users.items() for key, _ in dense.best(factors, dense.plays[user]))
+    rows = queries.recommendation_exposure(spark, sample).collect()
+
+    assert sum(row.tracks for row in rows) == len(dense.keys)
+    for row in rows:
+        band = [key for key in dense.keys if row.min_listeners <= listeners[key] < 2 * row.min_listeners]
+        assert (row.tracks, row.tracks_recommended) == (len(band), len(shown.keys() & band))
+        assert row.recommendations == sum(shown[key] for key in band)
+        assert row.recommendation_share == row.recommendations / shown.total()
+        assert row.listening_share == sum(listeners[key] for key in band) / sum(listeners[key] for key in dense.keys)
+
+
 def test_tuning_chooses_the_model_with_most_hits(spark, sample, dense):
     trials = queries.tune_recommender(spark, sample).collect()
     best = max(trials, key=lambda trial: (trial.hits, -trial.model_rank, trial.regularisation))
 
-    assert {(trial.model_rank, trial.regularisation) for trial in trials} == {(10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1)}
+    grid = {(trial.model_rank, trial.regularisation) for trial in trials}
+    assert grid == {(10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1)}
     assert [trial for trial in trials if trial.chosen] == [best]
     assert best.recall_at_10 == best.hits / best.targets > 5 * 10 / len(dense.keys)
 

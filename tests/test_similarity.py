@@ -47,7 +47,8 @@ def test_closest_items_are_the_best_by_cosine(spark, groups):
     for (item, other), shared in overlaps(groups).items():
         if shared >= 2:
             partners[item].append((-round(shared / math.sqrt(sizes[item] * sizes[other]), 9), other))
-    expected = [(item, rank, other) for item in partners for rank, (_, other) in enumerate(sorted(partners[item])[:3], 1)]
+    best = {item: sorted(scored)[:3] for item, scored in partners.items()}
+    expected = [(item, rank, other) for item in best for rank, (_, other) in enumerate(best[item], 1)]
     found = cooccurrence.closest_items(members(spark, groups), 3, 2, by_cosine=True)
     assert tuples(found, "item", "rank", "other") == sorted(expected, key=repr)
 

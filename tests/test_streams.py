@@ -88,7 +88,8 @@ def test_every_message_lands_once(spark, odd, run_in_parts):
     assert_matches_sql(summary, open_database(odd), serving.STREAM_ARCHIVE_MESSAGES_SQL)
 
     assert (Path(path) / "shelf=archive" / "play_date=2009-05-15").is_dir()
-    unreadable = f"SELECT message_id, msg_value FROM play_messages JOIN {terms.MESSAGES} USING (message_id) WHERE NOT readable"
+    unreadable = f"""
+        SELECT message_id, msg_value FROM play_messages JOIN {terms.MESSAGES} USING (message_id) WHERE NOT readable"""
     kept = landed.where("status = 'unreadable'").select("message_id", "msg_value")
     assert_matches_sql(kept, open_database(odd), unreadable)
 
@@ -136,9 +137,12 @@ def test_a_late_message_counts_only_in_open_windows_and_closed_ones_are_forgotte
     deliver("progress", a=["10:00:10", "10:00:50"], b=["10:04:00"])
     rows_in_state = deliver("progress", a=["10:00:30", "09:50:00", "soon"])
 
-    plays = {start[11:16]: plays for start, plays in tuples(counts.read().where("track_key = 'a'"), "window_start", "plays")}
+    plays = {row.window_start[11:16]: row.plays for row in counts.read().where("track_key = 'a'").collect()}
     assert plays == {"09:56": 2, "09:57": 2, "09:58": 2, "09:59": 3, "10:00": 3}
     assert rows_in_state == 2 + 5
+
+    command(spark, "check-live-counts", tmp_path / "topic", tmp_path / "counts", "--output", tmp_path / "drift")
+    assert sum(row.missing_plays for row in spark.read.parquet(f"{tmp_path}/drift").collect()) == 3 + 5
     with pytest.raises(ValueError, match="another checkpoint"):
         deliver("fresh start", a=["10:05:00"])
 

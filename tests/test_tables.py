@@ -17,7 +17,7 @@ from tests.builders import EVENING, frame, tuples
 
 @pytest.fixture
 def counts(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "key string, plays bigint", ["key"])
+    return KeyedTable(spark, str(tmp_path), "key string, plays bigint", ["key"], lookup_by=["key"])
 
 
 def upsert(table: KeyedTable, plays: dict, batch_id: int | None = None) -> None:
@@ -39,6 +39,16 @@ def test_a_narrowed_lookup_does_not_revive_a_deleted_row(spark, counts):
     assert tuples(counts.lookup(frame(spark, key="abc"), within=F.col("plays") >= 5)) == [("b", 5)]
 
 
+def test_a_lookup_in_a_large_table_asks_the_files_for_its_buckets_only(spark, counts, as_if_large, capsys):
+    counts.seed(frame(spark, key=[None, *map(str, range(500))], plays=[1] * 501))
+    upsert(counts, {"7": 2, "8": 0})
+    found = counts.lookup(frame(spark, key=["7", "8", "9", "absent", None]))
+    found.explain("formatted")
+
+    assert "In(_bucket" in capsys.readouterr().out
+    assert tuples(found) == [("7", 2), ("9", 1), (None, 1)]
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), "key string")
     for _ in range(2):
@@ -71,6 +81,16 @@ def test_batches_are_merged_as_they_pile_up(spark, counts, monkeypatch):
     assert (tuples(counts.read()), folders_read()) == (expected, 1)
 
 
+def test_merged_folders_are_merged_in_turn(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batched, "BATCHES_PER_MERGE", 3)
+    log = AppendTable(spark, str(tmp_path), "id bigint")
+    for number in range(12):
+        log.append(spark.range(number, number + 1, numPartitions=1))
+
+    assert sorted(tuples(log.read())) == [(number,) for number in range(12)]
+    assert min(Path(name).parent.name for name in log.read().inputFiles()) == "batches_0_to_6"
+
+
 @pytest.fixture
 def sent_to_store(spark, tmp_path):
     """Stands in for the MongoDB connector, and lists what it was asked to write."""
@@ -101,7 +121,8 @@ def test_documents_get_their_id_and_their_names_on_the_wire(spark, sent_to_store
     open_recommendations(spark, "mongodb://store/music.lists", {"track_key": "song"}).replace(documents)
 
     document = {"_id": "u1", "recommendations": [{"song": "a", "score": 0.5}]}
-    assert sent_to_store() == [{"overwrite": True, "connection.uri": "mongodb://store/music.lists", "document": document}]
+    request = {"overwrite": True, "connection.uri": "mongodb://store/music.lists", "document": document}
+    assert sent_to_store() == [request]
 
 
 def test_documents_are_upserted_by_their_keys(spark, sent_to_store):
@@ -121,5 +142,6 @@ def test_addresses(spark):
 
 
 def test_broker_records_get_ids_that_are_unique_across_partitions(spark):
-    rows = frame(spark, partition=[0, 0, 1], offset=[0, 1, 0], timestamp=[EVENING] * 3, key=[b"k"] * 3, value=[b"v"] * 3)
+    content = {"timestamp": [EVENING] * 3, "key": [b"k"] * 3, "value": [b"v"] * 3}
+    rows = frame(spark, partition=[0, 0, 1], offset=[0, 1, 0], **content)
     assert len({record.message_id for record in from_kafka_rows(rows).collect()}) == 3
