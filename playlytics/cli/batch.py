@@ -25,7 +25,7 @@ from playlytics.sources.models import load_model
 from playlytics.sources.play_files import read_history, read_live_plays
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import open_catalog, open_playlists, open_recommendations, open_table
-from playlytics.sources.topics import FolderTopic, open_topic
+from playlytics.sources.topics import open_topic
 from playlytics.streaming.lateness import live_count_drift
 from playlytics.streaming.live_counts import open_live_counts
 from playlytics.streaming.windows import SlidingWindows
@@ -191,10 +191,10 @@ def publish(spark: SparkSession, live: str, topic: str, limit: int | None = None
 
 
 def check_live_counts(
-    spark: SparkSession, topic_folder: str, table: str, windows: SlidingWindows, wire_names: WireNames = None
+    spark: SparkSession, topic: str, table: str, windows: SlidingWindows, wire_names: WireNames = None
 ) -> DataFrame:
-    """Recount an archived topic in batch, and tell per window what the stored live counts lack."""
-    messages = decode_messages(FolderTopic(spark, topic_folder).read(), wire_names)
+    """Recount a topic in batch, and tell per window what the stored live counts lack."""
+    messages = decode_messages(open_topic(spark, topic).read(), wire_names)
     return live_count_drift(open_live_counts(spark, table, wire_names).read(), messages, windows)
 
 

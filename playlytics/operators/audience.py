@@ -126,6 +126,7 @@ def rolling_active_listeners(plays: DataFrame, spans: Sequence[int] = (1, 7, 28)
         .groupBy("play_date")
         .agg(F.bool_or("played").alias("played"), *[F.sum(name).alias(name) for name in names])
     )
+    # There is one row per day here, so this window stays small.
     running = {name: F.sum(name).over(Window.orderBy("play_date")) for name in names}
     return per_day.withColumns(running).where("played").drop("played")
 

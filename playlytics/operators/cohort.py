@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playlytics.functions.text import chart_artist
@@ -94,7 +94,7 @@ def cohort_chart_bias(lines: DataFrame, rule: CohortRule = CohortRule(), n: int
     )
 
 
-def _by_line_user(lines: DataFrame, *fields: str):
+def _by_line_user(lines: DataFrame, *fields: str) -> GroupedData:
     owned = split_lines(lines.where(F.col("line").contains(SEPARATOR)), RAW_PLAY)
     return owned.groupBy(line_user().alias("user_id"), *fields)
 

@@ -8,9 +8,10 @@ parts. Whole communities then merge with a neighbour for as long as that pays.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.frames import stack, total
+from playlytics.operators.frames import broadcast_if_bounded, stack, total
 from playlytics.operators.graphs import both_directions, connected_components, relabel
-from playlytics.operators.skew import salted_join, salted_joins
+from playlytics.operators.ranking import number_rows
+from playlytics.operators.skew import find_hot_keys, salted_join, salted_joins
 from playlytics.workspace import materialize, materialize_with
 
 # One node in this many sits out each pass. If all moved at once, neighbours would swap forever.
@@ -26,29 +27,39 @@ def find_communities(edges: DataFrame, min_gain: float = 0.001, max_moving_passe
     Edge directions are ignored. Every community is connected, merging any two raises modularity by
     at most ``min_gain``, and the same edges always give the same result.
     """
-    links, overall = materialize_with(
+    links = materialize(
         both_directions(edges.where(F.col("source") != F.col("target")))
         .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight")),
-        volume=total("weight"),
+        .agg(F.sum("weight").alias("weight"))
     )
-    volume = float(max(overall["volume"], 1))
-    nodes = materialize(links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")))
-
-    members = _move_nodes(links, nodes, volume, max_moving_passes)
+    # The passes work on integers, which sort like the names that they stand for.
+    degrees = links.groupBy(F.col("source").alias("name")).agg(F.sum("weight").alias("degree"))
+    nodes = number_rows(degrees, ["name"], "node")
+    node_count, volume = nodes.agg(F.count("*"), F.sum("degree").cast("double")).first()
+    if not node_count:
+        return nodes.select("name", "degree", "name").toDF("node", "degree", "community")
+    ends = (nodes.toDF("source", "degree", "from"), "source"), (nodes.drop("degree").toDF("target", "to"), "target")
+    links = materialize(salted_joins(links, *ends).select("from", "degree", "to", "weight"))
+    links = links.toDF("source", "degree", "target", "weight")
+
+    members = _move_nodes(links, nodes.drop("name"), node_count, volume, max_moving_passes)
     members = _split_disconnected(links, members)
     members = _merge_communities(links, members, volume, min_gain)
-    return relabel(members, "community", members.groupBy("community").agg(F.min("node")))
+    named = members.join(nodes.drop("degree"), "node")
+    labelled = salted_join(named, named.groupBy("community").agg(F.min("name").alias("label")), "community")
+    return labelled.select("name", "degree", "label").toDF("node", "degree", "community")
 
 
-def _move_nodes(links: DataFrame, nodes: DataFrame, volume: float, max_passes: int) -> DataFrame:
-    links = materialize(salted_join(links.withColumnRenamed("source", "node"), nodes, "node"))
+def _move_nodes(links: DataFrame, nodes: DataFrame, node_count: int, volume: float, max_passes: int) -> DataFrame:
+    links = links.withColumnRenamed("source", "node")
+    hubs = find_hot_keys(links, "target")
     members = nodes.withColumn("community", F.col("node"))
     for seed in range(max_passes):
         placed = salted_join(members, _volumes(members), "community")
         neighbours = placed.select(F.col("node").alias("target"), "community", "volume")
+        reached = salted_join(links, broadcast_if_bounded(neighbours, node_count), "target", hot=hubs)
         options = (
-            stack(salted_join(links, neighbours, "target"), placed.withColumn("is_home", F.lit(True)))
+            stack(reached, placed.withColumn("is_home", F.lit(True)))
             .groupBy("node", "degree", "community", "volume")
             .agg(total("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"))
         )

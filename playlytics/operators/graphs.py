@@ -126,13 +126,14 @@ def two_sided_walk(edges: DataFrame, is_start: Column, iterations: int = 10, dam
 def _walk(mass: DataFrame, hops: Sequence[DataFrame], iterations: int) -> DataFrame:
     """Move ``mass`` along each table of shares in turn, ``iterations`` times over.
 
-    Several hops form one plan, within which Spark shuffles each table of shares only once.
+    Several hops form one plan, within which Spark shuffles each table of shares only once. The
+    masses are the hashed side of each join, so the shares are neither sorted nor broadcast.
     """
     stored = [materialize(hop) for hop in hops]
     route = [(hop, find_hot_keys(hop, "id")) for hop in stored] * iterations
     for stretch in itertools.batched(route, _HOPS_PER_PLAN):
         for hop, hot in stretch:
-            moved = salted_join(hop, mass, "id", hot=hot).groupBy(F.col("to").alias("id"))
+            moved = salted_join(hop, mass.hint("shuffle_hash"), "id", hot=hot).groupBy(F.col("to").alias("id"))
             mass = moved.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
         mass = materialize(mass)
     return mass

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlytics.operators.skew import find_hot_keys
@@ -81,5 +81,5 @@ class OrderedGroups:
         return replace(self, _rows=rows.withColumn(name, combine(F.col(name), carried)).drop("_carried"))
 
 
-def _earlier(partition: Sequence[str], order: Sequence[str]):
+def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

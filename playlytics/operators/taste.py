@@ -132,18 +132,17 @@ def similar_tracks(model: TasteModel, n: int = 10, cell_size: int | None = None)
     leaders = materialize(top_per_group(tracks.toDF("item", "vector"), "vector", ["item"], n + 1))
     directions = leaders.where(F.col("rank") == 1).select(F.col("item").alias("query"), "vector")
     matches = VectorIndex.by_direction(leaders.drop("rank"), cell_size).best_matches(directions, n + 1)
-    lists = matches.groupBy("query").agg(list_in_order(F.struct("item", "score"), "rank").alias("near"))
+    # Rounding can take a cosine just past 1. Clamping it makes new ties, so the lists are sorted afterwards.
+    cosine = F.greatest(F.least("score", F.lit(1.0)), F.lit(-1.0))
+    match = F.struct(-cosine, "item", cosine.alias("similarity"))
+    lists = matches.groupBy("query").agg(F.sort_array(F.collect_list(match)).alias("near"))
 
-    others = F.slice(F.filter("near", lambda match: match["item"] != F.col("track_key")), 1, n)
+    others = F.slice(F.filter("near", lambda near: near["item"] != F.col("track_key")), 1, n)
     return (
         salted_join(tracks, lists.join(directions, "query"), "vector")
         .select("track_key", F.posexplode(others).alias("index", "match"))
-        .select(
-            "track_key",
-            (F.col("index") + 1).alias("rank"),
-            F.col("match.item").alias("other_key"),
-            F.greatest(F.least("match.score", F.lit(1.0)), F.lit(-1.0)).alias("similarity"),
-        )
+        .select("track_key", F.col("index") + 1, "match.item", "match.similarity")
+        .toDF("track_key", "rank", "other_key", "similarity")
     )
 
 

@@ -14,7 +14,7 @@ from playlytics.plans.reports import reported
 from playlytics.schemas import PLAY_COLUMNS
 from playlytics.sources.batched import AppendTable
 from playlytics.sources.play_files import read_lines, read_untyped, write_history
-from playlytics.workspace import materialize
+from playlytics.workspace import materialize, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -51,6 +51,7 @@ def open_merged_archive(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, f"source string, source_no bigint, {PLAY_COLUMNS}")
 
 
+@scratch_scope()
 def merge_live_into_history(history: DataFrame, live: DataFrame, archive: AppendTable) -> None:
     """Add the live plays that the archive lacks. The history is read only to fill a new archive.
 

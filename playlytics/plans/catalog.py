@@ -18,7 +18,7 @@ from playlytics.sources.batched import KeyedTable
 from playlytics.sources.catalog_files import accepted_entries, export_catalog, parse_documents
 from playlytics.sources.play_files import read_history_checked, read_lines
 from playlytics.sources.tables import Table
-from playlytics.workspace import materialize, materialize_with
+from playlytics.workspace import materialize, materialize_with, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -41,6 +41,7 @@ class ImportReport:
     rejected: int
 
 
+@scratch_scope()
 def build_catalog(
     spark: SparkSession,
     history_path: str,
@@ -70,6 +71,7 @@ def build_catalog(
     return reported([SourceReport(*account) for account in accounts])
 
 
+@scratch_scope()
 def import_catalog(spark: SparkSession, export_path: str, table: Table, wire_names: WireNames = None) -> ImportReport:
     """Replace the catalogue table with an export. Of the documents with one id, the first is taken."""
     documents, counts = materialize_with(

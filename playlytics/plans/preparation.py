@@ -15,7 +15,7 @@ from playlytics.schemas import CUTOFF, KEYED_PLAY, PLAY_COLUMNS, RAW_PLAY
 from playlytics.session import side_by_side
 from playlytics.sources.play_files import read_lines, write_history
 from playlytics.sources.tables import ParquetTable
-from playlytics.workspace import materialize, materialize_with, observed
+from playlytics.workspace import materialize, materialize_with, observed, scratch_scope
 
 _INGESTED = f"line_no bigint, field_count int, {PLAY_COLUMNS}, status string"
 
@@ -40,6 +40,7 @@ class IngestReport:
     rejected_lines: int
 
 
+@scratch_scope()
 def prepare_cohort_archives(
     spark: SparkSession,
     log_path: str,

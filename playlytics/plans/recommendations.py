@@ -18,7 +18,7 @@ from playlytics.session import side_by_side
 from playlytics.sources.models import load_model, save_model
 from playlytics.sources.play_files import read_history
 from playlytics.sources.tables import Table
-from playlytics.workspace import materialize, scratch_folder
+from playlytics.workspace import materialize, scratch_folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ def train_in_scratch(plays: DataFrame) -> tuple[RatingMatrix, TasteModel]:
     return train_taste_model(plays, path), load_model(plays.sparkSession, path)
 
 
+@scratch_scope()
 def recommend_tracks(
     spark: SparkSession,
     archive_path: str,
@@ -65,6 +66,7 @@ def recommend_tracks(
     return reported(TrainingReport(matrix.pair_count, model.users.count(), matrix.track_count))
 
 
+@scratch_scope()
 def store_popular_tracks(plays: DataFrame, table: Table, n: int = 10) -> None:
     """Replace the table with each listener's most widely heard unheard tracks, which need no model."""
     ranked = recommend.popular_unheard(materialize(user_track_counts(plays)), n)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators import charts, words
@@ -13,6 +13,7 @@ from playlytics.schemas import KEYED_PLAY
 from playlytics.sources.batched import AppendTable
 from playlytics.sources.play_files import read_history, read_lines
 from playlytics.sources.tables import Table
+from playlytics.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,7 @@ class StatsReport:
     plays_read: int
 
 
+@scratch_scope()
 def history_stats(spark: SparkSession, archive_path: str, table: Table, n: int = 10) -> StatsReport:
     """Replace the statistics table with the top ``n`` artists and tracks and the plays per hour."""
     stats = charts.history_stats(read_history(spark, archive_path), n)
@@ -64,7 +66,7 @@ class ArtistTotals:
         return add_up("artist", self._counts.read().drop("slice_id"))
 
     @staticmethod
-    def _tally(plays: DataFrame, slice_id: str, **counts) -> DataFrame:
+    def _tally(plays: DataFrame, slice_id: str, **counts: Column) -> DataFrame:
         return charts.plays_per_artist(plays).withColumns({"slice_id": F.lit(slice_id), **counts})
 
 

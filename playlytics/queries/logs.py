@@ -13,7 +13,7 @@ from playlytics.session import side_by_side
 from playlytics.sources import play_files
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import scratch_table
-from playlytics.workspace import materialize, scratch_folder
+from playlytics.workspace import materialize, scratch_folder, scratch_scope
 
 
 def prepare_cohort_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def prepare_cohort_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def write_and_read_back() -> tuple[preparation.CohortReport, DataFrame]:
         outputs = f"{folder}/history", f"{folder}/live"
-        report = preparation.prepare_cohort_archives(spark, snapshot.line_files("raw_log"), *outputs)
+        with scratch_scope():
+            report = preparation.prepare_cohort_archives(spark, snapshot.line_files("raw_log"), *outputs)
         return report, number_rows(play_files.read_strict(spark, f"{folder}/*"), ["line_no"], "place")
 
     # Text carries no line numbers, so each written line is traced to the log by its place in the output.
@@ -205,7 +206,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, played_at, track_key ORDER BY s
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words in the documents' text files, and read the counts back."""
     table = scratch_table(spark)
-    statistics.word_count(spark, Snapshot(spark, data_dir).document_files(), table)
+    with scratch_scope():
+        statistics.word_count(spark, Snapshot(spark, data_dir).document_files(), table)
     return table.read()
 
 

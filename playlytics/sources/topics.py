@@ -3,16 +3,21 @@
 Both yield ``message_id``, ``arrived_at``, ``msg_key`` and ``msg_value``.
 """
 
-from dataclasses import dataclass
-from urllib.parse import urlsplit
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics import filesystem
+from playlytics.operators.ranking import number_rows
 from playlytics.schemas import TOPIC_RECORD
 from playlytics.workspace import observed
 
+KAFKA_FORMAT = "kafka"
+MESSAGES_PER_WAVE = 20_000_000
+
 # A Kafka record's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 48
 
@@ -54,26 +59,40 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. It needs Spark's Kafka connector on the class path."""
+    """A topic on a broker. It needs Spark's Kafka connector on the class path, which also gets the ``options``."""
 
     spark: SparkSession
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self) -> DataFrame:
         """The records as a stream. A new subscriber starts at the latest offset."""
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_rows(reader.options(subscribe=self.name, startingOffsets="latest").load())
+        options = self._with_options(subscribe=self.name, startingOffsets="latest")
+        return from_kafka_rows(self.spark.readStream.load(format=KAFKA_FORMAT, **options))
+
+    def read(self) -> DataFrame:
+        """All records that the broker still holds."""
+        return from_kafka_rows(self.spark.read.load(format=KAFKA_FORMAT, **self._with_options(subscribe=self.name)))
 
     def publish(self, messages: DataFrame, order: str) -> int:
         """Send messages, each key's in the given order. Returns how many were sent.
 
-        A broker keeps order only within one producer, so all messages of a key leave from one task.
+        A broker keeps order only within one producer, so a key's messages cannot leave from several
+        tasks at once. They go out in consecutive waves instead. That bounds what a hot key puts into
+        one task, and what a task sends twice if it has to be retried.
         """
-        arranged = messages.select(order, "msg_key", "msg_value").repartition("msg_key").sortWithinPartitions(order)
-        writer = arranged.drop(order).toDF("key", "value").write.format("kafka").mode("append")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
-        return messages.count()
+        queue = number_rows(messages.select(order, "msg_key", "msg_value"), [order], "place", start=0)
+        count = queue.count()
+        for first in range(0, count, MESSAGES_PER_WAVE):
+            wave = queue.where(F.col("place").between(first, first + MESSAGES_PER_WAVE - 1))
+            records = wave.repartition("msg_key").sortWithinPartitions("place").select("msg_key", "msg_value")
+            writer = records.toDF("key", "value").write.format(KAFKA_FORMAT).mode("append")
+            writer.save(**self._with_options(topic=self.name))
+        return count
+
+    def _with_options(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
 Topic = FolderTopic | KafkaTopic
@@ -90,8 +109,8 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else in the folder ``address``."""
+    """The topic at ``kafka://host:port/name?option=value``, or else in the folder ``address``."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"))
+        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
     return FolderTopic(spark, address)

@@ -39,7 +39,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the intermediate results made inside the block at its end. Long-running applications need this."""
+    """Free the intermediate results made inside a block, or a decorated job, at its end.
+
+    No DataFrame that depends on them may be used afterwards.
+    """
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:

@@ -22,7 +22,7 @@ _AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A small session, far from UTC so that any reliance on the time zone shows."""
+    """A small session, far from UTC so that any reliance on the time zone shows. A task gets two attempts."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         CHECKPOINT_SETTING: str(folder / "shared"),
@@ -30,14 +30,13 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, on which the optimising compiler never pays back.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    with SparkSession.builder.master("local[4]").config(map=settings).getOrCreate() as session:
+    with SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from playlytics.queries.playlists import extend_playlists
 from playlytics.queries.serving import stream_recommendation_refresh
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import ParquetTable
-from tests.builders import listens, tuples, write_lines
+from tests.builders import listens, write_lines
 from tests.comparison import open_database
 
 
@@ -71,6 +72,27 @@ def dense(spark, sample) -> Dense:
     return Dense(model, users, list(tracks), np.array(list(tracks.values())), plays_by_user(sample, "play_history"))
 
 
+@pytest.fixture(scope="module")
+def rows_of(spark, sample):
+    """The rows of a query on the realistic snapshot. Each trains its own model, so several run at once."""
+    trainers = (
+        queries.recommend_tracks,
+        queries.recommendation_preview,
+        extend_playlists,
+        queries.approx_recommend_tracks,
+        queries.recommend_for_new_users,
+        stream_recommendation_refresh,
+        queries.taste_segments,
+        queries.evaluate_recommender,
+        queries.recommendation_exposure,
+        queries.tune_recommender,
+    )
+    pool = ThreadPoolExecutor(3)
+    running = {query: pool.submit(lambda run: run(spark, sample).collect(), query) for query in trainers}
+    yield lambda query: running[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def test_the_model_scores_rated_pairs_well_above_the_others(dense):
     rated = np.array([[key in dense.plays[user] for key in dense.keys] for user in dense.users])
     products = np.array(list(dense.users.values())) @ dense.tracks.T
@@ -78,13 +100,13 @@ def test_the_model_scores_rated_pairs_well_above_the_others(dense):
     assert products[rated].mean() > 2 * abs(products[~rated].mean())
 
 
-def test_the_same_ratings_give_the_same_factors_however_they_are_partitioned(spark, sample, dense, as_if_large):
-    stored = queries.train_taste_model(spark, sample).where("kind = 'user'").collect()
+def test_the_same_ratings_give_the_same_factors_however_they_are_partitioned(large_spark, sample, dense):
+    stored = queries.train_taste_model(large_spark, sample).where("kind = 'user'").collect()
     assert {row.entity: row.factors for row in stored} == {user: list(row) for user, row in dense.users.items()}
 
 
-def test_stored_lists_are_the_best_unheard_tracks(spark, sample, dense):
-    rows = queries.recommend_tracks(spark, sample).collect()
+def test_stored_lists_are_the_best_unheard_tracks(rows_of, sample, dense):
+    rows = rows_of(queries.recommend_tracks)
     labels = {key: tuple(names) for key, *names in open_database(sample).sql(f"FROM {terms.LABELS}").fetchall()}
 
     assert lists_of(rows) == {
@@ -115,8 +137,8 @@ def test_planted_tastes_are_recovered_and_a_rerun_replaces_the_table(spark, tmp_
     assert table.read().isEmpty()
 
 
-def test_a_preview_shows_favourites_and_the_head_of_the_stored_list(spark, sample, dense):
-    user, rows = min(dense.users), queries.recommendation_preview(spark, sample).collect()
+def test_a_preview_shows_favourites_and_the_head_of_the_stored_list(rows_of, dense):
+    user, rows = min(dense.users), rows_of(queries.recommendation_preview)
     rated = [(key, plays) for key, plays in dense.plays[user].items() if key in dense.keys]
 
     assert {row.user_id for row in rows} == {user}
@@ -126,15 +148,15 @@ def test_a_preview_shows_favourites_and_the_head_of_the_stored_list(spark, sampl
     }
 
 
-def test_playlists_are_extended_from_their_owners_lists(spark, sample, dense):
+def test_playlists_are_extended_from_their_owners_lists(rows_of, dense):
     best = {user: dense.best(factors, dense.plays[user]) for user, factors in dense.users.items()}
-    for row in extend_playlists(spark, sample).collect():
+    for row in rows_of(extend_playlists):
         held = row.tracks[: row.length_before]
         assert row.added_key == next((key for key, _ in best.get(row.user_id, []) if key not in held), None)
 
 
-def test_the_cheaper_search_misses_little(spark, sample, dense):
-    lists = lists_of(queries.approx_recommend_tracks(spark, sample).collect())
+def test_the_cheaper_search_misses_little(rows_of, dense):
+    lists = lists_of(rows_of(queries.approx_recommend_tracks))
     good = 0
     for user, factors in dense.users.items():
         exact = dict(dense.best(factors, dense.plays[user], len(dense.keys)))
@@ -143,8 +165,8 @@ def test_the_cheaper_search_misses_little(spark, sample, dense):
     assert good >= 0.95 * 10 * len(dense.users)
 
 
-def test_newcomers_get_the_factors_that_minimise_the_loss(spark, sample, dense):
-    rows = queries.recommend_for_new_users(spark, sample).collect()
+def test_newcomers_get_the_factors_that_minimise_the_loss(rows_of, sample, dense):
+    rows = rows_of(queries.recommend_for_new_users)
     live = plays_by_user(sample, terms.LIVE_PLAYS)
     newcomers = {user: plays for user, plays in live.items() if user not in dense.users}
     known = {user: count for user, plays in newcomers.items() if (count := len(plays.keys() & set(dense.keys)))}
@@ -155,8 +177,8 @@ def test_newcomers_get_the_factors_that_minimise_the_loss(spark, sample, dense):
         assert scores(entries) == pytest.approx(scores(expected), rel=1e-4)
 
 
-def test_streamed_plays_refresh_their_listeners_only(spark, sample, dense):
-    rows = stream_recommendation_refresh(spark, sample).collect()
+def test_streamed_plays_refresh_their_listeners_only(rows_of, sample, dense):
+    rows = rows_of(stream_recommendation_refresh)
     both = f"(FROM play_history UNION ALL BY NAME FROM {terms.MESSAGES})"
     plays, active = plays_by_user(sample, both), plays_by_user(sample, terms.MESSAGES)
 
@@ -182,8 +204,8 @@ def test_similar_tracks_are_the_nearest_by_cosine(dense):
         assert scores(entries) == pytest.approx([cosines[place[key], place[other]] for other, _ in entries])
 
 
-def test_segments_are_tight_and_numbered_by_size(spark, sample, dense):
-    rows = queries.taste_segments(spark, sample).collect()
+def test_segments_are_tight_and_numbered_by_size(rows_of, dense):
+    rows = rows_of(queries.taste_segments)
     tastes, segments = np.array([row.taste for row in rows]), np.array([row.segment - 1 for row in rows])
     means = np.array([tastes[segments == segment].mean(axis=0) for segment in range(8)])
     distances = np.linalg.norm(tastes[:, None] - means, axis=2)
@@ -196,7 +218,7 @@ def test_segments_are_tight_and_numbered_by_size(spark, sample, dense):
     assert (own**2).sum() <= 0.7 * ((tastes - tastes.mean(axis=0)) ** 2).sum()
 
 
-def test_the_model_foresees_more_live_plays_than_popularity(spark, sample, dense):
+def test_the_model_foresees_more_live_plays_than_popularity(rows_of, sample, dense):
     live, rated = plays_by_user(sample, terms.LIVE_PLAYS), set(dense.keys)
     targets = {user: (live.get(user, {}).keys() & rated) - dense.plays[user].keys() for user in dense.users}
     chart = sorted(rated, key=lambda key: (-sum(key in plays for plays in dense.plays.values()), key))
@@ -208,15 +230,15 @@ def test_the_model_foresees_more_live_plays_than_popularity(spark, sample, dense
     users, total = sum(map(bool, targets.values())), sum(map(len, targets.values()))
 
     assert hits["model"] > hits["popular"]
-    assert tuples(queries.evaluate_recommender(spark, sample)) == [
+    assert sorted(rows_of(queries.evaluate_recommender)) == [
         (name, users, total, count, count / (10 * users), count / total) for name, count in hits.items()
     ]
 
 
-def test_exposure_counts_the_lists_by_the_audience_of_their_tracks(spark, sample, dense):
+def test_exposure_counts_the_lists_by_the_audience_of_their_tracks(rows_of, dense):
     listeners = Counter(key for plays in dense.plays.values() for key in plays)
     shown = Counter(key for user, factors in dense.users.items() for key, _ in dense.best(factors, dense.plays[user]))
-    rows = queries.recommendation_exposure(spark, sample).collect()
+    rows = rows_of(queries.recommendation_exposure)
 
     assert sum(row.tracks for row in rows) == len(dense.keys)
     for row in rows:
@@ -227,8 +249,8 @@ def test_exposure_counts_the_lists_by_the_audience_of_their_tracks(spark, sample
         assert row.listening_share == sum(listeners[key] for key in band) / sum(listeners[key] for key in dense.keys)
 
 
-def test_tuning_chooses_the_model_with_most_hits(spark, sample, dense):
-    trials = queries.tune_recommender(spark, sample).collect()
+def test_tuning_chooses_the_model_with_most_hits(rows_of, dense):
+    trials = rows_of(queries.tune_recommender)
     best = max(trials, key=lambda trial: (trial.hits, -trial.model_rank, trial.regularisation))
 
     grid = {(trial.model_rank, trial.regularisation) for trial in trials}

@@ -1,6 +1,7 @@
 """Serving tables and topics."""
 
 import json
+import time
 import uuid
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from playlytics.sources import batched
+from playlytics.sources import batched, topics
 from playlytics.sources.batched import AppendTable, KeyedTable, open_keyed_table
 from playlytics.sources.tables import open_recommendations, table_address
 from playlytics.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, open_topic
@@ -91,9 +92,8 @@ def test_merged_folders_are_merged_in_turn(spark, tmp_path, monkeypatch):
     assert min(Path(name).parent.name for name in log.read().inputFiles()) == "batches_0_to_6"
 
 
-@pytest.fixture
-def sent_to_store(spark, tmp_path):
-    """Stands in for the MongoDB connector, and lists what it was asked to write."""
+def stand_in_connector(spark, format_name: str, folder: Path):
+    """Register a data source that only notes what it is asked to write. Returns a function that lists it in order."""
 
     class Writer(DataSourceWriter):
         def __init__(self, request):
@@ -101,19 +101,32 @@ def sent_to_store(spark, tmp_path):
 
         def write(self, rows):
             for row in rows:
-                (tmp_path / uuid.uuid4().hex).write_text(json.dumps({**self.request, "document": row.asDict(True)}))
+                noted = json.dumps({**self.request, "document": row.asDict(True)}, default=lambda data: data.decode())
+                (folder / f"{time.time_ns()}-{uuid.uuid4().hex}").write_text(noted)
             return WriterCommitMessage()
 
     class Connector(DataSource):
         @classmethod
         def name(cls):
-            return "mongodb"
+            return format_name
 
         def writer(self, schema, overwrite):
             return Writer({"overwrite": overwrite, **self.options})
 
     spark.dataSource.register(Connector)
-    return lambda: [json.loads(path.read_text()) for path in tmp_path.iterdir()]
+    return lambda: [json.loads(path.read_text()) for path in sorted(folder.iterdir())]
+
+
+@pytest.fixture
+def sent_to_store(spark, tmp_path):
+    return stand_in_connector(spark, "mongodb", tmp_path)
+
+
+@pytest.fixture
+def sent_to_broker(spark, tmp_path, monkeypatch):
+    # Spark reserves the name "kafka" for its own connector.
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", "broker")
+    return stand_in_connector(spark, "broker", tmp_path)
 
 
 def test_documents_get_their_id_and_their_names_on_the_wire(spark, sent_to_store):
@@ -134,6 +147,23 @@ def test_documents_are_upserted_by_their_keys(spark, sent_to_store):
     assert (request["overwrite"], request["upsertdocument"], request["idfieldlist"]) == (False, "true", "minute,song")
 
 
+def test_a_broker_gets_each_keys_messages_in_order_across_waves(spark, sent_to_broker, as_if_large, monkeypatch):
+    monkeypatch.setattr(topics, "MESSAGES_PER_WAVE", 8)
+    keys = {line: "hot" if line % 3 else f"u{line % 2}" for line in reversed(range(20))}
+    values = [str(line).encode() for line in keys]
+    messages = frame(spark, line=keys, msg_key=map(str.encode, keys.values()), msg_value=values)
+
+    assert open_topic(spark, "kafka://one:9092/plays?kafka.acks=all").publish(messages, "line") == 20
+
+    requests = sent_to_broker()
+    assert {(sent["kafka.bootstrap.servers"], sent["topic"], sent["kafka.acks"]) for sent in requests} == {
+        ("one:9092", "plays", "all")
+    }
+    for key in set(keys.values()):
+        arrived = [int(sent["document"]["value"]) for sent in requests if sent["document"]["key"] == key]
+        assert arrived == sorted(line for line in keys if keys[line] == key)
+
+
 def test_addresses(spark):
     assert table_address("mongodb://store/music?tls=true", "catalog") == "mongodb://store/music.catalog?tls=true"
     assert table_address("hdfs://cluster/serving/", "catalog") == "hdfs://cluster/serving/catalog"

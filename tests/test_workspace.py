@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playlytics.session import side_by_side
@@ -32,6 +33,17 @@ def test_aggregates_come_with_the_stored_rows(spark):
     assert (rows.count(), found) == (5, {"total": 10})
 
 
+def test_a_task_that_is_retried_is_stored_and_counted_once(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This failure is made up for the test")
+
+    flaky = spark.range(100, numPartitions=2).mapInArrow(fail_at_first, "id bigint")
+    rows, found = materialize_with(flaky, count=F.count("*"))
+    assert (rows.count(), found) == (100, {"count": 100})
+
+
 def test_a_scope_frees_only_what_was_made_inside_it(spark):
     outside = scratch_folder(spark)
     with scratch_scope():
