@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playlytics.operators.skew import find_hot_keys
+from playlytics.operators.skew import HotKeys, find_hot_keys
 from playlytics.workspace import materialize
 
 _SLICE = "_slice"
@@ -28,9 +28,14 @@ class OrderedGroups:
     _sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Arrange ``rows`` by ``group``. The ``order`` columns must have no ties within a group."""
-        hot = find_hot_keys(rows, group)
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+    ) -> "OrderedGroups":
+        """Arrange ``rows`` by ``group``. The ``order`` columns must have no ties within a group.
+
+        Looking for hot groups reads ``rows`` once more, unless ``hot`` is given.
+        """
+        hot = find_hot_keys(rows, group) if hot is None else hot
         if hot:
             ranges = rows.where(hot.matches).repartitionByRange(*group, *order)
             slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -8,6 +8,7 @@ from playlytics.operators.frames import total
 from playlytics.operators.ordered import OrderedGroups
 from playlytics.operators.plays import with_artist, with_second
 from playlytics.operators.ranking import top_per_group
+from playlytics.operators.skew import find_hot_keys
 from playlytics.workspace import materialize
 
 # A silence longer than this many seconds ends a session.
@@ -115,4 +116,4 @@ def _steps(plays: DataFrame, item: str, gap: int) -> DataFrame:
 
 def _timeline(plays: DataFrame, item: str) -> OrderedGroups:
     timed = with_second(plays.where(F.isnotnull("user_id"))).select("user_id", "second", "seq", item)
-    return OrderedGroups.of(timed, ["user_id"], ["second", "seq"])
+    return OrderedGroups.of(timed, ["user_id"], ["second", "seq"], find_hot_keys(plays, "user_id"))

@@ -59,7 +59,7 @@ def merge_live_into_history(history: DataFrame, live: DataFrame, archive: Append
     """
     archive.seed(_distinct_plays(history, "history"))
     offered = materialize(_distinct_plays(live, "live"))
-    # Asked this way round, the archive is only scanned, not shuffled, while the slice is small enough to broadcast.
+    # With the semi-join first, the archive is only scanned, not shuffled, if the slice is small enough to broadcast.
     known = same_keys(archive.read().select(*PLAY_IDENTITY), offered.select(*PLAY_IDENTITY), "left_semi")
     archive.append(same_keys(offered, known, "left_anti"))
 

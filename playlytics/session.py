@@ -9,6 +9,7 @@ from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _MAX_CONCURRENT_JOBS = 4
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,20 +23,26 @@ _DEFAULTS = {
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Start a session. Master, memory and partition counts are left to ``spark-submit``, whose settings win."""
+    """Start a session. Master and memory are left to ``spark-submit``, whose settings always win."""
     settings = SparkConf().setAppName(app_name)
     for name, value in _DEFAULTS.items():
         settings.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=settings).getOrCreate()
+    spark = SparkSession.builder.config(conf=settings).getOrCreate()
+    context = spark.sparkContext
+    # With Spark's default, a stream on one machine would commit 200 state stores in every batch.
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS_SETTING):
+        spark.conf.set(_PARTITIONS_SETTING, context.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -5,8 +5,8 @@ therefore leaves no trace, and one that is repeated is skipped. A table has one
 numbers of two streams, or of a stream and a batch job, would collide.
 
 Runs of batches are merged into one folder as they pile up, and so are runs of merged folders.
-Readers ignore the folders that a merged one covers, so those can be expired at leisure; nothing
-here deletes them.
+Readers ignore the folders that a merged one covers. Nothing here deletes those; ``superseded`` lists
+them for a retention policy.
 """
 
 import re
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlytics import filesystem
-from playlytics.operators.frames import same_keys
+from playlytics.operators.skew import salted_join
 from playlytics.schemas import WireNames
 from playlytics.session import is_small
 from playlytics.sources.tables import DocumentTable, is_document_store
@@ -91,12 +91,24 @@ class AppendTable:
             stored = stored.where(self._shares_bucket_with(wanted))
         if within is not None:
             stored = stored.where(within | F.col("_deleted"))
-        return self._current(same_keys(stored, wanted.select(self._lookup_by).distinct(), "left_semi"), spans)
+        # Inside a struct, null equals null.
+        key = F.struct(*self._lookup_by).alias("_key")
+        found = salted_join(stored.select("*", key), wanted.select(key).distinct(), "_key", "left_semi")
+        return self._current(found.drop("_key"), spans)
 
     def compact(self) -> None:
         """Merge the whole table into one folder."""
         self._merge(self._spans())
 
+    def superseded(self) -> list[str]:
+        """The folders that a merged one covers. They can go once the reads that began before the merge are over."""
+        current = self._spans()
+        return [
+            self._folder(span)
+            for span in self._all_spans()
+            if any(span != merged and merged.first <= span.first and span.last <= merged.last for merged in current)
+        ]
+
     def _write_batch(self, rows: DataFrame, batch_id: int | None, deleted: Column) -> None:
         spans = self._spans()
         number = max((span.last for span in spans), default=_SEED) + 1 if batch_id is None else batch_id
@@ -131,15 +143,18 @@ class AppendTable:
 
     def _spans(self) -> list[_Span]:
         """The complete folders in batch order, less those that a merged one covers."""
-        matches = map(_FOLDER_NAME.fullmatch, filesystem.names_in(self.spark, self.path))
-        found = [_Span(int(match[1]), int(match[2])) for match in matches if match]
         spans: list[_Span] = []
-        for span in sorted(found, key=lambda span: (span.first, -span.last)):
+        for span in self._all_spans():
             covered = spans and span.last <= spans[-1].last
             if not covered and filesystem.exists(self.spark, f"{self._folder(span)}/_SUCCESS"):
                 spans.append(span)
         return spans
 
+    def _all_spans(self) -> list[_Span]:
+        matches = map(_FOLDER_NAME.fullmatch, filesystem.names_in(self.spark, self.path))
+        found = [_Span(int(match[1]), int(match[2])) for match in matches if match]
+        return sorted(found, key=lambda span: (span.first, -span.last))
+
     def _folder(self, span: _Span) -> str:
         return f"{self.path}/batches_{span.first}_to_{span.last}"
 

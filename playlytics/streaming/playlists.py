@@ -40,7 +40,7 @@ def start_playlist_sync(
     table.seed(origin.read())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        journal.append(batch, batch_id)
+        journal.append(batch.distinct(), batch_id)
         touched = batch.select("playlist_id").distinct()
         rebuilt = apply_commands(origin.lookup(touched), materialize(journal.lookup(touched)))
         table.upsert(rebuilt.join(touched, "playlist_id", "right"), batch_id, delete_if=F.isnull("tracks"))

@@ -1,5 +1,6 @@
 """Starting streams."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +15,9 @@ from playlytics.workspace import scratch_folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A small batch is gathered into fewer tasks, so that it does not leave one tiny file per state partition.
+_MIN_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -48,9 +52,9 @@ def start_batches(
         batch.persist()
         try:
             # Counting runs every partition, which a stateful stream needs in order to save its state.
-            if batch.count():
+            if size := batch.count():
                 with scratch_scope():
-                    handle(batch, batch_id)
+                    handle(batch.coalesce(math.ceil(size / _MIN_ROWS_PER_TASK)), batch_id)
         finally:
             batch.unpersist()
 

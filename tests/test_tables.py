@@ -78,6 +78,7 @@ def test_batches_are_merged_as_they_pile_up(spark, counts, monkeypatch):
 
     expected = [("b", 1), ("c", 2), ("d", 1)]
     assert (tuples(counts.read()), folders_read()) == (expected, 3)
+    assert [Path(folder).name for folder in counts.superseded()] == [f"batches_{n}_to_{n}" for n in (0, 2, 3)]
     counts.compact()
     assert (tuples(counts.read()), folders_read()) == (expected, 1)
 
