@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         neighbourhoods = both_directions(edges).select("source", F.explode(F.array("source", "target")).alias("near"))
         first = F.min_by("near", F.struct(F.xxhash64("near", F.lit(seed)), "near"))
-        parents = neighbourhoods.groupBy(F.col("source").alias("node")).agg(first.alias("component"))
+        # With the filter on both sides of the self-join, they are the same plan and share one shuffle.
+        parents = neighbourhoods.where(F.isnotnull("source")).groupBy("source").agg(first).toDF("node", "component")
         merges.append(materialize(relabel(parents, "component", parents)))
         contracted = relabel(edges, ["source", "target"], merges[-1])
         ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")

@@ -20,6 +20,6 @@ def with_parsed_object(rows: DataFrame, name: str, text: Column, schema: StructT
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     element = StructType([*schema.fields, StructField(_SEAL, StringType())])
-    parsed = with_column_once(rows, name, F.from_json(sealed, ArrayType(element), _STANDARD_JSON))
-    is_whole = (F.size(name) == 2) & (F.get(name, 1)[_SEAL] == seal)
-    return parsed.withColumn(name, F.when(is_whole, F.get(name, 0).dropFields(_SEAL)))
+    parsed = with_column_once(rows, "_pair", F.from_json(sealed, ArrayType(element), _STANDARD_JSON))
+    is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)[_SEAL] == seal)
+    return with_column_once(parsed, name, F.when(is_whole, F.get("_pair", 0).dropFields(_SEAL))).drop("_pair")

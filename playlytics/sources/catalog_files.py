@@ -6,6 +6,7 @@ from pyspark.sql.types import VariantType
 
 from playlytics.functions.text import has_text
 from playlytics.operators.catalog import first_spelling
+from playlytics.operators.frames import with_column_once
 from playlytics.operators.json_objects import with_parsed_object
 from playlytics.schemas import WireNames, on_the_wire, string_schema
 
@@ -31,8 +32,8 @@ def parse_documents(lines: DataFrame, wire_names: WireNames = None) -> DataFrame
     schema = string_schema(*names.values()).add("_id", VariantType())
     parsed = with_parsed_object(lines.where(~line.isin("", "[", "]")), "document", text, schema)
     identifier = F.col("document._id")
-    keyed = parsed.withColumn("key", F.when(F.schema_of_variant(identifier) == "STRING", identifier.cast("string")))
-    documents = keyed.select(
+    key = F.when(F.schema_of_variant(identifier) == "STRING", identifier.cast("string"))
+    documents = with_column_once(parsed, "key", key).select(
         "line_no",
         F.when(has_text("key"), F.col("key")).alias("track_key"),
         *[F.col("document")[wire].alias(name) for name, wire in names.items()],

@@ -26,7 +26,8 @@ class SlidingWindows:
         return (
             messages.where(F.isnotnull("send_time"))
             .withWatermark("send_time", self.lateness)
-            .groupBy(F.window("send_time", self.size, self.slide), *keys)
+            # The keys lead because Spark sorts by text much faster than by the window's struct.
+            .groupBy(*keys, F.window("send_time", self.size, self.slide))
             .agg(*aggregates)
             .select(*bounds, "*")
             .drop("window")

@@ -44,5 +44,7 @@ def test_work_stays_in_the_jvm_and_joins_have_keys(plan_of, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(name))
 
 
-def test_a_message_is_parsed_once(plan_of):
-    assert plan_of("sliding_counts").count("from_json") == 1
+@pytest.mark.parametrize("name", ["sliding_counts", "catalog_diff"])
+def test_a_json_value_is_parsed_and_checked_once(plan_of, name):
+    plan = plan_of(name)
+    assert (plan.count("from_json"), plan.count("xxhash64")) == (1, 2)
