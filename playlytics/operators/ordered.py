@@ -81,7 +81,9 @@ class OrderedGroups:
             partition, carried = [*self._group, _SLICE], F.col("_carried")
             summaries = rows.where(F.col(_SLICE) != _UNSLICED).groupBy(*partition).agg(per_slice.alias("_own"))
             carry = running(F.col("_own")).over(_earlier(self._group, [_SLICE])).alias("_carried")
-            rows = rows.join(F.broadcast(summaries.select(*partition, carry)), partition, "left")
+            # Structs are equal where their fields are both null, so a null group finds its summaries too.
+            carries = F.broadcast(summaries.select(F.struct(*partition).alias("_for"), carry))
+            rows = rows.join(carries, F.struct(*partition) == F.col("_for"), "left").drop("_for")
         rows = rows.withColumn(name, running(value).over(_earlier(partition, self._order)))
         return replace(self, _rows=rows.withColumn(name, combine(F.col(name), carried)).drop("_carried"))
 

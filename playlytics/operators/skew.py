@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from playlytics.operators.frames import Keys, as_list
-from playlytics.session import is_small, shuffle_partitions
+from playlytics.session import is_broadcast, is_small, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.playlytics.minHotKeyRows"
@@ -37,7 +38,11 @@ class HotKeys:
     @property
     def matches(self) -> Column:
         """True for the rows that have a hot key."""
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+        return self.holds(self.columns)
+
+    def holds(self, key: Sequence[Column | str]) -> Column:
+        """True where ``key`` is hot. A hash depends on the type, so it must have the types of the table's own key."""
+        return F.xxhash64(*key).isin(list(self.hashes))
 
 
 def find_hot_keys(rows: DataFrame, key: Keys) -> HotKeys:
@@ -68,8 +73,10 @@ def salted_join(
     The rows of a hot key are dealt to several salts by their content, so ``left`` should hold no
     large groups of identical rows; aggregate those first. Only the matching rows of ``right`` are
     copied, once per salt. Looking for hot keys reads ``left`` once more, unless ``hot`` is given.
+    A key must have the same type on both sides, apart from the width of integers.
     """
     keys = as_list(on)
+    _require_comparable(left, right, keys)
     hot = _hot_against(left, right, keys) if hot is None else hot
     if not hot:
         return left.join(right, keys, how)
@@ -97,12 +104,27 @@ def grid_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
 
 def _hot_against(left: DataFrame, right: DataFrame, on: Keys) -> HotKeys:
     """No key is hot in a join that Spark will do by broadcast."""
-    return HotKeys(as_list(on)) if is_small(right) else find_hot_keys(left, on)
+    return HotKeys(as_list(on)) if is_broadcast(right) else find_hot_keys(left, on)
 
 
 def _deal(dealt: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
     pieces = F.when(hot.matches, hot.pieces).otherwise(1)
+    copies = F.when(hot.holds([_typed_like(dealt, copied, name) for name in hot.columns]), hot.pieces).otherwise(1)
     return (
         dealt.withColumn(salt, F.pmod(F.xxhash64(*dealt.columns), pieces).cast("int")),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1))),
     )
+
+
+def _typed_like(model: DataFrame, rows: DataFrame, name: str) -> Column:
+    """A key of ``rows`` in the type that it has in ``model``; null if it does not fit, and so matches nothing."""
+    wanted, given = model.schema[name].dataType, rows.schema[name].dataType
+    return F.col(name) if wanted.simpleString() == given.simpleString() else F.col(name).try_cast(wanted)
+
+
+def _require_comparable(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse, whatever the size of the tables, keys that could be equal without hashing alike after a cast."""
+    for name in keys:
+        types = left.schema[name].dataType, right.schema[name].dataType
+        if len({"integer" if isinstance(kind, IntegralType) else kind.simpleString() for kind in types}) > 1:
+            raise TypeError(f"Cast the key {name} to one type: it is {' and '.join(t.simpleString() for t in types)}")

@@ -1,8 +1,9 @@
 """The Spark session. Library functions work with any session; the command line builds its own."""
 
 import contextvars
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -40,6 +41,20 @@ def build_session(app_name: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get(_PARTITIONS_SETTING))
@@ -51,6 +66,14 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether a join will broadcast the table, for its size or for a hint below its projections and filters."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return (plan.nodeName() == "ResolvedHint" and "broadcast" in plan.hints().toString()) or is_small(rows)
+
+
 def side_by_side(*jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that one fills the cores that another leaves idle."""
     spark = SparkSession.active()
