@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators.frames import Keys, add_up, as_list, stack
 from playlytics.operators.skew import find_hot_keys, salted_join, salted_joins
-from playlytics.workspace import materialize, materialize_with
+from playlytics.workspace import materialize, materialize_with, release
 
 _HOPS_PER_PLAN = 10
 
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share of the nodes, so even a long chain needs only logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    merges = []
+    edges, merges = edges.select("source", "target"), []
     for seed in itertools.count():
         neighbourhoods = both_directions(edges).select("source", F.explode(F.array("source", "target")).alias("near"))
         first = F.min_by("near", F.struct(F.xxhash64("near", F.lit(seed)), "near"))
@@ -50,16 +50,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(relabel(parents, "component", parents)))
         contracted = relabel(edges, ["source", "target"], merges[-1])
         ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-        edges, left = materialize_with(
+        remaining, left = materialize_with(
             contracted.where(F.col("source") != F.col("target")).select(*ends).distinct(), edges=F.count("*")
         )
+        release(edges)
+        edges = remaining
         if not left["edges"]:
             break
+    release(edges)
 
     # Composing from the last pass backwards joins each table with a smaller one.
     components = merges.pop()
-    while merges:
-        components = materialize(relabel(merges.pop(), "component", components))
+    for earlier in reversed(merges):
+        later, components = components, materialize(relabel(earlier, "component", components))
+        release(earlier, later)
     return components
 
 
@@ -133,10 +137,13 @@ def _walk(mass: DataFrame, hops: Sequence[DataFrame], iterations: int) -> DataFr
     stored = [materialize(hop) for hop in hops]
     route = [(hop, find_hot_keys(hop, "id")) for hop in stored] * iterations
     for stretch in itertools.batched(route, _HOPS_PER_PLAN):
+        before = mass
         for hop, hot in stretch:
             moved = salted_join(hop, mass.hint("shuffle_hash"), "id", hot=hot).groupBy(F.col("to").alias("id"))
             mass = moved.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
         mass = materialize(mass)
+        release(before)
+    release(*stored)
     return mass
 
 

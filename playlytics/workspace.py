@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,7 +13,9 @@ from playlytics.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
+# The folders of each open ``scratch_scope``, innermost last.
+_scopes: ContextVar[tuple[list[TemporaryFolder], ...]] = ContextVar("scopes", default=())
+_materialized: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder. It lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if (scope := _scoped_folders.get()) is not None:
-        scope.append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -44,11 +44,11 @@ def scratch_scope() -> Iterator[None]:
     No DataFrame that depends on them may be used afterwards.
     """
     folders: list[TemporaryFolder] = []
-    token = _scoped_folders.set(folders)
+    token = _scopes.set((*_scopes.get(), folders))
     try:
         yield
     finally:
-        _scoped_folders.reset(token)
+        _scopes.reset(token)
         for folder in folders:
             folder.remove()
 
@@ -59,9 +59,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. As Parquet, the result also has a true size for
     choosing joins, and later steps read only the columns they need.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free results of ``materialize`` on which nothing depends any longer. Other DataFrames are left alone."""
+    for rows in stored:
+        if folder := _materialized.pop(rows, None):
+            folder.remove()
+
+
+def outliving_scope(stored: DataFrame) -> DataFrame:
+    """Hand a result of ``materialize`` from the innermost ``scratch_scope`` to the one around it, if any."""
+    *outer, inner = _scopes.get()
+    inner.remove(_materialized[stored])
+    if outer:
+        outer[-1].append(_materialized[stored])
+    return stored
 
 
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -79,3 +97,10 @@ def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Obser
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return rows.observe(observation, *named), observation
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scopes := _scopes.get():
+        scopes[-1].append(folder)
+    return folder
