@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from playlytics.llm.common import over_texts
+from playlytics.llm.common import limit_arrow_batches, over_texts
 from playlytics.llm.kernels import tokens
 from playlytics.llm.kernels.backtracking import WORD_END, build_tables
 from playlytics.llm.kernels.texts import SLICE_BYTES, slice_by_slice
@@ -37,6 +37,7 @@ class BpeCodec:
 
         Any other kind of tokenizer is refused.
         """
+        limit_arrow_batches(spark)
         text = Path(path).read_text(encoding="utf-8")
         tokenizer, definition = Tokenizer.from_str(text), json.loads(text)
         word, model = _word_pattern(definition), definition["model"]
