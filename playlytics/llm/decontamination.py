@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.common import let, over_texts, readable, spare_name, stage, stage_with
+from playlytics.llm.common import let, limit_arrow_batches, over_texts, readable, spare_name, stage, stage_with
 from playlytics.llm.kernels.phrase_search import encode_phrases, search_shard
 from playlytics.operators.frames import total
 from playlytics.workspace import release
@@ -38,6 +38,7 @@ def find_contamination(
     share an id are listed once; one with a null id hits words but is not listed. All other columns
     stay as they are.
     """
+    limit_arrow_batches(documents.sparkSession)
     phrases, found = stage_with(_phrases(benchmark, window), size=total("bytes"))
     blocks = max(1, math.ceil(found["size"] / block_bytes))
     item_type = phrases.schema["items"].dataType.simpleString()

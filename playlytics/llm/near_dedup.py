@@ -13,6 +13,7 @@ from playlytics.llm.common import (
     content_hash,
     id_order,
     let,
+    limit_arrow_batches,
     over_texts,
     readable,
     spare_name,
@@ -85,6 +86,7 @@ def drop_near_duplicates(documents: DataFrame, settings: NearSettings = NearSett
 
 def _classes(documents: DataFrame, settings: NearSettings) -> DataFrame:
     """Exact copies become one ``node`` first, so no later step sees them."""
+    limit_arrow_batches(documents.sparkSession)
     sign = partial(signatures, settings.shingle, settings.bands, settings.samples)
     contents = documents.select("doc_id", "text", F.explode(F.array(content_hash(readable()))).alias("content"))
     signed = contents.select("doc_id", "content", over_texts(sign, "array<bigint>", "text").alias("keys"))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.common import over_texts
+from playlytics.llm.common import limit_arrow_batches, over_texts
 from playlytics.llm.kernels.statistics import ClassDensity, posteriors, statistic_lists
 
 # Keeps a covariance invertible when a statistic is the same in all examples.
@@ -45,6 +45,7 @@ def fit_quality_model(
     a document with both labels counts in both classes. A class without examples gets the other's
     density, so that only the priors decide. Other columns are ignored.
     """
+    limit_arrow_batches(documents.sparkSession)
     counts, means, covariances = _class_moments(documents, labels)
     if not counts.any():
         return QualityModel(None)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playlytics.llm.common import stage
+from playlytics.llm.common import limit_arrow_batches, stage
 from playlytics.llm.kernels.sightings import BLOCK_SIGHTINGS, Sightings, match, pack
 from playlytics.session import shuffle_partitions
 
@@ -27,6 +27,7 @@ def later_sightings(
     about their total number. The keys are dealt to ``passes`` scans, which divides the disk that the
     shuffle needs. The result is one stored table per pass; a sighting may be listed more than once.
     """
+    limit_arrow_batches(rows.sparkSession)
     buckets = max(shuffle_partitions(rows.sparkSession), math.ceil(expected / passes / BLOCK_SIGHTINGS))
     packed = [rows.mapInArrow(pack(extract, buckets, passes, current), _PARCEL) for current in range(passes)]
     return [stage(parcels.groupBy("bucket").applyInArrow(match, _PAIR)) for parcels in packed]

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playlytics.llm.common import let, over_texts, readable, stage_with
+from playlytics.llm.common import let, limit_arrow_batches, over_texts, readable, stage_with
 from playlytics.llm.kernels.sentences import SENTENCE_ENDS, STEM_CHARS, assess, bags, distinct_terms, fit_noisy_or
 from playlytics.session import shuffle_partitions
 from playlytics.workspace import release
@@ -64,6 +64,7 @@ def fit_toxicity_model(
     Rows with a null id, any other label or no word teach nothing. Copies of a text count once for
     each label. Without a toxic example every text scores 0. Other columns are ignored.
     """
+    limit_arrow_batches(documents.sparkSession)
     known = labels.select("doc_id", F.col("label").cast("int")).dropna().where(F.col("label").isin(0, 1)).distinct()
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
