@@ -1,4 +1,4 @@
-"""Order MinHash signatures of texts, and the sketches and alignments that check the pairs they propose."""
+"""Order MinHash signatures of texts, and the alignments that check the pairs they propose."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,9 +6,7 @@ import pyarrow.compute as pc
 
 from playlytics.llm.kernels.alignment import within_edits
 from playlytics.llm.kernels.hashing import mix, offsets_of, parity_words, ranges, salted, sort_repeats
-from playlytics.llm.kernels.texts import Words, lists, structs
-
-COARSE_WORDS = 8
+from playlytics.llm.kernels.texts import Words, lists, slices
 
 _BITS_PER_SHINGLE = 8
 _DRAWN = np.uint64(2**64 - 1)
@@ -17,7 +15,8 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 
 def signatures(shingle: int, bands: int, samples: int, texts: pa.Array) -> pa.ListArray:
     """For each text and band, a hash of the ``samples`` shingles that the band ranks first, in text order."""
-    labelled, counts = _labelled_shingles(texts, shingle)
+    hashes, counts = _shingles(texts, shingle)
+    labelled = _labelled(hashes, counts)
     starts = offsets_of(counts)[:-1]
     # A rank keeps its shingle's position in the low bits, so the minimum tells where it was found.
     upper, positions = labelled & ~_POSITION_BITS, ranges(np.zeros_like(counts), counts).view(np.uint64)
@@ -35,27 +34,42 @@ def signatures(shingle: int, bands: int, samples: int, texts: pa.Array) -> pa.Li
     return lists(np.arange(len(texts) + 1) * bands, keys.ravel().view(np.int64))
 
 
-def sketches(shingle: int, texts: pa.Array) -> pa.StructArray:
-    """Each text's number of ``shingles`` and two parity bitmaps of them.
-
-    The ``coarse`` one has a fixed size. That of the ``fine`` one is a power of two that follows the text.
-    """
-    labelled, counts = _labelled_shingles(texts, shingle)
-
-    def bitmaps(words: np.ndarray) -> pa.ListArray:
-        offsets = offsets_of(words)
-        slots = np.repeat(64 * offsets[:-1], counts) + (labelled.view(np.int64) & np.repeat(64 * words - 1, counts))
-        return lists(offsets, parity_words(slots, offsets[-1]).view(np.int64))
-
-    fine = 2 ** np.ceil(np.log2(np.maximum(counts * _BITS_PER_SHINGLE / 64, 1))).astype(np.int64)
-    return structs(shingles=counts, coarse=bitmaps(np.full_like(counts, COARSE_WORDS)), fine=bitmaps(fine))
-
-
 def align(shingle: int, edit_share: float, firsts: pa.Array, seconds: pa.Array) -> pa.BooleanArray:
     """Whether each pair's sequences of shingles differ in at most ``edit_share`` of the longer one."""
     pairs = zip(_sequences(firsts, shingle), _sequences(seconds, shingle))
-    close = [within_edits(a.tolist(), b.tolist(), int(edit_share * max(len(a), len(b)))) for a, b in pairs]
-    return pa.array(close, pa.bool_())
+    return pa.array([_is_close(first, second, edit_share) for first, second in pairs], pa.bool_())
+
+
+def link_strays(shingle: int, edit_share: float, tile: pa.Table) -> pa.Table:
+    """Links between components, enough to connect each ``stray`` with every ``text`` of the tile that is close to it.
+
+    Parity sketches rule out most pairs, as an edit takes away or adds at most two shingles. The
+    others are aligned nearest first, and no further once their components are connected.
+    """
+    sequences, given = _sequences(tile["text"].combine_chunks(), shingle), np.asarray(tile["component"])
+    counts = np.array(list(map(len, sequences)))
+    labelled, words = _labelled(np.concatenate(sequences), counts), 1 + int(counts.mean()) * _BITS_PER_SHINGLE // 64
+    slots = np.repeat(np.arange(len(tile)) * 64 * words, counts) + (labelled % (64 * words)).view(np.int64)
+    sketches = parity_words(slots, len(tile) * words).reshape(-1, words)
+    bags, components, links = np.split(labelled, np.cumsum(counts)), given.copy(), []
+    for stray in np.flatnonzero(tile["stray"]):
+        edits = (edit_share * np.maximum(counts, counts[stray])).astype(np.int64)
+        allowed = 2 * edits - np.abs(counts - counts[stray])
+        others = np.flatnonzero((allowed >= edits) & (components != components[stray]))
+        spare = allowed[others] - np.bitwise_count(sketches[others] ^ sketches[stray]).sum(axis=1, dtype=np.int64)
+        for other in others[spare >= 0][np.argsort(-spare[spare >= 0])]:
+            if (
+                components[other] != components[stray]
+                and len(np.setxor1d(bags[stray], bags[other], assume_unique=True)) <= allowed[other]
+                and _is_close(sequences[stray], sequences[other], edit_share)
+            ):
+                components[components == components[other]] = components[stray]
+                links.append((given[stray], given[other]))
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
+
+
+def _is_close(first: np.ndarray, second: np.ndarray, edit_share: float) -> bool:
+    return within_edits(first.tolist(), second.tolist(), int(edit_share * max(len(first), len(second))))
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,14 +77,13 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sequences(texts: pa.Array, size: int) -> list[np.ndarray]:
-    hashes, counts = _shingles(texts, size)
-    return np.split(hashes, np.cumsum(counts))[:-1]
+    parts = (_shingles(texts[part], size) for part in slices(texts))
+    return [sequence for hashes, counts in parts for sequence in np.split(hashes, np.cumsum(counts))[:-1]]
 
 
-def _labelled_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _labelled(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The shingles, each hashed with the number of times that its text has had it before."""
-    hashes, counts = _shingles(texts, size)
-    order, heads = sort_repeats(salted(hashes, np.repeat(np.arange(len(texts)), counts)), np.arange(len(hashes)))
+    order, heads = sort_repeats(salted(hashes, np.repeat(np.arange(len(counts)), counts)), np.arange(len(hashes)))
     occurrences = np.zeros(len(hashes), np.int64)
     occurrences[order] = np.arange(len(order)) - heads
-    return salted(hashes, occurrences), counts
+    return salted(hashes, occurrences)

@@ -6,13 +6,12 @@ See Marçais, DeBlasio, Pandey and Kingsford, "Locality-sensitive hashing for th
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm.common import (
     content_hash,
     id_order,
-    let,
     limit_arrow_batches,
     over_texts,
     readable,
@@ -22,14 +21,15 @@ from playlytics.llm.common import (
     stage_lookup,
     stage_with,
 )
-from playlytics.llm.kernels.order_minhash import COARSE_WORDS, align, signatures, sketches
-from playlytics.operators.frames import broadcast_if_bounded
+from playlytics.llm.kernels.order_minhash import align, link_strays, signatures
+from playlytics.operators.frames import broadcast_if_bounded, total
 from playlytics.operators.graphs import connected_components, relabel
 from playlytics.operators.skew import salted_join, salted_joins
 from playlytics.session import shuffle_partitions
 from playlytics.workspace import release
 
-_SKETCH = "shingles bigint, coarse array<bigint>, fine array<bigint>"
+# A shorter text counts as this long, so that a block is bounded in texts as well as in bytes.
+_MIN_TEXT_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -39,14 +39,14 @@ class NearSettings:
     A text is its sequence of lower-cased shingles of ``shingle`` words; a shorter text is one shingle.
     Its ``similarity`` to another is 1 less their edit distance over the longer one's length. Texts are
     compared if they agree in one of ``bands`` draws of ``samples`` shingles, which by default finds
-    99.9% of the pairs of long texts at the threshold. Large buckets are cut into blocks of ``block_texts``.
+    99.9% of the pairs of long texts at the threshold. Large families are cut into ``block_bytes``.
     """
 
     similarity: float = 0.8
     shingle: int = 5
     bands: int = 32
     samples: int = 4
-    block_texts: int = 1024
+    block_bytes: int = 2 << 20
 
     @property
     def edit_share(self) -> float:
@@ -111,7 +111,7 @@ def _classes(documents: DataFrame, settings: NearSettings) -> DataFrame:
 
 
 def _components(nodes: DataFrame, contents: DataFrame, settings: NearSettings) -> DataFrame:
-    """The ``component`` of each ``node`` that shares a bucket, as if all pairs of each bucket had been aligned.
+    """The ``component`` of each ``node`` that shares a bucket. No close pair within a bucket stays apart.
 
     Each text is first aligned with its bucket's pivot alone, which connects a family of near copies
     in linear time. Only the texts that this leaves apart are then held against the others.
@@ -126,82 +126,52 @@ def _components(nodes: DataFrame, contents: DataFrame, settings: NearSettings) -
 
     wanted = stage_lookup(nodes.join(weights, "node").select("content", "node"))
     texts = salted_join(contents, wanted, "content").groupBy("node").agg(F.first("text").alias("text"))
-    texts = stage(texts.withColumn("sketch", over_texts(partial(sketches, settings.shingle), _SKETCH, "text")))
+    texts = stage(texts.select("node", readable().alias("text"), F.octet_length("text").alias("bytes")))
 
     labels = weights.select("node", F.col("node").alias("component"))
-    spokes = members.where(F.col("node") != F.col("pivot")).select("node", "pivot").toDF("source", "target")
-    labels = _merged(labels, _aligned(spokes, texts, settings))
-    labels = _merged(labels, _aligned(_open_pairs(members, labels, texts, settings), texts, settings))
+    labels = _merged(labels, _pivot_links(members, texts, settings))
+    labels = _merged(labels, _stray_links(members, labels, texts, settings))
     release(shared, texts)
     return labels
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     links, count = stage_counted(links)
-    if not count:
-        return labels
-    joined = connected_components(stage(relabel(links, links.columns, labels)))
-    return stage_lookup(relabel(labels, "component", joined))
+    return stage_lookup(relabel(labels, "component", connected_components(links))) if count else labels
 
 
-def _open_pairs(members: DataFrame, labels: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """The pairs of a bucket that lie in different components although their sketches allow them to be close.
+def _pivot_links(members: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """The links of nodes to those pivots of theirs that they are close to."""
+    spokes = stage(members.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct())
+    own = texts.select("node", "text")
+    pairs = salted_joins(spokes, (own.toDF("pivot", "pivot_text"), "pivot"), (own, "node"))
+    is_close = over_texts(partial(align, settings.shingle, settings.edit_share), "boolean", "text", "pivot_text")
+    return pairs.where(is_close).select("node", "pivot").toDF("source", "target")
 
-    One of the two must be a stray, outside the pivot's component. Strays and members are cut into
-    blocks and each pair of blocks is a join key of its own, so no task gets a whole bucket.
+
+def _stray_links(members: DataFrame, labels: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """The links between components that the pivots have missed.
+
+    The buckets whose pivots are connected form a family, so a text is compared once, not once per
+    band. Its strays, which are outside that component, and its other members are cut into blocks,
+    and each block of strays meets each other block in a task. A task gives fewer links than it has texts.
     """
     others = members.where((F.col("size") > 2) & (F.col("node") != F.col("pivot")))
-    placed = salted_joins(others, (labels, "node"), (labels.toDF("pivot", "main"), "pivot"))
-    is_stray = F.col("component") != F.col("main")
-    placed = stage(placed.select("key", "size", "node", "component", is_stray.alias("stray")))
-    strays = stage_lookup(placed.where("stray").groupBy("key").agg(F.count("*").alias("strays")))
-    rows = salted_join(placed, strays, "key").join(texts.select("node", "sketch"), "node")
-
-    def dealt(side: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        own_blocks, other_blocks = [F.ceil(F.col(count) / settings.block_texts) for count in (own, other)]
-        return side.select(
-            "key",
-            F.pmod(F.xxhash64("node"), own_blocks).alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
-            F.struct("node", "component", "stray", "sketch.*").alias(name),
-        )
-
-    a, b = F.col("a"), F.col("b")
-    tiles = ["key", "strays_block", "size_block"]
-    met = dealt(rows.where("stray"), "a", "strays", "size").join(dealt(rows, "b", "size", "strays"), tiles)
-    is_open = (a["component"] != b["component"]) & (~b["stray"] | (a["node"] < b["node"]))
-    return met.where(is_open & _may_be_close(a, b, settings)).select(a["node"], b["node"]).toDF("source", "target")
-
-
-def _aligned(pairs: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """The distinct pairs that are near duplicates. Texts are fetched only for those that the sketches allow."""
-
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        values = texts.select("node", column)
-        return salted_joins(rows, (values.toDF("source", "a"), "source"), (values.toDF("target", "b"), "target"))
-
-    distinct = pairs.select(F.least("source", "target"), F.greatest("source", "target")).distinct()
-    sketched = with_both(stage(distinct.toDF("source", "target")), "sketch")
-    likely = stage(sketched.where(_may_be_close(F.col("a"), F.col("b"), settings)).select("source", "target"))
-    spread = with_both(likely, "text").repartition(shuffle_partitions(pairs.sparkSession), "source", "target")
-    is_close = over_texts(partial(align, settings.shingle, settings.edit_share), "boolean", "a", "b")
-    return spread.where(is_close).select("source", "target")
-
-
-def _may_be_close(a: Column, b: Column, settings: NearSettings) -> Column:
-    """False only if two sketches differ in more shingles than the allowed edits can change."""
-    edits = F.floor(settings.edit_share * F.greatest(a["shingles"], b["shingles"]))
-    allowed = 2 * edits - F.abs(a["shingles"] - b["shingles"])
-    coarse = sum(F.bit_count(a["coarse"][word].bitwiseXOR(b["coarse"][word])) for word in range(COARSE_WORDS))
-
-    # The wider bitmap is folded onto the narrower one's width.
-    width = F.least(F.size(a["fine"]), F.size(b["fine"]))
-
-    def count_folded(both: Column) -> Column:
-        def folded(first: Column) -> Column:
-            places = F.sequence(first, F.size(both) - 1, width)
-            return F.aggregate(places, F.lit(0).cast("bigint"), lambda bits, place: bits.bitwiseXOR(both[place]))
-
-        return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), lambda n, first: n + F.bit_count(folded(first)))
-
-    return (allowed >= edits) & (coarse <= allowed) & (let(F.concat(a["fine"], b["fine"]), count_folded) <= allowed)
+    placed = salted_joins(others, (labels, "node"), (labels.toDF("pivot", "family"), "pivot"))
+    placed = placed.select("family", "node", "component", (F.col("component") != F.col("family")).alias("stray"))
+    placed = stage(placed.distinct().join(texts.drop("text"), "node"))
+    is_stray, load = F.col("stray"), F.greatest("bytes", F.lit(_MIN_TEXT_BYTES)) / settings.block_bytes
+    families = placed.groupBy("family").agg(
+        F.ceil(total(F.when(is_stray, load))).alias("stray_blocks"),
+        F.greatest(F.ceil(total(F.when(~is_stray, load))), F.lit(1)).alias("main_blocks"),
+    )
+    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
+    rows = salted_join(placed, stage_lookup(families.where(strays > 0)), "family").join(texts.drop("bytes"), "node")
+
+    own = F.when(is_stray, F.pmod(F.xxhash64("node"), strays)).otherwise(strays + F.pmod(F.xxhash64("node"), mains))
+    partners = F.array_remove(F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1), own)
+    tiles = F.transform(partners, lambda other: F.xxhash64("family", F.least(own, other), F.greatest(own, other)))
+    dealt = rows.select(F.explode(tiles).alias("tile"), "component", "stray", "text")
+    link = partial(link_strays, settings.shingle, settings.edit_share)
+    by_tile = dealt.repartition(shuffle_partitions(texts.sparkSession), "tile").groupBy("tile")
+    return by_tile.applyInArrow(lambda tile: link(tile), "source bigint, target bigint")

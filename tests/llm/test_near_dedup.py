@@ -23,10 +23,11 @@ def test_classes_are_those_of_all_close_pairs(spark, as_if_large):
     texts = [edited(chance, family, chance.randrange(6), ["new", "other"]) for _ in range(50)]
     texts += [drifting := edited(chance, drifting, 2, ["drift"]) for _ in range(12)]
     texts += [shared + words(chance, 25) for _ in range(15)]
-    texts += [boundary, boundary[:44], boundary[11:], boundary[27:] + boundary[:27], ["la"] * 60, ["la"] * 66, ["la"] * 30]
+    texts += [boundary, boundary[:44], boundary[11:], boundary[27:] + boundary[:27]]
+    texts += [["la"] * 60, ["la"] * 66, ["la"] * 30]
     chance.shuffle(texts)
     rows = documents(spark, enumerate(map(" ".join, texts)))
-    found = sorted(near_duplicates(rows, NearSettings(block_texts=8)).collect())
+    found = sorted(near_duplicates(rows, NearSettings(block_bytes=16_000)).collect())
     classes = by_all_pairs(texts)
     assert found == [(number, label, classes.count(label), number == label) for number, label in enumerate(classes)]
     assert 20 < len(set(classes)) < 60
