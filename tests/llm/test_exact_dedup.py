@@ -16,7 +16,8 @@ def test_bytes_decide_and_the_smallest_id_stays(spark, as_if_large, assert_nativ
     if all_collide:
         monkeypatch.setattr(exact_dedup, "content_hash", lambda text: F.lit(b"same"))
     hot = [(number, "hot") for number in range(100, 160)]
-    rows = [(3, "a"), (1, "a"), (None, "a"), (2, "A"), (5, None), (4, ""), (6, "b"), (6, "b"), (7, LONG), (8, LONG + "!")]
+    rows = [(3, "a"), (1, "a"), (None, "a"), (2, "A"), (5, None), (4, ""), (6, "b"), (6, "b")]
+    rows += [(7, LONG), (8, LONG + "!")]
     found = assert_native(exact_dedup.exact_duplicates(documents(spark, rows + hot))).collect()
     assert in_any_order(row[:4] for row in found) == in_any_order(
         [

@@ -15,6 +15,7 @@ from playlytics.llm.kernels.texts import Words, slices
 from tests.llm.corpora import edit_distance, edited, words
 
 repeatable = settings(deadline=None, database=None, derandomize=True, max_examples=300)
+symbols = some.integers(1, 3)
 
 
 @repeatable
@@ -33,7 +34,7 @@ def test_the_band_widens_for_long_sequences():
 
 
 @repeatable
-@given(some.lists(some.integers(1, 3), max_size=150), some.lists(some.lists(some.integers(1, 3), min_size=1, max_size=4)))
+@given(some.lists(symbols, max_size=150), some.lists(some.lists(symbols, min_size=1, max_size=4)))
 def test_the_index_locates_every_occurrence(text, phrases):
     text = [1, 2, 3, *text, 0]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])

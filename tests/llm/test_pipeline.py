@@ -29,7 +29,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, texts, tmp_p
     labels = [(doc_id, int(doc_id < 60), 0) for doc_id in range(75)]
     given.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(1, texts[104])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, texts[104])], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     results = []
 
