@@ -1,33 +1,35 @@
 """How many groups two items share, exactly: listeners of two artists, or playlists of two tracks.
 
-This is the sparse product of a membership matrix with itself. A self-join would shuffle one row
-per pair within each group. Here the product is cut into tiles instead. Spark sends each tile
-short packed lists of items, and only the cells that qualify leave it.
-
-Two things keep a huge group harmless. A pair must share ``min_overlap`` groups, so it always
-shows up in a group other than the ``min_overlap - 1`` largest; those are never multiplied out
-and count through one bit on each item. Any other large group is cut into pieces of bounded size.
+A light group is joined with itself, which costs each of its items at most ``MAX_LIGHT_ITEMS`` rows.
+Heavy groups are never multiplied out. The items that are in the same heavy groups form a class,
+and overlaps are counted between classes instead. Two items share what their light groups give
+plus what their classes do.
 """
 
-import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.kernels.overlaps import HALF_BITS, TileCount
-from playlytics.operators.frames import total
+from playlytics.operators.frames import broadcast_if_bounded, stack
 from playlytics.operators.ranking import number_rows, top_per_group
-from playlytics.operators.skew import salted_joins
+from playlytics.operators.skew import grid_join, salted_join, salted_joins
 from playlytics.session import shuffle_partitions
 from playlytics.workspace import materialize, materialize_with
 
-ITEMS_PER_PIECE = 2048
-PRODUCTS_PER_TILE = 1 << 23
+MAX_LIGHT_ITEMS = 1000
+
+_OWN, _OTHER = ("id", "size", "class"), ("other_id", "other_size", "other_class")
+_PAIR = ("id", "size", "other_id", "other_size")
+
+
+@dataclass(frozen=True)
+class _Overlaps:
+    """The numbered ``items``, the ``overlap`` of ``classes``, and the whole one of all pairs in a ``light`` group."""
 
-# The marks of held-out groups fit in one signed byte.
-_MAX_HELD_OUT = 7
+    items: DataFrame
+    classes: DataFrame
+    light: DataFrame
 
 
 def overlapping_pairs(members: DataFrame, min_overlap: int) -> DataFrame:
@@ -37,7 +39,11 @@ def overlapping_pairs(members: DataFrame, min_overlap: int) -> DataFrame:
     read several times. The result has ``item``, ``other``, their ``overlap``, the number of groups of
     each as ``size`` and ``other_size``, and integers that sort like them as ``id`` and ``other_id``.
     """
-    return _overlaps(members, TileCount(min_overlap, None, by_cosine=False))
+    ascending = F.col("id") < F.col("other_id")
+    found = _count(members, min_overlap, ascending)
+    items = found.items.select(*_OWN)
+    heavy = grid_join(grid_join(items, found.classes, "class"), items.toDF(*_OTHER), "other_class")
+    return _named(_combined(found.light, heavy.where(ascending)), found.items)
 
 
 def closest_items(members: DataFrame, n: int, min_overlap: int, *, by_cosine: bool = False) -> DataFrame:
@@ -46,83 +52,59 @@ def closest_items(members: DataFrame, n: int, min_overlap: int, *, by_cosine: bo
     The columns are those of ``overlapping_pairs``. Cosines are compared to nine decimals, and ties
     go to the smaller partner.
     """
-    pairs = _overlaps(members, TileCount(min_overlap, n, by_cosine))
-    pairs = pairs.withColumn("cosine", F.col("overlap") / F.sqrt(F.col("size") * F.col("other_size")))
-    score = F.round("cosine", 9) if by_cosine else F.col("overlap")
-    return top_per_group(pairs, "id", [score.desc(), "other_id"], n)
-
-
-def _overlaps(members: DataFrame, kernel: TileCount) -> DataFrame:
-    groups, overall = materialize_with(
-        members.groupBy("group").agg(F.count("*").alias("length")).where(F.col("length") > 1),
-        entries=total("length"),
-        products=total(F.pow("length", 2)),
-    )
-    held_out = groups.orderBy(F.desc("length"), "group").take(min(kernel.min_overlap - 1, _MAX_HELD_OUT))
-    names = [row.group for row in held_out]
-
-    sized = members.groupBy("item").agg(F.count("*").alias("size"), _marks(names).alias("marks"))
-    items = number_rows(sized.where(F.col("size") >= kernel.min_overlap), ["item"], "id", start=0)
-    entries = salted_joins(members, (items, "item"), (groups.where(~F.col("group").isin(names)), "group"))
-
-    products = overall["products"] - sum(row.length**2 for row in held_out)
+    found = _count(members, min_overlap, F.col("id") != F.col("other_id"))
+    cosine = F.col("overlap") / F.sqrt(F.col("size") * F.col("other_size"))
+    order = [(F.round(cosine, 9) if by_cosine else F.col("overlap")).desc(), "other_id"]
+
+    # Through heavy groups alone all items of a kind score alike, so only its first few can make a list.
+    kind = ["class", "size"] if by_cosine else ["class"]
+    classed = found.items.where(F.col("class") >= 0).select(*_OWN)
+    leaders = materialize(top_per_group(classed, kind, ["id"], n + 1))
+    offers = grid_join(found.classes, leaders.select(*_OWN).toDF(*_OTHER), "other_class")
     tasks = shuffle_partitions(members.sparkSession)
-    blocks = _blocks(entries, *_grid(products, overall["entries"], items.count(), tasks))
-    cells = materialize(_count_tiles(blocks, kernel, tasks))
-    named = items.select("id", "item", "size")
-    return salted_joins(cells, (named, "id"), (named.toDF("other_id", "other", "other_size"), "other_id"))
-
-
-def _count_tiles(blocks: DataFrame, kernel: TileCount, tasks: int) -> DataFrame:
-    def count(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel.count(tile)
-
-    # Tiles are few and costly, so they are dealt out in turn; hashing would give some tasks twice their share.
-    tiles = blocks.repartitionById(tasks, "tile").groupBy("tile")
-    return tiles.applyInArrow(count, "id bigint, other_id bigint, overlap bigint")
+    asking = leaders.where(F.col("rank") == 1).select(*kind).repartition(tasks, *kind)
+    shortlists = top_per_group(grid_join(asking, offers, "class"), kind, order, n + 1).drop("rank")
+    heavy = salted_join(classed, materialize(shortlists), kind).where(F.col("id") != F.col("other_id"))
+
+    best = top_per_group(_combined(top_per_group(found.light, "id", order, n), heavy), "id", order, n)
+    return _named(best.withColumn("cosine", cosine), found.items)
+
+
+def _count(members: DataFrame, min_overlap: int, is_wanted: Column) -> _Overlaps:
+    lengths = members.groupBy("group").agg(F.count("*").alias("length"))
+    groups = materialize(lengths.withColumn("number", F.monotonically_increasing_id()))
+    entries, is_heavy = salted_join(members, groups, "group"), F.col("length") > MAX_LIGHT_ITEMS
+    heavy_groups = F.sort_array(F.collect_list(F.when(is_heavy, F.col("number")))).alias("heavy")
+    sized = entries.groupBy("item").agg(F.count("*").alias("size"), heavy_groups)
+    numbered = number_rows(sized.where(F.col("size") >= min_overlap), ["item"], "id", start=0)
+    classes = materialize(numbered.where(F.size("heavy") > 0).groupBy("heavy").agg(F.min("id").alias("class")))
+    # An item without heavy groups gets a negative class of its own, which keeps later joins even.
+    classed = salted_join(numbered, classes, "heavy", "left").withColumn("class", F.coalesce("class", -1 - F.col("id")))
+    items = materialize(classed.drop("heavy"))
 
+    tasks = shuffle_partitions(members.sparkSession)
+    holders = classes.select("class", F.explode("heavy").alias("number"))
+    meetings = grid_join(holders.repartition(tasks, "class"), holders.toDF("other_class", "number"), "number")
+    shared, counted = materialize_with(meetings.groupBy("class", "other_class").count(), pairs=F.count("*"))
+
+    light = materialize(salted_join(entries.where(~is_heavy), items, "item").select("number", *_OWN))
+    pairs = light.repartition(tasks, "id").join(light.toDF("number", *_OTHER), "number").where(is_wanted)
+    overlaps = (
+        pairs.groupBy(*_OWN, *_OTHER)
+        .agg(F.count("*").alias("in_light"))
+        .join(broadcast_if_bounded(shared, counted["pairs"]), ["class", "other_class"], "left")
+        .withColumn("overlap", F.col("in_light") + F.zeroifnull("count"))
+    )
+    enough = F.col("overlap") >= min_overlap
+    return _Overlaps(items, shared.withColumnRenamed("count", "overlap").where(enough), overlaps.where(enough))
 
-def _marks(held_out: list[str]) -> Column:
-    """An aggregate with one bit set for each held-out group that the rows belong to."""
-    bits = [F.when(F.col("group") == name, 1 << index) for index, name in enumerate(held_out)]
-    return F.bit_or(F.coalesce(*bits, F.lit(0))).cast("tinyint")
 
+def _combined(light: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Each pair once. If it is in both, only the first has its whole overlap."""
+    both = stack(light.select(*_PAIR, "overlap"), heavy.select(*_PAIR, "overlap"))
+    return both.groupBy(*_PAIR).agg(F.max("overlap").alias("overlap"))
 
-def _grid(products: float, entries: int, items: int, tasks: int) -> tuple[int, int]:
-    """How many stripes of rows and bands of columns the product is cut into.
 
-    Few bands keep the lists long and the shuffle small. There must be enough of them to split the
-    row of an item that is in every group, which has ``entries`` products and ``items`` cells.
-    """
-    products = max(products, entries, 1)
-    bands = math.ceil(max(tasks * entries / products, items / PRODUCTS_PER_TILE, 1))
-    tiles = max(products / PRODUCTS_PER_TILE, 2 * tasks)
-    return math.ceil(tiles / bands), bands
-
-
-def _blocks(entries: DataFrame, stripes: int, bands: int) -> DataFrame:
-    """One row per tile and pair of pieces of a group, with the tile's share of each piece."""
-    pieces = F.ceil(F.col("length") / ITEMS_PER_PIECE)
-    entry = F.struct((F.shiftleft("id", HALF_BITS) + F.col("size")).alias("packed"), "marks")
-    cut = entries.select(
-        "group", "id", entry.alias("entry"), pieces.alias("pieces"), F.pmod(F.xxhash64("id"), pieces).alias("piece")
-    ).repartition("group", "piece")
-
-    def lists(side: str, other_side: str, axis: str, count: int) -> DataFrame:
-        return (
-            cut.groupBy("group", "piece", "pieces", (F.col("id") % count).alias(axis))
-            .agg(F.collect_list("entry").alias("entries"))
-            .select(
-                "group",
-                axis,
-                F.col("entries.packed").alias(f"{side}s"),
-                F.col("entries.marks").alias(f"{side}_marks"),
-                F.col("piece").alias(f"{side}_piece"),
-                F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias(f"{other_side}_piece"),
-            )
-        )
-
-    meeting = ["group", "row_piece", "column_piece"]
-    rows, columns = lists("row", "column", "stripe", stripes), lists("column", "row", "band", bands)
-    tile = (F.col("stripe") * bands + F.col("band")).cast("int")
-    return rows.join(columns.hint("merge"), meeting).withColumn("tile", tile).drop(*meeting, "stripe", "band")
+def _named(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    names = items.select("id", "item")
+    return salted_joins(materialize(pairs), (names, "id"), (names.toDF("other_id", "other"), "other_id"))

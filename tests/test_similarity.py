@@ -17,11 +17,10 @@ from tests.builders import frame, tuples
 from tests.comparison import open_database
 
 
-@pytest.fixture
-def groups(monkeypatch) -> dict[str, list[str]]:
-    """Three groups that hold almost everything, and many small ones. Pieces and tiles are made tiny."""
-    monkeypatch.setattr(cooccurrence, "ITEMS_PER_PIECE", 8)
-    monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_TILE", 30)
+@pytest.fixture(params=[0, 8], ids=["all heavy", "three heavy"])
+def groups(request, monkeypatch) -> dict[str, list[str]]:
+    """Three groups that hold almost everything, and many small ones."""
+    monkeypatch.setattr(cooccurrence, "MAX_LIGHT_ITEMS", request.param)
     dice, items = random.Random(5), [f"i{number:02}" for number in range(40)]
     return {f"g{number}": dice.sample(items, size) for number, size in enumerate([40, 35, 30, 1] + [5] * 25)}
 
@@ -53,6 +52,13 @@ def test_closest_items_are_the_best_by_cosine(spark, groups):
     assert tuples(found, "item", "rank", "other") == sorted(expected, key=repr)
 
 
+def test_accounts_that_share_everything_are_not_multiplied_out(spark):
+    everything = spark.range(100_000).selectExpr("explode(array(-1, -2, -3, id DIV 2)) AS group", "id AS item")
+    found = cooccurrence.closest_items(everything, 2, 2)
+    assert found.count() == 200_000
+    assert tuples(found.where("item = 5001"), "rank", "other", "overlap") == [(1, 5000, 4), (2, 0, 3)]
+
+
 @pytest.mark.parametrize("arrange", [VectorIndex.by_length, VectorIndex.by_direction])
 def test_searching_cells_equals_scoring_everything(spark, monkeypatch, arrange):
     monkeypatch.setattr(search, "_QUERIES_PER_SHARD", 8)
