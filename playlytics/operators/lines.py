@@ -26,10 +26,14 @@ def parse_strict(lines: DataFrame, schema: StructType) -> DataFrame:
     return split_lines(lines, schema).where(F.col("field_count") == len(schema)).drop("line", "field_count")
 
 
-def parse_lenient(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Turn all lines but blank ones into rows, padding or cutting them. Empty fields are null."""
+def parse_lenient(lines: DataFrame, schema: StructType, *, keep_full_width: bool = False) -> DataFrame:
+    """Turn all lines but blank ones into rows, padding or cutting them. Empty fields are null.
+
+    With ``keep_full_width``, a line of exactly the declared width is a row even if it is blank.
+    """
     fields = [empty_as_null(F.get("_fields", index)).alias(name) for index, name in enumerate(schema.names)]
-    return _with_fields(lines.where(~is_blank_line("line"))).select(*lines.drop("line").columns, *fields)
+    is_row = ~is_blank_line("line") | (F.lit(keep_full_width) & (F.size("_fields") == len(schema)))
+    return _with_fields(lines).where(is_row).select(*lines.drop("line").columns, *fields)
 
 
 def split_plays(lines: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from playlytics.operators import charts, words
 from playlytics.operators.frames import add_up
 from playlytics.operators.quality import table_fingerprint
 from playlytics.plans.reports import reported
-from playlytics.schemas import KEYED_PLAY
+from playlytics.schemas import KEYED_PLAY, WireNames, on_the_wire
 from playlytics.sources.batched import AppendTable
-from playlytics.sources.play_files import read_history, read_lines
+from playlytics.sources.play_files import Files, read_history, read_lines
 from playlytics.sources.tables import Table
 from playlytics.workspace import scratch_scope
 
@@ -24,16 +24,22 @@ class StatsReport:
 
 
 @scratch_scope()
-def history_stats(spark: SparkSession, archive_path: str, table: Table, n: int = 10) -> StatsReport:
-    """Replace the statistics table with the top ``n`` artists and tracks and the plays per hour."""
+def history_stats(
+    spark: SparkSession, archive_path: Files, table: Table, n: int = 10, wire_names: WireNames = None
+) -> StatsReport:
+    """Replace the statistics table with the top ``n`` artists and tracks and the plays per hour.
+
+    ``wire_names`` may give other names to the three values of ``kind``.
+    """
     stats = charts.history_stats(read_history(spark, archive_path), n)
-    table.replace(_of_kind("top_artists", stats.top_artists))
-    table.append(_of_kind("top_tracks", stats.top_tracks))
-    table.append(_of_kind("plays_per_hour", stats.plays_per_hour))
+    artists, tracks, hours = on_the_wire(("top_artists", "top_tracks", "plays_per_hour"), wire_names).values()
+    table.replace(_of_kind(artists, stats.top_artists))
+    table.append(_of_kind(tracks, stats.top_tracks))
+    table.append(_of_kind(hours, stats.plays_per_hour))
     return reported(StatsReport(stats.plays))
 
 
-def artist_top_listeners(spark: SparkSession, archive_path: str, artist: str, n: int = 5) -> DataFrame:
+def artist_top_listeners(spark: SparkSession, archive_path: Files, artist: str, n: int = 5) -> DataFrame:
     """The heaviest listeners of an artist in the archive, to see whether one account carries them."""
     return charts.top_listeners(read_history(spark, archive_path, ordered=False), artist, n)
 

@@ -5,6 +5,8 @@ A path names a file, a folder or a glob on any Hadoop file system. A path that e
 """
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +31,32 @@ from playlytics.workspace import observed
 _NUMBERS_PER_BYTE = 16
 
 
-def read_lines(spark: SparkSession, path: str, *, ordered: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class PatchedFiles:
+    """Text files in which the lines that start with ``mark`` stand in for rows that text cannot hold.
+
+    ``rows`` has each such line as ``stand_in``, followed by the row that readers put in its place.
+    """
+
+    path: str
+    mark: str
+    rows: DataFrame
+
+    def __str__(self) -> str:
+        return self.path
+
+
+Files = str | PatchedFiles
+
+
+def read_lines(spark: SparkSession, path: Files, *, ordered: bool = True) -> DataFrame:
     """Read the ``line`` column and, if ``ordered``, a ``line_no`` that grows in reading order.
 
     Line numbers have gaps. They are made of the file's place among the names, the split's byte
     offset and the row's index in its task, so they cost no extra pass and no shuffle.
     """
+    if isinstance(path, PatchedFiles):
+        return _read_parsed(spark, path, lambda lines: lines, ordered)
     if _is_table(path):
         lines = spark.read.schema(NUMBERED_LINE).parquet(path)
         return lines if ordered else lines.drop("line_no")
@@ -54,31 +76,33 @@ def read_lines(spark: SparkSession, path: str, *, ordered: bool = True) -> DataF
     )
 
 
-def read_strict(spark: SparkSession, path: str, schema: StructType = KEYED_PLAY) -> DataFrame:
+def read_strict(spark: SparkSession, path: Files, schema: StructType = KEYED_PLAY) -> DataFrame:
     """Read the lines of exactly the declared width, with their ``line_no``. Empty fields stay empty."""
     return parse_strict(read_lines(spark, path), schema)
 
 
 def read_lenient(
-    spark: SparkSession, path: str, schema: StructType = KEYED_PLAY, *, ordered: bool = True
+    spark: SparkSession, path: Files, schema: StructType = KEYED_PLAY, *, ordered: bool = True
 ) -> DataFrame:
     """Read all lines but blank ones, padded or cut to the declared width. Empty fields are null."""
     return parse_lenient(read_lines(spark, path, ordered=ordered), schema)
 
 
-def read_history(spark: SparkSession, path: str, *, ordered: bool = True) -> DataFrame:
-    """Read the plays of an archive leniently. If ``ordered``, the column ``seq`` holds the line order."""
+def read_history(spark: SparkSession, path: Files, *, ordered: bool = True) -> DataFrame:
+    """Read the plays of an archive leniently; seven empty fields are a play too.
+
+    If ``ordered``, the column ``seq`` holds the line order.
+    """
     if _is_table(path):
         plays = with_empty_as_null(spark.read.schema(HISTORY).parquet(path))
         return plays if ordered else plays.drop("seq")
-    return read_lenient(spark, path, ordered=ordered).withColumnRenamed("line_no", "seq")
+    plays = _read_parsed(spark, path, lambda lines: parse_lenient(lines, KEYED_PLAY, keep_full_width=True), ordered)
+    return plays.withColumnRenamed("line_no", "seq")
 
 
-def read_history_checked(spark: SparkSession, path: str) -> DataFrame:
+def read_history_checked(spark: SparkSession, path: Files) -> DataFrame:
     """Read every line of an archive, with null in all fields of a line of the wrong width."""
-    if _is_table(path):
-        return read_history(spark, path)
-    return split_plays(read_lines(spark, path))
+    return read_history(spark, path) if _is_table(path) else _read_parsed(spark, path, split_plays, ordered=True)
 
 
 def read_live_plays(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +110,7 @@ def read_live_plays(spark: SparkSession, path: str) -> DataFrame:
     return parse_plays(read_lines(spark, path))
 
 
-def read_untyped(spark: SparkSession, path: str) -> DataFrame:
+def read_untyped(spark: SparkSession, path: Files) -> DataFrame:
     """Read files of unknown layout as columns ``_c0``, ``_c1``..., as many as the first line has."""
     width = F.min_by(F.size(F.split("line", "\t")), "line_no")
     columns = read_lines(spark, path).where(~is_blank_line("line")).agg(width).first()[0] or 0
@@ -101,8 +125,19 @@ def write_history(plays: DataFrame, path: str) -> int:
     return written.get["lines"]
 
 
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _read_parsed(
+    spark: SparkSession, files: Files, parse: Callable[[DataFrame], DataFrame], ordered: bool
+) -> DataFrame:
+    lines = read_lines(spark, str(files), ordered=ordered)
+    if not isinstance(files, PatchedFiles):
+        return parse(lines)
+    stands_in = F.col("line").startswith(files.mark)
+    restored = lines.where(stands_in).withColumnRenamed("line", "stand_in").join(files.rows, "stand_in")
+    return parse(lines.where(~stands_in)).union(restored.drop("stand_in"))
+
+
+def _is_table(path: Files) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
 
 
 def _natural_order(name: str) -> list[str | int]:

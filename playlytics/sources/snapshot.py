@@ -1,14 +1,17 @@
 """A snapshot of the service's data: one folder with a Parquet file or folder ``<name>.parquet`` per table."""
 
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics import schemas
-from playlytics.operators.lines import fits_on_a_line, has_line_break, is_blank_line, parse_plays, play_line
+from playlytics.operators.lines import fits_on_a_line, has_line_break, parse_plays, play_line, with_empty_as_null
 from playlytics.operators.messages import decode_messages
 from playlytics.sources.catalog_files import accepted_entries, parse_documents
+from playlytics.sources.play_files import Files, PatchedFiles
 from playlytics.workspace import observed, scratch_folder
 
 TABLES = {
@@ -24,6 +27,8 @@ TABLES = {
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -61,16 +66,14 @@ class Snapshot:
         """The decoded play messages as a stream."""
         return decode_messages(self.stream("play_messages"))
 
-    def line_files(self, name: str, *, ordered: bool = True) -> str:
-        """The path of a table of lines, restored as text files."""
-        lines = self.table(name).orderBy("line_no") if ordered else self.table(name)
-        return self._restore(name, lines, has_line_break(F.col("line")))
+    def line_files(self, name: str, *, ordered: bool = True) -> Files:
+        """A table of lines, restored as text files."""
+        return self._restore(name, self.table(name), F.col("line"), has_line_break(F.col("line")), ordered)
 
-    def history_files(self, *, ordered: bool = True) -> str:
-        """The path of the history, restored as a text archive."""
-        plays = self.history().orderBy("seq") if ordered else self.history()
-        unfit = ~fits_on_a_line() | is_blank_line("line")
-        return self._restore("play_history", plays.withColumn("line", play_line()), unfit)
+    def history_files(self, *, ordered: bool = True) -> Files:
+        """The history, restored as a text archive."""
+        plays = with_empty_as_null(self.history())
+        return self._restore("play_history", plays, play_line(), ~fits_on_a_line(), ordered)
 
     def document_files(self) -> str:
         """The path of the documents' texts, restored as text files."""
@@ -81,9 +84,16 @@ class Snapshot:
         self.table("documents").select(guarded).write.text(path)
         return path
 
-    def _restore(self, name: str, rows: DataFrame, unfit: Column) -> str:
-        """Write the ``line`` column. If text would change a row, give the table's path: readers take either."""
-        path = f"{scratch_folder(self.spark)}/{name}"
-        rows, found = observed(rows, unfit=F.count_if(unfit | F.col("line").startswith(_BYTE_ORDER_MARK)))
-        rows.select("line").write.text(path)
-        return self.path(name) if found.get["unfit"] else path
+    def _restore(self, name: str, rows: DataFrame, line: Column, unfit: Column, ordered: bool) -> Files:
+        """Write a ``line`` for each row, or a stand-in if text would change it. The first column numbers the rows."""
+        path, mark, (number, *fields) = f"{scratch_folder(self.spark)}/{name}", f"{uuid.uuid4()}:", rows.columns
+        unfit |= F.col(fields[0]).startswith(_BYTE_ORDER_MARK)
+        stand_in = F.concat(F.lit(mark), F.col(number).cast("string"))
+        lines = rows.select(number, F.when(unfit, stand_in).otherwise(line).alias("line"))
+        lines = (lines.orderBy(number) if ordered else lines).select("line")
+        lines, found = observed(lines, unfit=F.count_if(F.col("line").startswith(mark)))
+        lines.write.text(path)
+        if not found.get["unfit"]:
+            return path
+        _log.warning("%d rows of %s do not fit on a line and are taken from the table", found.get["unfit"], name)
+        return PatchedFiles(path, mark, rows.where(unfit).select(stand_in.alias("stand_in"), *fields))

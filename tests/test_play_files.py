@@ -2,6 +2,7 @@
 
 import gzip
 
+from playlytics.plans.statistics import StatsReport, history_stats
 from playlytics.schemas import KEYED_PLAY, string_schema
 from playlytics.sources.play_files import (
     read_history,
@@ -12,6 +13,7 @@ from playlytics.sources.play_files import (
     write_history,
 )
 from playlytics.sources.snapshot import Snapshot
+from playlytics.sources.tables import scratch_table
 from tests.builders import history, lines_in, tuples, write_lines
 from tests.odd_snapshot import write_snapshot
 
@@ -57,8 +59,22 @@ def test_an_archive_survives_the_round_trip_and_is_replaced(spark, tmp_path):
     assert tuples(read_history(spark, str(tmp_path), ordered=False)) == tuples(plays, *KEYED_PLAY.names)
 
 
-def test_a_history_that_text_cannot_hold_is_read_from_its_table(spark, tmp_path):
-    plays = [{"seq": 1, "track_name": "two\nlines", "user_id": ""}, {"seq": 2}]
-    snapshot = Snapshot(spark, write_snapshot(tmp_path, {"play_history": plays}))
+def test_only_the_rows_that_text_cannot_hold_come_from_the_table(spark, tmp_path, caplog):
+    titles = ["plain", "two\nlines", None, "a\ttab", "last"]
+    plays = [{"seq": 10 * place, "track_name": title, "user_id": ""} for place, title in enumerate(titles)]
+    lines = [{"line_no": place, "line": line} for place, line in enumerate(["\ufeffmarked", "a\rb", "plain"])]
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, {"play_history": plays, "raw_log": lines}))
+
     read = read_history(spark, snapshot.history_files())
-    assert tuples(read, "track_name", "user_id") == [("two\nlines", None), (None, None)]
+    assert [(row.track_name, row.user_id) for row in sorted(read.collect())] == [(title, None) for title in titles]
+    assert any(name.endswith(".txt") for name in read.inputFiles()) and "2 rows of play_history" in caplog.text
+    restored = sorted(read_lines(spark, snapshot.line_files("raw_log")).collect())
+    assert [row.line for row in restored] == [row["line"] for row in lines]
+
+
+def test_a_play_without_any_field_counts_in_the_statistics(spark, tmp_path):
+    play = {"played_at": "2009-01-01T10:00:00Z", "artist_name": "a", "track_name": "t", "track_key": "a||t"}
+    write_history(history(spark, [play, {}]), str(tmp_path))
+    table = scratch_table(spark)
+    assert (history_stats(spark, str(tmp_path), table, wire_names={"top_tracks": "songs"})) == StatsReport(2)
+    assert tuples(table.read().groupBy("kind").count()) == [("plays_per_hour", 2), ("songs", 2), ("top_artists", 2)]
