@@ -5,6 +5,8 @@ Nodes first move to the neighbouring community that suits them best, as in the L
 parts. Whole communities then merge with a neighbour for as long as that pays.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from playlytics.operators.frames import broadcast_if_bounded, stack, total
 from playlytics.operators.graphs import both_directions, connected_components, relabel
 from playlytics.operators.ranking import number_rows
 from playlytics.operators.skew import find_hot_keys, salted_join, salted_joins
-from playlytics.workspace import materialize, materialize_with
+from playlytics.workspace import materialize, materialize_with, release
 
 # One node in this many sits out each pass. If all moved at once, neighbours would swap forever.
 _RESTING_ONE_IN = 4
@@ -20,12 +22,15 @@ _RESTING_ONE_IN = 4
 # Moving stops once the nodes that move carry less than this share of the weight.
 _SETTLED_SHARE = 0.05
 
+_log = logging.getLogger(__name__)
+
 
 def find_communities(edges: DataFrame, min_gain: float = 0.001, max_moving_passes: int = 8) -> DataFrame:
     """Each ``node`` with its weighted ``degree`` and the smallest node of its ``community``.
 
     Edge directions are ignored. Every community is connected, merging any two raises modularity by
-    at most ``min_gain``, and the same edges always give the same result.
+    at most ``min_gain``, and the same edges always give the same result. It is logged how the
+    moving of single nodes ended, as a warning if ``max_moving_passes`` cut it short.
     """
     links = materialize(
         both_directions(edges.where(F.col("source") != F.col("target")))
@@ -39,12 +44,13 @@ def find_communities(edges: DataFrame, min_gain: float = 0.001, max_moving_passe
     if not node_count:
         return nodes.select("name", "degree", "name").toDF("node", "degree", "community")
     ends = (nodes.toDF("source", "degree", "from"), "source"), (nodes.drop("degree").toDF("target", "to"), "target")
-    links = materialize(salted_joins(links, *ends).select("from", "degree", "to", "weight"))
-    links = links.toDF("source", "degree", "target", "weight")
+    numbered = salted_joins(links, *ends).select("from", "degree", "to", "weight")
+    numbered = materialize(numbered.toDF("source", "degree", "target", "weight"))
+    release(links)
 
-    members = _move_nodes(links, nodes.drop("name"), node_count, volume, max_moving_passes)
-    members = _split_disconnected(links, members)
-    members = _merge_communities(links, members, volume, min_gain)
+    members = _move_nodes(numbered, nodes.drop("name"), node_count, volume, max_moving_passes)
+    members = _split_disconnected(numbered, members)
+    members = _merge_communities(numbered, members, volume, min_gain)
     named = members.join(nodes.drop("degree"), "node")
     labelled = salted_join(named, named.groupBy("community").agg(F.min("name").alias("label")), "community")
     return labelled.select("name", "degree", "label").toDF("node", "degree", "community")
@@ -67,13 +73,16 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, node_count: int, volume: flo
         gain = F.col("weight") - F.col("degree") / volume * others
         rests = F.pmod(F.xxhash64("node", F.lit(seed)), _RESTING_ONE_IN) == 0
         choice = F.max_by(F.struct("community", "is_home"), F.struct(gain, "is_home", "community"))
+        choices = options.where(F.col("is_home") | ~rests).groupBy("node", "degree").agg(choice.alias("choice"))
         chosen, moved = materialize_with(
-            options.where(F.col("is_home") | ~rests).groupBy("node", "degree").agg(choice.alias("choice")),
-            volume=total(F.when(~F.col("choice.is_home"), F.col("degree"))),
+            choices.select("node", "degree", "choice.*"), volume=total(F.when(~F.col("is_home"), F.col("degree")))
         )
-        members = chosen.select("node", "degree", "choice.community")
+        release(members)
+        members = chosen
         if moved["volume"] < _SETTLED_SHARE * volume:
-            break
+            _log.info("Nodes settled after %d passes, the last moving %.1f%%", seed + 1, 100 * moved["volume"] / volume)
+            return members
+    _log.warning("Nodes were still moving between communities after %d passes", max_passes)
     return members
 
 
@@ -82,21 +91,28 @@ def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:
     once = links.where(F.col("source") < F.col("target"))
     sides = once.withColumns({"near": F.col("source"), "far": F.col("target")})
     inner = relabel(sides, ["near", "far"], labels).where(F.col("near") == F.col("far"))
-    parts = connected_components(materialize(inner.select("source", "target")))
-    return materialize(relabel(members.withColumn("community", F.col("node")), "community", parts))
+    inner = materialize(inner.select("source", "target"))
+    parts = connected_components(inner)
+    split = materialize(relabel(members.select("node", "degree", F.col("node").alias("community")), "community", parts))
+    release(inner, parts, members)
+    return split
 
 
 def _merge_communities(links: DataFrame, members: DataFrame, volume: float, min_gain: float) -> DataFrame:
-    """Let each community join its best larger neighbour, unless that one is itself joining another."""
+    """Let each community join its best larger neighbour, unless that one is itself joining another.
+
+    Each pass frees the tables that it started from, ``links`` and ``members`` included.
+    """
     labels = members.select("node", "community")
     while True:
-        links = materialize(
+        contracted = materialize(
             relabel(links, ["source", "target"], labels)
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg(F.sum("weight").alias("weight"))
         )
-        volumes = _volumes(members)
+        release(links, labels)
+        links, volumes = contracted, _volumes(members)
         sized = salted_joins(
             links, (volumes.toDF("source", "near"), "source"), (volumes.toDF("target", "far"), "target")
         )
@@ -114,10 +130,12 @@ def _merge_communities(links: DataFrame, members: DataFrame, volume: float, min_
             worthwhile=F.count_if(F.col("gain") > min_gain),
         )
         if not found["worthwhile"]:
+            release(links, wishes)
             return members
         leaving = wishes.select(F.col("source").alias("target"))
         labels = materialize(salted_join(wishes, leaving, "target", "left_anti").select("source", "target"))
-        members = materialize(relabel(members, "community", labels))
+        before, members = members, materialize(relabel(members, "community", labels))
+        release(before, wishes)
 
 
 def _volumes(members: DataFrame) -> DataFrame:

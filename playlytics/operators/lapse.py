@@ -1,6 +1,7 @@
 """Predicting which listeners are about to fall silent."""
 
 import datetime
+import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,9 @@ from playlytics.operators.audience import daily_plays
 from playlytics.workspace import materialize_with
 
 _RECENT_SPANS = (7, 14, 28, 56, 112)
+_MAX_ITERATIONS = 300
+
+_log = logging.getLogger(__name__)
 
 
 def lapse_risk(plays: DataFrame, cutoff: datetime.date, horizon_days: int = 14, lessons: int = 8) -> DataFrame:
@@ -37,7 +41,9 @@ def lapse_risk(plays: DataFrame, cutoff: datetime.date, horizon_days: int = 14,
 def _learned_risk(examples: DataFrame) -> Column:
     """Fit the regression and return it as a plain expression on ``features``."""
     training = examples.select("label", array_to_vector("features").alias("features"))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.01, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        _log.warning("The lapse model had not converged after %d iterations", _MAX_ITERATIONS)
     terms = (float(weight) * F.col("features")[index] for index, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -1,6 +1,6 @@
 """The taste model: implicit-feedback matrix factorisation (Hu, Koren and Volinsky, ICDM 2008)."""
 
-import math
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,19 +20,23 @@ from playlytics.operators.search import VectorIndex
 from playlytics.operators.skew import salted_join
 from playlytics.workspace import materialize
 
-_MIN_BLOCKS = 4
-_PAIRS_PER_BLOCK = 20_000_000
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Settings of alternating least squares. A rated pair has the confidence ``1 + alpha * rating``."""
+    """Settings of alternating least squares. A rated pair has the confidence ``1 + alpha * rating``.
+
+    ``blocks`` is the number of tasks that train at once; allow one for every 20 million pairs or so.
+    Like the seed it decides the random start, so the same settings give the same factors anywhere.
+    """
 
     rank: int = 10
     iterations: int = 10
     regularisation: float = 0.1
     seed: int = 42
     alpha: float = 1.0
+    blocks: int = 8
 
 
 @dataclass(frozen=True)
@@ -57,16 +61,11 @@ class TasteModel:
 
 
 def fit_taste_model(matrix: RatingMatrix, settings: ModelSettings = ModelSettings()) -> TasteModel:
-    """Factorise the ratings. No ratings give a model without rows.
-
-    The random start depends on the number of blocks. That number follows from the data alone, so
-    the same ratings give the same factors on any cluster.
-    """
+    """Factorise the ratings. No ratings give a model without rows."""
     if not matrix.pair_count:
         no_keys = by_kind(matrix.users, matrix.tracks).drop("idx")
         return TasteModel(no_keys.withColumn("factors", F.lit(None).cast("array<float>")), settings)
 
-    blocks = _block_count(matrix.pair_count)
     user_ids = matrix.users.select("user_id", F.col("idx").alias("user_idx"))
     fitted = ALS(
         userCol="user_idx",
@@ -77,8 +76,8 @@ def fit_taste_model(matrix: RatingMatrix, settings: ModelSettings = ModelSetting
         regParam=settings.regularisation,
         alpha=settings.alpha,
         seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=settings.blocks,
+        numItemBlocks=settings.blocks,
         checkpointInterval=5,
     ).fit(salted_join(matrix.ratings, user_ids, "user_id"))
 
@@ -146,14 +145,17 @@ def similar_tracks(model: TasteModel, n: int = 10, cell_size: int | None = None)
     )
 
 
-def taste_segments(model: TasteModel, segments: int = 8) -> DataFrame:
+def taste_segments(model: TasteModel, segments: int = 8, max_iterations: int = 300) -> DataFrame:
     """Cluster listeners by the direction of their factors. Segment 1 is the largest."""
     tastes = model.users.select("user_id", vectors.unit("factors").alias("taste"))
     tastes = tastes.withColumn("features", array_to_vector("taste"))
     if tastes.isEmpty():
         clustered = tastes.withColumn("prediction", F.lit(0))
     else:
-        clustered = KMeans(k=segments, seed=model.settings.seed, maxIter=40).fit(tastes).transform(tastes)
+        fitted = KMeans(k=segments, seed=model.settings.seed, maxIter=max_iterations).fit(tastes)
+        if fitted.summary.numIter >= max_iterations:
+            _log.warning("The taste segments had not settled after %d iterations", max_iterations)
+        clustered = fitted.transform(tastes)
 
     clusters = clustered.groupBy("prediction").agg(
         F.count("*").alias("size"),
@@ -166,11 +168,6 @@ def taste_segments(model: TasteModel, segments: int = 8) -> DataFrame:
     )
 
 
-def _block_count(pairs: int) -> int:
-    """Enough blocks to bound the size of each, and to share a mid-sized matrix among several cores."""
-    return max(_MIN_BLOCKS, math.ceil(pairs / _PAIRS_PER_BLOCK), math.isqrt(math.isqrt(pairs)) // 4)
-
-
 def _factor_rows(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode(F.col("factors").cast("array<double>")).alias("row", "factor"))
 

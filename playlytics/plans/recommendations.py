@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlytics.functions.text import is_filled
 from playlytics.operators import recommend
-from playlytics.operators.catalog import track_labels
+from playlytics.operators.catalog import first_spelling, spellings, track_labels
 from playlytics.operators.evaluation import score_lists, target_pairs
 from playlytics.operators.frames import stack
 from playlytics.operators.ratings import MIN_LISTENERS, RatingMatrix, rating_matrix, user_track_counts, with_rating
@@ -16,7 +17,7 @@ from playlytics.operators.taste import ModelSettings, TasteModel, fit_taste_mode
 from playlytics.plans.reports import reported
 from playlytics.session import side_by_side
 from playlytics.sources.models import load_model, save_model
-from playlytics.sources.play_files import read_history
+from playlytics.sources.play_files import Files, read_history
 from playlytics.sources.tables import Table
 from playlytics.workspace import materialize, scratch_folder, scratch_scope
 
@@ -48,17 +49,19 @@ def train_in_scratch(plays: DataFrame) -> tuple[RatingMatrix, TasteModel]:
 @scratch_scope()
 def recommend_tracks(
     spark: SparkSession,
-    archive_path: str,
+    archive_path: Files,
     table: Table,
     settings: ModelSettings = ModelSettings(),
     n: int = 10,
     min_listeners: int = MIN_LISTENERS,
 ) -> TrainingReport:
     """Learn tastes from the archive and replace the table with one document of unheard tracks per listener."""
-    matrix = rating_matrix(user_track_counts(read_history(spark, archive_path, ordered=False)), min_listeners)
+    spelled = materialize(spellings(read_history(spark, archive_path), "user_id"))
+    heard = spelled.where(is_filled("user_id") & is_filled("track_key"))
+    matrix = rating_matrix(heard.groupBy("user_id", "track_key").agg(F.sum("plays").alias("plays")), min_listeners)
     model, labels = side_by_side(
         lambda: fit_taste_model(matrix, settings),
-        lambda: materialize(track_labels(read_history(spark, archive_path))),
+        lambda: materialize(first_spelling(spelled)),
     )
     ranked = recommend.best_unheard(model.users, recommend.track_index(model.tracks), matrix.ratings, n)
     computed_at = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
