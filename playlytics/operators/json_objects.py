@@ -1,5 +1,7 @@
 """Strict parsing of one JSON object per value."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -9,6 +11,13 @@ from playlytics.operators.frames import with_column_once
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
+# What a parser gives back as it stands (strings, integers and all between), and any other number.
+_VERBATIM = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,\]}])"
+
+# Drawn anew in every process, so that no message can hold it.
+_NUMBER_MARK = uuid.uuid4().hex
+
 
 def with_parsed_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
     """Add the declared fields of ``text`` as a struct, which is null unless it is one whole JSON object in UTF-8.
@@ -23,3 +32,15 @@ def with_parsed_object(rows: DataFrame, name: str, text: Column, schema: StructT
     parsed = with_column_once(rows, "_pair", F.from_json(sealed, ArrayType(element), _STANDARD_JSON))
     is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)[_SEAL] == seal)
     return with_column_once(parsed, name, F.when(is_whole, F.get("_pair", 0).dropFields(_SEAL))).drop("_pair")
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON text in which the numbers that a parser would pass through a double are marked strings."""
+    quoted = F.regexp_replace(text, rf"\G({_VERBATIM})({_NUMBER})", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(r"[:,\[]\s*+(-0|-?\d++[.eE])") & F.is_valid_utf8(text), quoted).otherwise(text)
+
+
+def restore_numbers(value: Column) -> Column:
+    """A field parsed from the result of ``protect_numbers``, with its numbers as they were written."""
+    restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions.times import format_instant, to_instant
-from playlytics.operators.json_objects import with_parsed_object
+from playlytics.operators.frames import with_column_once
+from playlytics.operators.json_objects import protect_numbers, restore_numbers, with_parsed_object
 from playlytics.schemas import PLAY_MESSAGE, WireNames, on_the_wire, string_schema
 
 
@@ -23,12 +24,14 @@ def encode_messages(plays: DataFrame, sent_at: Column | None = None, wire_names:
 def decode_messages(records: DataFrame, wire_names: WireNames = None) -> DataFrame:
     """Add ``readable``, the six fields and the ``send_time`` to topic records, in batch or on a stream.
 
-    A record that is not one whole JSON object in UTF-8 stays, with null in all fields.
+    A record that is not one whole JSON object in UTF-8 stays, with null in all fields. A value
+    that is no string gives its JSON text, with numbers exactly as they were written.
     """
     fields = on_the_wire(PLAY_MESSAGE.names, wire_names)
-    parsed = with_parsed_object(records, "_object", F.col("msg_value").cast("string"), string_schema(*fields.values()))
+    texts = with_column_once(records, "_text", protect_numbers(F.col("msg_value").cast("string")))
+    parsed = with_parsed_object(texts, "_object", F.col("_text"), string_schema(*fields.values()))
     return parsed.select(
         *records.columns,
         F.isnotnull("_object").alias("readable"),
-        *[F.col("_object")[wire].alias(name) for name, wire in fields.items()],
+        *[restore_numbers(F.col("_object")[wire]).alias(name) for name, wire in fields.items()],
     ).withColumn("send_time", to_instant("sent_at"))

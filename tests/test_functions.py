@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlytics.functions.text import chart_artist, has_text, track_key
 from playlytics.functions.times import format_epoch_second, hour_digits, to_epoch_second, to_utc_date
 from playlytics.operators.json_objects import with_parsed_object
+from playlytics.operators.messages import decode_messages
 from playlytics.schemas import string_schema
 from tests.builders import frame
 
@@ -77,3 +78,11 @@ def test_only_one_whole_object_is_readable(spark):
     texts = frame(spark, value=[*readable, *unreadable])
     parsed = dict(with_parsed_object(texts, "parsed", F.col("value"), string_schema("a")).collect())
     assert parsed == readable | dict.fromkeys(unreadable)
+
+
+def test_numbers_in_messages_keep_their_json_text(spark):
+    kept = ["12345678.5", "0.0001", "1.50", "1e400", "-0", "-2E+3", "12345678901234567890.1", '[1.0,{"a":"x:2.50"},7]']
+    values = {f'{{"x": "\\":1.5,", "user_id": {text} }}': text for text in kept}
+    values |= dict.fromkeys(['{"user_id": 1.}', '{"user_id": 01.5}', '{"user_id": 1.5, 2.5: 3}'])
+    decoded = decode_messages(frame(spark, msg_value=map(str.encode, values)))
+    assert {row.msg_value.decode(): row.user_id for row in decoded.collect()} == values
