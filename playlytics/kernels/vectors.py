@@ -15,18 +15,23 @@ _SCORES_AT_ONCE = 1 << 20
 # Relative allowance for rounding, wherever a computed bound decides what can be left out.
 _ROUNDING = 1e-9
 
+# An angle computed from a cosine near 1 has only half the digits.
+_ANGLE_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class CellDirectory:
     """What is known about each cell of an index without reading it.
 
     Cell ``cells[i]`` holds vectors no longer than ``lengths[i]`` whose nearest pivot, among the
-    unit vectors ``pivots``, is number ``pivot_of[i]``. An index by length alone has no pivots.
+    unit vectors ``pivots``, is number ``pivot_of[i]`` and at most the angle ``radii[i]`` away. An index
+    by length alone has no pivots.
     """
 
     cells: np.ndarray
     lengths: np.ndarray
     pivot_of: np.ndarray
+    radii: np.ndarray
     pivots: np.ndarray | None
 
     def score_bounds(self, queries: np.ndarray) -> np.ndarray:
@@ -39,7 +44,10 @@ class CellDirectory:
         home = self.pivots[closeness.argmax(axis=1)]
         spacing = np.sqrt(np.maximum(2 - 2 * home @ self.pivots.T, 0) + _ROUNDING)
         to_plane = (closeness.max(axis=1, keepdims=True) - closeness) / spacing
-        return np.sqrt(np.maximum(sizes**2 - to_plane**2, 0))[:, self.pivot_of] * self.lengths
+        beyond_plane = np.sqrt(np.maximum(sizes**2 - to_plane**2, 0))[:, self.pivot_of]
+        to_pivot = np.arccos((closeness / np.where(sizes > 0, sizes, 1)).clip(-1, 1))[:, self.pivot_of]
+        within_cone = sizes * (np.cos(np.maximum(to_pivot - self.radii, 0)) + _ANGLE_ROUNDING)
+        return np.minimum(beyond_plane, within_cone) * self.lengths
 
 
 @dataclass(frozen=True)
@@ -104,6 +112,11 @@ def nearest_pivots(vectors: pa.Array, pivots: np.ndarray, labels: np.ndarray) ->
     return pa.array(np.concatenate([labels[(block @ pivots.T).argmax(axis=1)] for block in blocks]))
 
 
+def angles_to_pivots(vectors: pa.Array, numbers: pa.Array, pivots: np.ndarray) -> pa.Array:
+    """The angle between each unit vector and the pivot of the given number; a right angle for a zero vector."""
+    return pa.array(np.arccos((to_matrix(vectors) * pivots[np.asarray(numbers)]).sum(axis=1).clip(-1, 1)))
+
+
 def solve_systems(augmented: pa.Array, ridge: pa.Array, shared: np.ndarray) -> pa.Array:
     """Solve ``(shared + A + ridge * I) x = b`` for each row, given ``[A | b]`` flattened by rows."""
     rank = len(shared)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import vectors
-from playlytics.kernels.vectors import CellDirectory, CellSearch, nearest_pivots
+from playlytics.kernels.vectors import CellDirectory, CellSearch, angles_to_pivots, nearest_pivots
 from playlytics.operators.ranking import number_rows, top_per_group
 from playlytics.operators.skew import salted_join
 from playlytics.session import shuffle_partitions
@@ -44,9 +44,12 @@ class VectorIndex:
 
     @classmethod
     def by_direction(cls, items: DataFrame, cell_size: int | None = None) -> "VectorIndex":
-        """Group vectors of length 1 (or 0) around pivots drawn from among them."""
+        """Group vectors of length 1 (or 0) around pivots drawn from among them.
+
+        There are about as many pivots as vectors to each, so the cells narrow as the table grows.
+        """
         count = items.count()
-        size = _cell_size(count, cell_size)
+        size = _cell_size(count, cell_size or max(4 * math.isqrt(count), 256))
         has_direction = F.exists("vector", lambda value: value != 0)
         drawn = items.where(has_direction).orderBy(F.xxhash64("item")).limit(4 * count // size).collect()
         if count <= size or not drawn:
@@ -62,9 +65,13 @@ class VectorIndex:
         measured = items.select("item", "vector", pivot.alias("pivot"), length.alias("length"))
         placed = number_rows(measured, ["pivot", F.desc("length"), "item"], "place", start=0)
         placed = placed.withColumn("cell", F.col("pivot") + F.floor(F.col("place") / size))
-        summary = placed.groupBy("cell", "pivot").agg(F.max("length").alias("length"), F.count("*").alias("size"))
+        to_pivot = F.arrow_udf(lambda batch, numbers: angles_to_pivots(batch, numbers, pivots), "double")
+        angled = placed.withColumn("angle", F.lit(math.pi) if pivots is None else to_pivot("vector", "pivot"))
+        summary = angled.groupBy("cell", "pivot").agg(
+            F.max("length").alias("length"), F.max("angle").alias("radius"), F.count("*").alias("size")
+        )
         cells = summary.toArrow().sort_by([("pivot", "ascending"), ("size", "descending"), ("cell", "ascending")])
-        directory = CellDirectory(*(np.array(cells[name]) for name in ("cell", "length", "pivot")), pivots)
+        directory = CellDirectory(*(np.array(cells[name]) for name in ("cell", "length", "pivot", "radius")), pivots)
         return cls(placed.select("cell", "place", "item", "vector"), directory)
 
     def best_matches(

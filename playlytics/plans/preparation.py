@@ -13,8 +13,8 @@ from playlytics.operators.plays import chronological, side_of, split_at, with_tr
 from playlytics.plans.reports import reported
 from playlytics.schemas import CUTOFF, KEYED_PLAY, PLAY_COLUMNS, RAW_PLAY
 from playlytics.session import side_by_side
-from playlytics.sources.play_files import read_lines, write_history
-from playlytics.sources.tables import ParquetTable
+from playlytics.sources.play_files import Files, read_lines, write_history
+from playlytics.sources.tables import ParquetTable, Table
 from playlytics.workspace import materialize, materialize_with, observed, scratch_scope
 
 _INGESTED = f"line_no bigint, field_count int, {PLAY_COLUMNS}, status string"
@@ -43,19 +43,26 @@ class IngestReport:
 @scratch_scope()
 def prepare_cohort_archives(
     spark: SparkSession,
-    log_path: str,
+    log_path: Files,
     history_path: str,
     live_path: str,
     rule: CohortRule = CohortRule(),
     cutoff: str = CUTOFF,
+    members: Table | None = None,
 ) -> CohortReport:
-    """Draw a cohort and replace two play files: its history in log order, its live slice in time order."""
+    """Draw a cohort and replace two play files: its history in log order, its live slice in time order.
+
+    If ``members`` is given, it is replaced with the users that were drawn.
+    """
     activity, users = materialize_with(
         plays_per_user(user_lines(read_lines(spark, log_path, ordered=False))),
         seen=F.count("*"),
         eligible=F.count_if(F.col("plays") >= rule.min_plays),
     )
-    plays = drawn_plays(read_lines(spark, log_path), draw_cohort(activity, rule))
+    cohort = draw_cohort(activity, rule)
+    if members:
+        members.replace(cohort)
+    plays = drawn_plays(read_lines(spark, log_path), cohort)
     history, live = split_at(materialize(with_track_key(plays)), cutoff)
     written = side_by_side(
         lambda: write_history(history.orderBy("line_no"), history_path),

@@ -18,16 +18,16 @@ from playlytics.workspace import materialize, scratch_folder, scratch_scope
 
 def prepare_cohort_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a cohort's history and live slice, and list every line written with its place in the log."""
-    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark)
-
-    def write_and_read_back() -> tuple[preparation.CohortReport, DataFrame]:
-        outputs = f"{folder}/history", f"{folder}/live"
-        with scratch_scope():
-            report = preparation.prepare_cohort_archives(spark, snapshot.line_files("raw_log"), *outputs)
-        return report, number_rows(play_files.read_strict(spark, f"{folder}/*"), ["line_no"], "place")
+    snapshot, folder, members = Snapshot(spark, data_dir), scratch_folder(spark), scratch_table(spark)
+    with scratch_scope():
+        log, outputs = snapshot.line_files("raw_log"), (f"{folder}/history", f"{folder}/live")
+        report = preparation.prepare_cohort_archives(spark, log, *outputs, members=members)
 
     # Text carries no line numbers, so each written line is traced to the log by its place in the output.
-    (report, written), origins = side_by_side(write_and_read_back, lambda: _cohort_origins(snapshot.table("raw_log")))
+    written, origins = side_by_side(
+        lambda: number_rows(play_files.read_strict(spark, f"{folder}/*"), ["line_no"], "place"),
+        lambda: _cohort_origins(snapshot.table("raw_log"), members.read()),
+    )
     is_live = F.col("place") > report.history_lines
     return origins.join(written.drop("line_no"), "place").select(
         "line_no",
@@ -37,9 +37,8 @@ def prepare_cohort_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cohort_origins(log: DataFrame) -> DataFrame:
+def _cohort_origins(log: DataFrame, drawn: DataFrame) -> DataFrame:
     """The ``line_no`` of each drawn play with its ``place``: first the history, then the live slice by time."""
-    drawn = cohort.draw_cohort(plays_per_user(cohort.user_lines(log)), cohort.CohortRule())
     live_time = F.when(plays.side_of() == "live", F.col("played_at")).alias("live_time")
     origins = materialize(preparation.drawn_plays(log, drawn).select("line_no", live_time))
     return number_rows(origins, ["live_time", "line_no"], "place").drop("live_time")
