@@ -11,6 +11,7 @@ from playlytics.cli import batch, streams
 from playlytics.cli.arguments import add_command, call_command
 from playlytics.session import build_session
 from playlytics.sources.tables import open_table
+from playlytics.streaming.runner import await_reporting_losses
 
 _ROWS_SHOWN = 100
 
@@ -30,7 +31,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command to its end, and store or show the rows that it returns."""
     result = call_command(spark, arguments)
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        await_reporting_losses(result)
     elif isinstance(result, DataFrame) and arguments.output:
         open_table(spark, arguments.output).replace(result)
     elif isinstance(result, DataFrame):

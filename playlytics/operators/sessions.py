@@ -28,32 +28,6 @@ def listening_sessions(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-def listening_spans(plays: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Reduce plays to one span per listener and clock period of ``gap`` seconds.
-
-    No session can end inside such a period. ``started`` and ``ended`` are seconds since 1970.
-    """
-    return (
-        with_second(plays.where(F.isnotnull("user_id")))
-        .groupBy("user_id", F.floor(F.col("second") / gap).alias("period"))
-        .agg(F.min("second").alias("started"), F.max("second").alias("ended"), F.count("*").alias("plays"))
-        .drop("period")
-    )
-
-
-def merge_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Join each listener's spans that overlap or lie at most ``gap`` seconds apart."""
-    in_time = Window.partitionBy("user_id").orderBy("started", "ended")
-    heard_until = F.max("ended").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.col("started") - heard_until > gap)
-        .withColumn("session", F.count_if("opens").over(in_time))
-        .groupBy("user_id", "session")
-        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("plays").alias("plays"))
-        .drop("session")
-    )
-
-
 def count_moves(plays: DataFrame, item: str, gap: int = SESSION_GAP) -> DataFrame:
     """How often listeners go straight from one value of ``item`` to another within a session.
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from playlytics.functions.text import is_filled
 from playlytics.functions.times import format_epoch_second, to_utc_date
 from playlytics.operators.catalog import first_spelling
-from playlytics.operators.plays import PLAY_IDENTITY, first_copies, named_plays
+from playlytics.operators.frames import stack
+from playlytics.operators.plays import PLAY_IDENTITY, named_plays
 from playlytics.schemas import CATALOG, PLAY_MESSAGE, TOPIC_RECORD, string_columns
 from playlytics.sources.batched import AppendTable, KeyedTable
 from playlytics.streaming.runner import Schedule, start_batches
@@ -41,11 +42,12 @@ def start_feed_health(
     return start_batches(health, table.upsert, table, schedule)
 
 
-def start_message_archive(messages: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
+def start_message_archive(messages: DataFrame, path: str, schedule: Schedule, writers: int = 4) -> StreamingQuery:
     """Land every message exactly once, below ``shelf=archive`` by play date or below ``shelf=quarantine``.
 
     The archive has the decoded plays; the quarantine has the bytes, with the reason as ``status``.
-    Both are one file sink, so a batch appears in both or in neither.
+    Both are one file sink, so a batch appears in both or in neither. It adds at most ``writers``
+    files to a folder; raise that until each of them keeps up with its share of the current day.
     """
     status = (
         F.when(~F.col("readable"), "unreadable")
@@ -67,7 +69,9 @@ def start_message_archive(messages: DataFrame, path: str, schedule: Schedule) ->
             *[F.when(archived, F.col(name)).alias(name) for name in (*PLAY_MESSAGE.names, "play_date")],
         )
     )
-    return schedule.start(landed.writeStream.format("parquet").partitionBy("shelf", "play_date").option("path", path))
+    gathered = landed.repartition("shelf", "play_date", F.pmod(F.xxhash64("message_id"), writers))
+    writer = gathered.writeStream.format("parquet").partitionBy("shelf", "play_date").option("path", path)
+    return schedule.start(messages.sparkSession, writer)
 
 
 def read_message_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -78,43 +82,44 @@ def read_message_archive(spark: SparkSession, path: str) -> DataFrame:
 def open_distinct_plays(spark: SparkSession, path: str) -> AppendTable:
     """The table of ``start_distinct_plays``."""
     details = "message_id bigint, sent_at string, artist_name string, track_name string"
-    return AppendTable(spark, path, f"{string_columns(*PLAY_IDENTITY)}, {details}", lookup_by=PLAY_IDENTITY)
+    return AppendTable(spark, path, f"{string_columns(*PLAY_IDENTITY)}, {details}")
 
 
 def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Schedule) -> StreamingQuery:
     """Append each play once, however far apart its copies arrive.
 
-    The table itself is the memory, so no state grows without bound. A batch is compared only with
-    the stored plays of its own range of play times, which Parquet's statistics find quickly.
+    Spark's state store remembers each play's identity, so a batch never reads the table.
     """
+    plays = messages.dropna(subset=PLAY_IDENTITY).select(*table.schema.names)
+    return start_batches(plays.dropDuplicates(list(PLAY_IDENTITY)), table.append, table, schedule)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = batch.agg(F.min("played_at"), F.max("played_at")).first()
-        known = table.lookup(batch, within=F.col("played_at").between(earliest, latest))
-        table.append(first_copies(batch, "message_id").join(known, list(PLAY_IDENTITY), "left_anti"), batch_id)
 
-    return start_batches(messages.dropna(subset=PLAY_IDENTITY).select(*table.schema.names), store, table, schedule)
+class LiveCatalog:
+    """A stored catalogue and the first spellings of the stream, kept apart and combined when read."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        offer = f"{CATALOG}, message_id bigint, arrived_at timestamp"
+        self.stored = AppendTable(spark, f"{path}/stored", CATALOG)
+        self.streamed = KeyedTable(spark, f"{path}/streamed", offer, ["track_key"])
 
-def open_live_catalog(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of ``start_new_tracks``. An entry has a ``message_id`` if the stream added it."""
-    schema = f"{CATALOG}, message_id bigint, arrived_at timestamp"
-    return KeyedTable(spark, path, schema, ["track_key"], lookup_by=["track_key"])
+    def read(self) -> DataFrame:
+        """One row per track. It has a ``message_id`` if the stream added it."""
+        stored = self.stored.read()
+        return stack(stored, self.streamed.read().join(stored, "track_key", "left_anti"))
 
 
-def start_new_tracks(messages: DataFrame, table: KeyedTable, schedule: Schedule, catalog: DataFrame) -> StreamingQuery:
+def open_live_catalog(spark: SparkSession, path: str) -> LiveCatalog:
+    """The table of ``start_new_tracks``."""
+    return LiveCatalog(spark, path)
+
+
+def start_new_tracks(messages: DataFrame, table: LiveCatalog, schedule: Schedule, catalog: DataFrame) -> StreamingQuery:
     """Add each unknown track to the catalogue, as spelled in its earliest message.
 
-    ``catalog`` is read only on the first start, and its entries never change.
+    ``catalog`` is read only on the first start, and its entries never change. The earliest spellings
+    live in Spark's state store, so a batch writes the keys that it touches and reads nothing.
     """
     arrival = F.struct("arrived_at", "message_id")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        offers = first_spelling(batch, arrival, first=F.min(arrival))
-        stored = table.lookup(batch).select("track_key", arrival.alias("stored"))
-        is_earlier = F.isnotnull("stored.message_id") & (F.col("first") < F.col("stored"))
-        changes = offers.join(stored, "track_key", "left").where(F.isnull("stored") | is_earlier)
-        table.upsert(changes.select("*", "first.*"), batch_id)
-
-    table.seed(catalog.withColumns({"message_id": F.lit(None), "arrived_at": F.lit(None)}))
-    return start_batches(named_plays(messages).select(*table.schema.names), store, table, schedule)
+    offers = first_spelling(named_plays(messages), arrival, first=F.min(arrival)).select("*", "first.*")
+    table.stored.seed(catalog)
+    return start_batches(offers, table.streamed.upsert, table.streamed, schedule)

@@ -1,26 +1,33 @@
 """Per-listener views of the message stream: sessions and latest plays.
 
-A batch is first reduced by an aggregation and then merged with the stored rows of the listeners
-it touches. A very busy account costs little, and no play is too late to count.
+Every task first reduces its own plays, so a very busy account sends few rows through the shuffle.
+Those are merged with what Spark's state store holds for the listeners they touch. A batch
+therefore never reads the table, and no play is too late to count.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from playlytics.functions.times import format_epoch_second, to_epoch_second
-from playlytics.operators.frames import list_in_order, stack
+from playlytics.functions.times import format_epoch_second
+from playlytics.kernels.listeners import latest_plays, to_spans, update_latest, update_sessions
 from playlytics.operators.plays import PLAY_IDENTITY, with_second
-from playlytics.operators.ranking import top_per_group
-from playlytics.operators.sessions import SESSION_GAP, listening_spans, merge_spans
+from playlytics.operators.sessions import SESSION_GAP
 from playlytics.sources.batched import KeyedTable
 from playlytics.streaming.runner import Schedule, start_batches
 
+_SPAN = "user_id string, started bigint, ended bigint, plays bigint"
+_LAST_PLAYED = "user_id string, last_played_at string, recent_tracks array<string>, recent_times array<string>"
+
 
 def open_sessions(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_sessions``."""
     schema = "user_id string, started_at string, ended_at string, plays bigint"
-    return KeyedTable(spark, path, schema, ["user_id", "started_at"], lookup_by=["user_id"])
+    return KeyedTable(spark, path, schema, ["user_id", "started_at"])
 
 
 def start_sessions(
@@ -28,39 +35,28 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep every listener's sessions current. A late play can extend a session or bridge two."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        reach = batch.agg(format_epoch_second(F.min(to_epoch_second("played_at")) - gap)).first()[0]
-        stored = table.lookup(batch, within=F.col("ended_at") >= reach)
-        old_spans = stored.withColumns({"started": to_epoch_second("started_at"), "ended": to_epoch_second("ended_at")})
-        merged = merge_spans(stack(old_spans, listening_spans(batch, gap)), gap).withColumns(
-            {"started_at": format_epoch_second(F.col("started")), "ended_at": format_epoch_second(F.col("ended"))}
-        )
-        # A session changes only by gaining plays. One that is absent now was absorbed by another.
-        compared = merged.join(stored.select(*table.keys, F.col("plays").alias("plays_before")), table.keys, "full")
-        changes = compared.where(~F.col("plays").eqNullSafe(F.col("plays_before")))
-        table.upsert(changes, batch_id, delete_if=F.isnull("plays"))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        times = {f"{name}_at": format_epoch_second(F.col(name)) for name in ("started", "ended")}
+        table.upsert(changed.withColumns(times), batch_id, delete_if=F.col("plays") == 0)
 
-    return start_batches(messages.select("user_id", "played_at").dropna(), store, table, schedule)
+    plays = with_second(messages.select("user_id", "played_at").dropna()).drop("played_at")
+    spans = plays.mapInPandas(lambda batches: to_spans(gap, batches), _SPAN)
+    state = "starts array<bigint>, ends array<bigint>, plays array<bigint>"
+    return start_batches(_per_listener(spans, partial(update_sessions, gap), _SPAN, state), store, table, schedule)
 
 
 def open_last_played(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_last_played``. ``recent_times`` runs parallel to ``recent_tracks``."""
-    schema = "user_id string, last_played_at string, recent_tracks array<string>, recent_times array<string>"
-    return KeyedTable(spark, path, schema, ["user_id"], lookup_by=["user_id"])
+    return KeyedTable(spark, path, _LAST_PLAYED, ["user_id"])
 
 
 def start_last_played(messages: DataFrame, table: KeyedTable, schedule: Schedule, n: int = 5) -> StreamingQuery:
     """Keep each listener's ``n`` latest plays current, by play time rather than by arrival."""
+    plays = with_second(messages.select(*PLAY_IDENTITY).dropna()).drop("second")
+    latest = plays.mapInPandas(lambda batches: latest_plays(n, batches), plays.schema)
+    lists = _per_listener(latest, partial(update_latest, n), _LAST_PLAYED, "times array<string>, tracks array<string>")
+    return start_batches(lists, table.upsert, table, schedule)
+
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        entries = F.inline(F.arrays_zip("recent_times", "recent_tracks"))
-        stored = table.lookup(batch).select("user_id", entries).toDF(*PLAY_IDENTITY)
-        latest = top_per_group(stack(batch, stored).distinct(), "user_id", [F.desc("played_at"), "track_key"], n)
-        lists = latest.groupBy("user_id").agg(
-            F.max("played_at").alias("last_played_at"),
-            list_in_order("track_key", "rank").alias("recent_tracks"),
-            list_in_order("played_at", "rank").alias("recent_times"),
-        )
-        table.upsert(lists, batch_id)
-
-    return start_batches(with_second(messages.select(*PLAY_IDENTITY).dropna()).drop("second"), store, table, schedule)
+def _per_listener(rows: DataFrame, update: Callable, result: str, state: str) -> DataFrame:
+    return rows.groupBy("user_id").applyInPandasWithState(update, result, state, "update", GroupStateTimeout.NoTimeout)

@@ -125,7 +125,8 @@ def start_surge_alerts(
     """Keep one alert per period in which a track has ``min_plays`` and ``factor`` times its plays before.
 
     Each window spans a period and the one before it, so one row of state has both counts. An alert
-    is withdrawn when late messages show that the earlier period was not so quiet.
+    is withdrawn when late messages show that the earlier period was not so quiet. A period is
+    forgotten ``lateness`` after its end, and messages for it are then dropped; see ``await_reporting_losses``.
     """
     windows = SlidingWindows(f"{2 * period_seconds} seconds", f"{period_seconds} seconds", lateness)
 

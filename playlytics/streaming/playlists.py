@@ -11,7 +11,7 @@ from playlytics.operators.ratings import PAIR
 from playlytics.schemas import PLAYLIST, PLAYLIST_COMMAND
 from playlytics.sources.batched import AppendTable, KeyedTable
 from playlytics.streaming.runner import Schedule, start_batches
-from playlytics.workspace import materialize
+from playlytics.workspace import materialize, materialize_with
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -23,7 +23,7 @@ _PLAY_OR_ADDITION = (
 
 def open_synced_playlists(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_playlist_sync``."""
-    return KeyedTable(spark, path, PLAYLIST, ["playlist_id"])
+    return KeyedTable(spark, path, PLAYLIST, ["playlist_id"], lookup_by=["playlist_id"])
 
 
 def start_playlist_sync(
@@ -31,8 +31,8 @@ def start_playlist_sync(
 ) -> StreamingQuery:
     """Keep the playlists as if every command had been applied once, in the order of its id.
 
-    The starting ``playlists`` and all commands are kept beside the table. A batch rebuilds the
-    playlists it touches from them, so a command that arrives late still takes its proper place.
+    Commands that come in order are applied to the stored row. The starting ``playlists`` and all
+    commands are kept beside the table, so that a playlist can be rebuilt after a late or repeated one.
     """
     origin = AppendTable(table.spark, f"{table.path}/origin", PLAYLIST, lookup_by=table.keys)
     journal = AppendTable(table.spark, f"{table.path}/journal", PLAYLIST_COMMAND, lookup_by=table.keys)
@@ -40,10 +40,17 @@ def start_playlist_sync(
     table.seed(origin.read())
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.groupBy("playlist_id").agg(F.min("command_id").alias("first"))
+        recent = journal.lookup(touched, within=F.col("command_id") >= batch.agg(F.min("command_id")).first()[0])
+        applied = recent.groupBy("playlist_id").agg(F.max("command_id").alias("last")).join(touched, "playlist_id")
+        late, found = materialize_with(applied.where(F.col("last") >= F.col("first")), playlists=F.count("*"))
         journal.append(batch.distinct(), batch_id)
-        touched = batch.select("playlist_id").distinct()
-        rebuilt = apply_commands(origin.lookup(touched), materialize(journal.lookup(touched)))
-        table.upsert(rebuilt.join(touched, "playlist_id", "right"), batch_id, delete_if=F.isnull("tracks"))
+        start, changes = table.lookup(touched), batch
+        if found["playlists"]:
+            start = stack(start.join(late, "playlist_id", "left_anti"), origin.lookup(late))
+            changes = materialize(stack(batch, journal.lookup(late)))
+        changed = apply_commands(materialize(start), changes)
+        table.upsert(changed.join(touched, "playlist_id", "right"), batch_id, delete_if=F.isnull("tracks"))
 
     return start_batches(commands.where(is_change()), store, table, schedule)
 

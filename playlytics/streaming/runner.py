@@ -1,11 +1,12 @@
 """Starting streams."""
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlytics import filesystem
@@ -18,6 +19,11 @@ BatchHandler = Callable[[DataFrame, int], None]
 # A small batch is gathered into fewer tasks, so that it does not leave one tiny file per state partition.
 _MIN_ROWS_PER_TASK = 10_000
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -31,8 +37,15 @@ class Schedule:
         """Take all records that are waiting as one batch, then stop."""
         return cls(checkpoint, None)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream on this schedule."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream on this schedule.
+
+        Several streams keep state for every key, which must not have to fit in the heap. So a
+        session that has not chosen a state store gets RocksDB.
+        """
+        if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+            spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+            spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
@@ -58,12 +71,24 @@ def start_batches(
         finally:
             batch.unpersist()
 
-    return schedule.start(rows.writeStream.outputMode("update").foreachBatch(on_batch))
+    return schedule.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
 def run_backlog(start: Callable[..., StreamingQuery], stream: DataFrame, target: Any, *further: Any) -> None:
     """Run one of the ``start_`` functions over the waiting records, with a checkpoint for this run only."""
-    start(stream, target, Schedule.once(scratch_folder(stream.sparkSession)), *further).awaitTermination()
+    await_reporting_losses(start(stream, target, Schedule.once(scratch_folder(stream.sparkSession)), *further))
+
+
+def await_reporting_losses(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and log for each batch how many rows came too late for its watermark."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(10)
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                _log.warning("Batch %d dropped %d partial counts of closed windows", progress.batchId, dropped)
+                reported = progress.batchId
 
 
 def stop_after_first_records(query: StreamingQuery) -> None:

@@ -11,6 +11,7 @@ from playlytics.plans.publishing import PublishReport, publish_live_plays
 from playlytics.queries import live, serving
 from playlytics.queries import sql_terms as terms
 from playlytics.schemas import PLAY_MESSAGE
+from playlytics.sources.batched import AppendTable
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.topics import FolderTopic
 from playlytics.streaming import ingest, listeners, live_counts, playlists, totals
@@ -19,17 +20,21 @@ from tests.builders import command, message, table, tuples, write_lines
 from tests.comparison import assert_matches_sql, open_database
 
 NEVER_LATE = "--lateness", "1000 days"
+LOOKING_UP = "live-leaderboard", "sync-playlists", "adds-after-play"
 
 
 @pytest.fixture
-def run_in_parts(spark, odd, tmp_path):
+def run_in_parts(spark, odd, tmp_path, monkeypatch):
     """Run a stream's command the hard way, and give the path of its table.
 
     The shuffled records come in two deliveries with a restart between them. The last batch is then
-    run again, as after a stop between writing it and recording that it was written.
+    run again, as after a stop between writing it and recording that it was written. Unless a
+    stream is known to look rows up, it fails if it reads a stored table, whose size is not the batch's.
     """
 
     def run(name: str, *arguments: object, source: str = "play_messages") -> str:
+        if name not in LOOKING_UP:
+            monkeypatch.delattr(AppendTable, "_stored")
         for part in range(2):
             for stream in ("play_messages", "playlist_commands"):
                 records = pq.read_table(f"{odd}/{stream}.parquet")
@@ -39,6 +44,7 @@ def run_in_parts(spark, odd, tmp_path):
             command(spark, *line)
         forget_last_commit(tmp_path / "progress")
         command(spark, *line)
+        monkeypatch.undo()
         return str(tmp_path / "table")
 
     return run
