@@ -82,20 +82,22 @@ def build_catalog(
     catalog_jobs.build_catalog(spark, history, live, open_catalog(spark, table, wire_names), export, wire_names)
 
 
-def import_catalog(spark: SparkSession, export: str, table: str, wire_names: WireNames = None) -> None:
-    """Replace the catalogue with a JSON export."""
-    catalog_jobs.import_catalog(spark, export, open_catalog(spark, table, wire_names), wire_names)
+def import_catalog(
+    spark: SparkSession, export: str, table: str, array: bool = False, wire_names: WireNames = None
+) -> None:
+    """Replace the catalogue with a JSON export: a document per line, or with ``--array`` an array in any layout."""
+    catalog_jobs.import_catalog(spark, export, open_catalog(spark, table, wire_names), wire_names, array=array)
 
 
-def merge_catalog(spark: SparkSession, catalog: str, live: str, table: str) -> None:
+def merge_catalog(spark: SparkSession, catalog: str, live: str, table: str, wire_names: WireNames = None) -> None:
     """Add a live slice's unknown tracks to a copy of the catalogue, and repair entries without a name."""
-    merged = catalog_jobs.open_merged_catalog(spark, table)
-    catalog_jobs.merge_catalog_additions(open_catalog(spark, catalog).read(), read_live_plays(spark, live), merged)
+    entries, merged = open_catalog(spark, catalog, wire_names).read(), catalog_jobs.open_merged_catalog(spark, table)
+    catalog_jobs.merge_catalog_additions(entries, read_live_plays(spark, live), merged)
 
 
 def history_stats(spark: SparkSession, archive: str, table: str, top: int = 10, wire_names: WireNames = None) -> None:
     """Replace the statistics table with the top artists, the top tracks and the plays per hour."""
-    statistics.history_stats(spark, archive, open_table(spark, table, wire_names), top)
+    statistics.history_stats(spark, archive, open_table(spark, table, wire_names), top, wire_names)
 
 
 def top_listeners(spark: SparkSession, archive: str, artist: str, top: int = 5) -> DataFrame:
@@ -130,9 +132,12 @@ def recommend(
     recommendations.recommend_tracks(spark, archive, target, settings, top, min_listeners)
 
 
-def recommend_popular(spark: SparkSession, archive: str, table: str, top: int = 10) -> None:
+def recommend_popular(
+    spark: SparkSession, archive: str, table: str, top: int = 10, wire_names: WireNames = None
+) -> None:
     """Store each listener's most widely heard unheard tracks, a fallback that needs no model."""
-    recommendations.store_popular_tracks(read_history(spark, archive), open_recommendations(spark, table), top)
+    target = open_recommendations(spark, table, wire_names)
+    recommendations.store_popular_tracks(read_history(spark, archive), target, top)
 
 
 def preview_recommendations(
@@ -179,10 +184,12 @@ def find_playlists(
     return select_playlists(open_playlists(spark, table, wire_names).read(), user, playlist)
 
 
-def extend_playlists(spark: SparkSession, playlists: str, recommended: str, table: str) -> None:
+def extend_playlists(
+    spark: SparkSession, playlists: str, recommended: str, table: str, wire_names: WireNames = None
+) -> None:
     """Write the playlists, each with one more track from its owner's stored recommendations."""
-    source, target = (open_playlists(spark, address) for address in (playlists, table))
-    playlist_jobs.extend_playlists(source, open_recommendations(spark, recommended), target)
+    source, target = (open_playlists(spark, address, wire_names) for address in (playlists, table))
+    playlist_jobs.extend_playlists(source, open_recommendations(spark, recommended, wire_names), target)
 
 
 def publish(spark: SparkSession, live: str, topic: str, limit: int | None = None, wire_names: WireNames = None) -> None:
@@ -198,14 +205,16 @@ def check_live_counts(
     return live_count_drift(open_live_counts(spark, table, wire_names).read(), messages, windows)
 
 
-def refresh(spark: SparkSession, snapshot: str, folder: str, store: str | None = None) -> DataFrame:
+def refresh(
+    spark: SparkSession, snapshot: str, folder: str, store: str | None = None, wire_names: WireNames = None
+) -> DataFrame:
     """Rebuild the archive and all five serving tables from a snapshot, and count each."""
-    return refresh_serving_tables(Snapshot(spark, snapshot), ServingStore(spark, folder, store))
+    return refresh_serving_tables(Snapshot(spark, snapshot), ServingStore(spark, folder, store, wire_names))
 
 
-def count_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def count_tables(spark: SparkSession, folder: str, store: str | None = None, wire_names: WireNames = None) -> DataFrame:
     """Count the archive and the five serving tables that a refresh has stored."""
-    return ServingStore(spark, folder, store).counts()
+    return ServingStore(spark, folder, store, wire_names).counts()
 
 
 def query(spark: SparkSession, name: str, snapshot: str) -> DataFrame:

@@ -61,7 +61,10 @@ def live_audience(spark: SparkSession, feed: Feed, windows: SlidingWindows) -> S
 def surge_alerts(
     spark: SparkSession, feed: Feed, min_plays: int = 3, factor: float = 3, lateness: str = "1 hour"
 ) -> StreamingQuery:
-    """Raise an alert when a track's plays jump from one five-minute period to the next."""
+    """Raise an alert when a track's plays jump from one five-minute period to the next.
+
+    A message that is more than ``--lateness`` behind the newest one no longer counts, and is reported.
+    """
     table = counts.open_surge_alerts(spark, feed.table)
     return counts.start_surge_alerts(feed.messages(spark), table, feed.schedule, min_plays, factor, lateness=lateness)
 
@@ -84,7 +87,7 @@ def distinct_plays(spark: SparkSession, feed: Feed) -> StreamingQuery:
 
 def new_tracks(spark: SparkSession, feed: Feed, catalog: str) -> StreamingQuery:
     """Add tracks to a copy of the catalogue as soon as they are first played."""
-    table, entries = ingest.open_live_catalog(spark, feed.table), open_catalog(spark, catalog).read()
+    table, entries = ingest.open_live_catalog(spark, feed.table), open_catalog(spark, catalog, feed.wire_names).read()
     return ingest.start_new_tracks(feed.messages(spark), table, feed.schedule, entries)
 
 
@@ -122,7 +125,8 @@ def live_recommendations(spark: SparkSession, feed: Feed, archive: str, model: s
 
 def sync_playlists(spark: SparkSession, feed: Feed, playlists: str) -> StreamingQuery:
     """Keep a copy of the playlists in step with a Parquet folder of commands, given as the source."""
-    table, start = playlist_streams.open_synced_playlists(spark, feed.table), open_playlists(spark, playlists).read()
+    table = playlist_streams.open_synced_playlists(spark, feed.table)
+    start = open_playlists(spark, playlists, feed.wire_names).read()
     return playlist_streams.start_playlist_sync(_commands(spark, feed.source), table, feed.schedule, start)
 
 

@@ -15,8 +15,8 @@ from playlytics.plans.reports import reported
 from playlytics.schemas import CATALOG, WireNames
 from playlytics.session import side_by_side
 from playlytics.sources.batched import KeyedTable
-from playlytics.sources.catalog_files import accepted_entries, export_catalog, parse_documents
-from playlytics.sources.play_files import read_history_checked, read_lines
+from playlytics.sources.catalog_files import accepted_entries, export_catalog, parse_documents, read_document_arrays
+from playlytics.sources.play_files import Files, read_history_checked, read_lines
 from playlytics.sources.tables import Table
 from playlytics.workspace import materialize, materialize_with, scratch_scope
 
@@ -44,8 +44,8 @@ class ImportReport:
 @scratch_scope()
 def build_catalog(
     spark: SparkSession,
-    history_path: str,
-    live_path: str | None,
+    history_path: Files,
+    live_path: Files | None,
     table: Table,
     export_path: str | None = None,
     wire_names: WireNames = None,
@@ -54,10 +54,10 @@ def build_catalog(
 
     The history must exist. Without a live slice the catalogue is built from the history alone.
     """
-    if not filesystem.exists(spark, history_path):
+    if not filesystem.exists(spark, str(history_path)):
         raise FileNotFoundError(f"No history at {history_path}")
     live = None
-    if live_path and filesystem.exists(spark, live_path):
+    if live_path and filesystem.exists(spark, str(live_path)):
         live = split_plays(read_lines(spark, live_path))
     elif live_path:
         _log.warning("No live slice at %s; building the catalogue from the history alone", live_path)
@@ -72,10 +72,17 @@ def build_catalog(
 
 
 @scratch_scope()
-def import_catalog(spark: SparkSession, export_path: str, table: Table, wire_names: WireNames = None) -> ImportReport:
-    """Replace the catalogue table with an export. Of the documents with one id, the first is taken."""
+def import_catalog(
+    spark: SparkSession, export_path: Files, table: Table, wire_names: WireNames = None, *, array: bool = False
+) -> ImportReport:
+    """Replace the catalogue table with an export. Of the documents with one id, the first is taken.
+
+    The export has one document per line or, with ``array``, one JSON array in any layout per file.
+    """
     documents, counts = materialize_with(
-        parse_documents(read_lines(spark, export_path), wire_names),
+        read_document_arrays(spark, str(export_path), wire_names)
+        if array
+        else parse_documents(read_lines(spark, export_path), wire_names),
         read=total("documents"),
         imported=F.count("track_key"),
     )

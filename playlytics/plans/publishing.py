@@ -1,13 +1,14 @@
 """Sending the live slice to the topic of plays."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from playlytics.operators.messages import encode_messages
 from playlytics.plans.reports import reported
 from playlytics.schemas import WireNames
-from playlytics.sources.play_files import read_strict
+from playlytics.sources.play_files import Files, read_strict
 from playlytics.sources.topics import Topic
 
 
@@ -19,10 +20,10 @@ class PublishReport:
 
 
 def publish_live_plays(
-    spark: SparkSession, live_path: str, topic: Topic, limit: int | None = None, wire_names: WireNames = None
+    spark: SparkSession, live_path: Files, topic: Topic, limit: int | None = None, wire_names: WireNames = None
 ) -> PublishReport:
     """Publish one message per well-formed line, each listener's in line order. ``limit`` is for trial runs."""
     plays = read_strict(spark, live_path)
     if limit:
         plays = plays.orderBy("line_no").limit(limit)
-    return reported(PublishReport(topic.publish(encode_messages(plays, wire_names=wire_names), "line_no")))
+    return reported(PublishReport(topic.publish(plays, "line_no", partial(encode_messages, wire_names=wire_names))))

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlytics.operators.messages import decode_messages
 from playlytics.operators.quality import table_counts
 from playlytics.plans.archive import archive_history
 from playlytics.plans.catalog import build_catalog
 from playlytics.plans.playlists import apply_playlist_commands
 from playlytics.plans.recommendations import recommend_tracks
 from playlytics.plans.statistics import history_stats
+from playlytics.schemas import WireNames
 from playlytics.session import side_by_side
 from playlytics.sources.play_files import read_lines
 from playlytics.sources.snapshot import Snapshot
@@ -20,17 +22,20 @@ class ServingStore:
     """The archive and the five tables that the service reads.
 
     The archive, the catalogue export and the stream's checkpoint lie in ``folder``; the tables lie
-    there too unless ``tables`` names another folder or a MongoDB database.
+    there too unless ``tables`` names another folder or a MongoDB database. ``wire_names`` holds
+    for messages, documents and the export alike.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: str | None = None) -> None:
-        self.spark, self.folder, self.archive = spark, folder, f"{folder}/archive"
+    def __init__(
+        self, spark: SparkSession, folder: str, tables: str | None = None, wire_names: WireNames = None
+    ) -> None:
+        self.spark, self.folder, self.archive, self.wire_names = spark, folder, f"{folder}/archive", wire_names
         tables = tables or folder
-        self.catalog = open_catalog(spark, table_address(tables, "catalog"))
-        self.playlists = open_playlists(spark, table_address(tables, "playlists"))
-        self.history_stats = open_table(spark, table_address(tables, "history_stats"))
-        self.recommendations = open_recommendations(spark, table_address(tables, "recommendations"))
-        self.live_counts = open_live_counts(spark, table_address(tables, "live_counts"))
+        self.catalog = open_catalog(spark, table_address(tables, "catalog"), wire_names)
+        self.playlists = open_playlists(spark, table_address(tables, "playlists"), wire_names)
+        self.history_stats = open_table(spark, table_address(tables, "history_stats"), wire_names)
+        self.recommendations = open_recommendations(spark, table_address(tables, "recommendations"), wire_names)
+        self.live_counts = open_live_counts(spark, table_address(tables, "live_counts"), wire_names)
 
     def counts(self) -> DataFrame:
         """The row count of the archive and of each table, as stored."""
@@ -52,16 +57,17 @@ def refresh_serving_tables(snapshot: Snapshot, store: ServingStore) -> DataFrame
     Batch jobs replace their tables and the stream resumes from its checkpoint, so the refresh can
     be run again after a stop at any point.
     """
-    spark, live = snapshot.spark, snapshot.path("live_lines")
+    spark, live, export = snapshot.spark, snapshot.path("live_lines"), f"{store.folder}/catalog_export"
+    messages = decode_messages(snapshot.stream("play_messages"), store.wire_names)
     stored_playlists = open_playlists(spark, snapshot.path("playlists"))
     backlog = Schedule.once(f"{store.folder}/checkpoints/live_counts")
 
     archive_history(snapshot.history(), store.archive)
     side_by_side(
         lambda: recommend_tracks(spark, store.archive, store.recommendations),
-        lambda: start_live_counts(snapshot.message_stream(), store.live_counts, backlog).awaitTermination(),
-        lambda: build_catalog(spark, store.archive, live, store.catalog, f"{store.folder}/catalog_export"),
-        lambda: history_stats(spark, store.archive, store.history_stats),
+        lambda: start_live_counts(messages, store.live_counts, backlog).awaitTermination(),
+        lambda: build_catalog(spark, store.archive, live, store.catalog, export, store.wire_names),
+        lambda: history_stats(spark, store.archive, store.history_stats, wire_names=store.wire_names),
         lambda: apply_playlist_commands(stored_playlists, snapshot.table("playlist_commands"), store.playlists),
     )
     return store.counts()

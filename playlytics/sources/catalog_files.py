@@ -1,8 +1,8 @@
 """The catalogue as JSON documents, one per line, with the track key as ``_id``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from playlytics.functions.text import has_text
 from playlytics.operators.catalog import first_spelling
@@ -25,12 +25,34 @@ def parse_documents(lines: DataFrame, wire_names: WireNames = None) -> DataFrame
     The lines are JSON Lines, or JSON arrays with one document per line after a leading comma.
     Broken documents, and those without a usable id, are counted under a null key.
     """
-    names = on_the_wire(_NAMES, wire_names)
     line = F.col("line")
     text = F.when(line.startswith(","), F.substr(line, F.lit(2))).otherwise(line)
-    # Read as a variant, an id keeps its JSON type, so that the number 7 is not taken for the text "7".
-    schema = string_schema(*names.values()).add("_id", VariantType())
-    parsed = with_parsed_object(lines.where(~line.isin("", "[", "]")), "document", text, schema)
+    parsed = with_parsed_object(lines.where(~line.isin("", "[", "]")), "document", text, _schema(wire_names))
+    return _first_documents(parsed, wire_names)
+
+
+def read_document_arrays(spark: SparkSession, path: str, wire_names: WireNames = None) -> DataFrame:
+    """The same for files that each hold one JSON array in any layout.
+
+    Such a file cannot be split, so it is read by one task, and if it is broken the job fails.
+    """
+    rows = spark.read.json(path, _schema(wire_names), multiLine=True, mode="FAILFAST")
+    place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("row"))
+    return _first_documents(rows.select(place.alias("line_no"), F.struct(*rows.columns).alias("document")), wire_names)
+
+
+def accepted_entries(documents: DataFrame) -> DataFrame:
+    """The catalogue within the result of ``parse_documents``."""
+    return documents.where(F.isnotnull("track_key")).drop("documents")
+
+
+def _schema(wire_names: WireNames) -> StructType:
+    """Read as a variant, an id keeps its JSON type, so that the number 7 is not taken for the text "7"."""
+    return string_schema(*on_the_wire(_NAMES, wire_names).values()).add("_id", VariantType())
+
+
+def _first_documents(parsed: DataFrame, wire_names: WireNames) -> DataFrame:
+    names = on_the_wire(_NAMES, wire_names)
     identifier = F.col("document._id")
     key = F.when(F.schema_of_variant(identifier) == "STRING", identifier.cast("string"))
     documents = with_column_once(parsed, "key", key).select(
@@ -39,8 +61,3 @@ def parse_documents(lines: DataFrame, wire_names: WireNames = None) -> DataFrame
         *[F.col("document")[wire].alias(name) for name, wire in names.items()],
     )
     return first_spelling(documents, "line_no", documents=F.count("*"))
-
-
-def accepted_entries(documents: DataFrame) -> DataFrame:
-    """The catalogue within the result of ``parse_documents``."""
-    return documents.where(F.isnotnull("track_key")).drop("documents")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from playlytics import filesystem
-from playlytics.schemas import WireNames
+from playlytics.schemas import WireNames, on_the_wire
 from playlytics.workspace import scratch_folder
 
 _DOCUMENT_SCHEMES = ("mongodb", "mongodb+srv")
@@ -46,8 +46,9 @@ class ParquetTable:
 class DocumentTable:
     """A collection, addressed as ``mongodb://host/database.collection``.
 
-    It needs the MongoDB Spark connector on the class path. ``keys`` identify a document for upserts;
-    a single key is stored as its ``_id``. ``wire_names`` gives fields other names in the documents.
+    It needs the MongoDB Spark connector on the class path. ``keys`` identify a document and make its
+    ``_id``, which the store indexes and keeps unique: a single key becomes it, and several are copied
+    into it. ``wire_names`` gives fields other names in the documents.
     """
 
     spark: SparkSession
@@ -65,8 +66,7 @@ class DocumentTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace or insert one document per row. Doing so again for the same ``batch_id`` is harmless."""
-        identity = ",".join(self._top_names.get(key, key) for key in self.keys)
-        options = {"operationType": "replace", "upsertDocument": "true", "idFieldList": identity, "ordered": "false"}
+        options = {"operationType": "replace", "upsertDocument": "true", "idFieldList": "_id", "ordered": "false"}
         self._writer(rows).options(**options).mode("append").save()
 
     def has_batches(self) -> bool:
@@ -76,6 +76,8 @@ class DocumentTable:
     def read(self) -> DataFrame:
         """All documents."""
         documents = self.spark.read.format("mongodb").option("connection.uri", self.address).load()
+        if len(self.keys) > 1:
+            documents = documents.drop("_id")
         return _renamed(documents, _inverse(self._top_names), _inverse(self.wire_names))
 
     @property
@@ -84,6 +86,8 @@ class DocumentTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         renamed = _renamed(rows, self._top_names, self.wire_names)
+        if len(self.keys) > 1:
+            renamed = renamed.withColumn("_id", F.struct(*on_the_wire(self.keys, self.wire_names).values()))
         return renamed.write.format("mongodb").option("connection.uri", self.address)
 
 

@@ -3,7 +3,7 @@
 Both yield ``message_id``, ``arrived_at``, ``msg_key`` and ``msg_value``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
@@ -21,6 +21,9 @@ MESSAGES_PER_WAVE = 20_000_000
 # A Kafka record's id is its partition followed by this many bits of offset.
 _OFFSET_BITS = 48
 
+# Adds ``msg_key`` and ``msg_value`` to rows at the moment they are sent.
+Encoder = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -39,10 +42,10 @@ class FolderTopic:
         filesystem.make_folder(self.spark, self.path)
         return self.spark.read.schema(TOPIC_RECORD).parquet(self.path)
 
-    def publish(self, messages: DataFrame, order: str) -> int:
+    def publish(self, messages: DataFrame, order: str, encode: Encoder = lambda rows: rows) -> int:
         """Append messages, with ids that rise in the given order. Returns how many were sent."""
         first_id = self.read().agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).scalar()
-        records = messages.select(order, "msg_key", "msg_value").orderBy(order).select(
+        records = encode(messages).select(order, "msg_key", "msg_value").orderBy(order).select(
             (first_id + F.monotonically_increasing_id()).alias("message_id"),
             F.current_timestamp().alias("arrived_at"),
             "msg_key",
@@ -75,17 +78,18 @@ class KafkaTopic:
         """All records that the broker still holds."""
         return from_kafka_rows(self.spark.read.load(format=KAFKA_FORMAT, **self._with_options(subscribe=self.name)))
 
-    def publish(self, messages: DataFrame, order: str) -> int:
+    def publish(self, messages: DataFrame, order: str, encode: Encoder = lambda rows: rows) -> int:
         """Send messages, each key's in the given order. Returns how many were sent.
 
         A broker keeps order only within one producer, so a key's messages cannot leave from several
         tasks at once. They go out in consecutive waves instead. That bounds what a hot key puts into
-        one task, and what a task sends twice if it has to be retried.
+        one task, and what a task sends twice if it has to be retried. Each wave is encoded as it leaves,
+        so its send time is current.
         """
-        queue = number_rows(messages.select(order, "msg_key", "msg_value"), [order], "place", start=0)
+        queue = number_rows(messages, [order], "place", start=0)
         count = queue.count()
         for first in range(0, count, MESSAGES_PER_WAVE):
-            wave = queue.where(F.col("place").between(first, first + MESSAGES_PER_WAVE - 1))
+            wave = encode(queue.where(F.col("place").between(first, first + MESSAGES_PER_WAVE - 1)))
             records = wave.repartition("msg_key").sortWithinPartitions("place").select("msg_key", "msg_value")
             writer = records.toDF("key", "value").write.format(KAFKA_FORMAT).mode("append")
             writer.save(**self._with_options(topic=self.name))

@@ -13,7 +13,7 @@ from playlytics.sources import batched, topics
 from playlytics.sources.batched import AppendTable, KeyedTable, open_keyed_table
 from playlytics.sources.tables import open_recommendations, table_address
 from playlytics.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, open_topic
-from tests.builders import EVENING, frame, tuples
+from tests.builders import EVENING, command, frame, tuples, write_lines
 
 
 @pytest.fixture
@@ -144,8 +144,8 @@ def test_documents_are_upserted_by_their_keys(spark, sent_to_store):
     table.upsert(frame(spark, minute=[1], key=["a"], plays=[2]), 0)
 
     (request,) = sent_to_store()
-    assert request["document"] == {"minute": 1, "song": "a", "plays": 2}
-    assert (request["overwrite"], request["upsertdocument"], request["idfieldlist"]) == (False, "true", "minute,song")
+    assert request["document"] == {"_id": {"minute": 1, "song": "a"}, "minute": 1, "song": "a", "plays": 2}
+    assert (request["overwrite"], request["upsertdocument"], request["idfieldlist"]) == (False, "true", "_id")
 
 
 def test_a_broker_gets_each_keys_messages_in_order_across_waves(spark, sent_to_broker, as_if_large, monkeypatch):
@@ -165,6 +165,38 @@ def test_a_broker_gets_each_keys_messages_in_order_across_waves(spark, sent_to_b
         assert arrived == sorted(line for line in keys if keys[line] == key)
 
 
+def test_each_wave_is_encoded_as_it_leaves(spark, sent_to_broker, monkeypatch):
+    monkeypatch.setattr(topics, "MESSAGES_PER_WAVE", 2)
+    stamps = iter([b"early", b"late"])
+
+    def encode(rows):
+        return rows.withColumns({"msg_key": F.lit(b"u"), "msg_value": F.lit(next(stamps))})
+
+    open_topic(spark, "kafka://one:9092/plays").publish(spark.range(3), "id", encode)
+    assert [sent["document"]["value"] for sent in sent_to_broker()] == ["early", "early", "late"]
+
+
+def test_a_subscriber_starts_at_the_latest_offset(spark, monkeypatch):
+    asked, record = {}, frame(spark, partition=[0], offset=[7], timestamp=[EVENING], key=[b"k"], value=[b"v"])
+    monkeypatch.setattr(type(spark.readStream), "load", lambda _, **options: asked.update(options) or record)
+    assert open_topic(spark, "kafka://one:9092/plays?maxOffsetsPerTrigger=5").subscribe().first().message_id == 7
+    assert asked == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "one:9092",
+        "subscribe": "plays",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "5",
+    }
+
+
+def test_a_one_line_array_is_imported_under_its_wire_names(spark, sent_to_store, tmp_path_factory):
+    documents = [{"_id": "a", "band": "First"}, {"_id": 7}, {"_id": "a", "band": "Second"}]
+    export = write_lines(tmp_path_factory.mktemp("export") / "catalog.json", [json.dumps(documents)])
+    names = "--wire-names", '{"artist_name": "band"}'
+    command(spark, "import-catalog", export, "mongodb://store/music.catalog", "--array", *names)
+    assert [sent["document"] for sent in sent_to_store()] == [{"_id": "a", "band": "First", "track_name": None}]
+
+
 def test_addresses(spark):
     assert table_address("mongodb://store/music?tls=true", "catalog") == "mongodb://store/music.catalog?tls=true"
     assert table_address("hdfs://cluster/serving/", "catalog") == "hdfs://cluster/serving/catalog"
