@@ -77,6 +77,8 @@ def large_spark(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A realistic snapshot with 200 listeners."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the snapshot sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -150,7 +150,9 @@ def test_a_preview_shows_favourites_and_the_head_of_the_stored_list(rows_of, den
 
 def test_playlists_are_extended_from_their_owners_lists(rows_of, dense):
     best = {user: dense.best(factors, dense.plays[user]) for user, factors in dense.users.items()}
-    for row in rows_of(extend_playlists):
+    rows = rows_of(extend_playlists)
+    assert any(row.added_key for row in rows)
+    for row in rows:
         held = row.tracks[: row.length_before]
         assert row.added_key == next((key for key, _ in best.get(row.user_id, []) if key not in held), None)
 

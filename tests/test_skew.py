@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playlytics.operators.ordered import OrderedGroups
@@ -33,6 +34,27 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, how):
     assert tuples(salted_join(skewed, labels, "key", how)) == tuples(skewed.join(labels, "key", how))
 
 
+@pytest.mark.parametrize("left_type, right_type", [("int", "bigint"), ("bigint", "int")])
+def test_hot_keys_of_different_width_find_each_other(spark, configure, left_type, right_type):
+    configure({"spark.sql.shuffle.partitions": 16})
+    left = spark.range(300).select("id", F.greatest(F.col("id") - 200, F.lit(0)).cast(left_type).alias("key"))
+    right = frame(spark, key=[0, 1, 2**40]).select(F.col("key").try_cast(right_type), F.lit("found").alias("label"))
+    assert tuples(salted_join(left, right, "key")) == tuples(left.join(right, "key"))
+    assert tuples(grid_join(right, left, "key")) == tuples(right.join(left, "key"))
+
+
+def test_keys_of_unlike_types_are_refused(spark):
+    with pytest.raises(TypeError, match="one type"):
+        salted_join(frame(spark, key=[1]), frame(spark, key=["01"]), "key")
+
+
+def test_a_hot_null_group_counts_like_a_plain_window(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": 16})
+    sliced = OrderedGroups.of(skewed, ["key"], ["value"]).with_count_before("before", F.lit(True)).rows
+    plain = skewed.withColumn("before", F.row_number().over(Window.partitionBy("key").orderBy("value")) - 1)
+    assert tuples(sliced) == tuples(plain)
+
+
 def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed, configure):
     configure({"spark.sql.shuffle.partitions": 16})
     joined = salted_join(skewed, frame(spark, key=["hot"], label=[1]), "key")
