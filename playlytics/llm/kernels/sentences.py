@@ -9,7 +9,7 @@ from playlytics.llm.kernels.hashing import run_heads
 from playlytics.llm.kernels.texts import NOT_ALPHANUMERIC, Words, structs
 
 SENTENCE_ENDS = ".!?\n"
-STEM_CHARS = 4
+STEM_LENGTHS = range(4, 9)
 
 # The Latin-1, general and CJK blocks of spaces, quotes and dashes, which separate words as ASCII ones do.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -22,18 +22,19 @@ _PATIENCE = 25
 class Sentences:
     """The sentences that have a word, numbered through, and the terms of those words.
 
-    A word has two terms: itself and its stem, both in lower case. ``places`` has a row of places in
-    ``terms`` for each of the two, and ``of_word`` tells each word's sentence. A sentence has its text in
-    ``owners``, and in ``numbers`` how many sentence ends precede it there.
+    A word's terms are itself and its stems of several lengths, in lower case. ``places`` has a row of
+    places in ``terms`` for each distinct word; ``codes`` tells each word's row and ``of_word`` its sentence.
+    A sentence has its text in ``owners``, and in ``numbers`` how many sentence ends precede it there.
     """
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NOT_ALPHANUMERIC)
-        distinct, codes = words.encoded()
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, STEM_CHARS), "-", "")
+        distinct, self.codes = words.encoded()
+        stems = pa.concat_arrays([pc.utf8_slice_codeunits(distinct, 0, length) for length in STEM_LENGTHS])
         stems = stems.dictionary_encode()
-        self.terms = pa.concat_arrays([distinct, stems.dictionary])
-        self.places = np.stack([codes, np.asarray(stems.indices)[codes] + len(distinct)])
+        self.terms = pa.concat_arrays([distinct, pc.binary_join_element_wise(stems.dictionary, "-", "")])
+        of_stems = np.asarray(stems.indices).reshape(len(STEM_LENGTHS), len(distinct)) + len(distinct)
+        self.places = np.column_stack([np.arange(len(distinct)), *of_stems])
 
         ends = words.find(SENTENCE_ENDS)
         sizes = np.diff(np.searchsorted(words.starts, ends), prepend=0)
@@ -46,8 +47,8 @@ class Sentences:
 def distinct_terms(texts: pa.Array) -> pa.ListArray:
     """The terms of each text, each once."""
     sentences = Sentences(texts)
-    pairs = np.sort((sentences.owners[sentences.of_word] << 32 | sentences.places).ravel())
-    pairs = pairs[run_heads(pairs)]
+    words = _distinct(sentences.owners[sentences.of_word] << 32 | sentences.codes)
+    pairs = _distinct((words >> 32 << 32)[:, None] | sentences.places[words & 0xFFFFFFFF])
     return to_lists(pairs >> 32, sentences.terms.take(pairs & 0xFFFFFFFF), len(texts))
 
 
@@ -78,18 +79,26 @@ def assess(weights: dict[str, float], bias: float, threshold: float, texts: pa.A
     )
 
 
-def fit_noisy_or(examples: pa.Table, penalties: np.ndarray, tolerance: float = 1e-5) -> tuple[np.ndarray, float]:
+def fit_noisy_or(
+    examples: pa.Table, penalties: np.ndarray, is_clear: np.ndarray, tolerance: float = 1e-5
+) -> tuple[np.ndarray, float]:
     """The non-negative cue weights and the bias that best explain the ``label`` of each bag.
 
     A bag is clean only if all its sentences are. Each weight costs its entry in ``penalties`` per
-    unit. One imagined toxic and one clean sentence without cues keep the bias finite. Steps follow
-    Riedmiller and Braun's resilient propagation until the loss has stopped falling.
+    unit, which alone would keep just enough cues to cover the toxic bags. So a cue that ``is_clear``
+    also gets an imagined toxic sentence of its own, if it earns a whole bag when each is shared among
+    its cues; the many rare words of one much-copied text do not. An imagined toxic and a clean
+    sentence without cues keep the bias finite.
+
+    Steps follow Riedmiller and Braun's resilient propagation until the loss has stopped falling.
     """
     is_toxic, cue = np.asarray(examples["label"]) == 1, flat_values(examples["cue"])
     bag = np.repeat(np.arange(len(examples)), np.asarray(pc.list_value_length(examples["cue"])))
     heads = run_heads(bag) | run_heads(flat_values(examples["sentence"]))
     sentence, owners = np.cumsum(heads) - 1, bag[heads]
     plain = np.asarray(examples["size"]) - np.bincount(owners, minlength=len(examples))
+    shares = is_toxic[bag] / np.bincount(bag)[bag]
+    is_vouched = is_clear & (np.bincount(cue, shares, len(penalties)) >= 1)
 
     def loss_and_gradient(weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
         hazards, base = np.logaddexp(0, bias + np.bincount(sentence, weights[cue], len(owners))), np.logaddexp(0, bias)
@@ -99,7 +108,9 @@ def fit_noisy_or(examples: pa.Table, penalties: np.ndarray, tolerance: float = 1
         by_total = 1 - is_toxic / chances
         by_logit = by_total[owners] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + (by_total @ plain + 2) * -np.expm1(-base) - 1
-        return loss, np.append(np.bincount(cue, by_logit[sentence], len(weights)) + penalties, by_bias)
+        surprises = is_vouched * np.logaddexp(0, -bias - weights)
+        by_weight = np.bincount(cue, by_logit[sentence], len(weights)) + penalties + np.expm1(-surprises)
+        return loss + surprises.sum(), np.append(by_weight, by_bias + np.expm1(-surprises).sum())
 
     values = np.append(np.zeros(len(penalties)), np.log((is_toxic.sum() + 1) / (plain.sum() + len(owners) + 1)))
     steps, before, least = np.full(len(values), _LARGEST_STEP / 10), np.zeros(len(values)), [np.inf] * _PATIENCE
@@ -119,6 +130,12 @@ def _cues_in(sentences: Sentences, cues: list[str]) -> tuple[np.ndarray, np.ndar
     """The distinct pairs of a sentence and a cue in it, by sentence."""
     cue_of_term = np.asarray(pc.index_in(sentences.terms, pa.array(cues, pa.string())).fill_null(-1))
     found = cue_of_term[sentences.places]
-    kind, word = np.nonzero(found >= 0)
-    pairs = np.unique(sentences.of_word[word] << 32 | found[kind, word])
+    telling = np.flatnonzero((found >= 0).any(axis=1)[sentences.codes])
+    found = found[sentences.codes[telling]]
+    pairs = _distinct((sentences.of_word[telling, None] << 32 | found)[found >= 0])
     return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    in_order = np.sort(values, axis=None)
+    return in_order[run_heads(in_order)]

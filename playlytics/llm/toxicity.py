@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playlytics.llm.common import let, limit_arrow_batches, over_texts, readable, stage_with
-from playlytics.llm.kernels.sentences import SENTENCE_ENDS, STEM_CHARS, assess, bags, distinct_terms, fit_noisy_or
+from playlytics.llm.kernels.sentences import SENTENCE_ENDS, STEM_LENGTHS, assess, bags, distinct_terms, fit_noisy_or
 from playlytics.session import shuffle_partitions
 from playlytics.workspace import release
 
 _BAG = "size bigint, sentence array<bigint>, cue array<bigint>"
 _ASSESSMENT = "score double, sentences array<struct<number int, score double>>"
 
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# The likelihood-ratio statistic that chance exceeds once in a thousand times, and once in a million.
+_MIN_EVIDENCE, _CLEAR_EVIDENCE = 10.83, 23.93
 
 # A cue must be at least so many times as frequent in toxic examples as in clean ones.
 _MIN_LIFT = 3
@@ -81,7 +81,8 @@ def fit_toxicity_model(
     release(examples)
     if not np.any(in_order["label"]):
         return ToxicityModel({}, -np.inf)
-    weights, bias = fit_noisy_or(in_order, np.array([penalty * _MIN_EVIDENCE / cue.evidence for cue in cues]))
+    evidence = np.array([cue.evidence for cue in cues])
+    weights, bias = fit_noisy_or(in_order, penalty * _MIN_EVIDENCE / evidence, evidence >= _CLEAR_EVIDENCE)
     return ToxicityModel({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias)
 
 
@@ -100,6 +101,11 @@ def _cues(examples: DataFrame, toxic: int, clean: int, limit: int) -> list[Row]:
     evidence = 2 * (entropy(F.lit(toxic), F.lit(clean)) - split)
     leaning = counted.where((in_toxic / toxic >= _MIN_LIFT * in_clean / clean) & (evidence >= _MIN_EVIDENCE))
     cues = leaning.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term").take(limit)
-    # A word gives way to its stem if that is in no more clean examples, since the stem covers unseen forms too.
-    stems = {cue.term.removesuffix("-"): cue.clean for cue in cues if cue.term.endswith("-")}
-    return [cue for cue in cues if cue.term.endswith("-") or stems.get(cue.term[:STEM_CHARS]) != cue.clean]
+    clean_counts = {cue.term: cue.clean for cue in cues}
+
+    def gives_way(cue: Row) -> bool:
+        """Whether a shorter stem, which covers unseen forms too, is in no more clean examples."""
+        stems = {cue.term.removesuffix("-")[:length] + "-" for length in STEM_LENGTHS} - {cue.term}
+        return any(clean_counts.get(stem) == cue.clean for stem in stems)
+
+    return [cue for cue in cues if not gives_way(cue)]
