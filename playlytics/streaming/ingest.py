@@ -88,10 +88,14 @@ def open_distinct_plays(spark: SparkSession, path: str) -> AppendTable:
 def start_distinct_plays(messages: DataFrame, table: AppendTable, schedule: Schedule) -> StreamingQuery:
     """Append each play once, however far apart its copies arrive.
 
-    Spark's state store remembers each play's identity, so a batch never reads the table.
+    Spark's state store remembers each play, so a batch never reads the table. A play is new while
+    all its copies carry the time of one batch, and of those the lowest ``message_id`` is stored.
     """
     plays = messages.dropna(subset=PLAY_IDENTITY).select(*table.schema.names)
-    return start_batches(plays.dropDuplicates(list(PLAY_IDENTITY)), table.append, table, schedule)
+    first = F.min_by(F.struct(*plays.drop(*PLAY_IDENTITY).columns), "message_id")
+    copies = plays.withColumn("batch_time", F.current_timestamp()).groupBy(*PLAY_IDENTITY)
+    seen = copies.agg(first.alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return start_batches(seen.where("is_new").select(*PLAY_IDENTITY, "first.*"), table.append, table, schedule)
 
 
 class LiveCatalog:
