@@ -21,7 +21,7 @@ from playlytics.llm.kernels.backtracking import WORD_END, build_tables
 from playlytics.llm.kernels.texts import SLICE_BYTES, slice_by_slice
 
 # Words are looked up once per slice, so larger slices mean fewer lookups.
-_ENCODING_SLICE_BYTES = 4 << 20
+_ENCODING_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,14 @@ class BpeCodec:
         decode = slice_by_slice(partial(tokens.decode, self._token_texts), SLICE_BYTES)
         return F.arrow_udf(decode, "string")(F.coalesce(packed, F.lit(b"")))
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A struct of a text's packed ``token_ids`` and the text ``decoded`` from them.
+
+        It needs one Python worker per task, where selecting both ``encode_packed`` and ``decode`` needs two.
+        """
+        both = partial(tokens.round_trip, self._shared, self._token_texts)
+        return over_texts(both, "token_ids binary, decoded string", text, slice_bytes=_ENCODING_SLICE_BYTES)
+
 
 def _word_pattern(definition: dict) -> str:
     """The regular expression for the words of a tokenizer of the supported kind."""

@@ -2,6 +2,7 @@
 
 import re
 from array import array
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,13 +12,13 @@ from pyspark import Broadcast
 
 from playlytics.llm.kernels.backtracking import encode_word
 from playlytics.llm.kernels.hashing import offsets_of
-from playlytics.llm.kernels.texts import Words, lists
+from playlytics.llm.kernels.texts import SLICE_BYTES, Words, lists, slice_by_slice, structs
 
 # Beyond printable Latin, composition comes in, and versions of Unicode disagree about case and letters.
 _NOT_PLAIN = r"[^\x{21}-\x{7E}\x{A1}-\x{12F}]"
 
 # A worker forgets the words and the token pairs that it has worked out when they exceed this number.
-_MAX_REMEMBERED = 400_000
+_MAX_REMEMBERED = 250_000
 
 
 def encode(shared: Broadcast, texts: pa.Array) -> pa.BinaryArray:
@@ -51,6 +52,12 @@ def decode(texts: pa.StringArray, packed: pa.Array) -> pa.StringArray:
     return pc.binary_join(lists(offsets - np.searchsorted(unknown, offsets), texts.take(np.delete(ids, unknown))), " ")
 
 
+def round_trip(shared: Broadcast, token_texts: pa.StringArray, texts: pa.Array) -> pa.StructArray:
+    """Each text's packed ``token_ids`` and the text ``decoded`` from them."""
+    packed = encode(shared, texts)
+    return structs(token_ids=packed, decoded=slice_by_slice(partial(decode, token_texts), SLICE_BYTES)(packed))
+
+
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets_of(np.asarray(pc.binary_length(packed))) // 4, np.frombuffer(b"".join(packed.to_pylist()), "<i4")
 

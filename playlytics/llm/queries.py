@@ -187,13 +187,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text decoded from them."""
-    codec = word_codec(spark)
-    encoded = table(spark, folder, "documents").select("doc_id", codec.encode_packed().alias("ids"))
-    return encoded.select(
+    both = table(spark, folder, "documents").select("doc_id", word_codec(spark).round_trip().alias("both"))
+    return both.select(
         "doc_id",
-        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("both.token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("both.token_ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -34,10 +34,12 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, sample, folder, codec):
     texts += [" ".join(f"a{chr(code)}B {chr(code) * 2}" for code in range(0x3000))]
     texts += [row.text for row in table(spark, sample, "documents").take(100)]
 
-    encoded = documents(spark, enumerate(texts)).select("doc_id", codec.encode(), codec.encode_packed().alias("packed"))
-    found = sorted(encoded.select("*", codec.decode("packed")).collect())
+    encoded = documents(spark, enumerate(texts)).withColumn("packed", codec.encode_packed())
+    results = codec.encode(), "packed", codec.decode("packed"), codec.round_trip()
+    found = sorted(encoded.select("doc_id", *results).collect())
     library = Tokenizer.from_file(str(folder / TOKENIZER_FILE))
-    for (_, ids, packed, decoded), text in zip(found, texts, strict=True):
+    for (_, ids, packed, decoded, both), text in zip(found, texts, strict=True):
+        assert both == (packed, decoded)
         assert ids == library.encode(text or "", add_special_tokens=False).ids
         assert packed == struct.pack(f"<{len(ids)}I", *ids)
         assert decoded == library.decode(ids, skip_special_tokens=False)
