@@ -44,10 +44,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, packed ``token_ids`` and the text ``decoded`` from them."""
-    codec = word_codec(spark)
-    encoded = docs.select("doc_id", codec.encode_packed().alias("token_ids"))
-    count = (F.length("token_ids") / 4).cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", count, "token_ids", codec.decode("token_ids").alias("decoded"))
+    both = docs.select("doc_id", word_codec(spark).round_trip().alias("both"))
+    return both.select("doc_id", (F.length("both.token_ids") / 4).cast("bigint").alias("n_tokens"), "both.*")
 
 
 STAGES = [
