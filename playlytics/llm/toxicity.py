@@ -69,7 +69,7 @@ def fit_toxicity_model(
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
     examples, found = stage_with(
-        texts.repartition(shuffle_partitions(documents.sparkSession), "text").distinct(),
+        texts.distinct().repartition(shuffle_partitions(documents.sparkSession)),
         toxic=F.count_if(F.col("label") == 1),
         clean=F.count_if(F.col("label") == 0),
     )
