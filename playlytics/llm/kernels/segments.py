@@ -1,6 +1,9 @@
 """The keys under which similar lines meet, and their comparison once they have."""
 
-from itertools import pairwise
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,9 @@ SEGMENT, PROBE = 0, 1
 
 _SKETCH_WORDS = 4
 
+# New segments are worth another shuffle if they leave at most this share of the pairs together.
+_MAX_PAIRS_LEFT = 0.5
+
 
 def probes(edits: int) -> list[tuple[int, int, int]]:
     """Where a line may hold a segment of a partner: the partner's shortfall in length, the segment, its shift.
@@ -43,6 +49,32 @@ def segment_sightings(edits: int, min_chars: int, rows: pa.RecordBatch) -> Sight
     return Sightings(keys, np.asarray(rows["hash"])[line], roles[probe])
 
 
+def telling_cuts(edits: int, length: int, lines: list[str]) -> list[int] | None:
+    """Bounds from 0 to ``length`` of ``edits + 1`` segments, under each of which few of the distinct ``lines`` meet.
+
+    No segment is empty. The result is None if even the best cuts part too few of the lines.
+    """
+    shifts = defaultdict(list)
+    for shortfall, segment, shift in probes(edits):
+        shifts[length + shortfall, segment].append(shift)
+
+    @cache
+    def meetings(segment: int, start: int, end: int) -> int:
+        keys = ({line[start + shift : end + shift] for shift in shifts[len(line), segment]} for line in lines)
+        return sum(size * (size - 1) for size in Counter(chain.from_iterable(keys)).values())
+
+    def shortest(limit: int) -> list[int] | None:
+        cuts, ends = [0], range(length + 1)
+        for segment in range(edits + 1):
+            start = cuts[-1]
+            cuts.append(bisect_left(ends, True, start + 1, key=lambda end: meetings(segment, start, end) <= limit))
+        return [*cuts[:-1], length] if cuts[-1] <= length else None
+
+    allowed = int(_MAX_PAIRS_LEFT * len(lines) * (len(lines) - 1))
+    cuts = shortest(bisect_left(range(allowed), True, key=lambda limit: shortest(limit) is not None))
+    return cuts if cuts and sum(map(meetings, range(edits + 1), cuts, cuts[1:])) < allowed else None
+
+
 def echoes(edits: int, tiles: pa.ListArray) -> pa.ListArray:
     """For each list of lines, the positions of those within ``edits`` of a line before them.
 

@@ -2,21 +2,29 @@
 
 If two lines are at most ``n`` edits apart and the shorter is cut into ``n + 1`` segments, the other
 contains one of them near the same place. So lines are only compared where a segment of one meets
-a substring of the other.
+a substring of the other. This holds wherever the cuts are, so the many lines of one template, which
+share segments of even length, are cut again where they differ.
 """
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.common import id_order, let, readable, spare_name, stage, stage_lookup, stage_with
-from playlytics.llm.kernels.segments import SEGMENT, echoes, probes, segment_sightings
+from playlytics.llm.common import id_order, let, readable, spare_name, stage, stage_counted, stage_lookup, stage_with
+from playlytics.llm.kernels.segments import PROBE, SEGMENT, echoes, probes, segment_sightings, telling_cuts
 from playlytics.llm.sightings import later_sightings
 from playlytics.operators.frames import broadcast_if_bounded, stack, total
 from playlytics.operators.skew import salted_join
 from playlytics.workspace import release
 
+# Up to so many blocks, comparing a bucket block by block is cheaper than cutting its lines again.
+_CROWDED_BLOCKS = 8
+
+# New cuts are chosen on about so many lines of a bucket. They decide where lines meet, never whether they do.
+_LINES_PER_CHOICE = 256
+
 
 def dedup_lines(
     documents: DataFrame,
@@ -34,8 +42,8 @@ def dedup_lines(
     the meaning. Blank lines always stay.
 
     Copies of a line are combined before any comparison, and the lines that share a key are compared
-    in blocks of about ``block_lines``, however many they are. ``passes`` divides the disk that
-    shuffling the keys needs.
+    in blocks of about ``block_lines``, however many they are. Where many blocks share a key, new
+    segments part them first. ``passes`` divides the disk that shuffling the keys needs.
 
     A null text stays null and has no lines. Null ids come last, and different texts under one id go
     by their hash. Rows equal in id and text are one document and get the same result. All other
@@ -49,14 +57,15 @@ def dedup_lines(
     counts, found = stage_with(lines.groupBy("hash").count(), lines=total("count"))
     extract, expected = partial(segment_sightings, edits, min_chars), found["lines"] * len(probes(edits))
     meetings = later_sightings(lines.select("hash", "text"), extract, expected, passes)
-    members = stage(_bucket_members(stack(*meetings)))
+    members, crowded = _buckets(_entries(stack(*meetings)), block_lines)
 
     # Hashes only pick out the lines to look at. From here on lines are told apart by their text.
     hashes = counts.where(F.col("count") > 1).select("hash").union(members.select("hash")).distinct()
     places = lines.select(F.struct("document", "number").alias("place"), "hash", "text")
     suspects = stage(salted_join(places, stage_lookup(hashes), "hash"))
     firsts = stage(suspects.groupBy("hash", "text").agg(F.min("place").alias("place")))
-    kept = firsts.select("place").join(_near_echoes(members, firsts, edits, block_lines), "place", "left_anti")
+    thinned = _thinned(members, firsts, edits, block_lines) if crowded else members
+    kept = firsts.select("place").join(_near_echoes(thinned, firsts, edits, block_lines), "place", "left_anti")
     gone = suspects.select("place").join(kept, "place", "left_anti").groupBy("place.document")
     removals, found = stage_with(
         gone.agg(F.sort_array(F.collect_set("place.number")).alias("numbers")), lines=total(F.size("numbers"))
@@ -77,13 +86,78 @@ def _lines() -> Column:
     return F.split(readable(), "\n")
 
 
-def _bucket_members(meetings: DataFrame) -> DataFrame:
-    """The ``hash`` of each line under each ``key`` that is some line's segment, and the ``size`` of that bucket."""
+def _entries(meetings: DataFrame) -> DataFrame:
+    """The ``key``, ``hash`` and ``role`` of both lines of each meeting."""
     earlier = F.struct(F.col("earlier_owner").alias("owner"), F.col("earlier_detail").alias("detail"))
-    both = meetings.select("key", F.inline(F.array(F.struct("owner", "detail"), earlier)))
-    members = stage(both.groupBy("key", F.col("owner").alias("hash")).agg(F.min("detail").alias("role")))
-    buckets = members.groupBy("key").agg(F.count("*").alias("size"), F.min("role").alias("role"))
-    return salted_join(members.drop("role"), stage_lookup(buckets.where(F.col("role") == SEGMENT).drop("role")), "key")
+    both = meetings.select("key", F.inline(F.array(F.struct("owner", "detail"), earlier)).alias("hash", "role"))
+    return both.withColumn("parent_size", F.lit(None).cast("bigint"))
+
+
+def _buckets(entries: DataFrame, block_lines: int) -> tuple[DataFrame, bool]:
+    """The entries whose ``key`` is shared and is some line's segment, and whether any of them is ``crowded``.
+
+    Each has the ``size`` of its bucket. A bucket with over half the lines of the one that it was cut
+    from is not called crowded, so cutting comes to an end.
+    """
+    entries = stage(entries.groupBy("key", "hash").agg(*[F.min(name).alias(name) for name in ("role", "parent_size")]))
+    size = F.count("*")
+    has_halved = F.coalesce(2 * size <= F.min("parent_size"), F.lit(True))
+    buckets = entries.groupBy("key").agg(
+        size.alias("size"),
+        ((size > _CROWDED_BLOCKS * block_lines) & has_halved).alias("crowded"),
+        ((size > 1) & (F.min("role") == SEGMENT)).alias("shared"),
+    )
+    buckets = stage_lookup(buckets.where("shared").drop("shared"))
+    members, found = stage_with(salted_join(entries.drop("parent_size"), buckets, "key"), crowded=F.count_if("crowded"))
+    release(entries)
+    return members, found["crowded"] > 0
+
+
+def _thinned(members: DataFrame, firsts: DataFrame, edits: int, block_lines: int) -> DataFrame:
+    """The members, with crowded buckets replaced by smaller ones in which all their close pairs still meet."""
+    lines = members.where("crowded").join(firsts.drop("place"), "hash")
+    cuts, count = stage_counted(_new_cuts(lines, edits))
+    if not count:
+        return members
+    cuts = broadcast_if_bounded(cuts, count)
+    parts, crowded = _buckets(_entries_at_cuts(salted_join(lines, cuts, "key"), edits), block_lines)
+    others = salted_join(members, cuts, "key", "left_anti")
+    return stack(others, _thinned(parts, firsts, edits, block_lines) if crowded else parts)
+
+
+def _new_cuts(lines: DataFrame, edits: int) -> DataFrame:
+    """The ``cuts`` of each bucket that they would thin out. Unless keys collide, it indexes lines of one length."""
+
+    def choose(lengths: pa.Array, samples: pa.Array) -> pa.Array:
+        found = map(partial(telling_cuts, edits), lengths.to_pylist(), (sample.as_py() for sample in samples))
+        return pa.array(found, pa.list_(pa.int32()))
+
+    is_drawn = F.pmod("hash", F.ceil(F.col("size") / _LINES_PER_CHOICE)) == 0
+    length = F.when(F.col("role") == SEGMENT, F.length("text"))
+    buckets = (
+        lines.select("key", length.alias("length"), F.when(is_drawn, F.col("text")).alias("text"))
+        .groupBy("key")
+        .agg(F.min("length").alias("length"), F.max("length").alias("longest"), F.collect_list("text").alias("texts"))
+        .where(F.col("length") == F.col("longest"))
+    )
+    cuts = F.arrow_udf(choose, "array<int>").asNondeterministic()("length", "texts")
+    return buckets.select("key", cuts.alias("cuts")).dropna()
+
+
+def _entries_at_cuts(lines: DataFrame, edits: int) -> DataFrame:
+    """Each line's segments and probes under the ``cuts`` of its bucket, keyed within that bucket."""
+    cuts, segment, shift = F.col("cuts"), F.col("segment"), F.col("shift")
+    choices = F.array(*[F.struct(*map(F.lit, probe)) for probe in probes(edits)])
+    fitting = F.filter(choices, lambda probe: probe["col1"] == F.col("excess"))
+    probed = lines.withColumn("excess", F.length("text") - cuts[edits + 1])
+    probed = probed.select("*", F.inline(fitting).alias("shortfall", "segment", "shift"))
+    content = F.substring("text", cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])
+    return probed.select(
+        F.xxhash64("key", segment, content).alias("key"),
+        "hash",
+        F.when((F.col("shortfall") == 0) & (shift == 0), SEGMENT).otherwise(PROBE).alias("role"),
+        F.col("size").alias("parent_size"),
+    )
 
 
 def _near_echoes(members: DataFrame, firsts: DataFrame, edits: int, block_lines: int) -> DataFrame:

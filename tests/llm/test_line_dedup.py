@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from playlytics.llm import line_dedup
+from playlytics.llm.kernels.segments import telling_cuts
 from playlytics.llm.line_dedup import dedup_lines
 from tests.llm.corpora import documents, edit_distance, edited, in_any_order, prose
 
@@ -36,6 +38,34 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, as_if_large, edits, min
     assert [row.deduped.text for row in sorted(found.collect())] == by_all_pairs(texts, edits, min_chars)
 
 
+def test_the_lines_of_one_template_are_parted_without_losing_a_close_pair(spark, as_if_large, monkeypatch):
+    chance, letters, compare, pairs = random.Random(0), "0123456é🎵", line_dedup._near_echoes, []
+    lines = [f"Order {''.join(chance.choices(letters, k=10))} has been sent to you, thank you" for _ in range(2500)]
+    lines += ["".join(edited(chance, line, chance.randint(1, 5), letters)) for line in lines[:500]]
+    chance.shuffle(lines)
+
+    def counting(members, *others):
+        pairs.append(members.groupBy().sum("size").first()[0])
+        return compare(members, *others)
+
+    def removed(block_lines: int) -> set[int]:
+        found = dedup_lines(documents(spark, enumerate(lines)), block_lines=block_lines)
+        return {row.doc_id for row in found.collect() if row.deduped.removed}
+
+    monkeypatch.setattr(line_dedup, "_near_echoes", counting)
+    in_one_block, cut_again = removed(len(lines)), removed(4)
+    assert cut_again == in_one_block and 300 < len(cut_again) < 1000
+    assert pairs[1] < pairs[0] / 5
+
+
+def test_new_cuts_share_out_the_places_where_lines_differ():
+    chance = random.Random(0)
+    lines = [f"id={''.join(chance.choices('0123456789', k=10))} and always the same" for _ in range(200)]
+    assert telling_cuts(3, 33, lines) == [0, 5, 8, 11, 33]
+    assert telling_cuts(3, 24, [f"only one place differs {letter}" for letter in "abcdefgh"]) is None
+    assert telling_cuts(3, 33, lines[:1]) is None and telling_cuts(3, 33, []) is None
+
+
 def test_odd_rows_have_defined_results(spark):
     long_line = prose(random.Random(0), 10_000)
     retouched = f"x{long_line[:300_000]}y{long_line[300_001:-1]}"
