@@ -69,6 +69,14 @@ EXAMPLES = {
             ("u", 2, "2009-01-06T00:45:01Z", "2009-01-06T00:45:01Z", 1, 1),
         ],
     ),
+    "account_sharing_signals": (
+        plays(
+            *["u a 01-05T10:00:00", "u b 01-05T10:00:30", "u c 01-05T10:00:59", "u a 01-05T10:01:00"],
+            *["u a 01-06T00", "u a 01-06T01", "u a 01-06T23", "u d 13"],
+            *["v a 01-05T10:00:00", "v a 01-05T10:00:00", "v b 01-05T10:00:00"],
+        ),
+        [("u", 7, 4, 3, 1), ("v", 2, 2, 1, 0)],
+    ),
     "next_track_transitions": (
         plays("u a 01-01", "u c 01-01T00:30", "u a 01-01T01:00:01", "u b 01-01T01:00:01", "u b 01-01T01:01"),
         [("a", 1, "b", 1, 0.5), ("a", 2, "c", 1, 0.5)],
