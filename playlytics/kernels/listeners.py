@@ -1,6 +1,7 @@
 """What a stream remembers of one listener in Spark's state store, and how a batch changes it."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,3 +48,23 @@ def update_latest(n: int, key: tuple, batches: Iterator[pd.DataFrame], state: Gr
     state.update((times, tracks))
     columns = ["user_id", "last_played_at", "recent_tracks", "recent_times"]
     yield pd.DataFrame([(*key, times[0], tracks, times)], columns=columns)
+
+
+def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce plays to their number per listener and track."""
+    for plays in batches:
+        counts = Counter(zip(plays["user_id"], plays["track_key"]))
+        yield pd.DataFrame([(*pair, n) for pair, n in counts.items()], columns=["user_id", "track_key", "plays"])
+
+
+def update_heard(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add counts to a listener's plays per track. Gives all of these if any of the counts was ``streamed``."""
+    heard, has_played = Counter(dict(zip(*(state.getOption or ())))), False
+    for counts in batches:
+        has_played |= counts["streamed"].any()
+        for track, plays in zip(counts["track_key"], counts["plays"].tolist()):
+            heard[track] += plays
+    tracks, plays = list(heard), list(heard.values())
+    state.update((tracks, plays))
+    if has_played:
+        yield pd.DataFrame({"user_id": key[0], "track_key": tracks, "plays": plays})

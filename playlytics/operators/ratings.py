@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.functions.text import is_filled
@@ -33,9 +33,14 @@ class RatingMatrix:
     track_count: int
 
 
+def has_pair() -> Column:
+    """Whether a play names both its listener and its track."""
+    return is_filled("user_id") & is_filled("track_key")
+
+
 def user_track_counts(plays: DataFrame) -> DataFrame:
     """Plays by listener and track, of the plays that have both."""
-    return count_plays(plays.where(is_filled("user_id") & is_filled("track_key")), *PAIR)
+    return count_plays(plays.where(has_pair()), *PAIR)
 
 
 def listeners_per_track(counts: DataFrame) -> DataFrame:

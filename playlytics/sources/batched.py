@@ -68,6 +68,10 @@ class AppendTable:
         if not self.is_seeded():
             self.append(rows, _SEED)
 
+    def stream_seed(self) -> DataFrame:
+        """A stream that delivers the table's first content with its first batch, to fill Spark's state store."""
+        return self.spark.readStream.schema(self.schema).parquet(self._folder(_Span(_SEED, _SEED)))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows as the given batch, or as the next one."""
         self._write_batch(rows, batch_id, F.lit(False))

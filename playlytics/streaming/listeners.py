@@ -5,20 +5,18 @@ Those are merged with what Spark's state store holds for the listeners they touc
 therefore never reads the table, and no play is too late to count.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from playlytics.functions.times import format_epoch_second
 from playlytics.kernels.listeners import latest_plays, to_spans, update_latest, update_sessions
 from playlytics.operators.plays import PLAY_IDENTITY, with_second
 from playlytics.operators.sessions import SESSION_GAP
 from playlytics.sources.batched import KeyedTable
-from playlytics.streaming.runner import Schedule, start_batches
+from playlytics.streaming.runner import Schedule, start_batches, with_state
 
 _SPAN = "user_id string, started bigint, ended bigint, plays bigint"
 _LAST_PLAYED = "user_id string, last_played_at string, recent_tracks array<string>, recent_times array<string>"
@@ -42,7 +40,8 @@ def start_sessions(
     plays = with_second(messages.select("user_id", "played_at").dropna()).drop("played_at")
     spans = plays.mapInPandas(lambda batches: to_spans(gap, batches), _SPAN)
     state = "starts array<bigint>, ends array<bigint>, plays array<bigint>"
-    return start_batches(_per_listener(spans, partial(update_sessions, gap), _SPAN, state), store, table, schedule)
+    sessions = with_state(spans, "user_id", partial(update_sessions, gap), _SPAN, state)
+    return start_batches(sessions, store, table, schedule)
 
 
 def open_last_played(spark: SparkSession, path: str) -> KeyedTable:
@@ -54,9 +53,6 @@ def start_last_played(messages: DataFrame, table: KeyedTable, schedule: Schedule
     """Keep each listener's ``n`` latest plays current, by play time rather than by arrival."""
     plays = with_second(messages.select(*PLAY_IDENTITY).dropna()).drop("second")
     latest = plays.mapInPandas(lambda batches: latest_plays(n, batches), plays.schema)
-    lists = _per_listener(latest, partial(update_latest, n), _LAST_PLAYED, "times array<string>, tracks array<string>")
+    state = "times array<string>, tracks array<string>"
+    lists = with_state(latest, "user_id", partial(update_latest, n), _LAST_PLAYED, state)
     return start_batches(lists, table.upsert, table, schedule)
-
-
-def _per_listener(rows: DataFrame, update: Callable, result: str, state: str) -> DataFrame:
-    return rows.groupBy("user_id").applyInPandasWithState(update, result, state, "update", GroupStateTimeout.NoTimeout)

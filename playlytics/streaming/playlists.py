@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlytics.kernels.playlists import update_playlist
 from playlytics.operators.frames import stack
 from playlytics.operators.ordered import OrderedGroups
-from playlytics.operators.playlists import apply_commands, is_change, list_or_empty
+from playlytics.operators.playlists import is_change, list_or_empty
 from playlytics.operators.ratings import PAIR
-from playlytics.schemas import PLAYLIST, PLAYLIST_COMMAND
+from playlytics.schemas import PLAYLIST
 from playlytics.sources.batched import AppendTable, KeyedTable
-from playlytics.streaming.runner import Schedule, start_batches
-from playlytics.workspace import materialize, materialize_with
+from playlytics.streaming.runner import Schedule, start_batches, with_state
 
 _MICROS_PER_SECOND = 1_000_000
+_BEFORE_ALL_COMMANDS = -(2**63)
+
+# What an insert gives a playlist. It is kept as JSON, so that its time and nulls pass through Python untouched.
+_OPENING = "user_id string, playlist_name string, tracks array<string>, micros bigint"
 
 # A play has a `message_id`; an addition has a `command_id`.
 _PLAY_OR_ADDITION = (
@@ -23,7 +27,7 @@ _PLAY_OR_ADDITION = (
 
 def open_synced_playlists(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_playlist_sync``."""
-    return KeyedTable(spark, path, PLAYLIST, ["playlist_id"], lookup_by=["playlist_id"])
+    return KeyedTable(spark, path, PLAYLIST, ["playlist_id"])
 
 
 def start_playlist_sync(
@@ -31,28 +35,29 @@ def start_playlist_sync(
 ) -> StreamingQuery:
     """Keep the playlists as if every command had been applied once, in the order of its id.
 
-    Commands that come in order are applied to the stored row. The starting ``playlists`` and all
-    commands are kept beside the table, so that a playlist can be rebuilt after a late or repeated one.
+    Spark's state store holds each playlist's commands since its last delete, which take about as
+    much room as its row. So a batch, late commands included, costs what it writes and reads no table.
+    The starting ``playlists`` are read only on the first start, as inserts that precede all commands.
     """
-    origin = AppendTable(table.spark, f"{table.path}/origin", PLAYLIST, lookup_by=table.keys)
-    journal = AppendTable(table.spark, f"{table.path}/journal", PLAYLIST_COMMAND, lookup_by=table.keys)
-    origin.seed(playlists.withColumn("tracks", list_or_empty("tracks")))
-    table.seed(origin.read())
+    origin = AppendTable(table.spark, f"{table.path}/origin", PLAYLIST)
+    origin.seed(playlists)
+    stored = origin.stream_seed().withColumnRenamed("created_at", "issued_at").withColumn("op", F.lit("insert"))
+    opening = F.to_json(F.struct("user_id", "playlist_name", "tracks", F.unix_micros("issued_at").alias("micros")))
+    changes = stack(stored, commands).where(is_change()).select(
+        "playlist_id",
+        F.coalesce("command_id", F.lit(_BEFORE_ALL_COMMANDS)).alias("command_id"),
+        "op",
+        F.when(F.col("op") == "append", F.col("track_key")).otherwise(opening).alias("detail"),
+    )
+    state = "command_ids array<bigint>, ops array<string>, details array<string>"
+    outcome = "playlist_id string, opening string, added array<string>"
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.groupBy("playlist_id").agg(F.min("command_id").alias("first"))
-        recent = journal.lookup(touched, within=F.col("command_id") >= batch.agg(F.min("command_id")).first()[0])
-        applied = recent.groupBy("playlist_id").agg(F.max("command_id").alias("last")).join(touched, "playlist_id")
-        late, found = materialize_with(applied.where(F.col("last") >= F.col("first")), playlists=F.count("*"))
-        journal.append(batch.distinct(), batch_id)
-        start, changes = table.lookup(touched), batch
-        if found["playlists"]:
-            start = stack(start.join(late, "playlist_id", "left_anti"), origin.lookup(late))
-            changes = materialize(stack(batch, journal.lookup(late)))
-        changed = apply_commands(materialize(start), changes)
-        table.upsert(changed.join(touched, "playlist_id", "right"), batch_id, delete_if=F.isnull("tracks"))
-
-    return start_batches(commands.where(is_change()), store, table, schedule)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        opened = changed.withColumn("opening", F.from_json("opening", _OPENING)).select("*", "opening.*")
+        rest = {"tracks": F.concat(list_or_empty("tracks"), "added"), "created_at": F.timestamp_micros("micros")}
+        table.upsert(opened.withColumns(rest), batch_id, delete_if=F.isnull("opening"))
+
+    return start_batches(with_state(changes, "playlist_id", update_playlist, outcome, state), store, table, schedule)
 
 
 def open_prompted_additions(spark: SparkSession, path: str) -> KeyedTable:

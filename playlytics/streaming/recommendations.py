@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlytics.kernels.listeners import count_pairs, update_heard
 from playlytics.operators.frames import list_in_order
-from playlytics.operators.ratings import user_track_counts, with_rating
+from playlytics.operators.ratings import PAIR, has_pair, user_track_counts, with_rating
 from playlytics.operators.recommend import best_unheard, track_index
 from playlytics.operators.taste import TasteModel, fold_in, gram_matrix
-from playlytics.sources.batched import KeyedTable
-from playlytics.streaming.runner import Schedule, start_batches
-from playlytics.streaming.totals import open_pair_totals
+from playlytics.sources.batched import AppendTable, KeyedTable
+from playlytics.streaming.runner import Schedule, start_batches, with_state
 from playlytics.workspace import materialize
 
+_COUNTS = "user_id string, track_key string, plays bigint"
+
 
 def open_live_recommendations(spark: SparkSession, path: str) -> KeyedTable:
     """The table of ``start_recommendation_refresh``. ``refreshed`` is false while a list dates from training."""
@@ -30,9 +32,12 @@ def start_recommendation_refresh(
 
     The listeners of a batch are fitted again to all their plays, with the model's track factors
     held fixed. So newcomers get a list at once, and a track leaves a list as soon as it is played.
-    ``history`` is what the model was trained on; it is read only on the first start.
+
+    ``history`` is what the model was trained on; it is read only on the first start. From then on
+    Spark's state store holds each listener's plays per track, so a batch reads those of its own
+    listeners and no table. Every task counts its plays first, so a busy account shuffles few rows.
     """
-    totals = open_pair_totals(table.spark, f"{table.path}/plays")
+    trained = AppendTable(table.spark, f"{table.path}/history", _COUNTS)
     index, gram = track_index(model.tracks), gram_matrix(model)
 
     def documents(users: DataFrame, heard: DataFrame, refreshed: bool) -> DataFrame:
@@ -42,12 +47,13 @@ def start_recommendation_refresh(
             {"known_tracks": F.col("pairs"), "refreshed": F.lit(refreshed)}
         )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        totals.stream.upsert(changed, batch_id)
-        heard = materialize(totals.lookup(changed))
+    def store(heard: DataFrame, batch_id: int) -> None:
         table.upsert(documents(materialize(fold_in(with_rating(heard), model, gram)), heard, True), batch_id)
 
-    totals.history.seed(user_track_counts(history))
+    trained.seed(user_track_counts(history))
     if not table.is_seeded():
-        table.seed(documents(model.users, totals.history.read(), False))
-    return start_batches(user_track_counts(messages), store, table, schedule)
+        table.seed(documents(model.users, trained.read(), False))
+    played = messages.where(has_pair()).select(*PAIR).mapInPandas(lambda batches: count_pairs(batches), _COUNTS)
+    counts = trained.stream_seed().withColumn("streamed", F.lit(False)).union(played.select("*", F.lit(True)))
+    heard = with_state(counts, "user_id", update_heard, _COUNTS, "tracks array<string>, plays array<bigint>")
+    return start_batches(heard, store, table, schedule)

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from playlytics import filesystem
 from playlytics.sources.batched import AppendTable
@@ -74,6 +75,11 @@ def start_batches(
     return schedule.start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(on_batch))
 
 
+def with_state(rows: DataFrame, key: str, update: Callable, result: str, state: str) -> DataFrame:
+    """What ``update`` gives for each key of a batch, from its rows and the ``state`` that is kept for it for good."""
+    return rows.groupBy(key).applyInPandasWithState(update, result, state, "update", GroupStateTimeout.NoTimeout)
+
+
 def run_backlog(start: Callable[..., StreamingQuery], stream: DataFrame, target: Any, *further: Any) -> None:
     """Run one of the ``start_`` functions over the waiting records, with a checkpoint for this run only."""
     await_reporting_losses(start(stream, target, Schedule.once(scratch_folder(stream.sparkSession)), *further))

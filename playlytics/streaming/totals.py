@@ -22,18 +22,12 @@ class PlayTotals:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         schema = f"{string_columns(*keys)}, plays bigint"
-        self.history = KeyedTable(spark, f"{path}/history", schema, keys, lookup_by=keys[:1])
-        self.stream = KeyedTable(spark, f"{path}/stream", schema, keys, lookup_by=keys[:1])
+        self.history = KeyedTable(spark, f"{path}/history", schema, keys)
+        self.stream = KeyedTable(spark, f"{path}/stream", schema, keys)
 
     def read(self) -> DataFrame:
         """One row per key, with ``history_plays``, ``stream_plays`` and their sum, ``plays``."""
-        return self._add(self.history.read(), self.stream.read())
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The same for the rows that match a row of ``wanted`` in the first column of the key."""
-        return self._add(self.history.lookup(wanted), self.stream.lookup(wanted))
-
-    def _add(self, history: DataFrame, stream: DataFrame) -> DataFrame:
+        history, stream = self.history.read(), self.stream.read()
         parts = history.withColumnRenamed("plays", "history_plays"), stream.withColumnRenamed("plays", "stream_plays")
         return add_up(self.stream.keys, *parts).withColumn("plays", F.col("history_plays") + F.col("stream_plays"))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from playlytics.operators import recommend, taste
+from playlytics.operators.messages import decode_messages
 from playlytics.operators.ratings import user_track_counts
 from playlytics.operators.taste import ModelSettings, TasteModel
 from playlytics.plans import recommendations as jobs
@@ -16,9 +17,13 @@ from playlytics.queries import recommendations as queries
 from playlytics.queries import sql_terms as terms
 from playlytics.queries.playlists import extend_playlists
 from playlytics.queries.serving import stream_recommendation_refresh
+from playlytics.sources.batched import AppendTable
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import ParquetTable
-from tests.builders import listens, write_lines
+from playlytics.sources.topics import FolderTopic
+from playlytics.streaming.recommendations import open_live_recommendations, start_recommendation_refresh
+from playlytics.streaming.runner import Schedule
+from tests.builders import listens, message, table, write_lines
 from tests.comparison import open_database
 
 
@@ -192,6 +197,28 @@ def test_streamed_plays_refresh_their_listeners_only(rows_of, sample, dense):
         assert scores(entries) == pytest.approx(scores(dense.best(factors, plays[user])), rel=1e-4)
 
 
+def test_a_restarted_refresh_remembers_earlier_plays_without_reading_a_table(spark, dense, tmp_path, monkeypatch):
+    topic, lists = FolderTopic(spark, f"{tmp_path}/topic"), open_live_recommendations(spark, f"{tmp_path}/lists")
+    first, second, third = dense.keys[:3]
+    history = listens(spark, [("new", first), ("new", first), ("quiet", second)])
+
+    def deliver(*tracks: str) -> int:
+        topic.deliver(table(spark, "play_messages", [message(0, user_id="new", track_key=key) for key in tracks]))
+        messages, schedule = decode_messages(topic.subscribe()), Schedule.once(f"{tmp_path}/progress")
+        query = start_recommendation_refresh(messages, lists, schedule, history, dense.model)
+        query.awaitTermination()
+        return query.lastProgress.numInputRows
+
+    deliver(first, second)
+    monkeypatch.delattr(AppendTable, "_stored")
+    assert deliver(second, third) == 2
+    monkeypatch.undo()
+
+    (refreshed,) = lists.read().where("refreshed").collect()
+    assert (refreshed.user_id, refreshed.known_tracks) == ("new", 3)
+    assert refreshed.factors == pytest.approx(dense.fitted_to({first: 3, second: 2, third: 1}), rel=1e-4, abs=1e-7)
+
+
 def test_similar_tracks_are_the_nearest_by_cosine(dense):
     directions = dense.tracks / np.linalg.norm(dense.tracks, axis=1, keepdims=True)
     cosines = directions @ directions.T

@@ -10,7 +10,7 @@ from playlytics.operators.messages import decode_messages
 from playlytics.plans.publishing import PublishReport, publish_live_plays
 from playlytics.queries import live, serving
 from playlytics.queries import sql_terms as terms
-from playlytics.schemas import PLAY_MESSAGE
+from playlytics.schemas import PLAY_MESSAGE, PLAYLIST_COMMAND
 from playlytics.sources.batched import AppendTable
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.topics import FolderTopic
@@ -20,7 +20,7 @@ from tests.builders import command, message, table, tuples, write_lines
 from tests.comparison import assert_matches_sql, open_database
 
 NEVER_LATE = "--lateness", "1000 days"
-LOOKING_UP = "live-leaderboard", "sync-playlists", "adds-after-play"
+LOOKING_UP = "live-leaderboard", "adds-after-play"
 
 
 @pytest.fixture
@@ -124,6 +124,29 @@ def test_a_late_command_takes_its_proper_place(spark, odd, run_in_parts):
     assert_matches_sql(stored, open_database(odd), serving.STREAM_PLAYLIST_SYNC_SQL)
 
 
+def test_a_batch_of_many_playlists_reads_and_writes_only_those(spark, tmp_path, monkeypatch):
+    stored = table(spark, "playlists", [{"playlist_id": f"p{number}", "tracks": ["a"]} for number in range(15_000)])
+    synced = playlists.open_synced_playlists(spark, f"{tmp_path}/table")
+
+    def deliver(*commands: tuple):
+        rows = [dict(zip(("command_id", "op", "playlist_id", "track_key"), command)) for command in commands]
+        table(spark, "playlist_commands", rows).write.mode("append").parquet(f"{tmp_path}/commands")
+        stream = spark.readStream.schema(PLAYLIST_COMMAND).parquet(f"{tmp_path}/commands")
+        query = playlists.start_playlist_sync(stream, synced, Schedule.once(f"{tmp_path}/progress"), stored)
+        query.awaitTermination()
+        return query.lastProgress
+
+    monkeypatch.delattr(AppendTable, "_stored")
+    deliver((1, "append", "p0", "b"), (4, "insert", "p0"), (5, "append", "p0", "c"), (7, "delete", "p1"))
+    appends = [(10 + number, "append", f"p{number}", "z") for number in range(10_001)]
+    progress = deliver((3, "delete", "p0"), (6, "insert", "p1"), *appends)
+    monkeypatch.undo()
+
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (10_003, 10_001)
+    others = {f"p{number}": ["a", "z"] if number <= 10_000 else ["a"] for number in range(2, 15_000)}
+    assert dict(tuples(synced.read(), "playlist_id", "tracks")) == {"p0": ["c", "z"], **others}
+
+
 def test_a_late_play_corrects_the_match_of_an_addition(spark, odd, run_in_parts, tmp_path):
     stored = playlists.open_prompted_additions(spark, run_in_parts("adds-after-play", tmp_path / "playlist_commands"))
     assert_matches_sql(stored.read(), open_database(odd), serving.STREAM_ADDS_AFTER_PLAY_SQL)
