@@ -15,7 +15,7 @@ from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.topics import FolderTopic
 from playlytics.streaming import lateness, live_counts
 from playlytics.streaming.replay import deliveries
-from playlytics.streaming.runner import Schedule, run_backlog, stop_after_first_records
+from playlytics.streaming.runner import Schedule, run_backlog, stop_when_drained
 from playlytics.workspace import scratch_folder, scratch_scope
 
 _WINDOW_START = f"strftime(opens, {terms.TIME_FORMAT}) AS window_start"
@@ -78,7 +78,7 @@ def live_counts_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = live_counts.open_live_counts(spark, scratch_folder(spark))
     stream = Snapshot(spark, data_dir).message_stream()
-    stop_after_first_records(live_counts.start_live_counts(stream, table, Schedule(scratch_folder(spark))))
+    stop_when_drained(live_counts.start_live_counts(stream, table, Schedule(scratch_folder(spark))))
     return table.read()
 
 

@@ -97,11 +97,9 @@ def await_reporting_losses(query: StreamingQuery) -> None:
                 reported = progress.batchId
 
 
-def stop_after_first_records(query: StreamingQuery) -> None:
-    """Stop a running stream between two batches, once it has dealt with what was waiting at its start."""
+def stop_when_drained(query: StreamingQuery) -> None:
+    """Stop a running stream once no record is waiting, however many batches a rate limit makes of them."""
     try:
-        while not query.awaitTermination(0.1):
-            if query.lastProgress is not None and not query.status["isTriggerActive"]:
-                break
+        query.processAllAvailable()
     finally:
         query.stop()
