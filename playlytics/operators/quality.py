@@ -52,6 +52,12 @@ def fingerprint(text: Column | str) -> Column:
     return total(digest.cast("decimal(38,0)"))
 
 
+def checksum(value: Column | str, where: Column | None = None) -> Column:
+    """A cheaper aggregate digest of values of any type, for comparing what was written with what is read back."""
+    digest = F.xxhash64(value).cast("decimal(38,0)")
+    return total(digest if where is None else F.when(where, digest))
+
+
 def table_fingerprint(rows: DataFrame) -> DataFrame:
     """The row count and digest of any table, to show that a regenerated copy is the same."""
     as_text = F.to_json(F.struct("*"), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
