@@ -46,5 +46,16 @@ def format_instant(instant: Column | str) -> Column:
     return format_epoch_second(F.unix_seconds(instant))
 
 
+def format_millisecond(instant: Column | str) -> Column:
+    """A timestamp as text like ``2009-04-30T23:59:59.250Z``, cut to whole milliseconds."""
+    fraction = F.format_string(".%03dZ", F.pmod(F.unix_millis(instant), 1000))
+    return F.replace(format_instant(instant), F.lit("Z"), fraction)
+
+
+def running_clock() -> Column:
+    """The time at which each row is processed. ``current_timestamp`` stands still for a whole query."""
+    return F.timestamp_millis(F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint"))
+
+
 def _if_well_formed(text: Column | str, value: Column) -> Column:
     return F.when(F.rlike(text, F.lit(_TIME_PATTERN)), value)

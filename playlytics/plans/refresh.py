@@ -11,7 +11,7 @@ from playlytics.plans.recommendations import recommend_tracks
 from playlytics.plans.statistics import history_stats
 from playlytics.schemas import WireNames
 from playlytics.session import side_by_side
-from playlytics.sources.play_files import read_lines
+from playlytics.sources.play_files import Files, read_lines
 from playlytics.sources.snapshot import Snapshot
 from playlytics.sources.tables import open_catalog, open_playlists, open_recommendations, open_table, table_address
 from playlytics.streaming.live_counts import open_live_counts, start_live_counts
@@ -57,17 +57,22 @@ def refresh_serving_tables(snapshot: Snapshot, store: ServingStore) -> DataFrame
     Batch jobs replace their tables and the stream resumes from its checkpoint, so the refresh can
     be run again after a stop at any point.
     """
-    spark, live, export = snapshot.spark, snapshot.path("live_lines"), f"{store.folder}/catalog_export"
+    archive_history(snapshot.history(), store.archive)
+    build_serving_tables(snapshot, store.archive, snapshot.path("live_lines"), store)
+    return store.counts()
+
+
+def build_serving_tables(snapshot: Snapshot, archive: Files, live: Files, store: ServingStore) -> None:
+    """Fill the five serving tables from the play files and the snapshot's messages, playlists and commands."""
+    spark, export = snapshot.spark, f"{store.folder}/catalog_export"
     messages = decode_messages(snapshot.stream("play_messages"), store.wire_names)
     stored_playlists = open_playlists(spark, snapshot.path("playlists"))
     backlog = Schedule.once(f"{store.folder}/checkpoints/live_counts")
 
-    archive_history(snapshot.history(), store.archive)
     side_by_side(
-        lambda: recommend_tracks(spark, store.archive, store.recommendations),
+        lambda: recommend_tracks(spark, archive, store.recommendations),
         lambda: start_live_counts(messages, store.live_counts, backlog).awaitTermination(),
-        lambda: build_catalog(spark, store.archive, live, store.catalog, export, store.wire_names),
-        lambda: history_stats(spark, store.archive, store.history_stats, wire_names=store.wire_names),
+        lambda: build_catalog(spark, archive, live, store.catalog, export, store.wire_names),
+        lambda: history_stats(spark, archive, store.history_stats, wire_names=store.wire_names),
         lambda: apply_playlist_commands(stored_playlists, snapshot.table("playlist_commands"), store.playlists),
     )
-    return store.counts()

@@ -9,7 +9,7 @@ from playlytics.operators import charts, words
 from playlytics.operators.frames import add_up
 from playlytics.operators.quality import table_fingerprint
 from playlytics.plans.reports import reported
-from playlytics.schemas import KEYED_PLAY, WireNames, on_the_wire
+from playlytics.schemas import KEYED_PLAY, STATISTIC_KINDS, WireNames, on_the_wire
 from playlytics.sources.batched import AppendTable
 from playlytics.sources.play_files import Files, read_history, read_lines
 from playlytics.sources.tables import Table
@@ -32,7 +32,7 @@ def history_stats(
     ``wire_names`` may give other names to the three values of ``kind``.
     """
     stats = charts.history_stats(read_history(spark, archive_path), n)
-    artists, tracks, hours = on_the_wire(("top_artists", "top_tracks", "plays_per_hour"), wire_names).values()
+    artists, tracks, hours = on_the_wire(STATISTIC_KINDS, wire_names).values()
     table.replace(_of_kind(artists, stats.top_artists))
     table.append(_of_kind(tracks, stats.top_tracks))
     table.append(_of_kind(hours, stats.plays_per_hour))

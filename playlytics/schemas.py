@@ -7,6 +7,30 @@ from pyspark.sql.types import StringType, StructField, StructType
 # Maps a column to its name in messages and documents, for systems that call the fields something else.
 WireNames = Mapping[str, str] | None
 
+# The values of `kind` in the statistics table.
+STATISTIC_KINDS = ("top_artists", "top_tracks", "plays_per_hour")
+
+# What the applications that read exported documents call the fields and the kinds of statistics.
+APPLICATION_NAMES = {
+    "track_key": "cle_musique",
+    "artist_name": "nom_artiste",
+    "track_name": "nom_musique",
+    "playlist_name": "nom",
+    "tracks": "musiques",
+    "created_at": "date_creation",
+    "kind": "type",
+    "rank": "rang",
+    "hour": "heure",
+    "plays": "nb_ecoutes",
+    "window_start": "fenetre_debut",
+    "window_end": "fenetre_fin",
+    "computed_at": "date_calcul",
+    "recommendations": "recommandations",
+    "top_artists": "top_artistes",
+    "top_tracks": "top_musiques",
+    "plays_per_hour": "ecoutes_par_heure",
+}
+
 
 def on_the_wire(names: Iterable[str], wire_names: WireNames) -> dict[str, str]:
     """Each name with its name on the wire, which by default is the same."""

@@ -78,22 +78,22 @@ class DocumentTable:
         documents = self.spark.read.format("mongodb").option("connection.uri", self.address).load()
         if len(self.keys) > 1:
             documents = documents.drop("_id")
-        return _renamed(documents, _inverse(self._top_names), _inverse(self.wire_names))
-
-    @property
-    def _top_names(self) -> Mapping[str, str]:
-        return {**self.wire_names, self.keys[0]: "_id"} if len(self.keys) == 1 else self.wire_names
+        return _renamed(documents, _inverse(_top_names(self.keys, self.wire_names)), _inverse(self.wire_names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        renamed = _renamed(rows, self._top_names, self.wire_names)
-        if len(self.keys) > 1:
-            renamed = renamed.withColumn("_id", F.struct(*on_the_wire(self.keys, self.wire_names).values()))
-        return renamed.write.format("mongodb").option("connection.uri", self.address)
+        documents = as_documents(rows, self.keys, self.wire_names)
+        return documents.write.format("mongodb").option("connection.uri", self.address)
 
 
 Table = ParquetTable | DocumentTable
 
 
+def as_documents(rows: DataFrame, keys: Sequence[str], wire_names: Mapping[str, str]) -> DataFrame:
+    """The rows with their fields renamed at any depth. A single key becomes ``_id``, and several are copied into it."""
+    renamed = _renamed(rows, _top_names(keys, wire_names), wire_names)
+    return renamed.withColumn("_id", F.struct(*on_the_wire(keys, wire_names).values())) if len(keys) > 1 else renamed
+
+
 def is_document_store(address: str) -> bool:
     """Whether the address names a MongoDB database or collection."""
     return urlsplit(address).scheme in _DOCUMENT_SCHEMES
@@ -134,6 +134,10 @@ def table_address(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
+def _top_names(keys: Sequence[str], wire_names: Mapping[str, str]) -> Mapping[str, str]:
+    return {**wire_names, keys[0]: "_id"} if len(keys) == 1 else wire_names
+
+
 def _renamed(rows: DataFrame, columns: Mapping[str, str], inner_fields: Mapping[str, str]) -> DataFrame:
     def retyped(kind: DataType) -> DataType:
         if isinstance(kind, ArrayType):
