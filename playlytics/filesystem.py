@@ -33,12 +33,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
 class TemporaryFolder:
     """A newly made folder with a random name. It is removed at the latest when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch") -> None:
+        self._spark, self.path = spark, f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def keep_as(self, path: str) -> None:
+        """Give the folder a lasting name, which must be new."""
+        if not self._system.rename(self._location, _resolve(self._spark, path)[1]):
+            raise OSError(f"Could not rename {self.path} to {path}")
+        self._system.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)

@@ -3,8 +3,10 @@
 Both yield ``message_id``, ``arrived_at``, ``msg_key`` and ``msg_value``.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,30 +31,38 @@ Encoder = Callable[[DataFrame], DataFrame]
 class FolderTopic:
     """Records in Parquet files. A new subscriber starts with the files that are already there."""
 
+    publishes_at_once: ClassVar[bool] = True
+
     spark: SparkSession
     path: str
 
     def subscribe(self) -> DataFrame:
         """The records as a stream."""
         filesystem.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(TOPIC_RECORD).parquet(self.path)
+        return self.spark.readStream.schema(TOPIC_RECORD).parquet(self.path, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """All records so far."""
         filesystem.make_folder(self.spark, self.path)
-        return self.spark.read.schema(TOPIC_RECORD).parquet(self.path)
+        return self.spark.read.schema(TOPIC_RECORD).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, order: str, encode: Encoder = lambda rows: rows) -> int:
-        """Append messages, with ids that rise in the given order. Returns how many were sent."""
+        """Append messages, with ids that rise in the given order. Returns how many were sent.
+
+        They are written to a hidden folder, which is then renamed. Where renaming is atomic, a
+        subscriber therefore never sees the later messages without the earlier ones.
+        """
         first_id = self.read().agg(F.coalesce(F.max("message_id") + 1, F.lit(0))).scalar()
-        records = encode(messages).select(order, "msg_key", "msg_value").orderBy(order).select(
+        records = encode(messages.orderBy(order)).select(
             (first_id + F.monotonically_increasing_id()).alias("message_id"),
             F.current_timestamp().alias("arrived_at"),
             "msg_key",
             "msg_value",
         )
         records, sent = observed(records, messages=F.count("*"))
-        self.deliver(records)
+        pending = filesystem.TemporaryFolder(self.spark, self.path, prefix="_pending")
+        records.write.mode("append").parquet(pending.path)
+        pending.keep_as(f"{self.path}/published-{uuid.uuid4().hex}")
         return sent.get["messages"]
 
     def deliver(self, records: DataFrame) -> None:
@@ -64,6 +74,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a broker. It needs Spark's Kafka connector on the class path, which also gets the ``options``."""
 
+    publishes_at_once: ClassVar[bool] = False
+
     spark: SparkSession
     servers: str
     name: str
