@@ -44,6 +44,8 @@ def _declare(parser: argparse.ArgumentParser, target: Callable) -> None:
             _declare(parser, kind)
         elif kind is bool:
             parser.add_argument(option, action="store_true")
+        elif kind == list[str]:
+            parser.add_argument(parameter.name, nargs="+")
         elif parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=_CONVERTERS[kind])
         else:

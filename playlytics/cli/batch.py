@@ -16,11 +16,12 @@ from playlytics.operators.recommend import preview
 from playlytics.operators.taste import ModelSettings
 from playlytics.plans import archive as archive_jobs
 from playlytics.plans import catalog as catalog_jobs
+from playlytics.plans import erasure, live_replay, preparation, publishing, recommendations, statistics
 from playlytics.plans import playlists as playlist_jobs
-from playlytics.plans import preparation, publishing, recommendations, statistics
+from playlytics.plans.export import export_serving_documents
 from playlytics.plans.refresh import ServingStore, refresh_serving_tables
 from playlytics.queries.directory import all_queries
-from playlytics.schemas import CUTOFF, PLAYLIST_COMMAND, WireNames
+from playlytics.schemas import APPLICATION_NAMES, CUTOFF, PLAYLIST_COMMAND, WireNames
 from playlytics.sources.models import load_model
 from playlytics.sources.play_files import read_history, read_live_plays
 from playlytics.sources.snapshot import Snapshot
@@ -197,6 +198,24 @@ def publish(spark: SparkSession, live: str, topic: str, limit: int | None = None
     publishing.publish_live_plays(spark, live, open_topic(spark, topic), limit, wire_names)
 
 
+def replay(
+    spark: SparkSession,
+    live: str,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    pace: live_replay.Pace,
+    wire_names: WireNames = None,
+) -> None:
+    """Publish a live slice while the live counts run, and end when every message is counted.
+
+    With ``--start``, send time advances from there by a second every ``--rate`` messages. Without it,
+    messages carry the clock.
+    """
+    target = open_live_counts(spark, table, wire_names)
+    live_replay.replay_live_slice(spark, live, open_topic(spark, topic), target, checkpoint, pace, wire_names)
+
+
 def check_live_counts(
     spark: SparkSession, topic: str, table: str, windows: SlidingWindows, wire_names: WireNames = None
 ) -> DataFrame:
@@ -217,6 +236,30 @@ def count_tables(spark: SparkSession, folder: str, store: str | None = None, wir
     return ServingStore(spark, folder, store, wire_names).counts()
 
 
+def export_documents(
+    spark: SparkSession,
+    folder: str,
+    export: str,
+    store: str | None = None,
+    wire_names: WireNames = None,
+    export_names: WireNames = None,
+) -> DataFrame:
+    """Export the five serving tables of a refresh as JSON documents, and count those that load back.
+
+    ``--wire-names`` are the names in the store. ``--export-names`` replaces the applications' usual names.
+    """
+    names = APPLICATION_NAMES if export_names is None else export_names
+    documents = export_serving_documents(ServingStore(spark, folder, store, wire_names), export, names)
+    return documents.groupBy("table_name").count()
+
+
+def erase_listeners(
+    spark: SparkSession, snapshot: str, target: str, user_ids: list[str], wire_names: WireNames = None
+) -> DataFrame:
+    """Copy a snapshot's logs, history, messages and playlists without the rows of some accounts."""
+    return erasure.erase_listeners(Snapshot(spark, snapshot), Snapshot(spark, target), user_ids, wire_names)
+
+
 def query(spark: SparkSession, name: str, snapshot: str) -> DataFrame:
     """Run any of the named queries on a snapshot."""
     queries = all_queries()
@@ -250,8 +293,11 @@ COMMANDS = (
     find_playlists,
     extend_playlists,
     publish,
+    replay,
     check_live_counts,
     refresh,
     count_tables,
+    export_documents,
+    erase_listeners,
     query,
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions.times import format_epoch_second
 from playlytics.operators import messages
-from playlytics.plans import publishing
+from playlytics.plans import live_replay, publishing
 from playlytics.queries import sql_terms as terms
 from playlytics.schemas import PLAY_MESSAGE
 from playlytics.sources.batched import AppendTable
@@ -18,6 +18,8 @@ from playlytics.streaming.replay import deliveries
 from playlytics.streaming.runner import Schedule, run_backlog, stop_when_drained
 from playlytics.workspace import scratch_folder, scratch_scope
 
+REPLAY_PACE = live_replay.Pace(start="2025-03-10T18:00:00Z", rate=20)
+
 _WINDOW_START = f"strftime(opens, {terms.TIME_FORMAT}) AS window_start"
 _WINDOW_END = f"strftime(opens + INTERVAL 5 MINUTE, {terms.TIME_FORMAT}) AS window_end"
 
@@ -70,6 +72,28 @@ def live_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_TRACK_COUNTS_SQL = SLIDING_COUNTS_SQL
 
 
+def replay_live_slice(spark: SparkSession, data_dir: str, pace: live_replay.Pace = REPLAY_PACE) -> DataFrame:
+    """The stored live counts after the live slice was published, with an advancing send time, to the running stream."""
+    table = live_counts.open_live_counts(spark, scratch_folder(spark))
+    with scratch_scope():
+        live, topic = Snapshot(spark, data_dir).line_files("live_lines"), FolderTopic(spark, scratch_folder(spark))
+        live_replay.replay_live_slice(spark, live, topic, table, scratch_folder(spark), pace)
+    return table.read()
+
+
+REPLAY_LIVE_SLICE_SQL = f"""
+WITH sent AS (
+    SELECT f[4] AS artist_name, f[6] AS track_name, f[7] AS track_key,
+           strptime('{REPLAY_PACE.start}', {terms.TIME_FORMAT})
+           + to_seconds((row_number() OVER (ORDER BY line_no) - 1) // {REPLAY_PACE.rate}) AS send_time
+    FROM {terms.LIVE_FIELDS} WHERE len(f) = 7)
+SELECT {_WINDOW_START}, {_WINDOW_END}, track_key, min(artist_name) AS artist_name,
+       first(track_name ORDER BY artist_name, track_name) AS track_name, count(*) AS plays
+FROM (SELECT *, date_trunc('minute', send_time) - to_minutes(unnest(range(5))) AS opens FROM sent)
+GROUP BY opens, track_key
+"""
+
+
 def live_counts_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counts on their deployed ten-second schedule, stopped once the waiting records are stored.
 

@@ -1,10 +1,12 @@
-"""Serving tables that streams keep current, as they stand once the backlog is worked off."""
+"""Jobs on the whole store, and the tables that streams keep current, as they stand once the backlog is worked off."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.operators.recommend import unnest_recommendations
-from playlytics.plans import refresh
+from playlytics.plans import erasure, export, refresh
 from playlytics.plans.recommendations import train_in_scratch
 from playlytics.queries import sql_terms as terms
 from playlytics.queries.catalog import BUILD_CATALOG_SQL
@@ -12,10 +14,13 @@ from playlytics.queries.charts import HISTORY_STATS_SQL
 from playlytics.queries.live import LIVE_TRACK_COUNTS_SQL
 from playlytics.queries.logs import ARCHIVE_HISTORY_SQL
 from playlytics.queries.playlists import APPLY_PLAYLIST_COMMANDS_SQL
+from playlytics.session import side_by_side
 from playlytics.sources.snapshot import Snapshot
 from playlytics.streaming import ingest, listeners, playlists, recommendations, totals
 from playlytics.streaming.runner import run_backlog
-from playlytics.workspace import scratch_folder
+from playlytics.workspace import scratch_folder, scratch_scope
+
+SHARED_ACCOUNT = "listener_00000000"
 
 
 def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +40,42 @@ FROM (SELECT user_id FROM {terms.RATED} GROUP BY 1
 """
 
 
+def export_serving_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five serving tables as JSON documents under the applications' field names, as read back from the export."""
+    snapshot, store = Snapshot(spark, data_dir), refresh.ServingStore(spark, scratch_folder(spark))
+    with scratch_scope():
+        archive, live = side_by_side(snapshot.history_files, lambda: snapshot.line_files("live_lines"))
+        refresh.build_serving_tables(snapshot, archive, live, store)
+    return export.export_serving_documents(store, scratch_folder(spark))
+
+
+def erase_listeners(spark: SparkSession, data_dir: str, user_ids: Sequence[str] = (SHARED_ACCOUNT,)) -> DataFrame:
+    """Copy the six tables that name listeners without the given accounts, and count what went and what stayed."""
+    return erasure.erase_listeners(Snapshot(spark, data_dir), Snapshot(spark, scratch_folder(spark)), user_ids)
+
+
+_IS_ERASED_LINE = f"""if(contains(line, chr(9)), split_part(line, chr(9), 1) = '{SHARED_ACCOUNT}',
+                         contains(line, '{SHARED_ACCOUNT}'))"""
+
+ERASE_LISTENERS_SQL = f"""
+WITH marked(table_name, id, erased) AS (
+    SELECT 'raw_log', line_no, {_IS_ERASED_LINE} FROM raw_log
+    UNION ALL SELECT 'play_history', seq, user_id = '{SHARED_ACCOUNT}' FROM play_history
+    UNION ALL SELECT 'live_lines', line_no, {_IS_ERASED_LINE} FROM live_lines
+    UNION ALL SELECT 'play_messages', message_id, msg_key = encode('{SHARED_ACCOUNT}') OR if(
+        readable, user_id = '{SHARED_ACCOUNT}', regexp_matches(hex(msg_value), '^(..)*' || hex('{SHARED_ACCOUNT}')))
+    FROM play_messages JOIN {terms.MESSAGES} USING (message_id)
+    UNION ALL SELECT 'playlists', 0, user_id = '{SHARED_ACCOUNT}' FROM playlists
+    UNION ALL SELECT 'playlist_commands', command_id, user_id = '{SHARED_ACCOUNT}' FROM playlist_commands)
+SELECT table_name, count(id) FILTER (erased) AS rows_removed, count(id) FILTER (erased IS NOT TRUE) AS rows_kept,
+       if(table_name = 'playlists', NULL, coalesce(sum(id) FILTER (erased IS NOT TRUE), 0))::DECIMAL(38, 0)
+       AS kept_id_sum
+FROM (SELECT unnest(['raw_log', 'play_history', 'live_lines', 'play_messages', 'playlists', 'playlist_commands'])
+             AS table_name)
+LEFT JOIN marked USING (table_name) GROUP BY 1
+"""
+
+
 def stream_all_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time plays per track: the history's totals plus the stream."""
     snapshot, table = Snapshot(spark, data_dir), totals.open_track_totals(spark, scratch_folder(spark))
