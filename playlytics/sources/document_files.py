@@ -25,7 +25,10 @@ def export_lines(documents: DataFrame, path: str) -> DataFrame:
 
 @scratch_scope()
 def export_arrays(documents: DataFrame, path: str, array_bytes: int = ARRAY_BYTES) -> DataFrame:
-    """The same with one JSON array in each file. Without documents there is one empty array."""
+    """The same with one JSON array in each file. Without documents there is one empty array.
+
+    Each document has its own line and the commas lead, so the files can also be imported line by line.
+    """
     documents = _with_tagged_dates(documents)
     texts, written = materialize_with(
         _as_text(documents), documents=F.count("*"), digest=checksum("document"), size=total(F.octet_length("document"))
@@ -33,7 +36,7 @@ def export_arrays(documents: DataFrame, path: str, array_bytes: int = ARRAY_BYTE
     files = max(1, math.ceil(written["size"] / array_bytes))
     every_file = documents.sparkSession.range(files).select(F.col("id").cast("int").alias("file"))
     dealt = stack(texts.withColumn("file", F.pmod(F.xxhash64("document"), files).cast("int")), every_file)
-    array = F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("document")), ",\n"), F.lit("\n]"))
+    array = F.concat(F.lit("[\n"), F.array_join(F.sort_array(F.collect_list("document")), "\n,"), F.lit("\n]"))
     # Hashing the file numbers could leave the first task without an array, and it would write an empty file.
     arrays = dealt.repartitionById(files, "file").groupBy("file").agg(array).drop("file")
     arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)

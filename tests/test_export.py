@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from playlytics.queries import catalog, charts, live, playlists, serving
+from playlytics.schemas import APPLICATION_NAMES
 from playlytics.sources.document_files import export_arrays, export_lines, read_documents
 from tests.builders import EVENING, command, frame, tuples
 from tests.comparison import assert_matches_sql, open_database
@@ -97,9 +98,15 @@ def test_no_file_is_left_without_an_array(spark, tmp_path, size):
     assert arrays and sum(map(len, arrays)) == size
 
 
-def test_a_second_export_replaces_the_first(spark, odd, tmp_path):
+def test_a_second_export_replaces_the_first_and_its_catalogue_imports(spark, odd, tmp_path):
     command(spark, "refresh", odd, tmp_path / "store")
     for _ in range(2):
         command(spark, "export-documents", tmp_path / "store", tmp_path / "export", "--output", tmp_path / "counts")
     stored = f"FROM ({serving.REFRESH_SERVING_TABLES_SQL}) AS counts(table_name, count) WHERE table_name <> 'archive'"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "counts")), open_database(odd), stored)
+
+    names = "--wire-names", json.dumps(APPLICATION_NAMES)
+    for layout in ([], ["--array"]):
+        command(spark, "import-catalog", tmp_path / "export/catalog.json", tmp_path / "imported", *names, *layout)
+        imported, original = (spark.read.parquet(str(tmp_path / name)) for name in ("imported", "store/catalog"))
+        assert tuples(imported) == tuples(original)
