@@ -85,6 +85,25 @@ def test_searching_cells_equals_scoring_everything(spark, monkeypatch, arrange):
     assert tuples(found, "query", "rank", "item") == sorted(expected, key=repr)
 
 
+def test_the_share_of_pairs_scored_falls_as_the_table_grows(spark, monkeypatch):
+    search_cells, scored = VectorIndex._search, []
+
+    def counting(index, probes, *others):
+        scored.append(probes.select("cell").join(index._items, "cell").count())
+        return search_cells(index, probes, *others)
+
+    def share_scored(size: int) -> float:
+        vectors = np.random.default_rng(7).normal(size=(size, 4))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        items = frame(spark, item=map(str, range(size)), vector=vectors)
+        scored.clear()
+        VectorIndex.by_direction(items).best_matches(items.toDF("query", "vector"), 10)
+        return sum(scored) / size**2
+
+    monkeypatch.setattr(VectorIndex, "_search", counting)
+    assert 0 < share_scored(10_000) < share_scored(1_000) / 2
+
+
 def test_planted_communities_are_found(spark, as_if_large):
     edges = [(f"{scene}{a}", f"{scene}{b}", 5) for scene in "abc" for a, b in itertools.combinations(range(4), 2)]
     sources, targets, weights = zip(*edges, ("a0", "b0", 1), ("c0", "b1", 1), ("x", "y", 1), ("z", "z", 9))
