@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlytics.llm import chat_template
-from playlytics.llm.common import stage, stage_lookup, stage_with
+from playlytics.llm.common import stage, stage_counted, stage_with
 from playlytics.operators.frames import broadcast_if_bounded, list_in_order, stack
 from playlytics.operators.ordered import OrderedGroups
 from playlytics.operators.skew import salted_join
+from playlytics.workspace import outliving_scope, scratch_scope
 
 # What a stretch of a path adds up: its messages, those with a score, and their scores.
 _SUMS = ("turns", "rated", "points")
@@ -30,7 +31,9 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, loss_role: str =
     first = F.min(F.struct(parent, role, text, F.col("score").cast("double").alias("score")))
     unique = messages.groupBy("conv_id", "message_id").agg(first.alias("message"))
     nodes = stage(unique.select("conv_id", "message_id", "message.*", F.monotonically_increasing_id().alias("node")))
-    steps = stage_lookup(_best_paths(nodes, branches))
+    with scratch_scope():
+        steps, count = stage_counted(_best_paths(nodes, branches))
+        steps = broadcast_if_bounded(outliving_scope(steps), count)
     return _formatted(nodes.select("node", "conv_id", "role", "text").join(steps, "node"), loss_role)
 
 

@@ -4,8 +4,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from playlytics.filesystem import names_in
 from playlytics.llm.chat import as_reply_chains, format_reply_trees
 from playlytics.llm.chat_template import read_spans, read_turns
+from playlytics.workspace import shared_folder
 from tests.llm.corpora import in_any_order, with_clashes
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id int, role string, text string, score double"
@@ -38,6 +40,14 @@ def test_the_best_branches_match_a_walk_from_every_leaf(spark, as_if_large, asse
     assert in_any_order(read) == in_any_order([*expected, (5, 1, [""])])
 
 
+def test_only_the_messages_and_the_chosen_steps_stay_stored(spark):
+    chain = spark.createDataFrame([(1, n, n - 1, "user", f"m{n}", None) for n in range(20)], MESSAGES)
+    before = set(names_in(spark, shared_folder(spark)))
+    formatted = format_reply_trees(chain)
+    assert len(set(names_in(spark, shared_folder(spark))) - before) == 2
+    assert formatted.select(read_turns("formatted")["text"]).first()[0] == [f"m{n}" for n in range(20)]
+
+
 def test_turns_and_loss_mask_survive_any_text(spark):
     chance = random.Random(1)
     pieces = ["</s>", "<s>", "[INST]", "[/INST]", "[REPLY]", "[TEXT]", "[/ROLE]", "\\", "[", "<", "\n", "$1", "🎵", "é"]
