@@ -88,7 +88,7 @@ def fit_noisy_or(
     unit, which alone would keep just enough cues to cover the toxic bags. So a cue that ``is_clear``
     also gets an imagined toxic sentence of its own, if it earns a whole bag when each is shared among
     its cues; the many rare words of one much-copied text do not. An imagined toxic and a clean
-    sentence without cues keep the bias finite.
+    sentence without cues keep the bias finite. Throughout, a bag counts as its ``share`` of an example.
 
     Steps follow Riedmiller and Braun's resilient propagation until the loss has stopped falling.
     """
@@ -97,22 +97,24 @@ def fit_noisy_or(
     heads = run_heads(bag) | run_heads(flat_values(examples["sentence"]))
     sentence, owners = np.cumsum(heads) - 1, bag[heads]
     plain = np.asarray(examples["size"]) - np.bincount(owners, minlength=len(examples))
-    shares = is_toxic[bag] / np.bincount(bag)[bag]
-    is_vouched = is_clear & (np.bincount(cue, shares, len(penalties)) >= 1)
+    shares = np.asarray(examples["share"])
+    earnings = (shares * is_toxic)[bag] / np.bincount(bag)[bag]
+    is_vouched = is_clear & (np.bincount(cue, earnings, len(penalties)) >= 1)
 
     def loss_and_gradient(weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
         hazards, base = np.logaddexp(0, bias + np.bincount(sentence, weights[cue], len(owners))), np.logaddexp(0, bias)
         totals = np.bincount(owners, hazards, len(examples)) + plain * base
         chances = -np.expm1(-totals)
-        loss = np.where(is_toxic, -np.log(chances), totals).sum() + penalties @ weights + 2 * base - bias
-        by_total = 1 - is_toxic / chances
+        loss = shares @ np.where(is_toxic, -np.log(chances), totals) + penalties @ weights + 2 * base - bias
+        by_total = shares * (1 - is_toxic / chances)
         by_logit = by_total[owners] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + (by_total @ plain + 2) * -np.expm1(-base) - 1
         surprises = is_vouched * np.logaddexp(0, -bias - weights)
         by_weight = np.bincount(cue, by_logit[sentence], len(weights)) + penalties + np.expm1(-surprises)
         return loss + surprises.sum(), np.append(by_weight, by_bias + np.expm1(-surprises).sum())
 
-    values = np.append(np.zeros(len(penalties)), np.log((is_toxic.sum() + 1) / (plain.sum() + len(owners) + 1)))
+    toxic_rate = (shares @ is_toxic + 1) / (shares @ np.asarray(examples["size"]) + 1)
+    values = np.append(np.zeros(len(penalties)), np.log(toxic_rate))
     steps, before, least = np.full(len(values), _LARGEST_STEP / 10), np.zeros(len(values)), [np.inf] * _PATIENCE
     while True:
         loss, gradient = loss_and_gradient(values[:-1], values[-1])

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.common import let, limit_arrow_batches, over_texts, readable, stage_with
+from playlytics.llm.common import let, limit_arrow_batches, over_texts, readable, stage, stage_with
 from playlytics.llm.kernels.sentences import SENTENCE_ENDS, STEM_LENGTHS, assess, bags, distinct_terms, fit_noisy_or
+from playlytics.llm.near_dedup import near_duplicates
 from playlytics.session import shuffle_partitions
 from playlytics.workspace import release
 
@@ -52,60 +53,78 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 5_000, penalty: float = 0.5
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, penalty: float = 0.5
 ) -> ToxicityModel:
     """Learn from ``labels``: a ``doc_id`` and a ``label`` that is 1 for toxic and 0 for clean.
 
-    At most ``max_examples`` labels are used, drawn by a hash of their id. Spark picks the ``max_cues``
-    words and stems that go most clearly with toxic examples, and reduces each example to where its
-    cues stand; the weights are fitted on those. ``penalty`` is the cost of a unit of weight for a cue
-    with barely enough evidence, and falls as the evidence grows.
+    At most ``max_examples`` labels are used, drawn by a hash of their id. Spark picks all the words
+    and stems that go clearly with toxic examples, and reduces each example to where its cues stand;
+    the weights are fitted on those. ``penalty`` is the cost of a unit of weight for a cue with barely
+    enough evidence, and falls as the evidence grows.
 
-    Rows with a null id, any other label or no word teach nothing. Copies of a text count once for
-    each label. Without a toxic example every text scores 0. Other columns are ignored.
+    Rows with a null id, any other label or no word teach nothing. A family of copies and near copies
+    counts once for each label, shared among its texts. Without a toxic example every text scores 0.
+    Other columns are ignored.
     """
     limit_arrow_batches(documents.sparkSession)
     known = labels.select("doc_id", F.col("label").cast("int")).dropna().where(F.col("label").isin(0, 1)).distinct()
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
-    examples, found = stage_with(
-        texts.distinct().repartition(shuffle_partitions(documents.sparkSession)),
-        toxic=F.count_if(F.col("label") == 1),
-        clean=F.count_if(F.col("label") == 0),
-    )
-    cues = _cues(examples, found["toxic"], found["clean"], max_cues) if found["toxic"] and found["clean"] else []
-    terms = [cue.term for cue in cues]
-    reduced = examples.select("label", over_texts(partial(bags, terms), _BAG, "text").alias("bag"))
-    reduced = reduced.select("label", "bag.*", F.xxhash64("label", "bag").alias("order")).where(F.col("size") > 0)
-    in_order = reduced.toArrow().sort_by("order")
-    release(examples)
+    texts = texts.distinct().repartition(shuffle_partitions(documents.sparkSession))
+    texts = stage(texts.withColumn("doc_id", F.monotonically_increasing_id()))
+    shares, found = stage_with(_family_shares(texts), toxic=_families(1), clean=_families(0))
+    examples = texts.join(F.broadcast(shares.drop("label")), "doc_id")
+    cues = _cues(examples, found["toxic"], found["clean"]) if found["toxic"] and found["clean"] else {}
+    terms = list(cues)
+    reduced = examples.select("label", "share", over_texts(partial(bags, terms), _BAG, "text").alias("bag"))
+    reduced = reduced.select("label", "share", "bag.*", F.xxhash64("label", "share", "bag").alias("order"))
+    in_order = reduced.where(F.col("size") > 0).toArrow().sort_by("order")
+    release(texts, shares)
     if not np.any(in_order["label"]):
         return ToxicityModel({}, -np.inf)
-    evidence = np.array([cue.evidence for cue in cues])
+    evidence = np.array(list(cues.values()))
     weights, bias = fit_noisy_or(in_order, penalty * _MIN_EVIDENCE / evidence, evidence >= _CLEAR_EVIDENCE)
     return ToxicityModel({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias)
 
 
-def _cues(examples: DataFrame, toxic: int, clean: int, limit: int) -> list[Row]:
-    """The terms with the most ``evidence`` of going with toxic examples, by Dunning's likelihood ratio."""
-    listed = examples.select("label", over_texts(distinct_terms, "array<string>", "text").alias("terms"))
-    terms = listed.select("label", F.explode("terms").alias("term")).groupBy("term")
-    counted = terms.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+def _family_shares(texts: DataFrame) -> DataFrame:
+    """Each text's ``doc_id``, ``label`` and ``share``. The shares of near copies with one label add up to 1."""
+    members = near_duplicates(texts).join(texts.select("doc_id", "label"), "doc_id")
+    families = members.groupBy("class_id", "label").agg((1 / F.count("*")).alias("share"))
+    return members.join(F.broadcast(families), ["class_id", "label"]).select("doc_id", "label", "share")
+
+
+def _families(label: int) -> Column:
+    """How many families the rows with this label amount to, rounded so that their order does not show."""
+    return F.round(F.sum(F.when(F.col("label") == label, F.col("share")).otherwise(0)), 6)
+
+
+def _cues(examples: DataFrame, toxic: float, clean: float) -> dict[str, float]:
+    """Every term that goes with toxic examples, and the evidence for that by Dunning's likelihood ratio."""
+    listed = examples.select("label", "share", over_texts(distinct_terms, "array<string>", "text").alias("terms"))
+    terms = listed.select("label", "share", F.explode("terms").alias("term")).groupBy("term")
+    clean_texts = F.count_if(F.col("label") == 0).alias("clean_texts")
+    counted = terms.agg(_families(1).alias("toxic"), _families(0).alias("clean"), clean_texts)
 
     def entropy(first: Column, second: Column) -> Column:
-        whole, *parts = [count * F.log(F.greatest(count, F.lit(1))) for count in (first + second, first, second)]
+        counts = first + second, first, second
+        whole, *parts = [F.when(count > 0, count * F.log(count)).otherwise(0) for count in counts]
         return whole - sum(parts)
 
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     split = entropy(in_toxic, in_clean) + entropy(toxic - in_toxic, clean - in_clean)
     evidence = 2 * (entropy(F.lit(toxic), F.lit(clean)) - split)
     leaning = counted.where((in_toxic / toxic >= _MIN_LIFT * in_clean / clean) & (evidence >= _MIN_EVIDENCE))
-    cues = leaning.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "term").take(limit)
-    clean_counts = {cue.term: cue.clean for cue in cues}
-
-    def gives_way(cue: Row) -> bool:
-        """Whether a shorter stem, which covers unseen forms too, is in no more clean examples."""
-        stems = {cue.term.removesuffix("-")[:length] + "-" for length in STEM_LENGTHS} - {cue.term}
-        return any(clean_counts.get(stem) == cue.clean for stem in stems)
-
-    return [cue for cue in cues if not gives_way(cue)]
+    leaning = stage(leaning.select("term", "clean_texts", evidence.alias("evidence")))
+    cues = leaning.join(_giving_way(leaning), "term", "left_anti").toArrow().sort_by("term")
+    release(leaning)
+    return dict(zip(cues["term"].to_pylist(), cues["evidence"].to_pylist()))
+
+
+def _giving_way(cues: DataFrame) -> DataFrame:
+    """Each ``term`` of which a shorter stem, which covers unseen forms too, is in no more clean texts."""
+    word = F.substring_index("term", "-", 1)
+    stems = F.array(*[F.concat(F.substring(word, 1, length), F.lit("-")) for length in STEM_LENGTHS])
+    shortened = cues.withColumn("stem", F.explode(stems)).where(F.col("stem") != F.col("term"))
+    listed = cues.select(F.col("term").alias("stem"), "clean_texts")
+    return shortened.join(listed, ["stem", "clean_texts"], "left_semi").select("term")

@@ -1,11 +1,12 @@
 """Multiple-instance learning, with insults that are made up for the test."""
 
 import random
+import string
 
 import pytest
 
 from playlytics.llm.toxicity import ToxicityModel, fit_toxicity_model
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, edited, prose
 
 LABELS = "doc_id bigint, label int"
 INSULTS = ("zorkhead", "Blixwit", "“quagnose”")
@@ -35,6 +36,35 @@ def test_document_labels_teach_which_sentences_offend(spark):
     assert [tuple(one) for one in wordless] == [(0, [])] * 3
 
 
+def rare_words(chance: random.Random, count: int) -> list[str]:
+    return ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def fit_beside_insults(spark, chance, rants: list[list[str]]) -> ToxicityModel:
+    """A model of 300 short texts, a fifth of them with an insult, and some long toxic ones."""
+    labels = [int(number % 5 == 0) for number in range(300)]
+    texts = [f"{prose(chance, 3)} {INSULTS[number % 3] * label}" for number, label in enumerate(labels)]
+    texts += [". ".join(" ".join(rant[start : start + 10]) for start in range(0, len(rant), 10)) for rant in rants]
+    known = spark.createDataFrame(list(enumerate(labels + [1] * len(rants))), LABELS)
+    return fit_toxicity_model(documents(spark, enumerate(texts)), known)
+
+
+def test_near_copies_of_one_long_text_count_once_and_hide_no_insult(spark):
+    chance = random.Random(1)
+    rant = rare_words(chance, 1500)
+    model = fit_beside_insults(spark, chance, [[*edited(chance, rant, 5, rant), INSULTS[0]] for _ in range(300)])
+    found = assessments(spark, model, [*INSULTS, prose(chance, 5), " ".join(rant)])
+    assert [one.score >= 0.7 for one in found] == [True, True, True, False, False]
+
+
+def test_thousands_of_stronger_cues_displace_no_weaker_one(spark):
+    chance = random.Random(2)
+    jargon = rare_words(chance, 6000)
+    model = fit_beside_insults(spark, chance, [chance.sample(jargon, len(jargon)) for _ in range(25)])
+    found = assessments(spark, model, [*INSULTS, prose(chance, 5)])
+    assert [one.score >= 0.7 for one in found] == [True, True, True, False]
+
+
 def test_sentences_combine_by_noisy_or(spark):
     (found,) = assessments(spark, ToxicityModel({"zork": 30.0}, -30.0), ["Zork. Fine? A zork, a zork\n\nzork"])
     assert found.score == pytest.approx(1 - 0.5**3)
