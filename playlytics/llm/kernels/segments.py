@@ -37,13 +37,26 @@ def probes(edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
+def graded_probes(edits: int) -> list[tuple[int, int, int, int]]:
+    """The ``probes`` of every budget from one edit to ``edits``, each with that budget in front."""
+    return [(budget, *probe) for budget in range(min(edits, 1), edits + 1) for probe in probes(budget)]
+
+
+def edit_budget(edits: int, min_chars: int, lengths: np.ndarray) -> np.ndarray:
+    """The edits that lines of these lengths allow: ``edits`` from ``min_chars`` up, and in proportion below."""
+    return np.minimum(lengths, min_chars) * edits // min_chars
+
+
 def segment_sightings(edits: int, min_chars: int, rows: pa.RecordBatch) -> Sightings:
     """Each line's segments and probes, keyed by content, segment number and the indexed line's length."""
     characters, offsets = _code_points(rows["text"])
-    shortfall, segment, shift = np.array(probes(edits)).T
-    line, probe = np.nonzero(np.diff(offsets)[:, None] - shortfall >= min_chars)
+    budget, shortfall, segment, shift = np.array(graded_probes(edits)).T
+    # Which probes fit a line of each length. All longer lines take the last row.
+    fits = edit_budget(edits, min_chars, np.arange(min_chars + edits + 1)[:, None] - shortfall) == budget
+    line, probe = np.nonzero(fits.take(np.diff(offsets), axis=0, mode="clip"))
     length, number, base = np.diff(offsets)[line] - shortfall[probe], segment[probe], offsets[line] + shift[probe]
-    starts, ends = base + length * number // (edits + 1), base + length * (number + 1) // (edits + 1)
+    parts = budget[probe] + 1
+    starts, ends = base + length * number // parts, base + length * (number + 1) // parts
     keys = salted(span_hashes(characters, starts, ends), length * (edits + 1) + number)
     roles = np.where((shortfall == 0) & (shift == 0), SEGMENT, PROBE).astype(np.int32)
     return Sightings(keys, np.asarray(rows["hash"])[line], roles[probe])
@@ -75,24 +88,28 @@ def telling_cuts(edits: int, length: int, lines: list[str]) -> list[int] | None:
     return cuts if cuts and sum(map(meetings, range(edits + 1), cuts, cuts[1:])) < allowed else None
 
 
-def echoes(edits: int, tiles: pa.ListArray) -> pa.ListArray:
-    """For each list of lines, the positions of those within ``edits`` of a line before them.
+def echoes(edits: int, min_chars: int, tiles: pa.ListArray) -> pa.ListArray:
+    """For each list of lines, the positions of those within the shorter's ``edit_budget`` of a line before them.
 
     An edit changes at most four pairs of neighbouring characters, so lines whose parity sketches of
     such pairs differ in more bits need no alignment.
     """
     lines, found = tiles.flatten(), []
     sketches = np.concatenate([_pair_sketches(lines[part]) for part in slices(lines)]).T.copy()
+    budgets = edit_budget(edits, min_chars, np.asarray(pc.utf8_length(lines)))
     for start, end in pairwise(offsets_of(np.asarray(tiles.value_lengths())).tolist()):
-        texts = lines[start:end].to_pylist()
-        found.append([later for later in range(1, len(texts)) if _is_echo(texts, sketches[:, start:end], later, edits)])
+        tile = lines[start:end].to_pylist(), sketches[:, start:end], budgets[start:end].tolist()
+        found.append([later for later in range(1, end - start) if _is_echo(*tile, later)])
     return pa.array(found, pa.list_(pa.int32()))
 
 
-def _is_echo(texts: list[str], sketches: np.ndarray, later: int, edits: int) -> bool:
+def _is_echo(texts: list[str], sketches: np.ndarray, budgets: list[int], later: int) -> bool:
     differing = np.bitwise_count(sketches[:, :later] ^ sketches[:, later, None]).sum(axis=0, dtype=np.uint16)
-    close = np.flatnonzero(differing <= 4 * edits)
-    return any(within_edits(texts[earlier], texts[later], edits) for earlier in close[differing[close].argsort()])
+    close = np.flatnonzero(differing <= 4 * budgets[later])
+    return any(
+        within_edits(texts[earlier], texts[later], min(budgets[earlier], budgets[later]))
+        for earlier in close[differing[close].argsort()]
+    )
 
 
 def _code_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,22 @@ share segments of even length, are cut again where they differ.
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm.common import id_order, let, readable, spare_name, stage, stage_counted, stage_lookup, stage_with
-from playlytics.llm.kernels.segments import PROBE, SEGMENT, echoes, probes, segment_sightings, telling_cuts
+from playlytics.llm.kernels.segments import (
+    PROBE,
+    SEGMENT,
+    echoes,
+    edit_budget,
+    graded_probes,
+    probes,
+    segment_sightings,
+    telling_cuts,
+)
 from playlytics.llm.sightings import later_sightings
 from playlytics.operators.frames import broadcast_if_bounded, stack, total
 from playlytics.operators.skew import salted_join
@@ -37,9 +47,10 @@ def dedup_lines(
     """Add a struct column ``into`` with the remaining ``text``, ``n_lines`` and the ``removed`` line numbers from 0.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by position. A line goes if an earlier
-    one, kept or not, is the same, or if both have at least ``min_chars`` characters and differ in at
-    most ``edits`` insertions, deletions and substitutions. Among shorter lines a few edits change
-    the meaning. Blank lines always stay.
+    one, kept or not, differs from it in at most ``edits`` insertions, deletions and substitutions.
+    Among short lines so many edits change the meaning, so if the shorter of the two has fewer than
+    ``min_chars`` characters, the budget falls in proportion and is rounded down. By default that is
+    two edits from 14 characters, one from 7 and none below. Blank lines always stay.
 
     Copies of a line are combined before any comparison, and the lines that share a key are compared
     in blocks of about ``block_lines``, however many they are. Where many blocks share a key, new
@@ -64,8 +75,9 @@ def dedup_lines(
     places = lines.select(F.struct("document", "number").alias("place"), "hash", "text")
     suspects = stage(salted_join(places, stage_lookup(hashes), "hash"))
     firsts = stage(suspects.groupBy("hash", "text").agg(F.min("place").alias("place")))
-    thinned = _thinned(members, firsts, edits, block_lines) if crowded else members
-    kept = firsts.select("place").join(_near_echoes(thinned, firsts, edits, block_lines), "place", "left_anti")
+    thinned = _thinned(members, firsts, edits, min_chars, block_lines) if crowded else members
+    echoing = _near_echoes(thinned, firsts, edits, min_chars, block_lines)
+    kept = firsts.select("place").join(echoing, "place", "left_anti")
     gone = suspects.select("place").join(kept, "place", "left_anti").groupBy("place.document")
     removals, found = stage_with(
         gone.agg(F.sort_array(F.collect_set("place.number")).alias("numbers")), lines=total(F.size("numbers"))
@@ -113,23 +125,24 @@ def _buckets(entries: DataFrame, block_lines: int) -> tuple[DataFrame, bool]:
     return members, found["crowded"] > 0
 
 
-def _thinned(members: DataFrame, firsts: DataFrame, edits: int, block_lines: int) -> DataFrame:
+def _thinned(members: DataFrame, firsts: DataFrame, edits: int, min_chars: int, block_lines: int) -> DataFrame:
     """The members, with crowded buckets replaced by smaller ones in which all their close pairs still meet."""
     lines = members.where("crowded").join(firsts.drop("place"), "hash")
-    cuts, count = stage_counted(_new_cuts(lines, edits))
+    cuts, count = stage_counted(_new_cuts(lines, edits, min_chars))
     if not count:
         return members
     cuts = broadcast_if_bounded(cuts, count)
     parts, crowded = _buckets(_entries_at_cuts(salted_join(lines, cuts, "key"), edits), block_lines)
     others = salted_join(members, cuts, "key", "left_anti")
-    return stack(others, _thinned(parts, firsts, edits, block_lines) if crowded else parts)
+    return stack(others, _thinned(parts, firsts, edits, min_chars, block_lines) if crowded else parts)
 
 
-def _new_cuts(lines: DataFrame, edits: int) -> DataFrame:
+def _new_cuts(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """The ``cuts`` of each bucket that they would thin out. Unless keys collide, it indexes lines of one length."""
 
     def choose(lengths: pa.Array, samples: pa.Array) -> pa.Array:
-        found = map(partial(telling_cuts, edits), lengths.to_pylist(), (sample.as_py() for sample in samples))
+        budgets = edit_budget(edits, min_chars, np.asarray(lengths)).tolist()
+        found = map(telling_cuts, budgets, lengths.to_pylist(), (sample.as_py() for sample in samples))
         return pa.array(found, pa.list_(pa.int32()))
 
     is_drawn = F.pmod("hash", F.ceil(F.col("size") / _LINES_PER_CHOICE)) == 0
@@ -147,10 +160,10 @@ def _new_cuts(lines: DataFrame, edits: int) -> DataFrame:
 def _entries_at_cuts(lines: DataFrame, edits: int) -> DataFrame:
     """Each line's segments and probes under the ``cuts`` of its bucket, keyed within that bucket."""
     cuts, segment, shift = F.col("cuts"), F.col("segment"), F.col("shift")
-    choices = F.array(*[F.struct(*map(F.lit, probe)) for probe in probes(edits)])
-    fitting = F.filter(choices, lambda probe: probe["col1"] == F.col("excess"))
-    probed = lines.withColumn("excess", F.length("text") - cuts[edits + 1])
-    probed = probed.select("*", F.inline(fitting).alias("shortfall", "segment", "shift"))
+    choices = F.array(*[F.struct(*map(F.lit, probe)) for probe in graded_probes(edits)])
+    fitting = F.filter(choices, lambda probe: (probe["col1"] == F.size(cuts) - 2) & (probe["col2"] == F.col("excess")))
+    probed = lines.withColumn("excess", F.length("text") - F.element_at(cuts, -1))
+    probed = probed.select("*", F.inline(fitting).alias("budget", "shortfall", "segment", "shift"))
     content = F.substring("text", cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])
     return probed.select(
         F.xxhash64("key", segment, content).alias("key"),
@@ -160,7 +173,7 @@ def _entries_at_cuts(lines: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _near_echoes(members: DataFrame, firsts: DataFrame, edits: int, block_lines: int) -> DataFrame:
+def _near_echoes(members: DataFrame, firsts: DataFrame, edits: int, min_chars: int, block_lines: int) -> DataFrame:
     """The ``place`` of each distinct line that is close to an earlier one. A task sees two blocks at a time."""
     blocks = F.ceil(F.col("size") / block_lines)
     own, other = F.pmod("hash", blocks), F.col("other")
@@ -168,7 +181,7 @@ def _near_echoes(members: DataFrame, firsts: DataFrame, edits: int, block_lines:
     # A block meets itself in each of its tiles, so it needs one of its own only if it is alone.
     tiles = dealt.where((own != other) | (blocks == 1)).groupBy("key", F.least(own, other), F.greatest(own, other))
     tiles = tiles.agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("lines"))
-    compare = F.arrow_udf(lambda texts: echoes(edits, texts), "array<int>").asNondeterministic()
+    compare = F.arrow_udf(lambda texts: echoes(edits, min_chars, texts), "array<int>").asNondeterministic()
     compared = tiles.select(F.col("lines.place").alias("places"), compare("lines.text").alias("echoes"))
     found = F.explode(F.transform("echoes", lambda position: F.col("places")[position]))
     return compared.select(found.alias("place")).distinct()

@@ -12,8 +12,8 @@ from tests.llm.corpora import documents, edit_distance, edited, in_any_order, pr
 
 def by_all_pairs(texts: list[str], edits: int, min_chars: int) -> list[str]:
     def echoes(line: str, earlier: str) -> bool:
-        comparable = min(len(line), len(earlier)) >= min_chars and abs(len(line) - len(earlier)) <= edits
-        return line == earlier or (comparable and edit_distance(line, earlier) <= edits)
+        budget = min(len(line), len(earlier), min_chars) * edits // min_chars
+        return line == earlier or (abs(len(line) - len(earlier)) <= budget and edit_distance(line, earlier) <= budget)
 
     seen, results = set(), []
     for text in texts:
@@ -38,6 +38,31 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, as_if_large, edits, min
     assert [row.deduped.text for row in sorted(found.collect())] == by_all_pairs(texts, edits, min_chars)
 
 
+def test_short_lines_are_allowed_fewer_edits(spark):
+    goes = {
+        "Page 12 of 340": False,
+        "Page 13 of 340": True,
+        "Page 45 of 341": False,
+        "All rights reserved": False,
+        "All rights reserved.": True,
+        "Table 1": False,
+        "Table 2": True,
+        "Fable 3": False,
+        "cat": False,
+        "car": False,
+    }
+    found = sorted(dedup_lines(documents(spark, enumerate(goes))).collect())
+    assert {row.text: bool(row.deduped.removed) for row in found} == goes
+
+
+def test_short_lines_of_one_template_lose_no_close_pair_when_cut_again(spark):
+    chance, digits = random.Random(0), "0123456789"
+    lines = [f"Ticket no {''.join(chance.choices(digits, k=chance.choice([6, 9])))}" for _ in range(120)]
+    lines += ["".join(edited(chance, line, chance.randint(1, 3), digits)) for line in lines[:60]]
+    found = dedup_lines(documents(spark, enumerate(lines)), block_lines=4)
+    assert [row.deduped.text for row in sorted(found.collect())] == by_all_pairs(lines, 3, 20)
+
+
 def test_the_lines_of_one_template_are_parted_without_losing_a_close_pair(spark, as_if_large, monkeypatch):
     chance, letters, compare, pairs = random.Random(0), "0123456é🎵", line_dedup._near_echoes, []
     lines = [f"Order {''.join(chance.choices(letters, k=10))} has been sent to you, thank you" for _ in range(2500)]
