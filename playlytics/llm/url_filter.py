@@ -1,8 +1,11 @@
 """Judging URLs by explicit rules and by the reputation of their hosts. Everything runs in the JVM."""
 
+import re
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 from statistics import NormalDist
 from typing import Literal
 
@@ -13,9 +16,6 @@ from playlytics.llm.common import stage, stage_counted, stage_with
 from playlytics.operators.frames import broadcast_if_bounded, total
 from playlytics.operators.skew import salted_join, salted_joins
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
-
 _LEVELS = ("suffix", "domain", "site")
 
 # A prior counts as at least and at most so many pages.
@@ -40,7 +40,7 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_share: float = 0.3,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffixes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each page's ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and ``bad_share_bound``.
 
@@ -48,19 +48,22 @@ def judge_urls(
     page is blocked if, with the given ``confidence``, more than ``max_bad_share`` of its host's pages
     are bad. That is learnt from ``outcomes``, labelled pages with a ``url`` and a boolean ``bad``. A
     host with few of them leans on its registered domain, a domain on its suffix and a suffix on all.
+    ``suffixes`` are rules as the Public Suffix List writes them, by default all of ``public_suffixes``.
 
     A null URL or one without ``://`` has an empty host and path and the reputation of all pages.
     Outcomes without a host or with a null ``bad`` teach nothing, and without any outcomes only
     rules block. Repeated rows are judged and counted each. Other columns are ignored.
     """
-    labelled = _located(outcomes, "bad", suffixes).where(F.isnotnull("bad") & (F.col("site") != ""))
+    suffix_labels = _suffix_labels(public_suffixes() if suffixes is None else suffixes)
+    labelled = _located(outcomes, "bad", suffix_labels).where(F.isnotnull("bad") & (F.col("site") != ""))
     tallies, sums = stage_with(
         labelled.groupBy(*_LEVELS).agg(F.count_if("bad").alias("bad"), F.count("*").alias("pages")),
         bad=total("bad"),
         pages=total("pages"),
     )
     overall = _beta(F.lit(sums["bad"] + 1.0), F.lit(sums["pages"] - sums["bad"] + 1.0))
-    judged = salted_joins(stage(_located(pages, "page_id", suffixes)), *_reputations(tallies, overall), how="left")
+    located = stage(_located(pages, "page_id", suffix_labels))
+    judged = salted_joins(located, *_reputations(tallies, overall), how="left")
 
     # An unseen host gets the prior of the nearest level that has seen any page.
     belief = F.coalesce("site_belief", "domain_belief", "suffix_belief", _around(overall, _WEAKEST_PRIOR))
@@ -83,19 +86,46 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def _located(rows: DataFrame, carried: str, suffixes: Sequence[str]) -> DataFrame:
+def public_suffixes() -> list[str]:
+    """The rules of the Public Suffix List, private domains included, from the copy beside this module."""
+    lines = files("playlytics.llm").joinpath("public_suffix_list.dat").read_text(encoding="utf-8").splitlines()
+    return [line.split()[0] for line in lines if line.strip() and not line.startswith("//")]
+
+
+def _suffix_labels(suffixes: Sequence[str]) -> Column:
+    """How many labels of the ``site`` are its suffix: by an exception, or else the longest rule, or else one."""
+    groups = defaultdict(set)
+    for rule in suffixes:
+        mark, name = re.fullmatch(r"(!|\*\.|)(.*)", rule).groups()
+        encoded = [part if part.isascii() else "xn--" + part.encode("punycode").decode() for part in name.split(".")]
+        groups[mark, len(encoded)] |= {name, ".".join(encoded)}
+    exceptions, fits = [], [F.lit(1)]
+    for (mark, labels), names in groups.items():
+        # As SQL text, thousands of names reach the JVM in one call.
+        is_listed = F.expr(f"substring_index(site, '.', {-labels}) IN ({', '.join(map(repr, sorted(names)))})")
+        if mark == "!":
+            exceptions.append(F.when(is_listed, labels - 1))
+        elif mark:
+            fits.append(F.when(is_listed & (F.substring_index("site", ".", -labels) != F.col("site")), labels + 1))
+        elif labels > 1:
+            fits.append(F.when(is_listed, labels))
+    return F.coalesce(*exceptions, F.array_max(F.array(*fits)))
+
+
+def _located(rows: DataFrame, carried: str, suffix_labels: Column) -> DataFrame:
     """Host, path and the three levels of each ``url``. The ``site`` is the host without user, port or last dot."""
     host, path = host_and_path("url")
     rows = rows.select(carried, host.alias("host"), path.alias("path"))
     rows = rows.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?\z", ""))
+    rows = rows.withColumn("labels", suffix_labels)
 
-    def last(labels: int) -> Column:
-        return F.substring_index("site", ".", -labels)
+    def last(labels: Column) -> Column:
+        return F.call_function("substring_index", F.col("site"), F.lit("."), -labels)
 
-    is_address, is_compound = F.col("site").rlike(r"^(\[|[\d.]+\z)"), last(2).isin(list(suffixes))
-    suffix = F.when(is_address, "").when(is_compound, last(2)).otherwise(last(1))
-    domain = F.when(is_address, F.col("site")).when(is_compound, last(3)).otherwise(last(2))
-    return rows.withColumns({"suffix": F.when(F.col("site") != "", suffix), "domain": domain})
+    is_address = F.col("site").rlike(r"^(\[|[\d.]+\z)")
+    suffix = F.when(is_address, "").otherwise(last(F.col("labels")))
+    domain = F.when(is_address, F.col("site")).otherwise(last(F.col("labels") + 1))
+    return rows.withColumns({"suffix": F.when(F.col("site") != "", suffix), "domain": domain}).drop("labels")
 
 
 def _reputations(tallies: DataFrame, overall: Column) -> list[tuple[DataFrame, str]]:

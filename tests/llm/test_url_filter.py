@@ -54,6 +54,18 @@ def test_hosts_lean_on_their_domain_until_their_own_record_is_long(spark, as_if_
     assert all(0 <= row.bad_share_bound < row.bad_share < 1 for row in found)
 
 
+def test_an_unseen_host_leans_on_its_own_domain_under_any_public_suffix(spark, assert_native):
+    suffixes = "gov.uk", "com.mx", "co.kr", "github.io", "k12.ca.us", "any.ck", "公司.cn", "xn--55qx5d.cn", "unlisted"
+    bad = [*(f"farm.{suffix}" for suffix in suffixes), "city.kobe.jp"]
+    good = [f"news.{suffix}" for suffix in suffixes]
+    outcomes = []
+    for number in range(3):
+        outcomes += [page for domain in bad for page in record(f"h{number}.{domain}", 19, 1)]
+        outcomes += [page for domain in good for page in record(f"h{number}.{domain}", 1, 19)]
+    found = assert_native(judge(spark, [f"http://new.{domain}/" for domain in bad + good], outcomes))
+    assert [row.verdict for row in sorted(found.collect())] == ["block"] * len(bad) + ["allow"] * len(good)
+
+
 def test_one_bad_page_moves_each_level_a_third_of_the_way(spark):
     urls = ["http://other.invalid/", "http://other.test/", "http://b.site.test/", "http://a.site.test/"]
     found = sorted(judge(spark, urls, record("a.site.test", 1, 0)).collect())
