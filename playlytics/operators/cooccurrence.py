@@ -1,17 +1,22 @@
 """How many groups two items share, exactly: listeners of two artists, or playlists of two tracks.
 
-A light group is joined with itself, which costs each of its items at most ``MAX_LIGHT_ITEMS`` rows.
-Heavy groups are never multiplied out. The items that are in the same heavy groups form a class,
-and overlaps are counted between classes instead. Two items share what their light groups give
-plus what their classes do.
+Pairs far outnumber the memberships, so they are never shuffled. Items are dealt to blocks, and every
+two blocks make a tile. A group sends its ids to the tiles in which it has a pair. There the pairs are
+counted, a few items at a time, and only those that can be in the result leave the task.
+
+Heavy groups are not multiplied out even there. The items that are in the same heavy groups form a
+class, and a few items of each class stand in for it. Two items that share no light group share
+what their classes do.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.operators.frames import broadcast_if_bounded, stack
+from playlytics.kernels.overlaps import TileCount
+from playlytics.operators.frames import stack, total
 from playlytics.operators.ranking import number_rows, top_per_group
 from playlytics.operators.skew import grid_join, salted_join, salted_joins
 from playlytics.session import shuffle_partitions
@@ -19,17 +24,25 @@ from playlytics.workspace import materialize, materialize_with
 
 MAX_LIGHT_ITEMS = 1000
 
-_OWN, _OTHER = ("id", "size", "class"), ("other_id", "other_size", "other_class")
-_PAIR = ("id", "size", "other_id", "other_size")
+# A membership is copied once per block at most. There are more blocks only where a tile would outgrow its task.
+_MIN_BLOCKS = 16
+_ENTRIES_PER_BLOCK = 5_000_000
+
+_PAIR = ("id", "other_id")
 
 
 @dataclass(frozen=True)
-class _Overlaps:
-    """The numbered ``items``, the ``overlap`` of ``classes``, and the whole one of all pairs in a ``light`` group."""
+class _Memberships:
+    """The numbered ``items``, and at most ``count`` ``entries``: a group's ``number`` with an item's ``id``.
+
+    ``decisive`` lists the heavy groups of which a pair needs one to have enough overlap from heavy
+    groups alone. It is None if no pair can.
+    """
 
     items: DataFrame
-    classes: DataFrame
-    light: DataFrame
+    entries: DataFrame
+    count: int
+    decisive: DataFrame | None
 
 
 def overlapping_pairs(members: DataFrame, min_overlap: int) -> DataFrame:
@@ -40,10 +53,15 @@ def overlapping_pairs(members: DataFrame, min_overlap: int) -> DataFrame:
     each as ``size`` and ``other_size``, and integers that sort like them as ``id`` and ``other_id``.
     """
     ascending = F.col("id") < F.col("other_id")
-    found = _count(members, min_overlap, ascending)
-    items = found.items.select(*_OWN)
-    heavy = grid_join(grid_join(items, found.classes, "class"), items.toDF(*_OTHER), "other_class")
-    return _named(_combined(found.light, heavy.where(ascending)), found.items)
+    known = _number(members, min_overlap)
+    pairs = _count(known.entries, known.count, min_overlap).where(ascending)
+    if known.decisive is not None:
+        items = known.items.dropna(subset="class").select("id", "class")
+        standing_in = _heavy_entries(known, items.where(F.col("id") == F.col("class")))
+        classes = materialize(_count(*standing_in, min_overlap).toDF("class", "other_class", "overlap"))
+        heavy = grid_join(grid_join(items, classes, "class"), items.toDF("other_id", "other_class"), "other_class")
+        pairs = _combined(pairs, heavy.where(ascending))
+    return _named(pairs, known.items)
 
 
 def closest_items(members: DataFrame, n: int, min_overlap: int, *, by_cosine: bool = False) -> DataFrame:
@@ -52,59 +70,94 @@ def closest_items(members: DataFrame, n: int, min_overlap: int, *, by_cosine: bo
     The columns are those of ``overlapping_pairs``. Cosines are compared to nine decimals, and ties
     go to the smaller partner.
     """
-    found = _count(members, min_overlap, F.col("id") != F.col("other_id"))
-    cosine = F.col("overlap") / F.sqrt(F.col("size") * F.col("other_size"))
-    order = [(F.round(cosine, 9) if by_cosine else F.col("overlap")).desc(), "other_id"]
-
-    # Through heavy groups alone all items of a kind score alike, so only its first few can make a list.
-    kind = ["class", "size"] if by_cosine else ["class"]
-    classed = found.items.where(F.col("class") >= 0).select(*_OWN)
-    leaders = materialize(top_per_group(classed, kind, ["id"], n + 1))
-    offers = grid_join(found.classes, leaders.select(*_OWN).toDF(*_OTHER), "other_class")
-    tasks = shuffle_partitions(members.sparkSession)
-    asking = leaders.where(F.col("rank") == 1).select(*kind).repartition(tasks, *kind)
-    shortlists = top_per_group(grid_join(asking, offers, "class"), kind, order, n + 1).drop("rank")
-    heavy = salted_join(classed, materialize(shortlists), kind).where(F.col("id") != F.col("other_id"))
-
-    best = top_per_group(_combined(top_per_group(found.light, "id", order, n), heavy), "id", order, n)
-    return _named(best.withColumn("cosine", cosine), found.items)
-
-
-def _count(members: DataFrame, min_overlap: int, is_wanted: Column) -> _Overlaps:
+    different = F.col("id") != F.col("other_id")
+    order = [(F.round("score", 9) if by_cosine else F.col("overlap")).desc(), "other_id"]
+    known = _number(members, min_overlap)
+    pairs = _count(known.entries, known.count, min_overlap, n + 1, by_cosine)
+    if known.decisive is not None:
+        # Through heavy groups alone all items of a kind score alike, so only its first few can make a list.
+        kind = ["class", "size"] if by_cosine else ["class"]
+        classed = known.items.dropna(subset="class").select("id", *kind)
+        leaders = materialize(top_per_group(classed, kind, ["id"], n + 1))
+        offers = _count(*_heavy_entries(known, leaders), min_overlap, n + 1, by_cosine)
+        asking = leaders.where(F.col("rank") == 1).drop("rank")
+        shortlists = top_per_group(offers, "id", order, n + 1).join(asking, "id").drop("id", "rank")
+        light = top_per_group(pairs, "id", order, n + 1).drop("rank")
+        pairs = _combined(light, salted_join(classed, materialize(shortlists), kind))
+    best = _named(top_per_group(pairs.where(different), "id", order, n).drop("score"), known.items)
+    return best.withColumn("cosine", F.col("overlap") / F.sqrt(F.col("size") * F.col("other_size")))
+
+
+def _number(members: DataFrame, min_overlap: int) -> _Memberships:
+    is_heavy = F.col("length") > MAX_LIGHT_ITEMS
     lengths = members.groupBy("group").agg(F.count("*").alias("length"))
-    groups = materialize(lengths.withColumn("number", F.monotonically_increasing_id()))
-    entries, is_heavy = salted_join(members, groups, "group"), F.col("length") > MAX_LIGHT_ITEMS
-    heavy_groups = F.sort_array(F.collect_list(F.when(is_heavy, F.col("number")))).alias("heavy")
+    groups, counted = materialize_with(
+        lengths.withColumn("number", F.monotonically_increasing_id()),
+        entries=total("length"),
+        heavy=F.count_if(is_heavy),
+    )
+    entries = materialize(salted_join(members, groups, "group").select("item", "number", (~is_heavy).alias("paired")))
+    heavy_groups = F.sort_array(F.collect_list(F.when(~F.col("paired"), F.col("number")))).alias("heavy")
     sized = entries.groupBy("item").agg(F.count("*").alias("size"), heavy_groups)
     numbered = number_rows(sized.where(F.col("size") >= min_overlap), ["item"], "id", start=0)
-    classes = materialize(numbered.where(F.size("heavy") > 0).groupBy("heavy").agg(F.min("id").alias("class")))
-    # An item without heavy groups gets a negative class of its own, which keeps later joins even.
-    classed = salted_join(numbered, classes, "heavy", "left").withColumn("class", F.coalesce("class", -1 - F.col("id")))
-    items = materialize(classed.drop("heavy"))
-
-    tasks = shuffle_partitions(members.sparkSession)
-    holders = classes.select("class", F.explode("heavy").alias("number"))
-    meetings = grid_join(holders.repartition(tasks, "class"), holders.toDF("other_class", "number"), "number")
-    shared, counted = materialize_with(meetings.groupBy("class", "other_class").count(), pairs=F.count("*"))
-
-    light = materialize(salted_join(entries.where(~is_heavy), items, "item").select("number", *_OWN))
-    pairs = light.repartition(tasks, "id").join(light.toDF("number", *_OTHER), "number").where(is_wanted)
-    overlaps = (
-        pairs.groupBy(*_OWN, *_OTHER)
-        .agg(F.count("*").alias("in_light"))
-        .join(broadcast_if_bounded(shared, counted["pairs"]), ["class", "other_class"], "left")
-        .withColumn("overlap", F.col("in_light") + F.zeroifnull("count"))
+    classes = numbered.where(F.size("heavy") >= max(min_overlap, 1)).groupBy("heavy").agg(F.min("id").alias("class"))
+    # An item with too few heavy groups to find a partner through them alone has no class.
+    items = materialize(salted_join(numbered, materialize(classes), "heavy", "left"))
+
+    # Too few to make an overlap by themselves, the longest groups only add to pairs that others bring together.
+    spared, decisive = max(min_overlap - 1, 0), None
+    if counted["heavy"] > spared:
+        longest = groups.orderBy(F.desc("length"), "number").limit(spared)
+        decisive = groups.where(is_heavy).join(longest, "number", "left_anti").select("number")
+    entries = salted_join(entries, items.select("item", "id", "size"), "item").drop("item")
+    return _Memberships(items, entries, counted["entries"], decisive)
+
+
+def _heavy_entries(known: _Memberships, chosen: DataFrame) -> tuple[DataFrame, int]:
+    """The entries of the ``chosen`` items in heavy groups, and their number."""
+    held = known.items.join(chosen, "id", "left_semi").select("id", "size", F.explode("heavy").alias("number"))
+    flagged = salted_join(held, known.decisive.withColumn("paired", F.lit(True)), "number", "left")
+    entries, counted = materialize_with(flagged.fillna(False, "paired"), entries=F.count("*"))
+    return entries, counted["entries"]
+
+
+def _count(
+    entries: DataFrame, count: int, min_overlap: int, n: int | None = None, by_cosine: bool = False
+) -> DataFrame:
+    """Bring ``count`` entries to their tiles, for ``TileCount``. Only a cosine is returned as ``score``."""
+    blocks = max(_MIN_BLOCKS, math.ceil(count / _ENTRIES_PER_BLOCK))
+    fields = ["id", "size"] if by_cosine else ["id"]
+    slices = materialize(
+        entries.select("number", "paired", *[F.col(name).cast("int") for name in fields])
+        .withColumn("block", F.col("id") % blocks)
+        .repartition("number", "block")
+        .groupBy("number", "block", "paired")
+        .agg(F.collect_list(F.struct(*fields)).alias("held"))
+        .select("number", "block", "paired", *[F.col("held")[name].alias(f"{name}s") for name in fields])
+    )
+    others = slices.toDF("number", *[f"other_{name}" for name in slices.columns[1:]])
+    tile = F.shiftright(F.col("other_block") * (F.col("other_block") + 1), 1) + F.col("block")
+    filled_tasks = math.ceil(count * blocks / _ENTRIES_PER_BLOCK)
+    tasks = min(math.comb(blocks + 1, 2), max(shuffle_partitions(entries.sparkSession), filled_tasks))
+    kernel = TileCount(blocks, min_overlap, n, by_cosine)
+    found = (
+        slices.join(others, "number")
+        .where(F.col("block") <= F.col("other_block"))
+        .withColumn("tile", tile)
+        .drop("number", "other_paired")
+        .repartitionById(tasks, "tile")
+        .groupBy("tile")
+        .applyInArrow(lambda rows: kernel.count(rows), "id bigint, other_id bigint, overlap bigint, score double")
     )
-    enough = F.col("overlap") >= min_overlap
-    return _Overlaps(items, shared.withColumnRenamed("count", "overlap").where(enough), overlaps.where(enough))
+    return found if by_cosine else found.drop("score")
 
 
 def _combined(light: DataFrame, heavy: DataFrame) -> DataFrame:
     """Each pair once. If it is in both, only the first has its whole overlap."""
-    both = stack(light.select(*_PAIR, "overlap"), heavy.select(*_PAIR, "overlap"))
-    return both.groupBy(*_PAIR).agg(F.max("overlap").alias("overlap"))
+    measures = [F.max(name).alias(name) for name in light.columns if name not in _PAIR]
+    return stack(light, heavy.select(*light.columns)).groupBy(*_PAIR).agg(*measures)
 
 
 def _named(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    names = items.select("id", "item")
-    return salted_joins(materialize(pairs), (names, "id"), (names.toDF("other_id", "other"), "other_id"))
+    names = items.select("id", "item", "size")
+    return salted_joins(materialize(pairs), (names, "id"), (names.toDF("other_id", "other", "other_size"), "other_id"))

@@ -14,14 +14,18 @@ from playlytics.operators.frames import list_in_order, stack
 from playlytics.operators.ranking import number_rows, top_per_group
 from playlytics.operators.ratings import MIN_LISTENERS, PAIR, shared_tracks, user_favorites
 from playlytics.operators.search import VectorIndex
-from playlytics.operators.skew import salted_join, salted_joins
+from playlytics.operators.skew import find_hot_keys, salted_join, salted_joins
 from playlytics.operators.taste import TasteModel
-from playlytics.workspace import materialize
+from playlytics.session import shuffle_partitions
+from playlytics.workspace import materialize, materialize_with
 
 PLACES_PER_PAGE = 1024
 
 _ID_LIMIT = 1 << 32
 
+# So many votes can be added up and ranked in one task without spilling.
+_VOTES_PER_TASK = 1_000_000
+
 
 def track_index(tracks: DataFrame, cell_size: int | None = None) -> VectorIndex:
     """Prepare a model's track factors for ``best_unheard``."""
@@ -80,27 +84,29 @@ def colistening_recommendations(
     """Unheard tracks that share audiences with the listener's own, each with its ``because_key``.
 
     Every track a listener plays votes for its ``neighbours`` with the number of listeners they share.
-    Votes far outnumber the plays, so they are counted on integer ids and only the winners are named.
+    Votes far outnumber the plays, so they travel as one ballot of integer ids per track, are counted
+    in their listener's task, and only the winners are named.
     """
-    heard = materialize(counts.select(*PAIR).toDF("group", "item"))
+    heard, counted = materialize_with(counts.select(*PAIR).toDF("group", "item"), pairs=F.count("*"))
+    vote = F.struct(F.col("other_id").cast("int").alias("other_id"), F.col("overlap").cast("int").alias("overlap"))
     # A track also puts itself on its ballot, without a weight, which marks it as heard.
-    itself = F.struct(F.col("id").alias("other_id"), F.lit(None).cast("bigint").alias("overlap"))
+    itself = F.struct(F.col("id").cast("int").alias("other_id"), F.lit(None).cast("int").alias("overlap"))
     ballots = materialize(
         closest_items(heard, neighbours, min_overlap)
         .groupBy("id", "item")
-        .agg(F.array_append(F.collect_list(F.struct("other_id", "overlap")), itself).alias("ballot"))
+        .agg(F.array_append(F.collect_list(vote), itself).alias("ballot"))
+        .select("id", "item", "ballot.other_id", "ballot.overlap")
     )
-    candidates = (
-        salted_join(heard, ballots, "item")
-        .select(F.col("group").alias("user_id"), "id", F.inline("ballot"))
-        .groupBy("user_id", "other_id")
-        .agg(
-            F.sum("overlap").alias("score"),
-            _id_of_greatest("id", "overlap").alias("because_id"),
-            F.bool_or(F.isnull("overlap")).alias("is_heard"),
-        )
-    )
-    best = rank_candidates(candidates.where(~F.col("is_heard")), n, key="other_id")
+
+    def filled_in(listens: DataFrame) -> DataFrame:
+        return salted_join(listens, ballots, "item").drop("item").withColumnRenamed("group", "user_id")
+
+    tasks = max(shuffle_partitions(counts.sparkSession), math.ceil(counted["pairs"] * neighbours / _VOTES_PER_TASK))
+    hot = find_hot_keys(heard, "group")
+    best = _winners(filled_in(heard.where(~hot.matches) if hot else heard).repartition(tasks, "user_id"), n)
+    if hot:
+        # The votes of an account that is too large for one task are spread by candidate.
+        best = stack(best, _winners(filled_in(heard.where(hot.matches)), n))
     keys = ballots.select("id", "item")
     return salted_joins(
         materialize(best),
@@ -155,9 +161,23 @@ def preview(documents: DataFrame, ratings: DataFrame, user_id: str | None = None
     ).select("user_id", "kind", "rank", "track_key", "plays", "score")
 
 
+def _winners(ballots: DataFrame, n: int) -> DataFrame:
+    """Each listener's ``n`` unheard candidates with most votes."""
+    candidates = (
+        ballots.select("user_id", "id", F.inline(F.arrays_zip("other_id", "overlap")))
+        .groupBy("user_id", "other_id")
+        .agg(
+            F.sum("overlap").alias("score"),
+            _id_of_greatest("id", "overlap").alias("because_id"),
+            F.bool_or(F.isnull("overlap")).alias("is_heard"),
+        )
+    )
+    return rank_candidates(candidates.where(~F.col("is_heard")).drop("is_heard"), n, key="other_id")
+
+
 def _id_of_greatest(identifier: str, weight: str) -> Column:
     """``max_by`` with ties going to the smaller id. Packed in one integer, it needs no sort to aggregate."""
-    return F.pmod(F.min(F.col(identifier) - F.col(weight) * _ID_LIMIT), _ID_LIMIT)
+    return F.pmod(F.min(F.col(identifier) - F.col(weight).cast("bigint") * _ID_LIMIT), _ID_LIMIT)
 
 
 def _as_vectors(factors: DataFrame, key: str, role: str) -> DataFrame:
