@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import vectors
 from playlytics.kernels.vectors import CellDirectory, CellSearch, angles_to_pivots, nearest_pivots
+from playlytics.operators.frames import broadcast_if_bounded
 from playlytics.operators.ranking import number_rows, top_per_group
 from playlytics.operators.skew import salted_join
 from playlytics.session import shuffle_partitions
@@ -83,7 +84,9 @@ class VectorIndex:
         also skips cells that could win only narrowly: every item that is then missed scores less
         than the last match divided by ``caution``. The result is stored, so reading it again is cheap.
         """
-        skips = None if excluded is None else self._skip_lists(excluded)
+        # Without pivots all queries start in one cell, which is small enough for every task.
+        homes = F.broadcast(self._items.where(F.col("cell") == 0)) if self._directory.pivots is None else self._items
+        skips = None if excluded is None else _skip_lists(excluded, homes)
         first = self._search(self._first_probes(queries), skips, CellSearch(n, self._directory, caution))
         first, facts = materialize_with(first, unsettled=F.count_if(F.size("further") > 0))
         if not facts["unsettled"]:
@@ -91,6 +94,10 @@ class VectorIndex:
             return listed.select("query", (F.col("pos") + 1).alias("rank"), "col.*")
 
         probes = first.select("query", "vector", "floor", F.explode("further").alias("cell"))
+        if excluded is not None:
+            unsettled = broadcast_if_bounded(first.where(F.size("further") > 0).select("query"), facts["unsettled"])
+            searched = self._items.join(F.broadcast(probes.select("cell").distinct()), "cell", "left_semi")
+            skips = _skip_lists(salted_join(excluded, unsettled, "query", "left_semi"), searched)
         found = first.unionByName(self._search(probes, skips, CellSearch(n)))
         matches = found.select("query", F.inline("matches"))
         return materialize(top_per_group(matches, "query", [F.desc("score"), "item"], n))
@@ -103,11 +110,6 @@ class VectorIndex:
         home = _by_nearest_pivot(self._directory.pivots[used], self._directory.cells[largest])
         return materialize(probes.withColumn("cell", home))
 
-    def _skip_lists(self, excluded: DataFrame) -> DataFrame:
-        """The excluded places per query and cell. No list is longer than a cell."""
-        placed = salted_join(excluded, self._items.select("item", "cell", "place"), "item")
-        return placed.groupBy("query", "cell").agg(F.collect_list("place").alias("skip"))
-
     def _search(self, probes: DataFrame, skips: DataFrame | None, kernel: CellSearch) -> DataFrame:
         """Bring probes and cells together. A cell in demand is copied once per shard of its probes."""
         shards = F.ceil(F.count("*") / _QUERIES_PER_SHARD).alias("shards")
@@ -131,6 +133,12 @@ class VectorIndex:
         return together.applyInArrow(lambda some_probes, cell: kernel.search(some_probes, cell), _FOUND)
 
 
+def _skip_lists(excluded: DataFrame, items: DataFrame) -> DataFrame:
+    """The excluded places among ``items``, per query and cell. No list is longer than a cell."""
+    placed = salted_join(excluded, items.select("item", "cell", "place"), "item")
+    return placed.groupBy("query", "cell").agg(F.collect_list("place").alias("skip"))
+
+
 def _cell_size(count: int, wanted: int | None) -> int:
     size = wanted or min(max(8 * math.isqrt(count), 4096), 32768)
     return max(size, math.ceil(count / _MAX_CELLS))

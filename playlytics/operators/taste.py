@@ -17,7 +17,7 @@ from playlytics.operators.frames import list_in_order
 from playlytics.operators.ranking import top_overall, top_per_group
 from playlytics.operators.ratings import RatingMatrix, by_kind
 from playlytics.operators.search import VectorIndex
-from playlytics.operators.skew import salted_join
+from playlytics.operators.skew import find_hot_keys, salted_join
 from playlytics.workspace import materialize
 
 _log = logging.getLogger(__name__)
@@ -99,19 +99,23 @@ def gram_matrix(model: TasteModel) -> np.ndarray:
 def fold_in(ratings: DataFrame, model: TasteModel, gram: np.ndarray | None = None) -> DataFrame:
     """The factors that minimise the model's loss for each listener in ``ratings``, tracks held fixed.
 
-    Ratings of unknown tracks are ignored; ``pairs`` counts the others. The normal equations are
-    summed by an ordinary aggregation, so no task holds all ratings of a heavy listener. Pass the
+    Ratings of unknown tracks are ignored; ``pairs`` counts the others. A rating's share of the normal
+    equations is ``rank`` times as large as its track's factors, so a listener's ratings are brought
+    together before they are multiplied out. Those of a heavy listener go to several tasks. Pass the
     model's ``gram_matrix`` when folding in repeatedly.
     """
     settings = model.settings
     shared = gram_matrix(model) if gram is None else gram
     known = salted_join(ratings.select("user_id", "track_key", "rating"), model.tracks.drop("pairs"), "track_key")
+    hot = find_hot_keys(ratings, "user_id")
+    piece = {"piece": F.when(hot.matches, F.pmod(F.xxhash64("track_key"), hot.pieces))} if hot else {}
+    gathered = known.withColumns(piece).drop("track_key").repartition("user_id", *piece)
     extra_confidence = settings.alpha * F.col("rating")
     equation = F.array(*_row_sums(extra_confidence, settings.rank), F.sum((1 + extra_confidence) * F.col("factor")))
     system = F.flatten(list_in_order("equation", "row"))
     solve = F.arrow_udf(lambda systems, ridges: solve_systems(systems, ridges, shared), "array<float>")
     return (
-        _factor_rows(known)
+        _factor_rows(gathered)
         .groupBy("user_id", "row")
         .agg(equation.alias("equation"), F.count("*").alias("pairs"))
         .groupBy("user_id")

@@ -50,7 +50,8 @@ def start_recommendation_refresh(
     def store(heard: DataFrame, batch_id: int) -> None:
         table.upsert(documents(materialize(fold_in(with_rating(heard), model, gram)), heard, True), batch_id)
 
-    trained.seed(user_track_counts(history))
+    # In this order the long keys compress well, also on their way to the state store.
+    trained.seed(user_track_counts(history).sortWithinPartitions("track_key"))
     if not table.is_seeded():
         table.seed(documents(model.users, trained.read(), False))
     played = messages.where(has_pair()).select(*PAIR).mapInPandas(lambda batches: count_pairs(batches), _COUNTS)
