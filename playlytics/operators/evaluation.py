@@ -106,6 +106,7 @@ def tune_recommender(
         dated.where(F.col("day") < validate_until)
         .groupBy(*PAIR)
         .agg(F.count_if(F.col("day") < validate_from).alias("plays"))
+        .sortWithinPartitions("track_key")
     )
     matrix = rating_matrix(counts.where(F.col("plays") > 0))
     targets = materialize(target_pairs(counts.where(F.col("plays") == 0), matrix.ratings))

@@ -79,7 +79,8 @@ def index_keys(sizes: DataFrame, key: str) -> DataFrame:
 
 def rating_matrix(counts: DataFrame, min_listeners: int = MIN_LISTENERS) -> RatingMatrix:
     """Rate and index the shared tracks among the play counts."""
-    counts = materialize(counts)
+    # Side by side, the long keys of a track compress to almost nothing, in the stored table and in later shuffles.
+    counts = materialize(counts.sortWithinPartitions("track_key"))
     tracks = index_keys(shared_tracks(counts, min_listeners).withColumnRenamed("listeners", "pairs"), "track_key")
     rated = salted_join(counts, tracks.select("track_key", F.col("idx").alias("track_idx")), "track_key")
     ratings, size = materialize_with(
