@@ -11,6 +11,7 @@ from playlytics.operators.charts import count_plays
 from playlytics.operators.frames import list_in_order, stack
 from playlytics.operators.ordered import OrderedGroups
 from playlytics.operators.skew import grid_join, salted_join, salted_joins
+from playlytics.workspace import materialize
 
 _CONTENT = ("user_id", "playlist_name", "tracks", "created_at")
 PLAYLIST_COLUMNS = ("playlist_id", *_CONTENT)
@@ -37,7 +38,8 @@ def apply_commands(playlists: DataFrame, commands: DataFrame) -> DataFrame:
     deletes = changes.where(_is("delete")).groupBy("playlist_id").agg(F.max("command_id").alias("deleted_by"))
     inserts = salted_join(_inserted(changes).distinct(), deletes, "playlist_id", "left")
     lasting = inserts.where(_follows("deleted_by")).drop("deleted_by")
-    opened = _first_opening(delete_playlists(playlists, deletes), lasting)
+    # Stored, as it is read twice, and as Spark 4.1 can miscount the partitions of this union in a later join.
+    opened = materialize(_first_opening(delete_playlists(playlists, deletes), lasting))
     appends = salted_join(additions(commands), opened.select("playlist_id", "opened_by"), "playlist_id")
     return append_tracks(opened.drop("opened_by"), appends.where(_follows("opened_by")))
 

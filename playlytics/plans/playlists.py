@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from playlytics.operators import playlists
 from playlytics.sources.tables import Table
+from playlytics.workspace import scratch_scope
 
 
+@scratch_scope()
 def apply_playlist_commands(source: Table, commands: DataFrame, target: Table) -> None:
     """Write the playlists as they are after a log of inserts, appends and deletes."""
     target.replace(playlists.apply_commands(_starting_state(source, target), commands))

@@ -14,11 +14,10 @@ from playlytics.queries.charts import HISTORY_STATS_SQL
 from playlytics.queries.live import LIVE_TRACK_COUNTS_SQL
 from playlytics.queries.logs import ARCHIVE_HISTORY_SQL
 from playlytics.queries.playlists import APPLY_PLAYLIST_COMMANDS_SQL
-from playlytics.session import side_by_side
 from playlytics.sources.snapshot import Snapshot
 from playlytics.streaming import ingest, listeners, playlists, recommendations, totals
 from playlytics.streaming.runner import run_backlog
-from playlytics.workspace import scratch_folder, scratch_scope
+from playlytics.workspace import scratch_folder
 
 SHARED_ACCOUNT = "listener_00000000"
 
@@ -43,9 +42,7 @@ FROM (SELECT user_id FROM {terms.RATED} GROUP BY 1
 def export_serving_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five serving tables as JSON documents under the applications' field names, as read back from the export."""
     snapshot, store = Snapshot(spark, data_dir), refresh.ServingStore(spark, scratch_folder(spark))
-    with scratch_scope():
-        archive, live = side_by_side(snapshot.history_files, lambda: snapshot.line_files("live_lines"))
-        refresh.build_serving_tables(snapshot, archive, live, store)
+    refresh.build_serving_tables(snapshot, snapshot.path("play_history"), snapshot.path("live_lines"), store)
     return export.export_serving_documents(store, scratch_folder(spark))
 
 
