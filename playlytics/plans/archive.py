@@ -27,9 +27,9 @@ class ArchiveReport:
     left_out: int
 
 
-def archive_history(plays: DataFrame, path: str) -> ArchiveReport:
+def archive_history(plays: DataFrame, path: str, compression: str | None = None) -> ArchiveReport:
     """Replace the text archive with the plays in their order, less those with a tab or line break in a field."""
-    written = write_history(plays.where(fits_on_a_line()).orderBy("seq"), path)
+    written = write_history(plays.where(fits_on_a_line()), path, order="seq", compression=compression)
     return reported(ArchiveReport(written, plays.count() - written))
 
 

@@ -55,9 +55,10 @@ def refresh_serving_tables(snapshot: Snapshot, store: ServingStore) -> DataFrame
     """Rebuild the archive and the five serving tables, and return the row count of each as stored.
 
     Batch jobs replace their tables and the stream resumes from its checkpoint, so the refresh can
-    be run again after a stop at any point.
+    be run again after a stop at any point. The archive's text files are gzipped: as plain text they
+    would be by far the largest part of the store.
     """
-    archive_history(snapshot.history(), store.archive)
+    archive_history(snapshot.history(), store.archive, compression="gzip")
     build_serving_tables(snapshot, store.archive, snapshot.path("live_lines"), store)
     return store.counts()
 

@@ -118,10 +118,14 @@ def read_untyped(spark: SparkSession, path: Files) -> DataFrame:
     return read_lenient(spark, path, schema, ordered=False)
 
 
-def write_history(plays: DataFrame, path: str) -> int:
-    """Replace the folder with one line per play, in the order of ``plays``. Returns the line count."""
-    lines, written = observed(plays.select(play_line().alias("line")), lines=F.count("*"))
-    lines.write.mode("overwrite").text(path)
+def write_history(plays: DataFrame, path: str, *, order: str | None = None, compression: str | None = None) -> int:
+    """Replace the folder with one line per play, by the column ``order`` or as given. Returns the line count."""
+    lines = plays.withColumn("line", play_line())
+    if order:
+        # One line is smaller to shuffle than seven fields.
+        lines = lines.select(order, "line").orderBy(order)
+    lines, written = observed(lines.select("line"), lines=F.count("*"))
+    lines.write.mode("overwrite").text(path, compression)
     return written.get["lines"]
 
 
