@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlytics.functions.text import is_filled
 from playlytics.operators import recommend
-from playlytics.operators.catalog import first_spelling, spellings, track_labels
+from playlytics.operators.catalog import track_labels
 from playlytics.operators.evaluation import score_lists, target_pairs
 from playlytics.operators.frames import stack
 from playlytics.operators.ratings import MIN_LISTENERS, RatingMatrix, rating_matrix, user_track_counts, with_rating
@@ -56,12 +55,11 @@ def recommend_tracks(
     min_listeners: int = MIN_LISTENERS,
 ) -> TrainingReport:
     """Learn tastes from the archive and replace the table with one document of unheard tracks per listener."""
-    spelled = materialize(spellings(read_history(spark, archive_path), "user_id"))
-    heard = spelled.where(is_filled("user_id") & is_filled("track_key"))
-    matrix = rating_matrix(heard.groupBy("user_id", "track_key").agg(F.sum("plays").alias("plays")), min_listeners)
+    # The archive is read twice, so that the names need not travel with every pair of listener and track.
+    matrix = rating_matrix(user_track_counts(read_history(spark, archive_path, ordered=False)), min_listeners)
     model, labels = side_by_side(
         lambda: fit_taste_model(matrix, settings),
-        lambda: materialize(first_spelling(spelled)),
+        lambda: materialize(track_labels(read_history(spark, archive_path))),
     )
     ranked = recommend.best_unheard(model.users, recommend.track_index(model.tracks), matrix.ratings, n)
     computed_at = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

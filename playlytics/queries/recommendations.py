@@ -26,7 +26,7 @@ def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn tastes from the text archive and store ten unheard tracks per listener."""
     table = scratch_table(spark)
     with scratch_scope():
-        jobs.recommend_tracks(spark, Snapshot(spark, data_dir).history_files(), table)
+        jobs.recommend_tracks(spark, Snapshot(spark, data_dir).history_files(compression="gzip"), table)
     return recommend.unnest_recommendations(table.read())
 
 

@@ -70,10 +70,10 @@ class Snapshot:
         """A table of lines, restored as text files."""
         return self._restore(name, self.table(name), F.col("line"), has_line_break(F.col("line")), ordered)
 
-    def history_files(self, *, ordered: bool = True) -> Files:
+    def history_files(self, *, ordered: bool = True, compression: str | None = None) -> Files:
         """The history, restored as a text archive."""
         plays = with_empty_as_null(self.history())
-        return self._restore("play_history", plays, play_line(), ~fits_on_a_line(), ordered)
+        return self._restore("play_history", plays, play_line(), ~fits_on_a_line(), ordered, compression)
 
     def document_files(self) -> str:
         """The path of the documents' texts, restored as text files."""
@@ -84,7 +84,9 @@ class Snapshot:
         self.table("documents").select(guarded).write.text(path)
         return path
 
-    def _restore(self, name: str, rows: DataFrame, line: Column, unfit: Column, ordered: bool) -> Files:
+    def _restore(
+        self, name: str, rows: DataFrame, line: Column, unfit: Column, ordered: bool, compression: str | None = None
+    ) -> Files:
         """Write a ``line`` for each row, or a stand-in if text would change it. The first column numbers the rows."""
         path, mark, (number, *fields) = f"{scratch_folder(self.spark)}/{name}", f"{uuid.uuid4()}:", rows.columns
         unfit |= F.col(fields[0]).startswith(_BYTE_ORDER_MARK)
@@ -92,7 +94,7 @@ class Snapshot:
         lines = rows.select(number, F.when(unfit, stand_in).otherwise(line).alias("line"))
         lines = (lines.orderBy(number) if ordered else lines).select("line")
         lines, found = observed(lines, unfit=F.count_if(F.col("line").startswith(mark)))
-        lines.write.text(path)
+        lines.write.text(path, compression)
         if not found.get["unfit"]:
             return path
         _log.warning("%d rows of %s do not fit on a line and are taken from the table", found.get["unfit"], name)
