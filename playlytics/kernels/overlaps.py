@@ -32,6 +32,21 @@ class TileCount:
     n: int | None = None
     by_cosine: bool = False
 
+    def receive(self, rows: pa.Table) -> pa.Table:
+        """Count a tile that arrives as parcels of groups and, for cosines, a row of ``sizes`` for each block."""
+        parcels = rows.filter(rows["ids"].is_valid())
+        if not len(parcels):
+            return _FOUND.empty_table()
+        tile = parcels.select(["paired", "block", "other_block"]).take(pc.list_parent_indices(parcels["lengths"]))
+        for side in ("", "other_"):
+            ids = flat_values(parcels[f"{side}ids"])
+            offsets = np.append(0, flat_values(parcels[f"{side}lengths"])).cumsum(dtype=np.int32)
+            tile = tile.append_column(f"{side}ids", pa.ListArray.from_arrays(offsets, ids))
+            if self.by_cosine:
+                sizes = flat_values(rows["sizes"])[pc.index_in(ids, pc.list_flatten(rows["sized_ids"])).to_numpy()]
+                tile = tile.append_column(f"{side}sizes", pa.ListArray.from_arrays(offsets, sizes))
+        return self.count(tile)
+
     def count(self, tile: pa.Table) -> pa.Table:
         """``tile`` has a row per group: its ``ids`` in one ``block``, and the same for the other."""
         sides = [("", "other_")]

@@ -1,8 +1,9 @@
 """How many groups two items share, exactly: listeners of two artists, or playlists of two tracks.
 
 Pairs far outnumber the memberships, so they are never shuffled. Items are dealt to blocks, and every
-two blocks make a tile. A group sends its ids to the tiles in which it has a pair. There the pairs are
-counted, a few items at a time, and only those that can be in the result leave the task.
+two blocks make a tile. A group sends its ids to the tiles in which it has a pair, in parcels that it
+shares with many other groups. There the pairs are counted, a few items at a time, and only those that
+can be in the result leave the task.
 
 Heavy groups are not multiplied out even there. The items that are in the same heavy groups form a
 class, and a few items of each class stand in for it. Two items that share no light group share
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.kernels.overlaps import TileCount
-from playlytics.operators.frames import stack, total
+from playlytics.operators.frames import broadcast_if_bounded, stack, total
 from playlytics.operators.ranking import number_rows, top_per_group
 from playlytics.operators.skew import grid_join, salted_join, salted_joins
 from playlytics.session import shuffle_partitions
@@ -33,7 +34,7 @@ _PAIR = ("id", "other_id")
 
 @dataclass(frozen=True)
 class _Memberships:
-    """The numbered ``items``, and at most ``count`` ``entries``: a group's ``number`` with an item's ``id``.
+    """The numbered ``items``, and at most ``count`` ``entries``: a ``group`` with an item's ``id``.
 
     ``decisive`` lists the heavy groups of which a pair needs one to have enough overlap from heavy
     groups alone. It is None if no pair can.
@@ -73,13 +74,13 @@ def closest_items(members: DataFrame, n: int, min_overlap: int, *, by_cosine: bo
     different = F.col("id") != F.col("other_id")
     order = [(F.round("score", 9) if by_cosine else F.col("overlap")).desc(), "other_id"]
     known = _number(members, min_overlap)
-    pairs = _count(known.entries, known.count, min_overlap, n + 1, by_cosine)
+    pairs = _count(known.entries, known.count, min_overlap, n + 1, known.items if by_cosine else None)
     if known.decisive is not None:
         # Through heavy groups alone all items of a kind score alike, so only its first few can make a list.
         kind = ["class", "size"] if by_cosine else ["class"]
         classed = known.items.dropna(subset="class").select("id", *kind)
         leaders = materialize(top_per_group(classed, kind, ["id"], n + 1))
-        offers = _count(*_heavy_entries(known, leaders), min_overlap, n + 1, by_cosine)
+        offers = _count(*_heavy_entries(known, leaders), min_overlap, n + 1, leaders if by_cosine else None)
         asking = leaders.where(F.col("rank") == 1).drop("rank")
         shortlists = top_per_group(offers, "id", order, n + 1).join(asking, "id").drop("id", "rank")
         light = top_per_group(pairs, "id", order, n + 1).drop("rank")
@@ -96,9 +97,11 @@ def _number(members: DataFrame, min_overlap: int) -> _Memberships:
         entries=total("length"),
         heavy=F.count_if(is_heavy),
     )
-    entries = materialize(salted_join(members, groups, "group").select("item", "number", (~is_heavy).alias("paired")))
-    heavy_groups = F.sort_array(F.collect_list(F.when(~F.col("paired"), F.col("number")))).alias("heavy")
-    sized = entries.groupBy("item").agg(F.count("*").alias("size"), heavy_groups)
+    # Only heavy groups need their number, and there are few enough of them to leave the members where they are.
+    heavy = broadcast_if_bounded(groups.where(is_heavy).drop("length"), counted["heavy"])
+    marked = salted_join(members, heavy, "group", "left")
+    heavy_groups = F.sort_array(F.collect_list("number")).alias("heavy")
+    sized = marked.groupBy("item").agg(F.count("*").alias("size"), heavy_groups)
     numbered = number_rows(sized.where(F.col("size") >= min_overlap), ["item"], "id", start=0)
     classes = numbered.where(F.size("heavy") >= max(min_overlap, 1)).groupBy("heavy").agg(F.min("id").alias("class"))
     # An item with too few heavy groups to find a partner through them alone has no class.
@@ -109,47 +112,85 @@ def _number(members: DataFrame, min_overlap: int) -> _Memberships:
     if counted["heavy"] > spared:
         longest = groups.orderBy(F.desc("length"), "number").limit(spared)
         decisive = groups.where(is_heavy).join(longest, "number", "left_anti").select("number")
-    entries = salted_join(entries, items.select("item", "id", "size"), "item").drop("item")
+    identified = salted_join(marked, items.select("item", "id"), "item")
+    entries = identified.select("group", "id", F.isnull("number").alias("paired"))
     return _Memberships(items, entries, counted["entries"], decisive)
 
 
 def _heavy_entries(known: _Memberships, chosen: DataFrame) -> tuple[DataFrame, int]:
     """The entries of the ``chosen`` items in heavy groups, and their number."""
-    held = known.items.join(chosen, "id", "left_semi").select("id", "size", F.explode("heavy").alias("number"))
+    held = known.items.join(chosen, "id", "left_semi").select("id", F.explode("heavy").alias("number"))
     flagged = salted_join(held, known.decisive.withColumn("paired", F.lit(True)), "number", "left")
     entries, counted = materialize_with(flagged.fillna(False, "paired"), entries=F.count("*"))
-    return entries, counted["entries"]
+    return entries.withColumnRenamed("number", "group"), counted["entries"]
 
 
 def _count(
-    entries: DataFrame, count: int, min_overlap: int, n: int | None = None, by_cosine: bool = False
+    entries: DataFrame, count: int, min_overlap: int, n: int | None = None, sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Bring ``count`` entries to their tiles, for ``TileCount``. Only a cosine is returned as ``score``."""
+    """Bring ``count`` entries to their tiles, for ``TileCount``. The items' ``sizes`` add the cosine as ``score``."""
     blocks = max(_MIN_BLOCKS, math.ceil(count / _ENTRIES_PER_BLOCK))
-    fields = ["id", "size"] if by_cosine else ["id"]
-    slices = materialize(
-        entries.select("number", "paired", *[F.col(name).cast("int") for name in fields])
-        .withColumn("block", F.col("id") % blocks)
-        .repartition("number", "block")
-        .groupBy("number", "block", "paired")
-        .agg(F.collect_list(F.struct(*fields)).alias("held"))
-        .select("number", "block", "paired", *[F.col("held")[name].alias(f"{name}s") for name in fields])
-    )
-    others = slices.toDF("number", *[f"other_{name}" for name in slices.columns[1:]])
-    tile = F.shiftright(F.col("other_block") * (F.col("other_block") + 1), 1) + F.col("block")
-    filled_tasks = math.ceil(count * blocks / _ENTRIES_PER_BLOCK)
-    tasks = min(math.comb(blocks + 1, 2), max(shuffle_partitions(entries.sparkSession), filled_tasks))
-    kernel = TileCount(blocks, min_overlap, n, by_cosine)
+    tasks = max(shuffle_partitions(entries.sparkSession), math.ceil(count * blocks / _ENTRIES_PER_BLOCK))
+    kernel = TileCount(blocks, min_overlap, n, by_cosine=sizes is not None)
+    sent = _parcels(entries, blocks, tasks)
+    if kernel.by_cosine:
+        sent = stack(sent, _size_lists(sizes, blocks))
+    low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
     found = (
-        slices.join(others, "number")
-        .where(F.col("block") <= F.col("other_block"))
-        .withColumn("tile", tile)
-        .drop("number", "other_paired")
-        .repartitionById(tasks, "tile")
+        sent.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .repartitionById(min(math.comb(blocks + 1, 2), tasks), "tile")
         .groupBy("tile")
-        .applyInArrow(lambda rows: kernel.count(rows), "id bigint, other_id bigint, overlap bigint, score double")
+        .applyInArrow(lambda rows: kernel.receive(rows), "id bigint, other_id bigint, overlap bigint, score double")
+    )
+    return found if kernel.by_cosine else found.drop("score")
+
+
+def _parcels(entries: DataFrame, blocks: int, shards: int) -> DataFrame:
+    """For each tile and shard of the groups, their ``ids`` in either block end to end, and the ``lengths`` to cut at.
+
+    A group has only a few ids in a tile, so a row of its own would be many times their size.
+    """
+    slices = (
+        _in_blocks(entries, blocks)
+        .repartition("group", "block")
+        .groupBy("group", "block", "paired")
+        .agg(F.collect_list("id").alias("ids"))
     )
-    return found if by_cosine else found.drop("score")
+    meetings = (
+        slices.withColumn("shard", F.pmod(F.hash("group"), F.lit(shards)))
+        .repartitionById(shards, "shard")
+        .groupBy("shard", "group", "paired")
+        .agg(F.collect_list(F.struct("block", "ids")).alias("slices"))
+        .select("shard", "paired", "slices", F.inline("slices"))
+        .select("shard", "paired", "block", "ids", F.inline("slices").alias("other_block", "other_ids"))
+        .where(F.col("block") <= F.col("other_block"))
+    )
+    packed = {}
+    for side in ("", "other_"):
+        lists = F.col(f"held.{side}ids")
+        packed |= {f"{side}ids": F.flatten(lists), f"{side}lengths": F.transform(lists, lambda ids: F.size(ids))}
+    return (
+        meetings.groupBy("block", "other_block", "shard", "paired")
+        .agg(F.collect_list(F.struct("ids", "other_ids")).alias("held"))
+        .withColumns(packed)
+        .drop("shard", "held")
+    )
+
+
+def _size_lists(items: DataFrame, blocks: int) -> DataFrame:
+    """The ``sized_ids`` of each block with their ``sizes``, once for each of its tiles."""
+    held = F.collect_list(F.struct("id", F.col("size").cast("int").alias("size"))).alias("held")
+    return (
+        _in_blocks(items, blocks)
+        .groupBy("block")
+        .agg(held)
+        .select("block", F.col("held.id").alias("sized_ids"), F.col("held.size").alias("sizes"))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    )
+
+
+def _in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    return rows.withColumn("id", F.col("id").cast("int")).withColumn("block", F.col("id") % blocks)
 
 
 def _combined(light: DataFrame, heavy: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from playlytics.workspace import materialize, materialize_with
 def similar_artists(plays: DataFrame, n: int = 10, min_shared: int = 2) -> DataFrame:
     """Each artist's ``n`` nearest artists, by the cosine of their audiences."""
     audiences = with_artist(plays).select("user_id", "artist").distinct().toDF("group", "item")
-    nearest = closest_items(materialize(audiences), n, min_shared, by_cosine=True)
+    # Side by side, the repeats of an artist's name take next to no room in files and shuffles.
+    nearest = closest_items(materialize(audiences.sortWithinPartitions("item", "group")), n, min_shared, by_cosine=True)
     return nearest.select("item", "rank", "other", "overlap", "cosine").toDF(
         "artist", "rank", "other_artist", "shared_listeners", "cosine"
     )

@@ -5,7 +5,7 @@ import pyarrow as pa
 
 from playlytics.kernels.overlaps import TileCount
 from playlytics.operators.similarity import similar_artists
-from tests.builders import history, tuples
+from tests.builders import frame, history, tuples
 from tests.traffic import with_shuffled_bytes
 
 
@@ -26,6 +26,25 @@ def test_pairs_of_artists_are_not_shuffled(spark, as_if_large):
     assert shuffled < (heard.sum(axis=1) ** 2).sum()
 
 
+def test_many_listeners_with_few_artists_shuffle_little_more_than_their_ids(spark, as_if_large):
+    heard = np.random.default_rng(4).random((3000, 160)) < 0.12
+    listens = frame(spark, user_id=np.nonzero(heard)[0], artist=np.nonzero(heard)[1])
+    plays = listens.selectExpr("string(user_id) AS user_id", "format_string('%04d', artist) AS artist_name")
+    shared = heard.T @ heard.astype(float)
+    cosines = shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal()))
+    np.fill_diagonal(cosines, 0)
+    expected = [
+        (f"{artist:04}", rank, f"{other:04}", int(shared[artist, other]), float(cosines[artist, other]))
+        for artist, others in enumerate(np.argsort(-cosines.round(9), kind="stable")[:, :10])
+        for rank, other in enumerate(others, 1)
+    ]
+
+    rows, shuffled = with_shuffled_bytes(spark, lambda: tuples(similar_artists(plays)))
+    assert rows == sorted(expected, key=repr)
+    # A listener's artist goes to 16 tiles at most. All shuffles together stay below a bigint for each copy.
+    assert shuffled / heard.sum() < 16 * 8
+
+
 def test_a_tile_keeps_the_partners_that_rounding_could_tie():
     sizes = [10_000_001, 10_000_001, 10_000_000, 20_000_000]
     own = {"block": 0, "ids": [0], "sizes": [1]}
